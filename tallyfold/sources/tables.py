@@ -33,11 +33,11 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[Data
     return [read_table(spark, data_dir, table) for table in tables]
 
 
-def stream_table(spark: SparkSession, data_dir: str, table: Table, batch_size: str = "32g") -> DataFrame:
-    """The table's files as a stream, at most `batch_size` of them in one micro-batch."""
+def stream_table(spark: SparkSession, data_dir: str, table: Table, batch_bytes: int = 32 * 2**30) -> DataFrame:
+    """The table's files as a stream, at most `batch_bytes` of them in one micro-batch."""
     # A file stream takes a folder or a pattern. This pattern has one match, which may also be a single file.
     pattern = f"{data_dir}/{{{table.name}.parquet}}"
-    return spark.readStream.schema(table.schema).option("maxBytesPerTrigger", batch_size).parquet(pattern)
+    return spark.readStream.schema(table.schema).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
 
 
 def from_rows(spark: SparkSession, literal: LiteralRows, schema: StructType) -> DataFrame:
