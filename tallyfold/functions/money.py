@@ -13,17 +13,17 @@ REVENUE = DecimalType(28, 2)
 _SMALLEST_PRICE_TOO_LARGE = 99_999_999.995
 
 
-def to_cents(price: Column) -> Column:
-    """A floating-point price as whole cents; null for NaN, infinities and what does not fit decimal(10,2).
+def to_cents(price: str) -> Column:
+    """A column of floating-point prices as whole cents; null for NaN, infinities and what does not fit decimal(10,2).
 
-    The price is rounded as it is spelt, so 1.005 gives 101 although its binary value lies just below. Dividing two
+    A price is rounded as it is spelt, so 1.005 gives 101 although its binary value lies just below. Dividing two
     integers yields the very double that the half cent is read as, so comparing with that quotient decides exactly,
     without printing the number as a cast to decimal would.
     """
-    size = F.abs(price)
-    below = (size * 100).cast("bigint")
-    nearest = below + (size >= (below * 2 + 1) / 200).cast("bigint")
-    return F.when(size < _SMALLEST_PRICE_TOO_LARGE, nearest * F.signum(price).cast("bigint"))
+    size = f"abs(`{price}`)"
+    below = f"bigint({size} * 100)"
+    nearest = f"{below} + bigint({size} >= ({below} * 2 + 1) / 200)"
+    return F.expr(f"CASE WHEN {size} < {_SMALLEST_PRICE_TOO_LARGE} THEN ({nearest}) * bigint(sign(`{price}`)) END")
 
 
 def from_cents(cents: Column) -> Column:

@@ -14,6 +14,7 @@ def histogram(
     rows: DataFrame,
     key: Key,
     value: str,
+    /,
     *,
     bins: int = 10,
     unit: int = 1,

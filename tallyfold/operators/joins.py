@@ -7,9 +7,10 @@ because it only splits partitions that come straight from a shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 Key = str | Sequence[str]
@@ -43,13 +44,41 @@ def lookup(
 ) -> DataFrame:
     """Join `facts` to a `dimension` that has one row per key, without sending a hot key to one task.
 
-    If a side is within the session's broadcast threshold, the join is left to Spark. Otherwise one pass over the key
-    column finds the hot keys, and only those are salted. If `facts` are costly to compute, name a cheaper table with
-    the same key frequencies as `key_source`. `how` is inner, left, left_semi or left_anti.
+    A dimension within the session's broadcast threshold is broadcast. Otherwise one pass over the key column finds the
+    hot keys: their facts are spread over all partitions, and their dimension rows copied there. If `facts` are costly to
+    compute, name a cheaper table with the same key frequencies as `key_source`.
     """
-    keys = (facts if key_source is None else key_source).select(key_columns(key))
-    hot = [] if is_small(keys) or is_small(dimension) else hot_keys(keys)
-    return salted_join(facts, dimension, key, hot, how, null_safe=null_safe)
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"a {how} join would return the copies of the dimension's rows")
+    names = key_columns(key)
+    if is_small(dimension):
+        return _join(facts, F.broadcast(dimension), names, how, null_safe)
+
+    keys = (facts if key_source is None else key_source).select(names)
+    hot = [] if is_small(keys) else hot_keys(keys)
+    if not hot:
+        return _join(facts, dimension, names, how, null_safe)
+    is_hot = _among(hot, keys)
+    return _join(_salted(facts, is_hot), _copied(dimension, is_hot), [*names, "_salt"], how, null_safe).drop("_salt")
+
+
+@contextmanager
+def repeated_lookup(facts: DataFrame, key: str, like: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield an inner `lookup` of stored `facts` for a loop, in which every dimension is about as large as `like`.
+
+    The facts are salted, shuffled and sorted only once. They are cached that way, and what a lost executor held is
+    rebuilt from their table.
+    """
+    if is_small(like):
+        yield lambda dimension: facts.join(F.broadcast(dimension), key)
+        return
+    is_hot, names = _among(hot_keys(facts.select(key)), facts.select(key)), [key, "_salt"]
+    placed = _salted(facts, is_hot).repartition(_shuffle_partitions(facts), *names).sortWithinPartitions(names).persist()
+    try:
+        placed.count()
+        yield lambda dimension: placed.join(_copied(dimension, is_hot).hint("merge"), names).drop("_salt")
+    finally:
+        placed.unpersist()
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -78,27 +107,21 @@ def hot_keys(keys: DataFrame) -> list[int]:
     return [key_hash for key_hash, count in counts if key_hash is not None and count >= enough]
 
 
-def salted_join(
-    facts: DataFrame, dimension: DataFrame, key: Key, hot: Sequence[int], how: str = "inner", *, null_safe: bool = False
-) -> DataFrame:
-    """Join on `key`, spreading the facts of the `hot_keys` over all partitions and copying their dimension rows there."""
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a {how} join would return the copies of the dimension's rows")
-    names = key_columns(key)
-    other_types = [name for name in names if dimension.schema[name].dataType != facts.schema[name].dataType]
-    if other_types:
-        dimension = dimension.withColumns({name: F.col(name).try_cast(facts.schema[name].dataType) for name in other_types})
-    if not hot:
-        return _join(facts, dimension, names, how, null_safe)
+def _among(hot: list[int], keys: DataFrame) -> Column:
+    """Whether a row has one of the `hot_keys` of `keys`. The cast makes equal values of different types hash alike."""
+    return F.xxhash64(*(F.col(field.name).try_cast(field.dataType) for field in keys.schema)).isin(hot)
 
-    salts = 4 * _shuffle_partitions(facts)
-    is_hot = F.xxhash64(*names).isin(list(hot))
+
+def _salted(facts: DataFrame, is_hot: Column) -> DataFrame:
     # A random salt would differ when a lost task is run again, and rows would be dropped or doubled. The row's content
     # and its input partition stay the same, and the latter also separates exact copies.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), F.lit(salts))
-    facts = facts.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
-    dimension = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-    return _join(facts, dimension, [*names, "_salt"], how, null_safe).drop("_salt")
+    salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), F.lit(_salt_count(facts)))
+    return facts.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
+
+
+def _copied(dimension: DataFrame, is_hot: Column) -> DataFrame:
+    last_salt = F.when(is_hot, _salt_count(dimension) - 1).otherwise(0)
+    return dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
 
 
 def _join(left: DataFrame, right: DataFrame, names: list[str], how: str, null_safe: bool) -> DataFrame:
@@ -109,5 +132,10 @@ def _join(left: DataFrame, right: DataFrame, names: list[str], how: str, null_sa
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def _salt_count(rows: DataFrame) -> int:
+    """More salts than partitions, since salts fall on partitions at random."""
+    return 4 * _shuffle_partitions(rows)
+
+
 def _shuffle_partitions(rows: DataFrame) -> int:
     return rows.sparkSession._jsparkSession.sessionState().conf().numShufflePartitions()

@@ -1,120 +1,82 @@
-"""Weighted PageRank on an undirected graph, as repeated joins and aggregations."""
+"""Weighted PageRank on an undirected graph, as repeated joins and aggregations.
+
+With degrees D and link weights W, the scores are D y for the y that solves (D - damping W) y = (1 - damping) / N. That
+matrix is symmetric and positive definite, so conjugate gradients apply. They need about a third of the passes of power
+iteration, and in the form of Chronopoulos and Gear (1989) a pass is one join and one small aggregate.
+"""
 
 from __future__ import annotations
 
-import math
-from typing import NamedTuple
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfold.operators.joins import hot_keys, salted_join
+from tallyfold.operators.joins import lookup, repeated_lookup
 from tallyfold.sources.storage import materialize, scratch_tables
 
-_STEPS_PER_TABLE = 8
-
-
-class _Hop(NamedTuple):
-    """Arcs (node, target, weight) along which scores flow, and how to join the scores to them."""
-
-    arcs: DataFrame
-    strategy: str
-    hot: list[int]
-
 
 def pagerank(
-    links: DataFrame,
-    cliques: DataFrame | None = None,
-    damping: float = 0.85,
-    tolerance: float = 1e-10,
-    max_broadcast_nodes: int = 1_000_000,
+    links: DataFrame, cliques: DataFrame | None = None, damping: float = 0.85, tolerance: float = 1e-8
 ) -> DataFrame:
-    """(node, score) for every linked node, iterated until a step moves no score by more than `tolerance` of itself.
+    """(node, score) for every linked node, each score meeting its equation to within `tolerance` of itself.
 
-    `links` is a stored table of (node, target, weight) that holds every link in both directions and none from a node
-    to itself. `cliques` holds (clique, node) for cliques of two or more nodes, and adds a weight of 1 between every two
-    members. Those links are never listed: a member receives its clique's total, less its own part.
+    `links` is a stored table of (node, target, weight) that holds every link in both directions. `cliques` holds
+    (clique, size, node), and adds a weight of 1 between every two members of a clique. Those links are never listed: a
+    member receives its clique's total, less its own part.
     """
-    # With this much momentum every graph converges at `assured_rate` per step. Well-mixed graphs do better without,
-    # so it is only applied once plain steps have proved slower.
-    assured_rate = damping / (1 + math.sqrt(1 - damping**2))
+    degree, residual, probe, image = map(F.col, ("degree", "residual", "probe", "image"))
+    ends = links.select("node", "weight")
+    if cliques is not None:
+        ends = ends.union(cliques.select("node", F.col("size") - 1))
 
     with scratch_tables(links.sparkSession) as keep:
-        ends = links.select("node") if cliques is None else links.select("node").union(cliques.select("node"))
-        nodes = keep(ends.distinct())
-        node_count = nodes.count()
-        senders = node_count + (0 if cliques is None else cliques.select("clique").distinct().count())
-        arc_tables = _direct_arcs(links, nodes) if cliques is None else map(keep, _relayed_arcs(links, cliques, nodes))
-        hops = [
-            _Hop(arcs, "broadcast", [])
-            if senders <= max_broadcast_nodes
-            else _Hop(arcs, "merge", hot_keys(arcs.select("node")))
-            for arcs in arc_tables
-        ]
-
-        # Scores are kept at a mean of 1 and scaled at the end. The first spread only serves to find the degrees.
-        uniform = {"score": F.lit(1.0), "previous": F.lit(1.0)}
-        degrees = _spread(nodes.withColumns({"degree": F.lit(1), **uniform}), hops).select("node", "degree")
-        scores = degrees.withColumns(uniform)
-        momentum, change = 0.0, math.inf if node_count else 0.0
-        while change > tolerance:
-            for _ in range(_STEPS_PER_TABLE):
-                scores = _step(scores, hops, damping, momentum)
-            scores = keep(scores)
-            last_change, change = change, scores.agg(F.max("change")).first()[0]
-            if change > last_change * assured_rate**_STEPS_PER_TABLE:
-                momentum = assured_rate**2
-        return materialize(scores.select("node", (F.col("score") / max(node_count, 1)).alias("score")))
-
-
-def _step(scores: DataFrame, hops: list[_Hop], damping: float, momentum: float) -> DataFrame:
-    plain = 1 - damping + damping * F.col("flow")
-    return _spread(scores, hops).select(
-        "node",
-        "degree",
-        (plain + momentum * (plain - F.col("previous"))).alias("score"),
-        F.col("score").alias("previous"),
-        (F.abs(plain - F.col("score")) / F.greatest(plain, F.lit(1 - damping))).alias("change"),
+        degrees = keep(ends.groupBy("node").agg(F.sum("weight").alias("degree")).where(degree > 0))
+        node_count, total_degree = degrees.agg(F.count("*"), F.sum(degree)).first()
+        if not node_count:
+            return materialize(degrees.select("node", F.lit(0.0).alias("score")))
+
+        # Scores start in proportion to degree. That is near the answer, and its residual is known without a pass.
+        share = degree / total_degree
+        start = {"score": share, "residual": (1 - damping) * (1 / node_count - share)}
+        state = degrees.withColumns({**start, "direction": F.lit(0.0), "direction_image": F.lit(0.0)})
+        progress = [F.sum(residual * probe), F.sum(image * probe), F.max(F.abs(F.try_divide(residual, "score")))]
+        last_size = length = None
+
+        with repeated_lookup(links, "node", degrees) as with_links:
+            while True:
+                state = state.withColumn("probe", residual / degree)
+                inflows = _inflows(state.select("node", "probe"), with_links, cliques)
+                probed = state.join(inflows, "node").withColumn("image", degree * probe - damping * F.col("inflow"))
+                state = keep(probed.drop("inflow"))
+                size, curvature, error = state.agg(*progress).first()
+                if size:
+                    turn = size / last_size if last_size else 0.0
+                    length = size / (curvature - (turn * size / length if turn else 0.0))
+                    state, last_size = _advance(state, turn, length), size
+                if error <= tolerance:
+                    return materialize(state.select("node", "score"))
+
+
+def _inflows(probes: DataFrame, with_links: Callable[[DataFrame], DataFrame], cliques: DataFrame | None) -> DataFrame:
+    """(node, inflow): the sum of its neighbours' `probe` values, each times the weight of their link."""
+    flows = with_links(probes).select(F.col("target").alias("node"), (F.col("weight") * F.col("probe")).alias("flow"))
+    if cliques is not None:
+        members = lookup(cliques.select("clique", "node"), probes, "node")
+        totals = members.groupBy("clique").agg(F.sum("probe").alias("total"))
+        shared = lookup(members, totals, "clique", key_source=cliques)
+        flows = flows.union(shared.select("node", F.col("total") - F.col("probe")))
+    return flows.groupBy("node").agg(F.sum("flow").alias("inflow"))
+
+
+def _advance(state: DataFrame, turn: float, length: float) -> DataFrame:
+    direction = F.col("probe") + turn * F.col("direction")
+    direction_image = F.col("image") + turn * F.col("direction_image")
+    return state.withColumns(
+        {
+            "direction": direction,
+            "direction_image": direction_image,
+            "score": F.col("score") + length * F.col("degree") * direction,
+            "residual": F.col("residual") - length * direction_image,
+        }
     )
-
-
-def _spread(scores: DataFrame, hops: list[_Hop]) -> DataFrame:
-    """Send each score along the arcs in proportion to their weights, and sum what arrives as `flow`.
-
-    A node's own figures travel along its arc to itself. The plan thus reads `scores` once, and steps can be chained
-    without it doubling in size.
-    """
-    arrived = scores.withColumns({"flow": F.col("score") / F.col("degree"), "degree": F.lit(1)})
-    stays = F.col("node") == F.col("target")
-    for arcs, strategy, hot in hops:
-        arrived = (
-            salted_join(arcs, arrived.hint(strategy), "node", hot)
-            .groupBy(F.col("target").alias("node"))
-            .agg(
-                *(F.sum(F.col("weight") * F.col(name)).alias(name) for name in ("flow", "degree")),
-                *(F.max(F.when(stays, F.col(name))).alias(name) for name in ("score", "previous")),
-            )
-        )
-    return arrived
-
-
-def _loops(nodes: DataFrame, weight: Column) -> DataFrame:
-    return nodes.select("node", F.col("node").alias("target"), weight.cast("bigint").alias("weight"))
-
-
-def _direct_arcs(links: DataFrame, nodes: DataFrame) -> list[DataFrame]:
-    return [links.unionByName(_loops(nodes, F.lit(0)))]
-
-
-def _relayed_arcs(links: DataFrame, cliques: DataFrame, nodes: DataFrame) -> list[DataFrame]:
-    """Two hops: from nodes to relays, one for each node and one for each clique, and from the relays on to nodes."""
-
-    def relay(kind: str) -> Column:
-        parts = (F.col(name) if name == kind else F.lit(None) for name in ("node", "clique"))
-        return F.struct(*(part.alias(name) for part, name in zip(parts, ("node", "clique"))))
-
-    own_parts = _loops(cliques.groupBy("node").count(), -F.col("count"))
-    direct = _direct_arcs(links, nodes)[0].unionByName(own_parts)
-    inward = nodes.select("node", relay("node")).union(cliques.select("node", relay("clique")))
-    outward = direct.select(relay("node"), "target", "weight").union(cliques.select(relay("clique"), "node", F.lit(1)))
-    return [arcs.toDF("node", "target", "weight") for arcs in (inward.withColumn("weight", F.lit(1)), outward)]

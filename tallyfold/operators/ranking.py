@@ -47,7 +47,7 @@ def ranks_from_counts(key: Key, order: Order, count: str) -> Column:
     return F.zeroifnull(F.sum(count).over(ahead)) + 1
 
 
-def running_totals(rows: DataFrame, order: Order, **amounts: Column) -> DataFrame:
+def running_totals(rows: DataFrame, order: Order, /, **amounts: Column) -> DataFrame:
     """Add each amount's running total over the whole table, and its grand total as `final_<name>`.
 
     `order` must have no ties. A window without partitions would sort the table in one task. Here the table is cut into

@@ -14,17 +14,17 @@ from tallyfold.operators.joins import Key, key_columns
 
 def profile(table: DataFrame) -> DataFrame:
     """One row per column: its name, position from 1, type, the table's rows and the column's nulls."""
-    entries = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(index + 1).alias("column_position"),
-            F.lit(data_type).alias("data_type"),
-            F.count("*").alias("row_count"),
-            (F.count("*") - F.count(table[index])).alias("null_count"),
-        )
-        for index, (name, data_type) in enumerate(table.dtypes)
-    ]
-    return table.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
+    # Columns are addressed by position, so that any name is fine, even one with dots or one that occurs twice.
+    positions = [f"column_{index}" for index in range(len(table.columns))]
+    counts = table.toDF(*positions).agg(F.count("*").alias("row_count"), F.array(*map(F.count, positions)).alias("filled"))
+    names, types = (F.lit(list(texts))[F.col("index")] for texts in zip(*table.dtypes))
+    return counts.select("row_count", F.posexplode("filled").alias("index", "values")).select(
+        names.alias("column_name"),
+        (F.col("index") + 1).alias("column_position"),
+        types.alias("data_type"),
+        "row_count",
+        (F.col("row_count") - F.col("values")).alias("null_count"),
+    )
 
 
 def describe(table: DataFrame, key: Key, columns: Sequence[str]) -> DataFrame:

@@ -31,9 +31,7 @@ def product_centrality(items: DataFrame) -> DataFrame:
     """Each product's PageRank in the network whose links weigh as many orders as two products share."""
     orders = baskets.gather(line_rows(items), "order_id", "product_id")
     links = materialize(baskets.narrow_links(orders))
-    cliques = None
-    if orders.wide is not None:
-        cliques = orders.wide.where(F.col("size") > 1).select("basket", "item").toDF("clique", "node")
+    cliques = None if orders.wide is None else orders.wide.select("basket", "size", "item").toDF("clique", "size", "node")
     scores = pagerank(links.toDF("node", "target", "weight"), cliques).toDF("product_id", "centrality")
     return baskets.partner_counts(orders, links).toDF("product_id", "linked_products").join(scores, "product_id")
 

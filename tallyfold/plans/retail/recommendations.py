@@ -28,11 +28,12 @@ def recommend(
     items: DataFrame,
     before: dt.date = dt.date(2014, 4, 1),
     list_size: int = 10,
-    passes: int = 2,
+    passes: int = 1,
 ) -> DataFrame:
     """For each customer who bought before a day, the `list_size` best catalogue products that they had not bought."""
     purchases = materialize(_purchases(products, orders, items, before))
-    popularity = materialize(purchases.groupBy("product_id").agg(F.count("*").alias("buyers")))
+    buyers = purchases.groupBy("product_id").agg(F.count("*").alias("buyers"))
+    popularity = materialize(products.select("product_id").join(buyers, "product_id", "left").fillna(0, "buyers"))
     customer_count = purchases.select("customer_id").distinct().count()
 
     purchases = lookup(purchases, popularity, "product_id")
@@ -78,7 +79,8 @@ def _taste_groups(purchases: DataFrame, customer_count: int, passes: int) -> Dat
     votes = purchases.select("customer_id", "product_id", "orders", (F.col("orders") * rarity).alias("weight"))
 
     def strongest(taste: str, weight: str) -> Column:
-        return F.max_by(taste, F.struct(weight, taste)).alias("taste")
+        # A fraction drawn from the label breaks ties. A struct would do so too, but makes Spark sort instead of hash.
+        return F.max_by(taste, F.col(weight) + F.hash(taste) / 2**32).alias("taste")
 
     members = votes.groupBy("customer_id").agg(strongest("product_id", "weight"), F.count("*").alias("bought"))
     for _ in range(passes):

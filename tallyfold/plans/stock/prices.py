@@ -14,7 +14,6 @@ from pyspark.sql.types import DecimalType
 
 from tallyfold.functions.money import fixed_point, from_cents, nearest_quotient, percent, rounded_ratio, to_cents
 from tallyfold.operators.histogram import histogram
-from tallyfold.operators.ranking import first_rows
 from tallyfold.operators.summaries import describe
 
 _CENT_COLUMNS = {"open": "open_price", "high": "high_price", "low": "low_price", "close": "close_price"}
@@ -22,7 +21,7 @@ _CENT_COLUMNS = {"open": "open_price", "high": "high_price", "low": "low_price",
 
 def in_cents(quotes: DataFrame) -> DataFrame:
     """(symbol, trade_date, open, high, low, close, adjusted, volume), prices in cents and null where unusable."""
-    prices = (to_cents(F.col(raw)).alias(name) for name, raw in {**_CENT_COLUMNS, "adjusted": "adj_close"}.items())
+    prices = (to_cents(raw).alias(name) for name, raw in {**_CENT_COLUMNS, "adjusted": "adj_close"}.items())
     return quotes.select("symbol", "trade_date", *prices, "volume")
 
 
@@ -81,12 +80,15 @@ def monthly_average_close(quotes: DataFrame) -> DataFrame:
 
 def peak_high_day(quotes: DataFrame) -> DataFrame:
     """The quote with each symbol's greatest high; ties go to the earliest day, then the greatest volume and close."""
-    order = [F.desc("high"), F.asc_nulls_last("trade_date"), F.desc("volume"), F.desc("close")]
+    # Null is the least value of a struct's field, so it loses every tie.
+    best = F.max(F.struct("high", -F.unix_date("trade_date"), "volume", "close", "trade_date"))
     return (
-        first_rows(in_cents(quotes), "symbol", order)
-        .where(F.col("high").isNotNull())
-        .withColumns({"high_price": from_cents(F.col("high")), "close_price": from_cents(F.col("close"))})
-        .select("symbol", "trade_date", "high_price", "close_price", "volume")
+        in_cents(quotes)
+        .groupBy("symbol")
+        .agg(best.alias("best"))
+        .where(F.col("best.high").isNotNull())
+        .withColumns({"high_price": from_cents(F.col("best.high")), "close_price": from_cents(F.col("best.close"))})
+        .select("symbol", "best.trade_date", "high_price", "close_price", "best.volume")
     )
 
 
