@@ -9,13 +9,14 @@ from pyspark.sql import SparkSession
 DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
+    # Recording the Python call site of every column expression makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Without `master`, the one given to spark-submit applies."""
+    """The running session as it is, or else a new one. Without `master`, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("tallyfold").config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    return SparkSession.getActiveSession() or (builder.master(master) if master else builder).getOrCreate()

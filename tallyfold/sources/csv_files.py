@@ -10,16 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyfold.functions.csv_text import file_code, has_content
-from tallyfold.sources.schemas import MATCH_FILE_HEADERS, MATCHES, QUOTE_FILE, TEXT, Table, columns
+from tallyfold.sources.schemas import MATCH_FILE_HEADERS, MATCHES, QUOTE_FILE, Table
 
 _DIALECT = {"escape": '"', "mode": "PERMISSIVE"}
 
 
 def read_declared(spark: SparkSession, path: str, schema: StructType, header: bool = False) -> DataFrame:
     """Files whose fields bind by position to `schema`. With `header`, each file's first line is skipped."""
-    # Spark's CSV reader throws and catches an exception for every bad field; casting text is far cheaper on dirty files.
-    texts = spark.read.csv(path, schema=columns(**dict.fromkeys(schema.names, TEXT)), header=header, **_DIALECT)
-    return texts.select([F.col(field.name).try_cast(field.dataType).alias(field.name) for field in schema])
+    return spark.read.csv(path, schema=schema, header=header, **_DIALECT)
 
 
 def read_inferred(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -105,8 +103,13 @@ def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
 
 
 def _as_matches(files: DataFrame) -> DataFrame:
+    inferred = dict(files.dtypes)
+
     def bound(header: str, name: str) -> Column:
-        value = F.col(header) if header in files.columns else F.lit(None)
-        return value.cast("string").try_cast(MATCHES.schema[name].dataType).alias(name)
+        text = (F.col(header) if header in inferred else F.lit(None)).cast("string")
+        if inferred.get(header) == "double":
+            # One stray fraction makes the whole column double; its whole numbers are still good.
+            text = F.regexp_replace(text, r"\.0$", "")
+        return text.try_cast(MATCHES.schema[name].dataType).alias(name)
 
     return files.select(_source_code().alias("league"), *(bound(*pair) for pair in MATCH_FILE_HEADERS.items()))

@@ -16,7 +16,6 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.driver.memory": "4g",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             # Far from UTC, so that a result that depends on the time zone shows.
             "spark.sql.session.timeZone": "Pacific/Auckland",
         },
