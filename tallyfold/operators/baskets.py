@@ -88,9 +88,10 @@ def partner_counts(baskets: Baskets, links: DataFrame) -> DataFrame:
         return links.groupBy("item").agg(F.count("*").alias("partners"))
 
     largest, rest = _split_off_largest(baskets.wide, 1)
-    met = materialize(links.select("item", "partner").union(_meet_in_tiles(rest, baskets.wide, baskets.width)).distinct())
+    met = links.select("item", "partner").union(_meet_in_tiles(rest, baskets.wide, baskets.width)).distinct()
+    with_largest = lookup(materialize(met), largest.select("item", "basket"), "item", "left")
     inside = baskets.wide.select("basket", F.col("item").alias("partner"))
-    outside = lookup(lookup(met, largest.select("item", "basket"), "item", "left"), inside, ["basket", "partner"], "left_anti")
+    outside = lookup(with_largest, inside, ["basket", "partner"], "left_anti")
     return (
         largest.select("item", (F.col("size") - 1).alias("partners"))
         .union(outside.select("item", F.lit(1)))
@@ -150,4 +151,5 @@ def _shared_skipped_baskets(pairs: DataFrame, skipped: DataFrame, wide: DataFram
         F.when(F.array_contains(of_item, F.col("basket")), F.col("partner")).otherwise(F.col("item")).alias("member"),
     )
     members = wide.select("basket", F.col("item").alias("member"))
-    return lookup(probes, members, ["basket", "member"], "left_semi").select("item", "partner", F.lit(1).alias("shared"))
+    confirmed = lookup(probes, members, ["basket", "member"], "left_semi")
+    return confirmed.select("item", "partner", F.lit(1).alias("shared"))

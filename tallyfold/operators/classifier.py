@@ -23,8 +23,8 @@ def class_probabilities(
 ) -> DataFrame:
     """Learn `label` (0 to `classes` - 1) from `training`, and add the array `probabilities` to `targets`.
 
-    Null features count as 0. One featureless example of each class is added, so a history that is empty or lacks a class
-    still gives a model. Probabilities lie strictly between 0 and 1 and add up to 1.
+    Null features count as 0. One featureless example of each class is added, so a history that is empty or lacks a
+    class still gives a model. Probabilities lie strictly between 0 and 1 and add up to 1.
     """
     values = [F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in features]
     examples = training.select(

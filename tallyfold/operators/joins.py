@@ -13,6 +13,8 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyfold.sources.storage import materialize
+
 Key = str | Sequence[str]
 
 _PROBE_FRACTION = 0.01
@@ -41,12 +43,16 @@ def lookup(
     *,
     null_safe: bool = False,
     key_source: DataFrame | None = None,
+    measure: bool = False,
 ) -> DataFrame:
     """Join `facts` to a `dimension` that has one row per key, without sending a hot key to one task.
 
     A dimension within the session's broadcast threshold is broadcast. Otherwise one pass over the key column finds the
-    hot keys: their facts are spread over all partitions, and their dimension rows copied there. If `facts` are costly to
-    compute, name a cheaper table with the same key frequencies as `key_source`.
+    hot keys: their facts are spread over all partitions, and their dimension rows copied there. If `facts` are costly
+    to compute, name a cheaper table with the same key frequencies as `key_source`.
+
+    Spark takes an aggregate to be about as large as its input. With `measure`, a dimension that looks too large is
+    stored first and judged by its true size, which can spare the facts their shuffle.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the copies of the dimension's rows")
@@ -55,7 +61,12 @@ def lookup(
         return _join(facts, F.broadcast(dimension), names, how, null_safe)
 
     keys = (facts if key_source is None else key_source).select(names)
-    hot = [] if is_small(keys) else hot_keys(keys)
+    if is_small(keys):
+        return _join(facts, dimension, names, how, null_safe)
+    if measure:
+        return lookup(facts, materialize(dimension), key, how, null_safe=null_safe, key_source=key_source)
+
+    hot = hot_keys(keys)
     if not hot:
         return _join(facts, dimension, names, how, null_safe)
     is_hot = _among(hot, keys)
@@ -72,8 +83,10 @@ def repeated_lookup(facts: DataFrame, key: str, like: DataFrame) -> Iterator[Cal
     if is_small(like):
         yield lambda dimension: facts.join(F.broadcast(dimension), key)
         return
-    is_hot, names = _among(hot_keys(facts.select(key)), facts.select(key)), [key, "_salt"]
-    placed = _salted(facts, is_hot).repartition(_shuffle_partitions(facts), *names).sortWithinPartitions(names).persist()
+    keys, names = facts.select(key), [key, "_salt"]
+    is_hot = _among(hot_keys(keys), keys)
+    placed = _salted(facts, is_hot).repartition(_shuffle_partitions(facts), *names).sortWithinPartitions(names)
+    placed.persist()
     try:
         placed.count()
         yield lambda dimension: placed.join(_copied(dimension, is_hot).hint("merge"), names).drop("_salt")
@@ -113,10 +126,14 @@ def _among(hot: list[int], keys: DataFrame) -> Column:
 
 
 def _salted(facts: DataFrame, is_hot: Column) -> DataFrame:
-    # A random salt would differ when a lost task is run again, and rows would be dropped or doubled. The row's content
-    # and its input partition stay the same, and the latter also separates exact copies.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), F.lit(_salt_count(facts)))
-    return facts.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
+    """Deal the hot rows out to the salts in turn, which also separates exact copies.
+
+    Rows arrive in another order when a lost task is run again. They are sorted by content first, so that each salt then
+    gets the same rows as before and none is dropped or doubled.
+    """
+    content = F.xxhash64(*facts.columns, *map(F.isnull, facts.columns))
+    salt = (F.monotonically_increasing_id() % _salt_count(facts)).cast("int")
+    return facts.sortWithinPartitions(F.when(is_hot, content)).withColumn("_salt", F.when(is_hot, salt).otherwise(0))
 
 
 def _copied(dimension: DataFrame, is_hot: Column) -> DataFrame:
@@ -138,4 +155,6 @@ def _salt_count(rows: DataFrame) -> int:
 
 
 def _shuffle_partitions(rows: DataFrame) -> int:
-    return rows.sparkSession._jsparkSession.sessionState().conf().numShufflePartitions()
+    settings = rows.sparkSession.conf
+    initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or settings.get("spark.sql.shuffle.partitions"))

@@ -1,18 +1,19 @@
 """Weighted PageRank on an undirected graph, as repeated joins and aggregations.
 
 With degrees D and link weights W, the scores are D y for the y that solves (D - damping W) y = (1 - damping) / N. That
-matrix is symmetric and positive definite, so conjugate gradients apply. They need about a third of the passes of power
+matrix is symmetric and positive definite, so conjugate gradients apply. They need about half the passes of power
 iteration, and in the form of Chronopoulos and Gear (1989) a pass is one join and one small aggregate.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfold.operators.joins import lookup, repeated_lookup
+from tallyfold.operators.joins import repeated_lookup
 from tallyfold.sources.storage import materialize, scratch_tables
 
 
@@ -43,12 +44,11 @@ def pagerank(
         progress = [F.sum(residual * probe), F.sum(image * probe), F.max(F.abs(F.try_divide(residual, "score")))]
         last_size = length = None
 
-        with repeated_lookup(links, "node", degrees) as with_links:
+        with _neighbour_sums(links, cliques, degrees) as inflows:
             while True:
                 state = state.withColumn("probe", residual / degree)
-                inflows = _inflows(state.select("node", "probe"), with_links, cliques)
-                probed = state.join(inflows, "node").withColumn("image", degree * probe - damping * F.col("inflow"))
-                state = keep(probed.drop("inflow"))
+                probed = state.join(inflows(state.select("node", "probe")), "node")
+                state = keep(probed.withColumn("image", degree * probe - damping * F.col("inflow")).drop("inflow"))
                 size, curvature, error = state.agg(*progress).first()
                 if size:
                     turn = size / last_size if last_size else 0.0
@@ -58,15 +58,28 @@ def pagerank(
                     return materialize(state.select("node", "score"))
 
 
-def _inflows(probes: DataFrame, with_links: Callable[[DataFrame], DataFrame], cliques: DataFrame | None) -> DataFrame:
-    """(node, inflow): the sum of its neighbours' `probe` values, each times the weight of their link."""
-    flows = with_links(probes).select(F.col("target").alias("node"), (F.col("weight") * F.col("probe")).alias("flow"))
-    if cliques is not None:
-        members = lookup(cliques.select("clique", "node"), probes, "node")
-        totals = members.groupBy("clique").agg(F.sum("probe").alias("total"))
-        shared = lookup(members, totals, "clique", key_source=cliques)
-        flows = flows.union(shared.select("node", F.col("total") - F.col("probe")))
-    return flows.groupBy("node").agg(F.sum("flow").alias("inflow"))
+@contextmanager
+def _neighbour_sums(
+    links: DataFrame, cliques: DataFrame | None, nodes: DataFrame
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a function from (node, probe) to (node, inflow): the neighbours' probes, each times the link's weight."""
+    with ExitStack() as stack:
+        if cliques is not None:
+            members = cliques.select("clique", "node")
+            own_parts = members.groupBy("node").agg(F.col("node").alias("target"), (-F.count("*")).alias("weight"))
+            links = links.unionByName(own_parts)
+            with_cliques = stack.enter_context(repeated_lookup(members, "node", nodes))
+            with_members = stack.enter_context(repeated_lookup(members, "clique", members.select("clique").distinct()))
+        with_links = stack.enter_context(repeated_lookup(links, "node", nodes))
+
+        def inflows(probes: DataFrame) -> DataFrame:
+            flows = with_links(probes).select("target", F.col("weight") * F.col("probe")).toDF("node", "flow")
+            if cliques is not None:
+                totals = with_cliques(probes).groupBy("clique").agg(F.sum("probe").alias("flow"))
+                flows = flows.union(with_members(totals).select("node", "flow"))
+            return flows.groupBy("node").agg(F.sum("flow").alias("inflow"))
+
+        yield inflows
 
 
 def _advance(state: DataFrame, turn: float, length: float) -> DataFrame:

@@ -14,7 +14,7 @@ Order = Sequence[Column | str]
 
 
 def rank_within(key: Key, order: Order) -> Column:
-    """The rank in each group. Equals share a rank and leave a gap. A group is sorted by one task, so aggregate first."""
+    """The rank in each group; equals share one and leave a gap. One task sorts a group, so aggregate first."""
     return F.rank().over(Window.partitionBy(*key_columns(key)).orderBy(*order))
 
 
@@ -51,8 +51,8 @@ def running_totals(rows: DataFrame, order: Order, /, **amounts: Column) -> DataF
     """Add each amount's running total over the whole table, and its grand total as `final_<name>`.
 
     `order` must have no ties. A window without partitions would sort the table in one task. Here the table is cut into
-    ranges, each range sums its own rows, and the totals of the earlier ranges are added. Spark samples the range borders
-    anew on every evaluation, so the ranged rows are stored before they are read twice.
+    ranges, each range sums its own rows, and the totals of the earlier ranges are added. Spark samples the range
+    borders anew on every evaluation, so the ranged rows are stored before they are read twice.
     """
     ranged = materialize(rows.repartitionByRange(*order).withColumns({"_range": F.spark_partition_id(), **amounts}))
 

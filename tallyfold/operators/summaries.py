@@ -16,7 +16,8 @@ def profile(table: DataFrame) -> DataFrame:
     """One row per column: its name, position from 1, type, the table's rows and the column's nulls."""
     # Columns are addressed by position, so that any name is fine, even one with dots or one that occurs twice.
     positions = [f"column_{index}" for index in range(len(table.columns))]
-    counts = table.toDF(*positions).agg(F.count("*").alias("row_count"), F.array(*map(F.count, positions)).alias("filled"))
+    filled = F.array(*map(F.count, positions))
+    counts = table.toDF(*positions).agg(F.count("*").alias("row_count"), filled.alias("filled"))
     names, types = (F.lit(list(texts))[F.col("index")] for texts in zip(*table.dtypes))
     return counts.select("row_count", F.posexplode("filled").alias("index", "values")).select(
         names.alias("column_name"),

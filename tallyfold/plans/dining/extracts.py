@@ -124,7 +124,9 @@ def member_visit_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     sales, members = read_tables(spark, data_dir, SALES, MEMBERS)
     flagged = lookup(visits(sales), join_dates(members), "customer_id", "left", key_source=sales)
     number = F.when(F.col("as_member"), rank_within(["customer_id", "as_member"], ["order_date"]))
-    return flagged.withColumn("as_member", is_member_purchase()).select("customer_id", "order_date", number.alias("stamp_no"))
+    return flagged.withColumn("as_member", is_member_purchase()).select(
+        "customer_id", "order_date", number.alias("stamp_no")
+    )
 
 
 def first_member_visits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,8 @@ def first_items(sales: DataFrame, menu: DataFrame) -> DataFrame:
     """The menu dishes that each customer bought on their first day, whatever else they bought then."""
     first_day = first_events(sale_rows(sales), "customer_id", "order_date")
     dishes = with_dish(first_day, menu, sales).select("customer_id", "product_id", "product_name")
-    return dishes.orderBy("customer_id", "product_id")
+    # The last key lets the sort cut a run of equal rows over several tasks.
+    return dishes.orderBy("customer_id", "product_id", F.spark_partition_id())
 
 
 def top_item(sales: DataFrame, menu: DataFrame) -> DataFrame:
@@ -106,5 +107,7 @@ def return_probability(
         F.sqrt("days_away"),
         F.col("join_date") < asked,
     ]
-    scored = class_probabilities(histories.where(asked < as_of), histories.where(asked == as_of), features, F.col("came_back"))
-    return scored.select("customer_id", "visit_days", "came_back", F.col("probabilities")[1].alias("return_probability"))
+    answered, current = histories.where(asked < as_of), histories.where(asked == as_of)
+    scored = class_probabilities(answered, current, features, F.col("came_back"))
+    chance = F.col("probabilities")[1]
+    return scored.select("customer_id", "visit_days", "came_back", chance.alias("return_probability"))

@@ -14,6 +14,7 @@ from tallyfold.plans.dining.model import (
     PointsScheme,
     is_member_purchase,
     join_dates,
+    member_days,
     purchases,
     purchases_with_join_date,
     sale_rows,
@@ -58,32 +59,27 @@ def member_ranking(sales: DataFrame, menu: DataFrame, members: DataFrame) -> Dat
 
     Ranks are worked out on daily counts and looked up, so a house account's purchases are never sorted in one task.
     """
-    day_ranks = (
-        purchases_with_join_date(sales, menu, members, "inner")
-        .where(is_member_purchase())
-        .groupBy("customer_id", "order_date")
-        .count()
-        .withColumn("member_rank", ranks_from_counts("customer_id", ["order_date"], "count").cast("int"))
-        .drop("count")
-    )
-    ranked = lookup(purchases(sales, menu), day_ranks, ["customer_id", "order_date"], "left", key_source=sale_rows(sales))
+    rank = ranks_from_counts("customer_id", ["order_date"], "purchases").cast("int")
+    day = ["customer_id", "order_date"]
+    day_ranks = member_days(sales, menu, members).where(is_member_purchase()).select(*day, rank.alias("member_rank"))
+    ranked = with_dish(lookup(sale_rows(sales), day_ranks, day, "left"), menu, sales)
     return ranked.select(*_PURCHASE, _flag(F.col("member_rank").isNotNull()), "member_rank")
 
 
 def membership_effect(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """Each member's visits, spend and spend per visit, before joining and from then on."""
-    periods = {"before": ~is_member_purchase(), "after": is_member_purchase()}
+    after, spend = is_member_purchase(), F.col("spend")
     return (
-        purchases_with_join_date(sales, menu, members, "inner")
-        .where(F.col("order_date").isNotNull())
-        .groupBy("customer_id", "join_date", "order_date")
-        .agg(F.sum("price").alias("spend"))
+        member_days(sales, menu, members)
         .groupBy("customer_id", "join_date")
         .agg(
-            *(F.count_if(within).alias(f"visits_{name}") for name, within in periods.items()),
-            *(F.zeroifnull(F.sum(F.when(within, F.col("spend")))).alias(f"spend_{name}") for name, within in periods.items()),
+            F.count_if(~after).alias("visits_before"),
+            F.count_if(after).alias("visits_after"),
+            F.sum(F.when(~after, spend).otherwise(0)).alias("spend_before"),
+            F.sum(F.when(after, spend).otherwise(0)).alias("spend_after"),
         )
-        .withColumns({f"spend_per_visit_{name}": F.try_divide(f"spend_{name}", f"visits_{name}") for name in periods})
+        .withColumn("spend_per_visit_before", F.try_divide("spend_before", "visits_before"))
+        .withColumn("spend_per_visit_after", F.try_divide("spend_after", "visits_after"))
     )
 
 

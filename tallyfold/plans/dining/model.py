@@ -53,7 +53,21 @@ def join_dates(members: DataFrame) -> DataFrame:
 
 def purchases_with_join_date(sales: DataFrame, menu: DataFrame, members: DataFrame, how: str = "left") -> DataFrame:
     """`purchases` with their customer's join_date. An inner join keeps members only."""
-    return lookup(purchases(sales, menu), join_dates(members), "customer_id", how, key_source=sales)
+    return with_dish(lookup(sale_rows(sales), join_dates(members), "customer_id", how), menu, sales)
+
+
+def member_days(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
+    """(customer_id, order_date, purchases, spend, join_date): members' dated `purchases`, summed per day.
+
+    Summing comes before the join, in which a house account then has one row per day like anyone else.
+    """
+    return (
+        purchases(sales, menu)
+        .groupBy("customer_id", "order_date")
+        .agg(F.count("*").alias("purchases"), F.zeroifnull(F.sum("price")).alias("spend"))
+        .where(F.col("order_date").isNotNull())
+        .join(join_dates(members), "customer_id")
+    )
 
 
 def visits(sales: DataFrame) -> DataFrame:

@@ -41,10 +41,13 @@ TOP_ITEM = f"""
 
 FAVOURITE_ITEMS = f"""
     SELECT customer_id, product_id, product_name, count(*) AS total_count FROM {PURCHASES}
-    GROUP BY customer_id, product_id, product_name QUALIFY total_count = max(total_count) OVER (PARTITION BY customer_id)
+    GROUP BY customer_id, product_id, product_name
+    QUALIFY total_count = max(total_count) OVER (PARTITION BY customer_id)
 """
 
-FIRST_AFTER_JOINING = f"SELECT customer_id, order_date, product_name FROM {_FIRST_AS_MEMBER} JOIN dining_menu USING (product_id)"
+FIRST_AFTER_JOINING = f"""
+    SELECT customer_id, order_date, product_name FROM {_FIRST_AS_MEMBER} JOIN dining_menu USING (product_id)
+"""
 
 LAST_BEFORE_JOINING = f"""
     SELECT customer_id, order_date, product_name, price FROM {_LAST_AS_GUEST} JOIN dining_menu USING (product_id)
@@ -62,7 +65,8 @@ MEMBER_FLAG = f"""
 
 MEMBER_RANKING = f"""
     SELECT customer_id, order_date, product_name, price, if(order_date >= join_date, 'Y', 'N') AS is_member,
-           if(is_member = 'Y', rank() OVER (PARTITION BY customer_id, is_member ORDER BY order_date), NULL)::INT AS member_rank
+           if(is_member = 'Y', rank() OVER (PARTITION BY customer_id, is_member ORDER BY order_date), NULL)::INT
+               AS member_rank
     FROM {PURCHASES} LEFT JOIN {MEMBERS} USING (customer_id)
 """
 
@@ -129,9 +133,13 @@ DISH_REVENUE_SHARES = f"""
     SELECT *, {rounded_ratio("100 * revenue", "sum(revenue) OVER ()", 18, 1)} AS revenue_percent FROM ({DISH_REVENUE})
 """
 
-DISH_REACH = "SELECT product_id, count(*) AS sales, count(DISTINCT customer_id) AS customers FROM dining_sales GROUP BY ALL"
+DISH_REACH = """
+    SELECT product_id, count(*) AS sales, count(DISTINCT customer_id) AS customers FROM dining_sales GROUP BY ALL
+"""
 
-SALES_BY_DISH_NUMBER = "SELECT TRY_CAST(product_id AS INT) AS dish_number, count(*) AS sales FROM dining_sales GROUP BY ALL"
+SALES_BY_DISH_NUMBER = """
+    SELECT TRY_CAST(product_id AS INT) AS dish_number, count(*) AS sales FROM dining_sales GROUP BY ALL
+"""
 
 SALES_BY_MONTH = f"SELECT month(order_date)::INT AS month_num, count(*) AS sales FROM {SALES} GROUP BY ALL"
 

@@ -1,16 +1,18 @@
 """Elo ratings, carried across seasons and divisions.
 
-Each date's changes depend on the ratings after the date before, so the dates of a league must be taken in order. Matches
-are first summed per date and pairing. Leagues are then spread over tasks, which stream through their dates holding only
-one rating per team. A league too large for that advances by one Spark job per date instead.
+Each date's changes depend on the ratings after the date before, so the dates of a league must be taken in order.
+Matches are first summed per date and pairing. Leagues are then spread over tasks, which stream through their dates
+holding only one rating per team. A league too large for that advances by one Spark job per date instead.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,9 @@ from tallyfold.operators.joins import lookup
 from tallyfold.plans.league.model import decided, home_score
 from tallyfold.sources.storage import materialize, scratch_tables
 
+# The functions that run in tasks travel with them, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 START_RATING = 1500.0
 # A lead of this many points makes a team ten times as likely to win as its opponent.
 _TENFOLD_LEAD = 400.0
@@ -35,56 +40,66 @@ def elo_ratings(matches: DataFrame, k_factor: float = 20.0, max_task_rows: int =
         .agg(F.count("*").alias("games"), F.sum(home_score()).alias("score"))
     )
     ordinary, oversized = split_by_size(pairings, "league", max_task_rows)
-    ratings = ordinary.repartition("league").sortWithinPartitions("day").mapInPandas(_rate_in_order(k_factor), _RATINGS)
+    in_order = ordinary.repartition("league").sortWithinPartitions("day")
+    ratings = in_order.mapInPandas(lambda batches: _Ladder(k_factor).rate(batches), _RATINGS)
     return ratings if oversized is None else ratings.unionByName(_rate_by_joins(oversized, k_factor))
 
 
-def _rate_in_order(k_factor: float) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """A task that takes pairings in order of day and advances all of its leagues together, one day per numpy step."""
+class _Ladder:
+    """The ratings of one task's leagues, which all advance together, one day per numpy step."""
 
-    def rate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        teams = pd.MultiIndex.from_arrays([[], []], names=["league", "team"])
+    def __init__(self, k_factor: float):
+        self._k_factor = k_factor
+        self._slots: dict[tuple[str, str], int] = {}
         # `rating` stays at the start of the day while changes gather in `updated`, as a day may span several batches.
-        state = np.empty((4, 0))
-        newcomer = [[START_RATING], [START_RATING], [-np.inf], [0.0]]
-        today, played_today = None, []
-
-        def close_day() -> None:
-            rating, updated, peak, _ = state
-            while played_today:
-                players = played_today.pop()
-                rating[players] = updated[players]
-                peak[players] = np.maximum(peak[players], updated[players])
+        self._teams = np.empty(0, [("rating", float), ("updated", float), ("peak", float), ("matches", np.int64)])
+        self._today: int | None = None
+        self._played_today: list[np.ndarray] = []
 
+    def rate(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Take pairings in order of day, and yield the final ratings."""
         for batch in batches:
-            hosts, guests = (pd.MultiIndex.from_arrays([batch["league"], batch[side]]) for side in ("home_team", "away_team"))
-            unseen = hosts.append(guests).unique().difference(teams, sort=False)
-            teams = teams.append(unseen)
-            state = np.hstack([state, np.tile(newcomer, len(unseen))])
-            rating, updated, _, match_count = state
-
-            home, away = teams.get_indexer(hosts), teams.get_indexer(guests)
-            games, score = batch["games"].to_numpy(float), batch["score"].to_numpy()
-            np.add.at(match_count, home, games)
-            np.add.at(match_count, away, games)
+            home, away = self._slots_of(batch)
+            games, score = batch["games"].to_numpy(), batch["score"].to_numpy()
+            np.add.at(self._teams["matches"], np.concatenate([home, away]), np.tile(games, 2))
             days, starts = np.unique(batch["day"], return_index=True)
             for day, rows in zip(days, map(slice, starts, [*starts[1:], None])):
-                if day != today:
-                    close_day()
-                    today = day
-                expected = 1 / (1 + 10 ** ((rating[away[rows]] - rating[home[rows]]) / _TENFOLD_LEAD))
-                gain = k_factor * (score[rows] - games[rows] * expected)
-                np.add.at(updated, home[rows], gain)
-                np.add.at(updated, away[rows], -gain)
-                played_today += [home[rows], away[rows]]
-
-        close_day()
-        rating, _, peak, match_count = state
-        if len(teams):
-            names = teams.to_frame(index=False, name=["league", "team"])
-            yield names.assign(match_count=match_count.astype("int64"), rating=rating, peak_rating=peak)
-
-    return rate
+                self._move_on_to(day)
+                self._play(home[rows], away[rows], games[rows], score[rows])
+        self._move_on_to(None)
+        if self._slots:
+            teams = self._teams[: len(self._slots)]
+            names = pd.DataFrame(list(self._slots), columns=["league", "team"])
+            yield names.assign(match_count=teams["matches"], rating=teams["rating"], peak_rating=teams["peak"])
+
+    def _slots_of(self, batch: pd.DataFrame) -> np.ndarray:
+        """The slots of the hosts and of the guests, as two rows. New teams are given one."""
+        league_codes, leagues = pd.factorize(batch["league"].to_numpy())
+        name_codes, names = pd.factorize(np.concatenate([batch["home_team"], batch["away_team"]]))
+        codes, teams = pd.factorize(np.tile(league_codes, 2) * len(names) + name_codes)
+        keys = zip(leagues[teams // len(names)], names[teams % len(names)])
+        slots = np.array([self._slots.setdefault(key, len(self._slots)) for key in keys])
+        if len(self._slots) > len(self._teams):
+            newcomer = np.array((START_RATING, START_RATING, -np.inf, 0), self._teams.dtype)
+            self._teams = np.concatenate([self._teams, np.full(len(self._slots), newcomer)])
+        return slots[codes].reshape(2, -1)
+
+    def _play(self, home: np.ndarray, away: np.ndarray, games: np.ndarray, score: np.ndarray) -> None:
+        lead = (self._teams["rating"][home] - self._teams["rating"][away]) / _TENFOLD_LEAD
+        # 1 / (1 + 10^-lead), written with tanh so that it cannot overflow.
+        expected = (1 + np.tanh(lead * np.log(10) / 2)) / 2
+        gain = self._k_factor * (score - games * expected)
+        players = np.concatenate([home, away])
+        np.add.at(self._teams["updated"], players, np.concatenate([gain, -gain]))
+        self._played_today.append(players)
+
+    def _move_on_to(self, day: int | None) -> None:
+        if day == self._today:
+            return
+        for players in self._played_today:
+            self._teams["rating"][players] = rating = self._teams["updated"][players]
+            self._teams["peak"][players] = np.maximum(self._teams["peak"][players], rating)
+        self._today, self._played_today = day, []
 
 
 def _rate_by_joins(pairings: DataFrame, k_factor: float) -> DataFrame:

@@ -28,7 +28,9 @@ def matches_with_goals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def matches_for_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """All matches under the header words of a match file."""
-    return read_table(spark, data_dir, MATCHES).withColumnsRenamed({name: word for word, name in MATCH_FILE_HEADERS.items()})
+    return read_table(spark, data_dir, MATCHES).withColumnsRenamed(
+        {name: word for word, name in MATCH_FILE_HEADERS.items()}
+    )
 
 
 def fixture_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,12 +42,16 @@ def fixture_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_margins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every match with its total goals and the hosts' margin."""
     margin = F.col("home_goals").cast("bigint") - F.col("away_goals")
-    return read_table(spark, data_dir, MATCHES).select(*_FIXTURE, match_goals().alias("goals"), margin.alias("home_margin"))
+    return read_table(spark, data_dir, MATCHES).select(
+        *_FIXTURE, match_goals().alias("goals"), margin.alias("home_margin")
+    )
 
 
 def results_by_goals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every match with its recorded result code beside the one that its goals call for."""
-    return read_table(spark, data_dir, MATCHES).select(*_FIXTURE, "result_code", result_by_goals().alias("code_by_goals"))
+    return read_table(spark, data_dir, MATCHES).select(
+        *_FIXTURE, "result_code", result_by_goals().alias("code_by_goals")
+    )
 
 
 def match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,13 +69,16 @@ def result_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def goal_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most goals in one match of each league and season."""
-    return read_table(spark, data_dir, MATCHES).groupBy("league", "season").agg(F.max(match_goals()).alias("most_goals"))
+    by_season = read_table(spark, data_dir, MATCHES).groupBy("league", "season")
+    return by_season.agg(F.max(match_goals()).alias("most_goals"))
 
 
 def matches_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each league's matches per named calendar month."""
     months = read_table(spark, data_dir, MATCHES).groupBy("league", F.month("match_date").alias("month_num")).count()
-    return months.select("league", month_name(F.col("month_num")).alias("month_name"), F.col("count").alias("match_count"))
+    return months.select(
+        "league", month_name(F.col("month_num")).alias("month_name"), F.col("count").alias("match_count")
+    )
 
 
 def home_advantage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,8 @@ def result_forecast(matches: DataFrame, season: int = 2017) -> DataFrame:
     """The three chances for every fixture of `season`, from a multinomial logistic regression.
 
     A fixture is described by how much better the hosts' goal margins were in earlier seasons, and how much higher the
-    divisions were in which they played. A team without a past counts as average. No result of `season` or later is read.
+    divisions were in which they played. A team without a past counts as average. No result of `season` or later is
+    read.
     """
     past = decided(matches).where(F.col("season") < season)
     form = materialize(_form_by_season(past).where(F.col("season") <= season))
@@ -61,7 +62,7 @@ def result_forecast(matches: DataFrame, season: int = 2017) -> DataFrame:
 
 
 def _form_by_season(past: DataFrame) -> DataFrame:
-    """(league, season, team, margin, tier): the mean goal margin and division number that a team brings into a season."""
+    """(league, season, team, margin, tier): the mean goal margin and division that a team brings into a season."""
     limit = F.lit(_LARGEST_TELLING_MARGIN)
     weight = F.pow(_FORM_DECAY, F.col("seasons_later") - 1) * F.col("played")
     return (

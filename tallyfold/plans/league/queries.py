@@ -52,39 +52,39 @@ def away_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return venue_records(spark, data_dir).where(F.col("venue") == "away").drop("venue")
 
 
-def tables(spark: SparkSession, data_dir: str, seasons: Seasons = TABLE_SEASONS) -> DataFrame:
+def full_standings(spark: SparkSession, data_dir: str, seasons: Seasons = TABLE_SEASONS) -> DataFrame:
     """The full table of every league and season, 2000 to 2016."""
     return standings.standings(_top_flight(spark, data_dir, seasons))
 
 
 def champions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The champions of 2000 to 2010, with their records and title counts."""
-    return standings.champions(tables(spark, data_dir, TITLE_SEASONS))
+    return standings.champions(full_standings(spark, data_dir, TITLE_SEASONS))
 
 
 def most_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each league's most successful team of 2000 to 2010."""
-    return standings.most_titles(tables(spark, data_dir, TITLE_SEASONS))
+    return standings.most_titles(full_standings(spark, data_dir, TITLE_SEASONS))
 
 
 def season_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each league's table of 2009, in rank order."""
-    return standings.season_table(tables(spark, data_dir))
+    return standings.season_table(full_standings(spark, data_dir))
 
 
 def season_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last rank of every season, 2000 to 2016."""
-    return standings.season_sizes(tables(spark, data_dir))
+    return standings.season_sizes(full_standings(spark, data_dir))
 
 
 def relegated(spark: SparkSession, data_dir: str) -> DataFrame:
     """The teams in the bottom two ranks of every season, 2000 to 2016."""
-    return standings.relegated(tables(spark, data_dir))
+    return standings.relegated(full_standings(spark, data_dir))
 
 
 def title_race_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The champion's lead over the next three in every season, 2000 to 2016."""
-    return standings.title_race_gaps(tables(spark, data_dir))
+    return standings.title_race_gaps(full_standings(spark, data_dir))
 
 
 def tightest_seasons(spark: SparkSession, data_dir: str) -> DataFrame:

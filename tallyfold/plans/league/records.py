@@ -40,7 +40,11 @@ def unbeaten_runs(matches: DataFrame) -> DataFrame:
         .withColumn("lost_days", F.sum("lost").over(by_date))
         .where(F.col("lost") == 0)
         .groupBy("league", "team", "lost_days")
-        .agg(F.count("*").alias("match_days"), F.min("match_date").alias("first_date"), F.max("match_date").alias("last_date"))
+        .agg(
+            F.count("*").alias("match_days"),
+            F.min("match_date").alias("first_date"),
+            F.max("match_date").alias("last_date"),
+        )
     )
     return first_rows(runs, ["league", "team"], [F.desc("match_days"), "first_date"]).drop("lost_days")
 
@@ -48,7 +52,8 @@ def unbeaten_runs(matches: DataFrame) -> DataFrame:
 def fixture_audit(matches: DataFrame) -> DataFrame:
     """Per division and season: missing and repeated fixtures, incomplete rows and codes that contradict the goals.
 
-    Rows are summed per pairing, then per team, then per division. Each level counts the distinct values of the one before.
+    Rows are summed per pairing, then per team, then per division. Each level counts the distinct values of the one
+    before.
     """
     group = ["league", "division", "season"]
     is_fixture = F.col("home_team") != F.col("away_team")

@@ -10,7 +10,8 @@ def sides(matches: str) -> str:
     """A subquery with each of the `matches` as its hosts saw it and as its guests did."""
     views = (
         f"""
-        SELECT *, {own}_team AS team, '{own}' AS venue, {own}_goals::BIGINT AS scored, {other}_goals::BIGINT AS conceded,
+        SELECT *, {own}_team AS team, '{own}' AS venue, {own}_goals::BIGINT AS scored,
+               {other}_goals::BIGINT AS conceded,
                if(result_code = '{win}', 1, 0) AS won, if(result_code = '{loss}', 1, 0) AS lost,
                if(result_code = 'D', 1, 0) AS tied
         FROM ({matches})
@@ -36,9 +37,10 @@ HOME_RECORDS = f"SELECT * EXCLUDE (venue) FROM ({VENUE_RECORDS}) WHERE venue = '
 
 AWAY_RECORDS = f"SELECT * EXCLUDE (venue) FROM ({VENUE_RECORDS}) WHERE venue = 'away'"
 
-TABLES = f"""
+FULL_STANDINGS = f"""
     SELECT league, season, team,
-           h.goals_scored + a.goals_scored AS total_goals_scored, h.goals_conceded + a.goals_conceded AS total_goals_conceded,
+           h.goals_scored + a.goals_scored AS total_goals_scored,
+           h.goals_conceded + a.goals_conceded AS total_goals_conceded,
            h.wins + a.wins AS total_wins, h.losses + a.losses AS total_losses, h.ties + a.ties AS total_ties,
            3 * total_wins + total_ties AS total_points, total_goals_scored - total_goals_conceded AS goal_difference,
            {rounded_ratio("100 * total_wins", "total_wins + total_losses + total_ties", 5, 2)} AS win_percent,
@@ -48,19 +50,22 @@ TABLES = f"""
 """
 
 CHAMPIONS = f"""
-    SELECT *, count(*) OVER (PARTITION BY league, team) AS titles FROM ({TABLES}) WHERE team_rank = 1 AND season <= 2010
+    SELECT *, count(*) OVER (PARTITION BY league, team) AS titles
+    FROM ({FULL_STANDINGS}) WHERE team_rank = 1 AND season <= 2010
 """
 
 MOST_TITLES = f"SELECT DISTINCT ON (league) league, team, titles FROM ({CHAMPIONS}) ORDER BY titles DESC, team"
 
-SEASON_TABLE = f"SELECT * FROM ({TABLES}) WHERE season = 2009"
+SEASON_TABLE = f"SELECT * FROM ({FULL_STANDINGS}) WHERE season = 2009"
 
-SEASON_SIZES = f"SELECT league, season, max(team_rank) AS max_rank FROM ({TABLES}) GROUP BY ALL"
+SEASON_SIZES = f"SELECT league, season, max(team_rank) AS max_rank FROM ({FULL_STANDINGS}) GROUP BY ALL"
 
-RELEGATED = f"SELECT * FROM ({TABLES}) JOIN ({SEASON_SIZES}) USING (league, season) WHERE team_rank >= max_rank - 1"
+RELEGATED = f"""
+    SELECT * FROM ({FULL_STANDINGS}) JOIN ({SEASON_SIZES}) USING (league, season) WHERE team_rank >= max_rank - 1
+"""
 
 TITLE_RACE_GAPS = f"""
-    WITH ranked AS ({TABLES})
+    WITH ranked AS ({FULL_STANDINGS})
     SELECT DISTINCT league, season, a.team, a.total_points - b.total_points AS gap_1_2,
            a.total_points - c.total_points AS gap_1_3, a.total_points - d.total_points AS gap_1_4
     FROM ranked a JOIN ranked b USING (league, season) JOIN ranked c USING (league, season)
@@ -72,11 +77,13 @@ TIGHTEST_SEASONS = f"SELECT DISTINCT ON (league) * FROM ({TITLE_RACE_GAPS}) ORDE
 
 TABLE_PROGRESSION = f"""
     WITH games AS (FROM {sides(TOP_FLIGHT_MATCHES)} WHERE match_date IS NOT NULL)
-    SELECT *, (rank() OVER (PARTITION BY league, season, match_date ORDER BY points DESC, goal_difference DESC))::INT AS team_rank
+    SELECT *, (rank() OVER (PARTITION BY league, season, match_date ORDER BY points DESC, goal_difference DESC))::INT
+        AS team_rank
     FROM (
         SELECT league, season, as_of AS match_date, team, count(*) FILTER (games.match_date <= as_of) AS played,
                sum(if(games.match_date <= as_of, 3 * won + tied, 0))::BIGINT AS points,
-               sum(if(games.match_date <= as_of, coalesce(scored, 0) - coalesce(conceded, 0), 0))::BIGINT AS goal_difference
+               sum(if(games.match_date <= as_of, coalesce(scored, 0) - coalesce(conceded, 0), 0))::BIGINT
+                   AS goal_difference
         FROM (SELECT DISTINCT league, season, match_date AS as_of FROM games) JOIN games USING (league, season)
         WHERE team IS NOT NULL GROUP BY league, season, as_of, team
     )
@@ -93,7 +100,8 @@ MONTHLY_GOALS = f"{_GOALS_BY_MONTH} FROM league_matches m GROUP BY ALL"
 MONTH_HISTOGRAM = f"""
     WITH months AS (FROM ({MONTHLY_GOALS}) WHERE season = 2013 AND month_num IS NOT NULL),
     spans AS (
-        SELECT league, if(count(*) = 1, 0.5, 0) AS margin, min(month_num) - margin AS low, max(month_num) + margin AS high
+        SELECT league, if(count(*) = 1, 0.5, 0) AS margin, min(month_num) - margin AS low,
+               max(month_num) + margin AS high
         FROM months GROUP BY league
     ),
     bins AS (
@@ -101,7 +109,8 @@ MONTH_HISTOGRAM = f"""
                (low + (high - low) * bin_no * 0.1)::DECIMAL(4,1) AS bin_high
         FROM (SELECT *, unnest(range(1, 11))::INT AS bin_no FROM spans)
     )
-    SELECT bins.*, count(month_num) AS month_count, sum(coalesce(home_goals, 0) + coalesce(away_goals, 0))::BIGINT AS goals
+    SELECT bins.*, count(month_num) AS month_count,
+           sum(coalesce(home_goals, 0) + coalesce(away_goals, 0))::BIGINT AS goals
     FROM bins LEFT JOIN months
         ON months.league = bins.league AND month_num >= bin_low AND (month_num < bin_high OR bin_no = 10)
     GROUP BY ALL
@@ -138,7 +147,8 @@ MONTH_SCORING_RATES = f"""
 
 FESTIVAL_EFFECT = """
     SELECT league, count(*) FILTER (inside) AS festival_matches, count(*) FILTER (NOT inside) AS other_matches,
-           avg(goals) FILTER (inside) AS festival_goals_per_match, avg(goals) FILTER (NOT inside) AS other_goals_per_match,
+           avg(goals) FILTER (inside) AS festival_goals_per_match,
+           avg(goals) FILTER (NOT inside) AS other_goals_per_match,
            avg(home_win) FILTER (inside) AS festival_home_win_percent,
            avg(home_win) FILTER (NOT inside) AS other_home_win_percent
     FROM (SELECT league, strftime(match_date, '%m-%d') BETWEEN '09-16' AND '10-03' AS inside,
@@ -176,10 +186,12 @@ UNBEATEN_RUNS = f"""
 """
 
 FIXTURE_AUDIT = """
-    SELECT league, division, season, count(*) AS match_rows, list_unique(list(home_team) || list(away_team))::BIGINT AS teams,
+    SELECT league, division, season, count(*) AS match_rows,
+           list_unique(list(home_team) || list(away_team))::BIGINT AS teams,
            teams * (teams - 1) - count(DISTINCT fixture) AS missing_fixtures,
            count(fixture) - count(DISTINCT fixture) AS repeated_rows,
-           count(*) FILTER (fixture IS NULL OR match_date IS NULL OR goal_sign IS NULL OR code_sign IS NULL) AS incomplete_rows,
+           count(*) FILTER (fixture IS NULL OR match_date IS NULL OR goal_sign IS NULL OR code_sign IS NULL)
+               AS incomplete_rows,
            count(*) FILTER (goal_sign <> code_sign) AS conflicting_rows
     FROM (SELECT *, if(home_team <> away_team, [home_team, away_team], NULL) AS fixture,
                  sign(home_goals::BIGINT - away_goals) AS goal_sign,
@@ -213,7 +225,8 @@ RESULTS_BY_GOALS = """
 """
 
 MATCH_COUNTS = """
-    SELECT league, division, season, count(*) AS match_rows, count(result_code) AS coded_rows FROM league_matches GROUP BY ALL
+    SELECT league, division, season, count(*) AS match_rows, count(result_code) AS coded_rows
+    FROM league_matches GROUP BY ALL
 """
 
 RESULT_SPLIT = """
@@ -222,9 +235,13 @@ RESULT_SPLIT = """
     FROM league_matches GROUP BY ALL
 """
 
-GOAL_RECORDS = "SELECT league, season, max(home_goals::BIGINT + away_goals) AS most_goals FROM league_matches GROUP BY ALL"
+GOAL_RECORDS = """
+    SELECT league, season, max(home_goals::BIGINT + away_goals) AS most_goals FROM league_matches GROUP BY ALL
+"""
 
-MATCHES_BY_MONTH = "SELECT league, monthname(match_date) AS month_name, count(*) AS match_count FROM league_matches GROUP BY ALL"
+MATCHES_BY_MONTH = """
+    SELECT league, monthname(match_date) AS month_name, count(*) AS match_count FROM league_matches GROUP BY ALL
+"""
 
 HOME_ADVANTAGE = f"""
     SELECT league, season, team, 3 * h.wins + h.ties AS home_points, 3 * a.wins + a.ties AS away_points
@@ -233,13 +250,14 @@ HOME_ADVANTAGE = f"""
 
 RANK_CHANGES = f"""
     SELECT league, season, team, team_rank, lag(team_rank) OVER years - team_rank AS places_gained
-    FROM ({TABLES}) WINDOW years AS (PARTITION BY league, team ORDER BY season) QUALIFY lag(season) OVER years = season - 1
+    FROM ({FULL_STANDINGS}) WINDOW years AS (PARTITION BY league, team ORDER BY season)
+    QUALIFY lag(season) OVER years = season - 1
 """
 
 ATTACK_RANKING = f"""
     SELECT league, season, team, total_goals_scored,
            (rank() OVER (PARTITION BY league, season ORDER BY total_goals_scored DESC NULLS LAST))::INT AS attack_rank
-    FROM ({TABLES})
+    FROM ({FULL_STANDINGS})
 """
 
-HONOURS = f"SELECT league, team, count(*) AS titles FROM ({TABLES}) WHERE team_rank = 1 GROUP BY ALL"
+HONOURS = f"SELECT league, team, count(*) AS titles FROM ({FULL_STANDINGS}) WHERE team_rank = 1 GROUP BY ALL"

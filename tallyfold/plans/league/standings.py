@@ -1,7 +1,7 @@
 """League tables and what follows from them: champions, relegation and title races.
 
-Functions that take `matches` expect one division, as `model.in_scope` selects it. Matches are summed per team before any
-ranking, so a window holds one season's teams, never its rows.
+Functions that take `matches` expect one division, as `model.in_scope` selects it. Matches are summed per team before
+any ranking, so a window holds one season's teams, never its rows.
 """
 
 from __future__ import annotations
@@ -126,8 +126,8 @@ def tightest_seasons(gaps: DataFrame) -> DataFrame:
 def progression(matches: DataFrame) -> DataFrame:
     """The table of every season as it stood after each of its match dates.
 
-    Running totals are kept for the days on which a team played. Each then stands for the season's dates up to the team's
-    next match, so the full-size result is shuffled only once, for ranking.
+    Running totals are kept for the days on which a team played. Each then stands for the season's dates up to the
+    team's next match, so the full-size result is shuffled only once, for ranking.
     """
     dated = matches.where(F.col("match_date").isNotNull())
     calendars = dated.groupBy(_SEASON).agg(F.sort_array(F.collect_set("match_date")).alias("dates"))
@@ -147,13 +147,16 @@ def progression(matches: DataFrame) -> DataFrame:
     start = F.when(F.col("is_first"), 1).otherwise(F.array_position("dates", F.col("match_date")))
     end = F.coalesce(F.array_position("dates", F.col("next_date")), F.size("dates") + 1)
     return (
-        lookup(running, calendars, _SEASON, key_source=dated)
+        lookup(running, calendars, _SEASON, key_source=dated, measure=True)
         .withColumn("table_date", F.explode(F.slice("dates", start.cast("int"), (end - start).cast("int"))))
         .select(
             *_SEASON,
             F.col("table_date").alias("match_date"),
             "team",
-            *(F.when(F.col("table_date") >= F.col("match_date"), F.col(name)).otherwise(0).alias(name) for name in amounts),
+            *(
+                F.when(F.col("table_date") >= F.col("match_date"), F.col(name)).otherwise(0).alias(name)
+                for name in amounts
+            ),
         )
         .withColumn("team_rank", rank_within([*_SEASON, "match_date"], [F.desc("points"), F.desc("goal_difference")]))
     )

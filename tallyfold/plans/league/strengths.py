@@ -1,16 +1,18 @@
 """Team strengths that allow for the quality of opponents (the Bradley-Terry model).
 
 A team of strength s is expected to score s / (s + t) against one of strength t. The strengths are those at which every
-team's expected score equals its real one, counting one extra tie against a team of strength 1 so that a team that always
-wins or loses stays finite. Both solvers work on the logarithms of the strengths, in which the problem is convex.
+team's expected score equals its real one, counting one extra tie against a team of strength 1 so that a team that
+always wins or loses stays finite. Both solvers work on the logarithms of the strengths, in which the problem is convex.
 """
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,14 +21,18 @@ from tallyfold.operators.joins import lookup
 from tallyfold.plans.league.model import decided, home_score
 from tallyfold.sources.storage import materialize, scratch_tables
 
+# The functions that run in tasks travel with them, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_TEAM = ["league", "team"]
 _STRENGTHS = "league string, team string, match_count bigint, score double, strength double"
 
 
 def team_strengths(matches: DataFrame, tolerance: float = 1e-10, max_task_rows: int = 2_000_000) -> DataFrame:
     """Each team's matches, score and strength.
 
-    Matches are summed per pairing first. A league of at most `max_task_rows` pairings is then solved within a task, and a
-    larger one by repeated joins.
+    Matches are summed per pairing first. A league of at most `max_task_rows` pairings is then solved within a task, and
+    a larger one by repeated joins.
     """
     pairings = materialize(
         decided(matches)
@@ -34,98 +40,101 @@ def team_strengths(matches: DataFrame, tolerance: float = 1e-10, max_task_rows:
         .agg(F.count("*").alias("games"), F.sum(home_score()).alias("score"))
     )
     ordinary, oversized = split_by_size(pairings, "league", max_task_rows)
-    strengths = ordinary.groupBy("league").applyInPandas(_newton_solver(tolerance), _STRENGTHS)
+    strengths = ordinary.groupBy("league").applyInPandas(lambda league: _solve_in_task(league, tolerance), _STRENGTHS)
     return strengths if oversized is None else strengths.unionByName(_solve_by_joins(oversized, tolerance))
 
 
-def _newton_solver(tolerance: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
+def _solve_in_task(pairings: pd.DataFrame, tolerance: float) -> pd.DataFrame:
     """Damped Newton steps, each found by conjugate gradients, so that memory stays linear in the league's pairings."""
+    codes, teams = pd.factorize(pd.concat([pairings["home_team"], pairings["away_team"]]))
+    home, away = np.split(codes, 2)
+    games, score = pairings["games"].to_numpy(float), pairings["score"].to_numpy()
+
+    def per_team(as_host: np.ndarray, as_guest: np.ndarray) -> np.ndarray:
+        return np.bincount(home, as_host, len(teams)) + np.bincount(away, as_guest, len(teams))
+
+    def newton_step(level: np.ndarray) -> np.ndarray:
+        win, loss = _chance(level[home] - level[away]), _chance(level[away] - level[home])
+        surplus = score * loss - (games - score) * win
+        stiffness, anchor = games * win * loss, _chance(level) * _chance(-level)
+
+        def curvature(shift: np.ndarray) -> np.ndarray:
+            pull = stiffness * (shift[home] - shift[away])
+            return per_team(pull, -pull) + anchor * shift
+
+        slope = per_team(surplus, -surplus) + 0.5 - _chance(level)
+        return _conjugate_gradients(curvature, per_team(stiffness, stiffness) + anchor, slope)
+
+    level, reach = np.zeros(len(teams)), np.inf
+    # Near the solution a step leaves an error of about its own square.
+    while reach**2 > tolerance:
+        step = newton_step(level)
+        reach = 2 * np.abs(step).max()
+        level += step * (np.log1p(reach) / reach if reach else 1.0)
+    return pd.DataFrame(
+        {
+            "league": pairings["league"].iloc[0],
+            "team": teams,
+            "match_count": per_team(games, games).astype("int64"),
+            "score": per_team(score, games - score),
+            "strength": np.exp(level),
+        }
+    )
 
-    def chance(lead: np.ndarray) -> np.ndarray:
-        return np.exp(-np.logaddexp(0, -lead))
-
-    def conjugate_gradients(multiply: Callable, diagonal: np.ndarray, target: np.ndarray) -> np.ndarray:
-        solution, residual = np.zeros_like(target), target.copy()
-        direction = residual / diagonal
-        size = first_size = residual @ direction
-        while size > 1e-12 * first_size:
-            image = multiply(direction)
-            length = size / (direction @ image)
-            solution += length * direction
-            residual -= length * image
-            size, last_size = residual @ (residual / diagonal), size
-            direction = residual / diagonal + size / last_size * direction
-        return solution
-
-    def solve(pairings: pd.DataFrame) -> pd.DataFrame:
-        codes, teams = pd.factorize(pd.concat([pairings["home_team"], pairings["away_team"]]))
-        home, away = np.split(codes, 2)
-        games, score = pairings["games"].to_numpy(float), pairings["score"].to_numpy()
-
-        def per_team(as_host: np.ndarray, as_guest: np.ndarray) -> np.ndarray:
-            return np.bincount(home, as_host, len(teams)) + np.bincount(away, as_guest, len(teams))
-
-        def newton_step(level: np.ndarray) -> np.ndarray:
-            win, loss = chance(level[home] - level[away]), chance(level[away] - level[home])
-            surplus = score * loss - (games - score) * win
-            stiffness, anchor = games * win * loss, chance(level) * chance(-level)
-
-            def curvature(shift: np.ndarray) -> np.ndarray:
-                pull = stiffness * (shift[home] - shift[away])
-                return per_team(pull, -pull) + anchor * shift
-
-            slope = per_team(surplus, -surplus) + 0.5 - chance(level)
-            return conjugate_gradients(curvature, per_team(stiffness, stiffness) + anchor, slope)
-
-        level, reach = np.zeros(len(teams)), np.inf
-        # Near the solution a step leaves an error of about its own square.
-        while reach**2 > tolerance:
-            step = newton_step(level)
-            reach = 2 * np.abs(step).max()
-            level += step * (np.log1p(reach) / reach if reach else 1.0)
-        return pd.DataFrame(
-            {
-                "league": pairings["league"].iloc[0],
-                "team": teams,
-                "match_count": per_team(games, games).astype("int64"),
-                "score": per_team(score, games - score),
-                "strength": np.exp(level),
-            }
-        )
-
-    return solve
 
+def _chance(lead: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -lead))
 
-def _solve_by_joins(pairings: DataFrame, tolerance: float) -> DataFrame:
-    """Gradient steps of Barzilai-Borwein length, limited so that no level moves by more than 1. Each is one Spark job."""
 
-    def chance(lead: Column) -> Column:
-        return 1 / (1 + F.exp(-lead))
+def _conjugate_gradients(multiply: Callable, diagonal: np.ndarray, target: np.ndarray) -> np.ndarray:
+    solution, residual = np.zeros_like(target), target.copy()
+    direction = residual / diagonal
+    size = first_size = residual @ direction
+    while size > 1e-12 * first_size:
+        image = multiply(direction)
+        length = size / (direction @ image)
+        solution += length * direction
+        residual -= length * image
+        size, last_size = residual @ (residual / diagonal), size
+        direction = residual / diagonal + size / last_size * direction
+    return solution
+
 
-    both_sides = F.stack(F.lit(2), "home_team", "away_team", "score", "away_team", "home_team", F.col("games") - F.col("score"))
-    team, level, slope = ["league", "team"], F.col("level"), F.col("slope")
+def _solve_by_joins(pairings: DataFrame, tolerance: float) -> DataFrame:
+    """Gradient steps of Barzilai-Borwein length, limited so that no level moves by more than 1."""
+    as_hosts = ("home_team", "away_team", "score")
+    as_guests = ("away_team", "home_team", F.col("games") - F.col("score"))
+    both_sides = F.stack(F.lit(2), *as_hosts, *as_guests).alias("team", "opponent", "score")
+    slope, last = F.col("slope"), F.col("last_slope")
     # Dividing by the greatest possible curvature makes steps comparable between teams with few and with many matches.
     scale = 4 / (F.col("match_count") + 1)
+    progress = [F.sum(scale * last * last), F.sum(scale * last * (last - slope)), F.max(scale * F.abs(slope))]
 
     with scratch_tables(pairings.sparkSession) as keep:
-        games = keep(pairings.select("league", both_sides.alias("team", "opponent", "score"), "games"))
-        totals = games.groupBy(team).agg(F.sum("games").alias("match_count"), F.sum("score").alias("score"))
+        games = keep(pairings.select("league", both_sides, "games"))
+        totals = games.groupBy(_TEAM).agg(F.sum("games").alias("match_count"), F.sum("score").alias("score"))
         state = keep(totals.withColumns({"level": F.lit(0.0), "slope": F.col("score") - F.col("match_count") / 2}))
         length, steepest = 0.5, 2.0
         while steepest > tolerance:
-            moved = state.withColumn("level", level + length * scale * slope)
-            levels = moved.select(*team, "level")
-            rated = lookup(games, levels.toDF("league", "opponent", "opponent_level"), ["league", "opponent"])
-            expected = (
-                lookup(rated, levels, team, key_source=games)
-                .groupBy(team)
-                .agg(F.sum(F.col("games") * chance(level - F.col("opponent_level"))).alias("expected"))
-            )
-            new_slope = F.col("score") + 0.5 - chance(level) - F.col("expected")
-            state = keep(moved.join(expected, team).withColumns({"last_slope": slope, "slope": new_slope}).drop("expected"))
-            last = F.col("last_slope")
-            descent, bend, steepest = state.agg(
-                F.sum(scale * last * last), F.sum(scale * last * (last - slope)), F.max(scale * F.abs(slope))
-            ).first()
+            moved = state.withColumns({"level": F.col("level") + length * scale * slope, "last_slope": slope})
+            state = keep(_with_slopes(moved, games))
+            descent, bend, steepest = state.agg(*progress).first()
             length = min(length * descent / bend if bend > 0 else 0.5, 1 / max(steepest, tolerance))
-        return materialize(state.select(*team, "match_count", "score", F.exp(level).alias("strength")))
+        return materialize(state.select(*_TEAM, "match_count", "score", F.exp("level").alias("strength")))
+
+
+def _with_slopes(teams: DataFrame, games: DataFrame) -> DataFrame:
+    """Set each team's `slope`: how far its real score exceeds the one that the current levels lead one to expect."""
+
+    def chance(lead: Column) -> Column:
+        return 1 / (1 + F.exp(-lead))
+
+    levels = teams.select(*_TEAM, "level")
+    rated = lookup(games, levels.toDF("league", "opponent", "opponent_level"), ["league", "opponent"])
+    expected = (
+        lookup(rated, levels, _TEAM, key_source=games)
+        .groupBy(_TEAM)
+        .agg(F.sum(F.col("games") * chance(F.col("level") - F.col("opponent_level"))).alias("expected"))
+    )
+    slope = F.col("score") + 0.5 - chance(F.col("level")) - F.col("expected")
+    return teams.join(expected, _TEAM).withColumn("slope", slope).drop("expected")

@@ -23,7 +23,8 @@ def bought_together(items: DataFrame, min_orders: int = 3) -> DataFrame:
     counts = baskets.item_counts(orders)
     counted = lookup(pairs, counts.toDF("product_a", "orders_a"), "product_a")
     counted = lookup(counted, counts.toDF("product_b", "orders_b"), "product_b", key_source=pairs)
-    lift = F.col("shared_orders") * float(baskets.basket_total(orders)) / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    by_chance = F.col("orders_a").cast("double") * F.col("orders_b") / baskets.basket_total(orders)
+    lift = F.col("shared_orders") / by_chance
     return counted.select("product_a", "product_b", "shared_orders", "orders_a", "orders_b", lift.alias("lift"))
 
 
@@ -31,7 +32,7 @@ def product_centrality(items: DataFrame) -> DataFrame:
     """Each product's PageRank in the network whose links weigh as many orders as two products share."""
     orders = baskets.gather(line_rows(items), "order_id", "product_id")
     links = materialize(baskets.narrow_links(orders))
-    cliques = None if orders.wide is None else orders.wide.select("basket", "size", "item").toDF("clique", "size", "node")
+    cliques = None if orders.wide is None else orders.wide.withColumnsRenamed({"basket": "clique", "item": "node"})
     scores = pagerank(links.toDF("node", "target", "weight"), cliques).toDF("product_id", "centrality")
     return baskets.partner_counts(orders, links).toDF("product_id", "linked_products").join(scores, "product_id")
 

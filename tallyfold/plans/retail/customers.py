@@ -49,7 +49,7 @@ def frequent_customers(
 
 
 def customer_value(customers: DataFrame, products: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Per customer: orders, first and last order day, revenue and the category bought most often. Repeats count once."""
+    """Per customer: orders, first and last order day, revenue and most bought category. Repeats count once."""
     own_orders = distinct_orders(orders, where=F.col("customer_id").isNotNull())
     activity = own_orders.groupBy("customer_id").agg(
         F.count("*").alias("order_count"), F.min("order_day").alias("first_day"), F.max("order_day").alias("last_day")

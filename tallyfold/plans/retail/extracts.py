@@ -41,7 +41,9 @@ def customer_order_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's order rows, 0 for those who never ordered."""
     counts = order_rows(read_table(spark, data_dir, ORDERS)).groupBy("customer_id").count()
     customers = read_table(spark, data_dir, CUSTOMERS)
-    return customers.join(counts, "customer_id", "left").select("customer_id", F.zeroifnull("count").alias("order_count"))
+    return customers.join(counts, "customer_id", "left").select(
+        "customer_id", F.zeroifnull("count").alias("order_count")
+    )
 
 
 def top_customers(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
@@ -108,8 +110,9 @@ def line_differences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def realised_unit_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a unit of each product really brought in: its lines' revenue divided by their units."""
-    by_product = line_rows(read_table(spark, data_dir, ITEMS)).dropna(subset=["quantity", "subtotal"]).groupBy("product_id")
-    return by_product.agg(F.try_divide(F.sum("subtotal").cast("double"), F.sum("quantity")).alias("unit_price"))
+    lines = line_rows(read_table(spark, data_dir, ITEMS)).dropna(subset=["quantity", "subtotal"])
+    unit_price = F.try_divide(F.sum("subtotal").cast("double"), F.sum("quantity"))
+    return lines.groupBy("product_id").agg(unit_price.alias("unit_price"))
 
 
 def line_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,12 +153,15 @@ def orders_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cancellation_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The percentage of each month's order rows that were cancelled."""
-    by_month = order_rows(read_table(spark, data_dir, ORDERS)).groupBy(month_start(F.col("order_day")).alias("order_month"))
+    month = month_start(F.col("order_day")).alias("order_month")
+    by_month = order_rows(read_table(spark, data_dir, ORDERS)).groupBy(month)
     return by_month.agg(percent(F.count_if(F.col("order_status") == CANCELED), F.count("*")).alias("cancelled_percent"))
 
 
 def largest_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order with most revenue; a tie goes to the later id."""
     totals = order_totals(*read_tables(spark, data_dir, ORDERS, ITEMS))
-    largest = totals.agg(F.max_by(F.struct("order_id", "order_day", "revenue"), F.struct("revenue", "order_id")).alias("row"))
+    largest = totals.agg(
+        F.max_by(F.struct("order_id", "order_day", "revenue"), F.struct("revenue", "order_id")).alias("row")
+    )
     return largest.dropna().select("row.*")

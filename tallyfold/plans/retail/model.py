@@ -1,7 +1,7 @@
 """The views of the retail export that the analyses share.
 
-The export repeats some orders and lines exactly. The classic reports count every repeat, so a repeated order doubles its
-lines. They get there by weighting each line with its order's `copies`, never by multiplying rows in a join.
+The export repeats some orders and lines exactly. The classic reports count every repeat, so a repeated order doubles
+its lines. They get there by weighting each line with its order's `copies`, never by multiplying rows in a join.
 """
 
 from __future__ import annotations
@@ -48,7 +48,9 @@ def product_categories(products: DataFrame) -> DataFrame:
 
 def category_departments(departments: DataFrame, categories: DataFrame, how: str = "inner") -> DataFrame:
     """(category_id, category_name, department_id, department_name)."""
-    return categories.withColumnRenamed("category_department_id", "department_id").join(departments, "department_id", how)
+    return categories.withColumnRenamed("category_department_id", "department_id").join(
+        departments, "department_id", how
+    )
 
 
 def distinct_orders(orders: DataFrame, where: Column | None = None) -> DataFrame:

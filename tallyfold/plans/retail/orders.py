@@ -40,7 +40,9 @@ def merge_changes(orders: DataFrame, changes: DataFrame) -> DataFrame:
         .groupBy("order_id")
         .agg(F.max_by(details, F.struct(*landed.ARRIVAL_ORDER)).alias("delivered"))
     )
-    stored = collapse_copies(orders.select("order_id", *_DETAILS), "order_id").select("order_id", details.alias("stored"))
+    stored = collapse_copies(orders.select("order_id", *_DETAILS), "order_id").select(
+        "order_id", details.alias("stored")
+    )
     # Structs compare field by field with null equal to null.
     action = (
         F.when(F.col("stored").isNull(), "inserted")

@@ -25,6 +25,11 @@ from tallyfold.sources.storage import materialize
 # Risk need not rise steadily with a line's quantity, since wholesale buyers exist, so each step gets its own weight.
 _QUANTITY_STEPS = (2, 3, 4, 6, 12, 24)
 
+# The level of traffic is taken from the fewest recent weeks that hold this many orders, which measures it to about
+# 1.5%.
+_LEVEL_ORDERS = 4000
+_MOST_LEVEL_WEEKS = 8
+
 
 def fraud_scores(orders: DataFrame, items: DataFrame, score_from: dt.date = dt.date(2014, 4, 1)) -> DataFrame:
     """Score the orders from a day on by how much their baskets resemble earlier ones that ended as suspected fraud."""
@@ -53,7 +58,7 @@ def fraud_scores(orders: DataFrame, items: DataFrame, score_from: dt.date = dt.d
 
 
 def customer_segments(orders: DataFrame, items: DataFrame, segments: int = 5) -> DataFrame:
-    """Cluster customers by recency, order count and revenue, with k-means on the standardised logarithms of the three."""
+    """Cluster customers by recency, order count and revenue, with k-means on their standardised logarithms."""
     order_revenue = distinct_lines(items).groupBy("order_id").agg(F.sum("subtotal").alias("revenue"))
     customers = materialize(
         distinct_orders(orders, where=F.col("customer_id").isNotNull())
@@ -89,11 +94,13 @@ def demand_forecast(
     items: DataFrame,
     first_day: dt.date = dt.date(2014, 6, 3),
     days: int = 28,
-    half_life_weeks: float = 6,
+    half_life_days: float = 90,
 ) -> DataFrame:
     """Forecast each category's units on the `days` from `first_day` on, beside the units that it really sold.
 
-    The forecast is the category's exponentially weighted weekly sales, shared out by the whole shop's weekday pattern.
+    The shop's traffic changes quickly, but is well measured. What an order holds changes slowly, but is noisy for a
+    small category. The forecast is therefore the orders expected on the day times the category's long-run units per
+    order.
     """
     last_day = first_day + dt.timedelta(days - 1)
     raw_lines = line_rows(items)
@@ -101,33 +108,47 @@ def demand_forecast(
     lines = distinct_lines(items).select("order_id", "product_id", "quantity")
     lines = lookup(lines, order_days, "order_id", key_source=raw_lines)
     lines = lookup(lines, product_categories(products), "product_id", key_source=raw_lines)
-    daily = materialize(lines.groupBy("category_id", "order_day").agg(F.sum("quantity").alias("units")))
 
-    history = daily.where(F.col("order_day") < first_day).withColumns(
-        {"units": F.greatest("units", F.lit(0)), "weeks_ago": F.floor((F.datediff(F.lit(first_day), "order_day") - 1) / 7)}
-    )
-    decay = 0.5 ** (1 / half_life_weeks)
-    # Weeks without sales have no rows but still weigh, so the weights are totalled as a geometric series.
-    total_weight = (1 - F.pow(decay, F.max("weeks_ago") + 1)) / (1 - decay)
-    levels = history.groupBy("category_id").agg(
-        (F.sum(F.col("units") * F.pow(decay, "weeks_ago")) / total_weight).alias("weekly_units")
-    )
-    shares = (
-        F.try_divide(F.sum(F.when(F.weekday("order_day") == weekday, F.col("units"))), F.sum("units")) for weekday in range(7)
+    age = F.datediff(F.lit(first_day), "order_day")
+    # One row per calendar day, whatever the number of orders.
+    orders_by_age = dict(order_days.where(age > 0).groupBy(age).count().collect())
+    decay = 0.5 ** (1 / half_life_days)
+    weighted_orders = sum(count * decay**days_ago for days_ago, count in sorted(orders_by_age.items()))
+    sales = (
+        lines.groupBy("category_id", "order_day")
+        .agg(F.sum("quantity").alias("units"))
+        .groupBy("category_id")
+        .agg(
+            F.sum(F.when(age > 0, F.col("units") * F.pow(decay, age))).alias("weighted_units"),
+            F.map_from_entries(F.collect_list(F.when(age <= 0, F.struct("order_day", "units")))).alias("sold"),
+        )
     )
-    weekday_share = F.get(history.agg(F.array(*shares)).scalar(), F.weekday("order_day"))
+    units_per_order = F.greatest(F.try_divide("weighted_units", F.lit(weighted_orders)), F.lit(0.0))
+    expected_orders = F.lit(_orders_by_weekday(orders_by_age))[F.pmod(age, F.lit(7))]
     return (
-        categories.join(levels, "category_id", "left")
+        categories.join(sales, "category_id", "left")
         .withColumn("order_day", F.explode(F.sequence(F.lit(first_day), F.lit(last_day))))
-        .join(daily.where(F.col("order_day") >= first_day), ["category_id", "order_day"], "left")
         .select(
             "category_id",
             "order_day",
-            F.zeroifnull("units").alias("actual_units"),
-            F.zeroifnull(F.col("weekly_units") * weekday_share).alias("forecast_units"),
+            F.zeroifnull(F.try_element_at("sold", "order_day")).alias("actual_units"),
+            (units_per_order * expected_orders).alias("forecast_units"),
         )
     )
 
 
+def _orders_by_weekday(orders_by_age: dict[int, int]) -> list[float]:
+    """The orders to expect on a day, by its age modulo 7: the recent weekly level, shared out as in the past."""
+    total = sum(orders_by_age.values())
+    if not total:
+        return [0.0] * 7
+    for weeks in range(1, _MOST_LEVEL_WEEKS + 1):
+        recent = sum(count for age, count in orders_by_age.items() if age <= 7 * weeks)
+        if recent >= min(total, _LEVEL_ORDERS):
+            break
+    shares = (sum(count for age, count in orders_by_age.items() if age % 7 == day) / total for day in range(7))
+    return [share * recent / weeks for share in shares]
+
+
 def _log_size(name: str) -> Column:
     return F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0)))

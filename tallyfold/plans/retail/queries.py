@@ -114,7 +114,7 @@ def category_units(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """The slices of a pie chart of units by category."""
-    return category_units(spark, data_dir).select("category_id", "category_name", "unit_percent").dropna(subset="unit_percent")
+    return category_units(spark, data_dir).drop("total_units").dropna(subset="unit_percent")
 
 
 def department_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Product recommendations from taste groups.
 
-Customers and products are grouped by passing labels back and forth along purchases. A customer is then offered what most
-others of their group bought, with overall popularity as the prior. Every step is linear in the number of purchases: no
-pairs of customers or of products are formed, and no customer is scored against the whole catalogue.
+Customers and products are grouped by passing labels back and forth along purchases. A customer is then offered what
+most others of their group bought, with overall popularity as the prior. Every step is linear in the number of
+purchases: no pairs of customers or of products are formed, and no customer is scored against the whole catalogue.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ def recommend(
     passes: int = 1,
 ) -> DataFrame:
     """For each customer who bought before a day, the `list_size` best catalogue products that they had not bought."""
-    purchases = materialize(_purchases(products, orders, items, before))
+    purchases = materialize(_purchases(orders, items, before))
     buyers = purchases.groupBy("product_id").agg(F.count("*").alias("buyers"))
     popularity = materialize(products.select("product_id").join(buyers, "product_id", "left").fillna(0, "buyers"))
     customer_count = purchases.select("customer_id").distinct().count()
@@ -47,7 +47,7 @@ def recommend(
     )
     overall_list = popularity.select(F.lit(None).alias("taste"), "product_id", prior.alias("score"))
 
-    candidates = _heads_of_lists(group_lists.union(overall_list), members, list_size)
+    candidates = _heads_of_lists(group_lists.union(overall_list), members, list_size, popularity.count())
     unbought = (
         candidates.unionByName(purchases.select("customer_id", "product_id", "orders"), allowMissingColumns=True)
         .groupBy("customer_id", "product_id")
@@ -58,22 +58,21 @@ def recommend(
     return best.select("customer_id", "list_position", "product_id")
 
 
-def _purchases(products: DataFrame, orders: DataFrame, items: DataFrame, before: dt.date) -> DataFrame:
-    """(customer_id, product_id, orders): in how many orders each customer bought each catalogue product."""
+def _purchases(orders: DataFrame, items: DataFrame, before: dt.date) -> DataFrame:
+    """(customer_id, product_id, orders): in how many orders each customer bought each product."""
     earlier = distinct_orders(orders, where=F.col("customer_id").isNotNull() & (F.col("order_day") < before))
     return (
         paired_lines(earlier.select("order_id", "customer_id"), items, "product_id")
         .groupBy("customer_id", "product_id")
         .agg(F.count_distinct("order_id").alias("orders"))
-        .join(products, "product_id", "left_semi")
     )
 
 
 def _taste_groups(purchases: DataFrame, customer_count: int, passes: int) -> DataFrame:
     """(customer_id, taste, bought): each customer's group, and how many different products they bought.
 
-    A purchase says more about taste the more often it was repeated and the fewer customers make it. The weights are whole
-    numbers, so their sums do not depend on the order of rows.
+    A purchase says more about taste the more often it was repeated and the fewer customers make it. The weights are
+    whole numbers, so their sums do not depend on the order of rows.
     """
     rarity = F.ceil(100 * F.log((customer_count + 1) / F.col("buyers")))
     votes = purchases.select("customer_id", "product_id", "orders", (F.col("orders") * rarity).alias("weight"))
@@ -101,22 +100,30 @@ def _taste_groups(purchases: DataFrame, customer_count: int, passes: int) -> Dat
     return members
 
 
-def _heads_of_lists(lists: DataFrame, members: DataFrame, list_size: int) -> DataFrame:
-    """(customer_id, product_id, score) from the top of the customer's group's list and of the overall list.
+def _heads_of_lists(lists: DataFrame, members: DataFrame, list_size: int, catalogue_size: int) -> DataFrame:
+    """(customer_id, product_id, score) from the top of their group's list and, if that is short, the overall one.
 
-    Reading `list_size` places more than the customer has bought is sure to reach their best unbought products.
+    Reading `list_size` places more than the customer has bought is sure to reach their best unbought products. All
+    lists are numbered in one sequence, which starts with the overall one.
     """
     numbered = materialize(
         running_totals(lists, ["taste", F.desc("score"), "product_id"], position=F.lit(1)).drop("final_position")
     )
-    extents = numbered.groupBy("taste").agg(F.min("position").alias("first"), F.max("position").alias("last"))
-    readers = members.withColumn("taste", F.explode(F.array("taste", F.lit(None))))
-    last = F.least("last", F.col("first") + F.col("bought") + (list_size - 1))
+    extents = numbered.groupBy("taste").agg(F.min("position").alias("first"), F.count("*").alias("length"))
+    depth = F.col("bought") + list_size
+
+    def head(first: Column, length: Column) -> Column:
+        return F.struct(first.alias("start"), (first + F.least(length, depth) - 1).alias("end"))
+
+    own = head(F.col("first"), F.col("length"))
+    overall = head(F.lit(1), F.lit(catalogue_size))
+    heads = F.when(F.col("length") >= depth, F.array(own)).otherwise(F.array(own, overall))
     # Positions are listed in two stages, so that a shared account with millions of purchases builds no huge array.
     wanted = (
-        lookup(readers, extents, "taste", null_safe=True)
-        .withColumn("start", F.explode(F.sequence("first", last, F.lit(_POSITIONS_PER_ROW))))
-        .withColumn("position", F.explode(F.sequence("start", F.least(last, F.col("start") + (_POSITIONS_PER_ROW - 1)))))
-        .select("customer_id", "position")
+        lookup(members, extents, "taste")
+        .select("customer_id", F.inline(heads))
+        .withColumn("start", F.explode(F.sequence("start", "end", F.lit(_POSITIONS_PER_ROW))))
+        .withColumn("end", F.least("end", F.col("start") + (_POSITIONS_PER_ROW - 1)))
+        .select("customer_id", F.explode(F.sequence("start", "end")).alias("position"))
     )
     return lookup(wanted, numbered.drop("taste"), "position").drop("position")

@@ -1,7 +1,7 @@
 """Revenue by order, period, product, category and department.
 
-Revenue is always the stored line subtotal. Lines are summed per order or per product before they meet a larger table, so
-neither a best seller nor a huge order weighs on one task.
+Revenue is always the stored line subtotal. Lines are summed per order or per product before they meet a larger table,
+so neither a best seller nor a huge order weighs on one task.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ from tallyfold.plans.retail.model import (
 
 
 def daily_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """(order_day, revenue, orders, priced_lines) over the orders that have lines; undated ones form a day of their own."""
+    """(order_day, revenue, orders, priced_lines) over the orders that have lines; undated ones form one day."""
     return (
         order_totals(orders, items)
         .groupBy("order_day")
@@ -67,13 +67,12 @@ def monthly_average_revenue(days: DataFrame, per: Literal["line", "order"] = "li
 def product_totals(orders: DataFrame, items: DataFrame, lost: Sequence[str] = (CANCELED, SUSPECTED_FRAUD)) -> DataFrame:
     """Sales per product id, from which the product, category and department reports are drawn.
 
-    `revenue` and `units` cover all orders, `status_revenue` those that have a status, and `net_revenue` those whose status
-    is not one of `lost`. Spark computes only the sums that a report uses.
+    `revenue` and `units` cover all orders, `status_revenue` those that have a status, and `net_revenue` those whose
+    status is not one of `lost`. Spark computes only the sums that a report uses.
     """
-    status = F.col("order_status")
-    flags = orders.select(
-        "order_id", status.isNotNull().alias("has_status"), (status.isNotNull() & ~status.isin(list(lost))).alias("is_net")
-    )
+    has_status = F.col("order_status").isNotNull()
+    is_net = has_status & ~F.col("order_status").isin(list(lost))
+    flags = orders.select("order_id", has_status.alias("has_status"), is_net.alias("is_net"))
     revenue = with_repeats("subtotal")
     return (
         paired_lines(collapse_copies(flags, "order_id"), items, "product_id", "quantity", "subtotal")
@@ -109,7 +108,9 @@ def category_units(categories: DataFrame, products: DataFrame, totals: DataFrame
     return with_share_of_total(units, "total_units", "unit_percent").orderBy(F.desc("total_units"), "category_id")
 
 
-def department_revenue(departments: DataFrame, categories: DataFrame, products: DataFrame, totals: DataFrame) -> DataFrame:
+def department_revenue(
+    departments: DataFrame, categories: DataFrame, products: DataFrame, totals: DataFrame
+) -> DataFrame:
     """Departments ranked by the revenue of orders that have a status, with their net revenue, from `product_totals`."""
     # The window holds one row per department, a list that does not grow with sales.
     by_revenue = Window.orderBy(F.desc("total_revenue"))
@@ -133,7 +134,8 @@ def best_department(ranking: DataFrame, by: Literal["total_revenue", "net_revenu
 
 def abc_classes(products: DataFrame, totals: DataFrame, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
     """The earning products in order of revenue, classed by the share that the products ahead of them hold."""
-    earners = totals.where(F.col("revenue") > 0).join(products, "product_id", "left_semi").select("product_id", "revenue")
+    listed = totals.select("product_id", "revenue").join(products, "product_id", "left_semi")
+    earners = listed.where(F.col("revenue") > 0)
     ranked = running_totals(
         earners, [F.desc("revenue"), "product_id"], sales_position=F.lit(1), cumulative_revenue=F.col("revenue")
     )
@@ -170,16 +172,15 @@ def rollup(
 ) -> DataFrame:
     """Monthly revenue, units and distinct orders per category, per department and overall.
 
-    A distinct count under ROLLUP would shuffle every line three times over. Instead, lines are summed to one row per order
-    and category, an order's first row overall and in each department is marked, and the marks add up like any amount.
+    A distinct count under ROLLUP would shuffle every line three times over. Instead, lines are summed to one row per
+    order and category, an order's first row overall and in each department is marked, and the marks add up like any
+    amount.
     """
-    hierarchy = lookup(
-        product_categories(products),
-        category_departments(departments, categories).select("category_id", "department_id"),
-        "category_id",
-    )
     lines = line_rows(items).select("order_id", "product_id", "quantity", "subtotal")
-    placed = lookup(lookup(lines, hierarchy, "product_id"), _order_months(orders), "order_id", key_source=lines)
+    hierarchy = category_departments(departments, categories).select("category_id", "department_id")
+    placed = lookup(lines, product_categories(products), "product_id").drop("product_id")
+    placed = lookup(placed, hierarchy, "category_id", measure=True)
+    placed = lookup(placed, _order_months(orders), "order_id", key_source=lines)
 
     previous_department = F.lag("department_id").over(Window.partitionBy("order_id").orderBy("department_id"))
     per_category = (

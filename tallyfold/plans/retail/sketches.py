@@ -16,7 +16,9 @@ _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 def buyer_sketches(products: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
     """(category_id, order_month, buyers): a mergeable sketch of the customers who bought there and then."""
-    buyers = distinct_orders(orders).select("order_id", "customer_id", month_start(F.col("order_day")).alias("order_month"))
+    buyers = distinct_orders(orders).select(
+        "order_id", "customer_id", month_start(F.col("order_day")).alias("order_month")
+    )
     lines = paired_lines(buyers.dropna(), items, "product_id")
     return (
         lookup(lines, product_categories(products).dropna(), "product_id", key_source=line_rows(items))

@@ -10,7 +10,8 @@ _ORDERS = f"""(
 )"""
 _PAIRED = f"{_ORDERS} JOIN retail_order_items ON order_item_order_id = order_id"
 PAIRED_ONCE = f"""
-    (SELECT DISTINCT * FROM {_ORDERS}) JOIN (SELECT DISTINCT * FROM retail_order_items) ON order_item_order_id = order_id
+    (SELECT DISTINCT * FROM {_ORDERS}) JOIN (SELECT DISTINCT * FROM retail_order_items)
+        ON order_item_order_id = order_id
 """
 _PRODUCT = "JOIN retail_products ON product_id = order_item_product_id"
 _CATEGORY = "JOIN retail_categories ON category_id = product_category_id"
@@ -52,7 +53,9 @@ CATEGORY_UNITS = f"""
           FROM {_PAIRED} {_PRODUCT} {_CATEGORY} GROUP BY ALL)
 """
 
-CATEGORY_SHARES = f"SELECT category_id, category_name, unit_percent FROM ({CATEGORY_UNITS}) WHERE unit_percent IS NOT NULL"
+CATEGORY_SHARES = f"""
+    SELECT category_id, category_name, unit_percent FROM ({CATEGORY_UNITS}) WHERE unit_percent IS NOT NULL
+"""
 
 DEPARTMENT_REVENUE = f"""
     SELECT department_id, department_name, {_REVENUE} AS total_revenue,
@@ -101,10 +104,13 @@ INTEGRITY_AUDIT = f"""
     UNION ALL SELECT 'order_without_customer', count(*), count(*) - count(customer_id)
         FROM retail_orders LEFT JOIN retail_customers ON customer_id = order_customer_id
     UNION ALL SELECT 'order_without_lines', count(*), count(*) - count(id)
-        FROM retail_orders LEFT JOIN (SELECT DISTINCT order_item_order_id AS id FROM retail_order_items) ON id = order_id
+        FROM retail_orders LEFT JOIN (SELECT DISTINCT order_item_order_id AS id FROM retail_order_items)
+            ON id = order_id
     UNION ALL SELECT 'line_without_order', count(*), count(*) - count(id)
-        FROM retail_order_items LEFT JOIN (SELECT DISTINCT order_id AS id FROM retail_orders) ON id = order_item_order_id
-    UNION ALL SELECT 'line_without_product', count(*), count(*) - count(product_id) FROM retail_order_items LEFT {_PRODUCT}
+        FROM retail_order_items LEFT JOIN (SELECT DISTINCT order_id AS id FROM retail_orders)
+            ON id = order_item_order_id
+    UNION ALL SELECT 'line_without_product', count(*), count(*) - count(product_id)
+        FROM retail_order_items LEFT {_PRODUCT}
     UNION ALL SELECT 'line_bad_subtotal', count(*),
         count(*) - count(*) FILTER (order_item_subtotal = order_item_quantity * order_item_product_price::DECIMAL(28,2))
         FROM retail_order_items
@@ -157,7 +163,8 @@ CUSTOMER_VALUE = f"""
            coalesce(revenue, 0) AS revenue, favourite_category_id
     FROM retail_customers
     LEFT JOIN (SELECT order_customer_id AS customer_id, count(DISTINCT order_id) AS order_count,
-                      min(order_day) AS first_day, max(order_day) AS last_day FROM {_ORDERS} GROUP BY ALL) USING (customer_id)
+                      min(order_day) AS first_day, max(order_day) AS last_day
+                      FROM {_ORDERS} GROUP BY ALL) USING (customer_id)
     LEFT JOIN (SELECT customer_id, {_REVENUE} AS revenue FROM lines GROUP BY ALL) USING (customer_id)
     LEFT JOIN (SELECT customer_id, product_category_id AS favourite_category_id FROM lines
                WHERE product_category_id IS NOT NULL GROUP BY customer_id, product_category_id
@@ -174,7 +181,8 @@ COHORT_RETENTION = f"""
            count(DISTINCT order_customer_id) AS active_customers, cohort_size,
            100 * active_customers / cohort_size AS retention_percent
     FROM placed
-    JOIN (SELECT cohort_month, count(DISTINCT order_customer_id) AS cohort_size FROM placed GROUP BY ALL) USING (cohort_month)
+    JOIN (SELECT cohort_month, count(DISTINCT order_customer_id) AS cohort_size FROM placed GROUP BY ALL)
+        USING (cohort_month)
     GROUP BY cohort_month, months_since, cohort_size
 """
 
@@ -232,7 +240,9 @@ DATED_PURCHASES = f"""
 
 # The extracts.
 
-CUSTOMER_DIRECTORY = "SELECT customer_id, customer_lname, customer_fname, customer_city, customer_state FROM retail_customers"
+CUSTOMER_DIRECTORY = """
+    SELECT customer_id, customer_lname, customer_fname, customer_city, customer_state FROM retail_customers
+"""
 
 CUSTOMER_ORDER_COUNTS = """
     SELECT customer_id, count(order_id) AS order_count
@@ -274,7 +284,9 @@ PREMIUM_PRODUCTS = """
 
 CATEGORY_MEAN_PRICES = "SELECT product_category_id, avg(product_price) AS mean_price FROM retail_products GROUP BY ALL"
 
-CATEGORY_SIZES = f"SELECT category_id, category_name, count(*) AS product_count FROM retail_products {_CATEGORY} GROUP BY ALL"
+CATEGORY_SIZES = f"""
+    SELECT category_id, category_name, count(*) AS product_count FROM retail_products {_CATEGORY} GROUP BY ALL
+"""
 
 CATALOGUE_TREE = f"""
     SELECT department_name, category_name, product_id, product_name FROM retail_products {_CATEGORY} {_DEPARTMENT}
@@ -319,7 +331,8 @@ ORDERS_BY_STAGE = """
 ORDERS_BY_YEAR = f"SELECT year(order_day)::INT AS year_num, count(*) AS order_count FROM {_ORDERS} GROUP BY ALL"
 
 ORDERS_BY_HOUR = """
-    SELECT hour(TRY_CAST(order_date AS TIMESTAMP))::INT AS hour_num, count(*) AS order_count FROM retail_orders GROUP BY ALL
+    SELECT hour(TRY_CAST(order_date AS TIMESTAMP))::INT AS hour_num, count(*) AS order_count
+    FROM retail_orders GROUP BY ALL
 """
 
 CANCELLATION_RATES = f"""

@@ -24,14 +24,11 @@ def sales_fact(
 ) -> DataFrame:
     """Every distinct line with what is known of its order, customer, product, category and department.
 
-    Each arm of the snowflake is flattened first, so the lines take part in only two joins.
+    Customers are joined to the orders first and the small name tables last, so the lines are shuffled for two joins at
+    most.
     """
-    catalogue = lookup(
-        products.select("product_id", "product_name", F.col("product_category_id").alias("category_id")),
-        category_departments(departments, categories, "left").drop("department_id"),
-        "category_id",
-        "left",
-    )
+    names = category_departments(departments, categories, "left").drop("department_id")
+    catalogue = products.select("product_id", "product_name", F.col("product_category_id").alias("category_id"))
     placed = lookup(
         distinct_orders(orders).drop("copies"),
         customers.select("customer_id", "customer_state"),
@@ -42,7 +39,7 @@ def sales_fact(
     lines = distinct_lines(items).drop("unit_price")
     lines = lookup(lines, placed, "order_id", "left", key_source=line_rows(items))
     lines = lookup(lines, catalogue, "product_id", "left", key_source=line_rows(items))
-    return lines.select(
+    return lookup(lines, names, "category_id", "left", measure=True).select(
         "order_item_id",
         "order_id",
         "order_day",
@@ -79,7 +76,8 @@ def audit(
 ) -> DataFrame:
     """Count the rows that the revenue reports would drop, double or misprice, one row per check.
 
-    The rows themselves are published as `failing_rows`: check_name, the `record` as JSON and for how many `rows` it stands.
+    The rows themselves are published as `failing_rows`: check_name, the `record` as JSON and for how many `rows` it
+    stands.
     """
     ordered = items.select("order_item_order_id").distinct()
     priced_right = F.col("order_item_subtotal") == F.col("order_item_quantity") * F.col("order_item_product_price")
@@ -93,9 +91,12 @@ def audit(
         "line_without_product": _orphans(items, "order_item_product_id", products.select("product_id")),
         "line_bad_subtotal": _records(items.where(~priced_right.eqNullSafe(True))),
         "product_without_category": _orphans(products, "product_category_id", categories.select("category_id")),
-        "category_without_department": _orphans(categories, "category_department_id", departments.select("department_id")),
+        "category_without_department": _orphans(
+            categories, "category_department_id", departments.select("department_id")
+        ),
     }
-    failing = reduce(DataFrame.union, (rows.select(F.lit(name).alias("check_name"), "*") for name, rows in checks.items()))
+    named = (rows.select(F.lit(name).alias("check_name"), "*") for name, rows in checks.items())
+    failing = reduce(DataFrame.union, named)
     failed = publish(failing, output_dir, "failing_rows").groupBy("check_name").agg(F.sum("rows").alias("rows_failed"))
 
     def sizes(subject: str, table: DataFrame) -> DataFrame:

@@ -19,7 +19,9 @@ def closing_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def high_to_volume_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every quote's rounded high, its volume and the ratio of the two."""
-    return normalize(read_table(spark, data_dir, QUOTES)).select("symbol", "trade_date", "high_price", "volume", "hv_ratio")
+    return normalize(read_table(spark, data_dir, QUOTES)).select(
+        "symbol", "trade_date", "high_price", "volume", "hv_ratio"
+    )
 
 
 def low_closes(spark: SparkSession, data_dir: str, below: int = 60) -> DataFrame:

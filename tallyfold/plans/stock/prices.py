@@ -43,7 +43,9 @@ def normalize(quotes: DataFrame) -> DataFrame:
 
 
 def headline(quotes: DataFrame, close_below: int | Decimal = 60, high_above: int | Decimal = 80) -> DataFrame:
-    """Per symbol: its rows, mean close, volume extremes, days of a low close and share of days with a high high."""
+    """Per symbol: its rows, mean close, volume extremes, and how often it passed each of two price levels."""
+    low_days = F.count_if(F.col("close") < close_below * 100)
+    high_days = F.count_if(F.col("high") > high_above * 100)
     return (
         in_cents(quotes)
         .groupBy("symbol")
@@ -52,8 +54,8 @@ def headline(quotes: DataFrame, close_below: int | Decimal = 60, high_above: int
             _mean_close().alias("mean_close"),
             F.max("volume").alias("max_volume"),
             F.min("volume").alias("min_volume"),
-            F.count_if(F.col("close") < close_below * 100).alias(f"days_close_below_{close_below}"),
-            percent(F.count_if(F.col("high") > high_above * 100), F.count("*")).alias(f"percent_high_above_{high_above}"),
+            low_days.alias(f"days_close_below_{close_below}"),
+            percent(high_days, F.count("*")).alias(f"percent_high_above_{high_above}"),
         )
     )
 
@@ -103,9 +105,10 @@ def audit(quotes: DataFrame) -> DataFrame:
     """Per symbol: repeated and restated days, incomplete and impossible quotes, zero volumes and the longest gap."""
     day, low, high = F.col("trade_date"), F.col("low"), F.col("high")
     priced = F.col("open").isNotNull() & high.isNotNull() & low.isNotNull() & F.col("close").isNotNull()
+    out_of_range = (F.least("open", "close") < low) | (F.greatest("open", "close") > high)
     faults = {
         "incomplete_rows": ~priced | day.isNull() | F.col("volume").isNull(),
-        "impossible_rows": priced & ((low <= 0) | (F.least("open", "close") < low) | (F.greatest("open", "close") > high)),
+        "impossible_rows": priced & ((low <= 0) | out_of_range),
         "zero_volume_rows": F.col("volume") == 0,
     }
     return (

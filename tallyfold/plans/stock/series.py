@@ -51,7 +51,7 @@ def monthly_bars(quotes: DataFrame) -> DataFrame:
 
 
 def rolling_indicators(quotes: DataFrame) -> DataFrame:
-    """Per trading day: its return, the 20- and 50-day mean close and the 20-day volatility, each null until complete."""
+    """Per trading day: its return, 20- and 50-day mean close and 20-day volatility, each null until complete."""
 
     # Spark sums a sliding frame anew for every row. The difference of two running totals costs the same for any length.
     def average(days: int) -> Column:
@@ -120,19 +120,24 @@ def range_forecast(quotes: DataFrame, forecast_from: dt.date = dt.date(2016, 1,
 
     Earlier ranges are averaged as square roots, which keeps one wild day from dominating.
     """
-    root = F.sqrt("actual_range")
-    horizons = [
-        F.try_divide(F.col("roots_before") - F.lag("roots_before", days, 0.0).over(_by_day()), F.least("days_before", F.lit(days)))
-        for days in _RANGE_HORIZONS
-    ]
+
+    def mean_root(days: int) -> Column:
+        total = F.col("roots_before") - F.lag("roots_before", days, 0.0).over(_by_day())
+        return F.try_divide(total, F.least("days_before", F.lit(days)))
+
     before = _by_day().rowsBetween(Window.unboundedPreceding, -1)
     return (
         in_cents(quotes)
         .where(F.col("trade_date").isNotNull() & F.col("low").between(1, F.col("high")))
         .groupBy("symbol", "trade_date")
         .agg(((F.max("high") - F.min("low")) / F.min("low")).alias("actual_range"))
-        .withColumns({"roots_before": F.coalesce(F.sum(root).over(before), F.lit(0.0)), "days_before": F.count("*").over(before)})
-        .withColumn("forecast_range", F.pow(sum(horizons) / len(horizons), 2))
+        .withColumns(
+            {
+                "roots_before": F.zeroifnull(F.sum(F.sqrt("actual_range")).over(before)),
+                "days_before": F.count("*").over(before),
+            }
+        )
+        .withColumn("forecast_range", F.pow(sum(map(mean_root, _RANGE_HORIZONS)) / len(_RANGE_HORIZONS), 2))
         .where((F.col("trade_date") >= forecast_from) & (F.col("days_before") > 0))
         .select("symbol", "trade_date", "actual_range", "forecast_range")
     )

@@ -12,7 +12,8 @@ ROUNDED = f"""(
 )"""
 _BY_DAY = "PARTITION BY symbol ORDER BY trade_date"
 _DAYS = f"""(
-    SELECT *, (close_price - lag(close_price) OVER ({_BY_DAY}))::DOUBLE / lag(close_price) OVER ({_BY_DAY}) AS daily_return
+    SELECT *,
+           (close_price - lag(close_price) OVER ({_BY_DAY}))::DOUBLE / lag(close_price) OVER ({_BY_DAY}) AS daily_return
     FROM (SELECT symbol, trade_date, max(close_price) AS close_price
           FROM (FROM {ROUNDED} WHERE trade_date IS NOT NULL AND close_price > 0) GROUP BY ALL)
 )"""
@@ -21,7 +22,8 @@ _MEAN_CLOSE = rounded_ratio("sum(close_price)", "count(close_price)", 14, 6)
 QUOTE_PROFILE = f"SELECT * EXCLUDE (table_name) FROM ({TABLE_PROFILE}) WHERE table_name = 'stock_prices'"
 
 ANALYSIS_JOB = f"""
-    SELECT symbol, count(*) AS row_count, {_MEAN_CLOSE} AS mean_close, max(volume) AS max_volume, min(volume) AS min_volume,
+    SELECT symbol, count(*) AS row_count, {_MEAN_CLOSE} AS mean_close, max(volume) AS max_volume,
+           min(volume) AS min_volume,
            count(*) FILTER (close_price < 60) AS days_close_below_60,
            100 * count(*) FILTER (high_price > 80) / count(*) AS percent_high_above_80
     FROM {ROUNDED} GROUP BY ALL
@@ -37,7 +39,8 @@ PERCENT_HIGH_ABOVE = f"SELECT symbol, percent_high_above_80 FROM ({ANALYSIS_JOB}
 
 SUMMARY = " UNION ALL ".join(
     f"""
-    SELECT symbol, '{name}' AS column_name, count(x) AS value_count, avg(x) AS mean_value, stddev_samp(x) AS stddev_value,
+    SELECT symbol, '{name}' AS column_name, count(x) AS value_count, avg(x) AS mean_value,
+           stddev_samp(x) AS stddev_value,
            min(x) AS min_value, max(x) AS max_value
     FROM (SELECT symbol, if(isfinite({name}::DOUBLE), {name}::DOUBLE, NULL) AS x FROM stock_prices) GROUP BY symbol
     """
@@ -46,7 +49,9 @@ SUMMARY = " UNION ALL ".join(
 
 NORMALIZED_PRICES = f"SELECT *, {rounded_ratio('high_price', 'volume::HUGEINT', 17, 8)} AS hv_ratio FROM {ROUNDED}"
 
-YEARLY_MAX_HIGH = f"SELECT symbol, year(trade_date)::INT AS year_num, max(high_price) AS max_high FROM {ROUNDED} GROUP BY ALL"
+YEARLY_MAX_HIGH = f"""
+    SELECT symbol, year(trade_date)::INT AS year_num, max(high_price) AS max_high FROM {ROUNDED} GROUP BY ALL
+"""
 
 MONTHLY_AVERAGE_CLOSE = f"""
     SELECT symbol, month(trade_date)::INT AS month_num, {_MEAN_CLOSE} AS avg_close FROM {ROUNDED} GROUP BY ALL
@@ -149,7 +154,8 @@ HIGH_TO_VOLUME_RATIOS = f"SELECT symbol, trade_date, high_price, volume, hv_rati
 LOW_CLOSES = f"SELECT symbol, trade_date, close_price FROM {ROUNDED} WHERE close_price < 60"
 
 INTRADAY_CHANGES = f"""
-    SELECT symbol, trade_date, {rounded_ratio("100 * (close_price - open_price)", "open_price", 18, 2)} AS change_percent
+    SELECT symbol, trade_date,
+           {rounded_ratio("100 * (close_price - open_price)", "open_price", 18, 2)} AS change_percent
     FROM {ROUNDED}
 """
 

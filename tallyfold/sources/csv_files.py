@@ -53,10 +53,11 @@ def read_lines(spark: SparkSession, path: str, feed: str) -> DataFrame:
     """
     lines = _lines_by_block(spark, path)
     earlier_blocks = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    lines_before = F.zeroifnull(F.sum("size").over(earlier_blocks))
     shifts = (
         lines.groupBy("file_path", "block")
         .agg(F.count("*").alias("size"), F.min("read_order").alias("first"))
-        .select("file_path", "block", (F.zeroifnull(F.sum("size").over(earlier_blocks)) - F.col("first")).alias("shift"))
+        .select("file_path", "block", (lines_before - F.col("first")).alias("shift"))
     )
     return lines.join(shifts, ["file_path", "block"]).select(
         "file_name",

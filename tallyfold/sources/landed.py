@@ -73,7 +73,7 @@ def bind_by_header(lines: DataFrame, feed: str, headers: Mapping[str, str], sche
     )
     data = feed_lines(lines, feed, header=True).select("file_name", "line_no", "line_text")
     return (
-        _with_fields(lookup(data, positions, "file_name", "left"))
+        _with_fields(lookup(data, positions, "file_name", "left", measure=True))
         .withColumns({name: field_text(F.get("_fields", F.col(name))) for name in headers.values()})
         .withColumns({name: parse(F.col(name), schema[name].dataType) for name in headers.values()})
         .select("file_name", "line_no", *headers.values())

@@ -1,5 +1,5 @@
 """Results that are kept current by Structured Streaming.
 
-No job uses a watermark: a row counts however late it comes, and neither arrival order nor batch borders change a result.
-Each job keeps its checkpoints and tables in one folder, and carries on from there when it is started again.
+No job uses a watermark: a row counts however late it comes, and neither arrival order nor batch borders change a
+result. Each job keeps its checkpoints and tables in one folder, and carries on from there when it is started again.
 """

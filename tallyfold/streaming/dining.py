@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyfold.plans.dining.model import STANDARD_SCHEME, PointsScheme, is_member_purchase, join_dates, purchases, visits
+from tallyfold.plans.dining.model import (
+    STANDARD_SCHEME,
+    PointsScheme,
+    is_member_purchase,
+    join_dates,
+    purchases,
+    visits,
+)
 from tallyfold.streaming.runtime import StreamJob
 from tallyfold.streaming.stored import KeyedTable
 
@@ -82,7 +89,7 @@ def _per_customer(rows: DataFrame) -> DataFrame:
 
 
 def _join_streaks(pieces: DataFrame, max_gap_days: int) -> DataFrame:
-    """Merge the pieces of a customer that overlap or lie close enough. The calendar bounds a customer's pieces and days."""
+    """Merge the pieces of a customer that overlap or lie close enough. The calendar bounds their number."""
     in_order = Window.partitionBy("customer_id").orderBy("first_day")
     reached = F.max(F.array_max("days")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (

@@ -25,13 +25,12 @@ class LiveTables(StreamJob):
         return self._tables().read()
 
     def _add_results(self, results: DataFrame, batch_id: int) -> None:
-        gains = (
-            sides(results)
-            .groupBy(*_TABLE, "team")
-            .agg(F.count("*").alias("played"), F.sum("points").alias("points"), F.sum("margin").alias("goal_difference"))
+        games = sides(results).select(
+            *_TABLE, "team", F.lit(1).alias("played"), "points", F.col("margin").alias("goal_difference")
         )
+        per_team = summed_by(*_TABLE, "team")
         rank = rank_within(_TABLE, [F.desc("points"), F.desc("goal_difference")])
-        self._tables().merge(gains, batch_id, lambda rows: summed_by(*_TABLE, "team")(rows).withColumn("team_rank", rank))
+        self._tables().merge(per_team(games), batch_id, lambda rows: per_team(rows).withColumn("team_rank", rank))
 
     def _tables(self) -> KeyedTable:
         schema = (

@@ -1,7 +1,7 @@
 """The streaming jobs over a folder of stored tables.
 
-Each function catches up with the files that have arrived and returns the stored result. Given the same `state_dir` again,
-it reads only the files that are new. Without one it starts afresh below `spark.checkpoint.dir`.
+Each function catches up with the files that have arrived and returns the stored result. Given the same `state_dir`
+again, it reads only the files that are new. Without one it starts afresh below `spark.checkpoint.dir`.
 """
 
 from __future__ import annotations

@@ -1,7 +1,7 @@
 """Daily revenue and order counts by status, kept current as rows arrive.
 
-Both jobs store one row per order. A batch updates the orders it touches, takes their old rows out of the totals and adds
-their new ones, so its cost in shuffles and writes follows the batch and not the history.
+Both jobs store one row per order. A batch updates the orders it touches, takes their old rows out of the totals and
+adds their new ones, so the history is never summed again.
 """
 
 from __future__ import annotations
@@ -20,8 +20,8 @@ from tallyfold.streaming.stored import KeyedTable, summed_by
 class DailyRevenue(StreamJob):
     """Orders, lines and revenue per day. A line counts once its order has arrived, and rows sent again count once.
 
-    The two streams are stacked and summed per order rather than joined, since a join would hold every line of an order in
-    the state of one task.
+    The two streams are stacked and summed per order rather than joined, since a join would hold every line of an order
+    in the state of one task.
     """
 
     def start(self, orders: DataFrame, items: DataFrame) -> list[StreamingQuery]:
@@ -35,7 +35,9 @@ class DailyRevenue(StreamJob):
 
     def _add_rows(self, rows: DataFrame, batch_id: int) -> None:
         is_line = F.col("order_item_id").isNotNull()
-        arrived = rows.withColumns({"placed": ~is_line, "line_count": is_line.cast("bigint"), "revenue": F.zeroifnull("subtotal")})
+        arrived = rows.withColumns(
+            {"placed": ~is_line, "line_count": is_line.cast("bigint"), "revenue": F.zeroifnull("subtotal")}
+        )
         orders = self._orders()
         after = orders.merge(_per_order(arrived), batch_id, _per_order)
         moves = (
@@ -74,8 +76,10 @@ class OrderStatuses(StreamJob):
     def _apply_changes(self, changes: DataFrame, batch_id: int) -> None:
         self._unusable_lines().replace(landed.unusable(changes), batch_id)
         orders = self._orders()
-        after = orders.merge(landed.usable(changes).select("order_id", "order_status", *landed.ARRIVAL_ORDER), batch_id, _newest)
-        moves = _signed(after, orders.rows_before(batch_id, after)).groupBy("order_status").agg(F.sum("sign").alias("order_count"))
+        usable = landed.usable(changes).select("order_id", "order_status", *landed.ARRIVAL_ORDER)
+        after = orders.merge(usable, batch_id, _newest)
+        before = orders.rows_before(batch_id, after)
+        moves = _signed(after, before).groupBy("order_status").agg(F.sum("sign").alias("order_count"))
         self._statuses().merge(moves, batch_id, summed_by("order_status"))
 
     def _orders(self) -> KeyedTable:

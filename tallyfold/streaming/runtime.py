@@ -64,7 +64,8 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each distinct row of a stream, in the micro-batch in which it first arrives.
 
     `dropDuplicates` would shuffle every copy of a row to one task. An aggregation merges copies before the shuffle. It
-    tracks the first and last batch time at which a row was seen, which Spark records with the batch and reuses on a replay.
+    tracks the first and last batch time at which a row was seen, which Spark records with the batch and reuses on a
+    replay.
     """
     return (
         stream.withColumn("_batch_time", F.current_timestamp())
@@ -77,7 +78,7 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
 
 @contextmanager
 def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves unset. A query copies them as it starts, so they are then taken back."""
+    """Apply, for a while, the settings that the session leaves unset. A query keeps a copy from when it starts."""
     missing = [name for name in settings if spark.conf.get(name, None) is None]
     for name in missing:
         spark.conf.set(name, settings[name])

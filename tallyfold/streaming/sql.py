@@ -35,15 +35,18 @@ VISIT_STREAKS = f"""
 LIVE_TABLES = f"""
     SELECT league, division, season, team, count(*) AS played, sum(3 * won + tied)::BIGINT AS points,
            sum(coalesce(scored, 0) - coalesce(conceded, 0))::BIGINT AS goal_difference,
-           (rank() OVER (PARTITION BY league, division, season ORDER BY points DESC, goal_difference DESC))::INT AS team_rank
+           (rank() OVER (PARTITION BY league, division, season ORDER BY points DESC, goal_difference DESC))::INT
+               AS team_rank
     FROM (SELECT DISTINCT * FROM {league.sides(league.DECIDED_MATCHES)})
     WHERE division IS NOT NULL AND season IS NOT NULL GROUP BY league, division, season, team
 """
 
 MERGED_CLOSES = f"""
-    SELECT symbol, trade_date, close_price, volume, file_name, count(*) OVER (PARTITION BY symbol, trade_date) AS versions
+    SELECT symbol, trade_date, close_price, volume, file_name,
+           count(*) OVER (PARTITION BY symbol, trade_date) AS versions
     FROM ({USABLE_QUOTES})
-    QUALIFY row_number() OVER (PARTITION BY symbol, trade_date ORDER BY landed_at DESC, file_name DESC, line_no DESC) = 1
+    WINDOW newest_first AS (PARTITION BY symbol, trade_date ORDER BY landed_at DESC, file_name DESC, line_no DESC)
+    QUALIFY row_number() OVER newest_first = 1
 """
 
 FOUR_WEEK_RANGES = f"""

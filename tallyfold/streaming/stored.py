@@ -2,57 +2,60 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyfold.operators.joins import lookup
 from tallyfold.operators.ranking import leaders
 from tallyfold.sources.storage import is_complete, list_folder, write_once
 
+# A folder holds the changes of `span` batches, up to and including `batch_id`.
+_FOLDER = re.compile(r"(?P<batch_id>[0-9]+)-(?P<span>[0-9]+)-\w+")
+
 
 class KeyedTable:
-    """Each micro-batch adds a folder with the new rows of the keys it touched, and a key's newest rows are its current ones.
+    """Each micro-batch adds a folder with the new rows of the keys it touched, and a key's newest rows count.
 
-    A batch therefore writes only what changed. A folder counts once it is complete, and a batch that is replayed after a
-    stop finds its folder and adds nothing. Every `snapshot_every` batches all current rows are written out together, which
-    bounds what readers have to merge; folders before the newest snapshot are no longer read.
+    A batch therefore writes only what changed. A folder counts once it is complete, and a batch that is replayed after
+    a stop finds its folder and adds nothing. Every `fan_in` folders of one span are compacted into one, which readers
+    then take instead. They thus merge few folders, and the whole table is rewritten ever more rarely.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], snapshot_every: int = 16):
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], fan_in: int = 8):
         self._spark = spark
         self._path = path
-        self._schema = schema
+        self._schema = StructType.fromDDL(schema)
         self._key = list(key)
-        self._snapshot_every = snapshot_every
+        self._fan_in = fan_in
 
     def read(self) -> DataFrame:
         """All current rows."""
-        return self._current(self._parts())
+        return self._current(self._folders())
 
     def rows_before(self, batch_id: int, touched: DataFrame) -> DataFrame:
         """The rows that the keys of `touched` had before a batch, even if that batch has been written since."""
-        return self._current(self._parts(before=batch_id), touched.select(self._key).distinct())
+        return self._current(self._folders(last=batch_id - 1), touched)
 
     def replace(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Make `rows` the current rows of their keys, and return them as stored."""
-        folder = self._folder_of(batch_id)
+        folder = self._written(batch_id, span=1)
         if folder:
             # Spark commits a batch's operator state only when its rows are consumed.
             rows.write.format("noop").mode("append").save()
         else:
-            folder = self._write(rows, batch_id, "changes")
-        parts = self._parts()
-        if len(parts) > self._snapshot_every:
-            self._write(self._current(parts), batch_id, "snapshot")
+            folder = self._write(rows, batch_id, span=1)
+        self._compact(batch_id)
         return self._load(folder)
 
     def merge(self, updates: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Replace the touched keys' rows by what `combine` makes of their earlier rows and `updates` together."""
-        if not self._parts(before=batch_id):
+        if not self._folders(last=batch_id - 1):
             return self.replace(combine(updates), batch_id)
         updates.persist()
         try:
@@ -61,38 +64,59 @@ class KeyedTable:
         finally:
             updates.unpersist()
 
-    def _current(self, parts: list[str], keys: DataFrame | None = None) -> DataFrame:
-        if not parts:
-            return self._load().limit(0)
-        versions = reduce(DataFrame.union, (self._load(part).withColumn("_age", F.lit(age)) for age, part in enumerate(parts)))
-        if keys is not None:
-            versions = lookup(versions, keys, self._key, "left_semi", null_safe=True)
-        return (versions if len(parts) == 1 else leaders(versions, self._key, ["_age"])).drop("_age")
-
-    def _parts(self, before: int | None = None) -> list[str]:
-        """The complete folders that make up the table, newest first and back to the last snapshot."""
-        parts = []
+    def _current(self, folders: list[str], touched: DataFrame | None = None) -> DataFrame:
+        if not folders:
+            return self._spark.createDataFrame([], self._schema).limit(0)
+        aged = (self._load(folder).withColumn("_age", F.lit(age)) for age, folder in enumerate(folders))
+        versions = reduce(DataFrame.union, aged)
+        if touched is not None:
+            versions = self._of_keys(versions, touched)
+        return (versions if len(folders) == 1 else leaders(versions, self._key, ["_age"])).drop("_age")
+
+    def _of_keys(self, versions: DataFrame, touched: DataFrame) -> DataFrame:
+        # Where ids grow with time, the range lets the scan skip most of the history.
+        leading = F.col(self._key[0])
+        lowest, highest = touched.agg(F.min(leading), F.max(leading)).first()
+        nearby = versions.where(leading.between(lowest, highest) | leading.isNull())
+        return lookup(nearby, touched.select(self._key).distinct(), self._key, "left_semi", null_safe=True)
+
+    def _compact(self, batch_id: int) -> None:
+        span = 1
+        while (batch_id + 1) % (span * self._fan_in) == 0:
+            span *= self._fan_in
+        if not self._written(batch_id, span):
+            self._write(self._current(self._folders(batch_id - span + 1, batch_id)), batch_id, span)
+
+    def _folders(self, first: int = 0, last: float = float("inf")) -> list[str]:
+        """The fewest complete folders that cover the batches from `first` to `last`, newest first."""
+        chosen = []
         for folder in reversed(list_folder(self._spark, self._path)):
-            batch_id, kind, _ = folder.split("-")
-            if (before is None or int(batch_id) < before) and is_complete(self._spark, f"{self._path}/{folder}"):
-                parts.append(folder)
-                if kind == "snapshot":
-                    break
-        return parts
-
-    def _folder_of(self, batch_id: int) -> str | None:
-        attempts = (name for name in list_folder(self._spark, self._path) if name.startswith(f"{batch_id:010d}-changes"))
-        return next((name for name in attempts if is_complete(self._spark, f"{self._path}/{name}")), None)
-
-    def _write(self, rows: DataFrame, batch_id: int, kind: str) -> str:
-        folder = f"{batch_id:010d}-{kind}-{uuid.uuid4().hex}"
-        write_once(rows.to(self._load().schema), f"{self._path}/{folder}")
+            name = _FOLDER.fullmatch(folder)
+            if name and first <= int(name["batch_id"]) <= last and self._is_complete(folder):
+                chosen.append(folder)
+                last = int(name["batch_id"]) - int(name["span"])
+        return chosen
+
+    def _written(self, batch_id: int, span: int) -> str | None:
+        attempts = (name for name in list_folder(self._spark, self._path) if name.startswith(_prefix(batch_id, span)))
+        return next(filter(self._is_complete, attempts), None)
+
+    def _write(self, rows: DataFrame, batch_id: int, span: int) -> str:
+        folder = _prefix(batch_id, span) + uuid.uuid4().hex
+        write_once(rows.to(self._schema), f"{self._path}/{folder}")
         return folder
 
-    def _load(self, *folders: str) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(*(f"{self._path}/{folder}" for folder in folders))
+    def _is_complete(self, folder: str) -> bool:
+        return is_complete(self._spark, f"{self._path}/{folder}")
+
+    def _load(self, folder: str) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(f"{self._path}/{folder}")
 
 
 def summed_by(*key: str) -> Callable[[DataFrame], DataFrame]:
     """A `combine` for `KeyedTable.merge` that adds up all other columns."""
     return lambda rows: rows.groupBy(*key).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in key))
+
+
+def _prefix(batch_id: int, span: int) -> str:
+    return f"{batch_id:010d}-{span:010d}-"

@@ -28,7 +28,9 @@ def centrality(baskets: list[set]) -> list[tuple]:
     weights = np.zeros((len(index), len(index)))
     for (a, b), count in pairs.items():
         weights[index[a], index[b]] = weights[index[b], index[a]] = count
-    scores = np.linalg.solve(np.eye(len(index)) - 0.85 * weights / weights.sum(0), np.full(len(index), 0.15 / len(index)))
+    scores = np.linalg.solve(
+        np.eye(len(index)) - 0.85 * weights / weights.sum(0), np.full(len(index), 0.15 / len(index))
+    )
     return [(item, int(np.count_nonzero(weights[at])), float(scores[at])) for item, at in index.items()]
 
 
@@ -77,7 +79,9 @@ def strengths(matches: Iterable[tuple]) -> list[tuple]:
     level = np.zeros(len(teams))
     for _ in range(50):
         chance = 1 / (1 + np.exp(-with_anchor @ level))
-        level += np.linalg.solve(with_anchor.T * (chance * (1 - chance)) @ with_anchor, with_anchor.T @ (outcomes - chance))
+        level += np.linalg.solve(
+            with_anchor.T * (chance * (1 - chance)) @ with_anchor, with_anchor.T @ (outcomes - chance)
+        )
     totals = (design > 0).T @ scores + (design < 0).T @ (1 - scores)
     return [
         (*team, int(count), float(total), float(strength))

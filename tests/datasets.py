@@ -31,7 +31,9 @@ Rows = list[tuple]
 
 _HOT_ROWS = 3000
 _BAD_DATES = ("2022-02-30", "2022-2-3", " 2022-02-03", "2022-02-03 ", "2022-02-03\n", "0000-01-01", "٢٠٢٢-٠٢-٠٣", "")
-_BAD_NUMBERS = ("+7", "-0", " 7", "7 ", "1e3", "NaN", ".5", "5.", "2.005", "-2.005", "2147483648", "9223372036854775808", "٧")
+_BAD_NUMBERS = (
+    "+7", "-0", " 7", "7 ", "1e3", "NaN", ".5", "5.", "2.005", "-2.005", "2147483648", "9223372036854775808", "٧"
+)
 
 
 def read_rows(data_dir: str, table: Table) -> Rows:
@@ -115,7 +117,12 @@ def _odd_dining() -> dict[str, Rows]:
         *[("off menu", "2022-01-01", "03"), ("off menu", "2022-01-02", "1"), ("unpriced", "2022-01-01", "30")],
         *(("undated", text, "1") for text in _BAD_DATES),
     ]
-    members = [*[("hot", "2022-05-05")] * 500, ("hot", "2022-08-01"), ("off menu", "2022-01-01"), ("undated", "2022-01-01")]
+    members = [
+        *[("hot", "2022-05-05")] * 500,
+        ("hot", "2022-08-01"),
+        ("off menu", "2022-01-01"),
+        ("undated", "2022-01-01"),
+    ]
     return {SALES.name: sales, MEMBERS.name: [*members, ("unpriced", "soon"), (None, "2022-01-01")]}
 
 
@@ -151,13 +158,26 @@ def _odd_quotes() -> Rows:
 def _odd_lines() -> Rows:
     long_text = '"' + 'a ""b"", c ' * 5000 + '"'
     files = {
-        ("order_items", "odd_items.csv"): ["", "  ", "\t", ",,,,,", '"","1"', *(",".join([x] * 6) for x in _BAD_NUMBERS)],
+        ("order_items", "odd_items.csv"): [
+            "", "  ", "\t", ",,,,,", '"","1"', *(",".join([x] * 6) for x in _BAD_NUMBERS)
+        ],
         ("products", "odd_products.csv"): [f'1,2,"""",{long_text},"3.5", x ', '#1,2,",",\\,4,"a\\"', "1,2,a,b,3,c,"],
-        ("orders", "odd_a.csv"): ["1,,x,", "2,d,+3,NEW", "7,d,3", "", *["777777,d,1,HOT"] * _HOT_ROWS, "777777,d,1,LAST"],
+        ("orders", "odd_a.csv"): [
+            "1,,x,",
+            "2,d,+3,NEW",
+            "7,d,3",
+            "",
+            *["777777,d,1,HOT"] * _HOT_ROWS,
+            "777777,d,1,LAST",
+        ],
         ("orders", "odd_b.csv"): ['"2",d,3,"NEWER, STILL"', "9223372036854775808,d,3,NEW"],
         ("prices", "ODD.csv"): ["2017-01-02,1,1,1,1,1,1", *(f"2017-01-02,1,1,1,{x},1,{x}" for x in _BAD_NUMBERS)],
         ("prices", "ODD_1_2.csv"): ["", *(f"{text},1,1,1,1,1,1" for text in _BAD_DATES if "\n" not in text)],
-        ("matches", "twice_2018.csv"): ['FTHG,"FTHG",,Div,div,Date,Big,Part', "1,x,2,D1,d,2018-01-01,2147483648,1.5,extra", " "],
+        ("matches", "twice_2018.csv"): [
+            'FTHG,"FTHG",,Div,div,Date,Big,Part',
+            "1,x,2,D1,d,2018-01-01,2147483648,1.5,extra",
+            " ",
+        ],
         ("matches", "headless_2018.csv"): [" ", "D1,2018"],
         ("matches", "bare_2018.csv"): ["Div,Season"],
         ("matches", "hot_2018.csv"): ["Season,Div", *["2018,D1"] * _HOT_ROWS],

@@ -53,7 +53,9 @@ def assert_rows(result: DataFrame | Iterable[Sequence], expected: Iterable[Seque
 
     def equal(left: object, right: object) -> bool:
         if isinstance(left, float) and isinstance(right, float):
-            return math.isclose(left, right, rel_tol=tolerance, abs_tol=1e-13) or (math.isnan(left) and math.isnan(right))
+            return math.isclose(left, right, rel_tol=tolerance, abs_tol=1e-13) or (
+                math.isnan(left) and math.isnan(right)
+            )
         return left == right
 
     actual = sorted(rows_of(result) if isinstance(result, DataFrame) else result, key=order)

@@ -38,7 +38,12 @@ ANSWERS = {
     "visit_days": [("kim", 4), ("lou", 2)],
     "first_items": [("kim", "1", "soup")],
     "top_item": [("3", "tea", 3)],
-    "favourite_items": [("kim", "1", "soup", 2), ("kim", "3", "tea", 2), ("lou", "2", "pie", 1), ("lou", "3", "tea", 1)],
+    "favourite_items": [
+        ("kim", "1", "soup", 2),
+        ("kim", "3", "tea", 2),
+        ("lou", "2", "pie", 1),
+        ("lou", "3", "tea", 1),
+    ],
     "first_after_joining": [("kim", MARCH_5, "tea")] * 2,
     "last_before_joining": [("kim", MARCH_2, "soup", 4)],
     "totals_before_joining": [("kim", 1, 8)],

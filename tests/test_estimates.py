@@ -22,11 +22,15 @@ def data_dir(request, data_root, messy_dir):
 def assert_close_counts(estimates, exact_rows):
     estimated, exact = ({row[:-1]: row[-1] for row in rows} for rows in (rows_of(estimates), exact_rows))
     assert estimated.keys() == exact.keys()
-    assert all(estimated[key] >= 1 and abs(estimated[key] - count) <= max(2, 0.05 * count) for key, count in exact.items())
+    assert all(
+        estimated[key] >= 1 and abs(estimated[key] - count) <= max(2, 0.05 * count) for key, count in exact.items()
+    )
 
 
 def test_distinct_buyers(spark, data_dir):
-    assert_close_counts(retail.distinct_buyers(spark, data_dir), database(data_dir).sql(retail_sql.EXACT_BUYERS).fetchall())
+    assert_close_counts(
+        retail.distinct_buyers(spark, data_dir), database(data_dir).sql(retail_sql.EXACT_BUYERS).fetchall()
+    )
 
 
 def test_active_customers(spark, data_dir):

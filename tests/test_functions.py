@@ -81,7 +81,9 @@ def test_csv_fields_survive_a_round_trip(spark):
     text = io.StringIO()
     for record in records:
         csv.writer(text, quoting=chance.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])).writerow(record)
-    fields = evaluate(spark, "x string", zip(text.getvalue().splitlines()), F.transform(split_fields(F.col("x")), field_text))
+    fields = evaluate(
+        spark, "x string", zip(text.getvalue().splitlines()), F.transform(split_fields(F.col("x")), field_text)
+    )
     assert fields == [[field or None for field in record] for record in records]
 
 

@@ -65,7 +65,9 @@ def test_product_centrality_with_a_huge_order(spark, messy_dir):
 
 def test_pagerank_converges_on_a_slowly_mixing_graph_without_broadcasts(spark):
     pairs = [*itertools.pairwise(range(12)), (20, 21), (20, 22), (20, 23)]
-    links = frame(spark, "node bigint, target bigint, weight bigint", [(*arc, 1) for pair in pairs for arc in (pair, pair[::-1])])
+    links = frame(
+        spark, "node bigint, target bigint, weight bigint", [(*arc, 1) for pair in pairs for arc in (pair, pair[::-1])]
+    )
     expected = [(node, score) for node, _, score in brute_force.centrality([set(pair) for pair in pairs])]
     with session_settings(spark, AS_IF_LARGE):
         assert_rows(pagerank(links), expected, tolerance=1e-8)

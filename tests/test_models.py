@@ -46,7 +46,9 @@ def area_under_curve(labels, scores):
 
 def test_classifier_copes_with_one_class_and_null_features(spark):
     rows = frame(spark, "x double, y int", [(1.0, 0), (None, 0), (1e9, 0)])
-    for (chances,) in rows_of(class_probabilities(rows, rows, [F.col("x")], F.col("y"), classes=3).select("probabilities")):
+    for (chances,) in rows_of(
+        class_probabilities(rows, rows, [F.col("x")], F.col("y"), classes=3).select("probabilities")
+    ):
         assert all(0 < chance < 1 for chance in chances)
         assert sum(chances) == pytest.approx(1)
 
@@ -76,7 +78,9 @@ def test_customer_segments(spark, sample_dir):
 
 def test_fewer_customers_than_segments(spark):
     orders = frame(spark, ORDERS, [(1, "2014-01-01", 1, None), (2, "2014-01-01", 2, None), (3, "2014-01-09", 3, None)])
-    segment = dict(rows_of(predictions.customer_segments(orders, frame(spark, ITEMS, [])).select("customer_id", "segment")))
+    segment = dict(
+        rows_of(predictions.customer_segments(orders, frame(spark, ITEMS, [])).select("customer_id", "segment"))
+    )
     assert segment[1] == segment[2] != segment[3]
 
 
@@ -89,7 +93,9 @@ def test_demand_forecast(spark, sample_dir):
         if dt.date(2014, 5, 27) <= day <= dt.date(2014, 6, 2):
             last_week[category, day.weekday()] += quantity or 0
     repeated = [last_week[category, day.weekday()] for category, day in records(forecast, "category_id", "order_day")]
-    assert ((forecast.forecast_units - forecast.actual_units) ** 2).mean() < ((forecast.actual_units - repeated) ** 2).mean()
+    assert ((forecast.forecast_units - forecast.actual_units) ** 2).mean() < (
+        (forecast.actual_units - repeated) ** 2
+    ).mean()
 
     categories, products, orders, items = read_tables(spark, sample_dir, CATEGORIES, PRODUCTS, ORDERS, ITEMS)
     blind = predictions.demand_forecast(categories, products, orders.where(F.col("order_date") < "2014-06-03"), items)
@@ -143,7 +149,9 @@ def test_result_forecast(spark, sample_dir):
     assert sorted(row[:3] for row in forecast) == sorted({fixture for fixture, _ in held_out})
     assert all(0 < min(row[3:]) and sum(row[3:]) == pytest.approx(1) for row in forecast)
     shares = Counter(code for season, _, code in matches if season and season < 2017 and code in ("H", "D", "A"))
-    gains = [np.log(chances[fixture][code] * shares.total() / shares[code]) for fixture, code in held_out if code in shares]
+    gains = [
+        np.log(chances[fixture][code] * shares.total() / shares[code]) for fixture, code in held_out if code in shares
+    ]
     assert np.mean(gains) > 0.01
 
     hidden = {name: F.when(F.col("season") < 2017, F.col(name)) for name in ("home_goals", "away_goals", "result_code")}
@@ -160,6 +168,7 @@ def test_range_forecast(spark, sample_dir):
 
     day = dt.date(2016, 6, 1)
     wilder = F.when(F.col("trade_date") >= day, 2).otherwise(1) * F.col("high_price")
-    quotes = read_table(spark, sample_dir, QUOTES).where("low_price <= high_price + 0.01").withColumn("high_price", wilder)
+    quotes = read_table(spark, sample_dir, QUOTES).where("low_price <= high_price + 0.01")
+    quotes = quotes.withColumn("high_price", wilder)
     on_the_day = series.range_forecast(quotes).where(F.col("trade_date") == day).select("symbol", "forecast_range")
     assert_rows(on_the_day, records(forecast[forecast.trade_date == day], "symbol", "forecast_range"))

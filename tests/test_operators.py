@@ -20,7 +20,7 @@ from tests.support import AS_IF_LARGE, assert_rows, frame, rows_of, session_sett
 def skewed(spark):
     """A third of the rows are copies with key 6, and a third have no key."""
     key = F.when(F.col("id") % 3 == 0, 6).when(F.col("id") % 3 == 1, F.col("id"))
-    return spark.range(0, 30_000, numPartitions=16).select(key.alias("key"))
+    return spark.range(0, 30_000, numPartitions=1).select(key.alias("key"))
 
 
 @pytest.fixture
@@ -43,6 +43,19 @@ def test_lookup_spreads_hot_keys_and_nulls(spark, skewed, labels):
     assert max(loads) < 2 * 30_000 / len(loads)
 
 
+def test_a_rerun_that_meets_rows_in_another_order_sends_them_the_same_way(spark, labels):
+    rows = [(6, n % 7 or None) for n in range(9000)] + [(n, n) for n in range(100)]
+
+    def placement(order):
+        joined = lookup(frame(spark, "key int, value int", order).coalesce(1), labels, "key")
+        return rows_of(joined.withColumn("task", F.spark_partition_id()))
+
+    with session_settings(spark, {**AS_IF_LARGE, "spark.sql.maxSinglePartitionBytes": "0"}):
+        first = placement(rows)
+        assert len({task for key, *_, task in first if key == 6}) > 1
+        assert_rows(placement(random.Random(1).sample(rows, len(rows))), first)
+
+
 def test_null_safe_lookup_matches_null_keys(spark, skewed, labels):
     with session_settings(spark, AS_IF_LARGE):
         assert lookup(skewed, labels, "key", null_safe=True).where("key IS NULL AND label = 0").count() == 10_000
@@ -65,14 +78,18 @@ def test_split_by_size_loses_no_row(skewed):
 
 
 def test_leaders_keep_ties_and_first_rows_do_not(spark):
-    rows = frame(spark, "key string, value int, tag string", [("a", 2, "x"), ("a", 2, "y"), ("a", 1, "z"), (None, None, "n")])
+    rows = frame(
+        spark, "key string, value int, tag string", [("a", 2, "x"), ("a", 2, "y"), ("a", 1, "z"), (None, None, "n")]
+    )
     assert_rows(leaders(rows, "key", [F.desc("value")]).select("tag"), [("x",), ("y",), ("n",)])
     assert_rows(first_rows(rows, "key", [F.desc("value"), "tag"]).select("tag"), [("x",), ("n",)])
 
 
 def test_running_totals_cross_range_borders(spark):
     chance = random.Random(4)
-    rows = sorted(((n, chance.choice([5, chance.randrange(100)])) for n in range(2000)), key=lambda row: (-row[1], row[0]))
+    rows = sorted(
+        ((n, chance.choice([5, chance.randrange(100)])) for n in range(2000)), key=lambda row: (-row[1], row[0])
+    )
     sums = list(itertools.accumulate(value for _, value in rows))
     table = frame(spark, "id int, value int", chance.sample(rows, len(rows)))
     with session_settings(spark, AS_IF_LARGE):

@@ -51,7 +51,7 @@ def test_sorted_results_put_null_lowest(spark, messy_dir, name, keys):
     ("name", "condition"),
     [
         ("league.season_table", "EqualTo(season,2009)"),
-        ("league.tables", "EqualTo(division,D1)"),
+        ("league.full_standings", "EqualTo(division,D1)"),
         ("league.month_histogram", "EqualTo(season,2013)"),
         ("league.match_file_schemas", "EqualTo(feed,matches)"),
         ("retail.large_cancelled_orders", "EqualTo(order_status,CANCELED)"),
@@ -63,7 +63,9 @@ def test_filters_reach_the_scan(plan_of, name, condition):
 
 
 def test_only_the_needed_columns_are_read(plan_of):
-    read = set(re.findall(r"(\w+):", " ".join(re.findall(r"ReadSchema: struct<(.*)>", plan_of("retail.product_revenue")))))
+    read = set(
+        re.findall(r"(\w+):", " ".join(re.findall(r"ReadSchema: struct<(.*)>", plan_of("retail.product_revenue"))))
+    )
     lines = {"order_item_order_id", "order_item_product_id", "order_item_subtotal"}
     assert read == {"order_id", "product_id", "product_name", *lines}
 
@@ -71,7 +73,7 @@ def test_only_the_needed_columns_are_read(plan_of):
 @pytest.mark.parametrize(
     ("name", "scans", "shuffles"),
     [
-        ("league.tables", 1, 2),
+        ("league.full_standings", 1, 2),
         ("league.title_race_gaps", 1, 3),
         ("league.unbeaten_runs", 1, 2),
         ("retail.average_order_revenue", 2, 4),

@@ -64,7 +64,9 @@ def test_job_publishes(spark, output_dir, name, expected):
 
 def test_counting_orders_instead_of_lines(shop):
     assert_rows(customers.frequent_customers(*shop[3:], per="order"), [])
-    assert_rows(revenue.monthly_average_revenue(revenue.daily_totals(*shop[4:]), "order"), [(2013, 8, Decimal("37.50"))])
+    assert_rows(
+        revenue.monthly_average_revenue(revenue.daily_totals(*shop[4:]), "order"), [(2013, 8, Decimal("37.50"))]
+    )
 
 
 def test_large_orders_are_strictly_above_the_threshold_with_repeats_counted(spark):
@@ -76,7 +78,9 @@ def test_large_orders_are_strictly_above_the_threshold_with_repeats_counted(spar
 
 def test_audit_publishes_the_failing_rows(spark, shop, tmp_path):
     counts = warehouse.audit(*shop, str(tmp_path)).where("rows_failed > 0").select("check_name", "rows_failed")
-    failing = {name: json.loads(record) for name, record, _ in read_published(spark, str(tmp_path), "failing_rows").collect()}
+    failing = {
+        name: json.loads(record) for name, record, _ in read_published(spark, str(tmp_path), "failing_rows").collect()
+    }
     assert_rows(counts, [(name, 1) for name in failing])
     assert {name: next(iter(record.values())) for name, record in failing.items()} == {
         "order_without_customer": 5,
@@ -98,10 +102,16 @@ def test_rebuilding_the_sales_fact_moves_lines_instead_of_doubling_them(spark, s
 def test_upsert_applied_to_its_own_result_changes_nothing(spark, tmp_path):
     stored = frame(spark, ORDERS, [(1, "d", 7, "PENDING"), (1, "d", 7, "PENDING"), (2, None, None, None)])
     texts = ["1,d,7,SHIPPED", "1,d,,COMPLETE", "2,,,", "3,d,7,PENDING", "4,d"]
-    lines = frame(spark, LANDED_LINES, [("f", n, "orders", dt.datetime(2014, 7, 1), text) for n, text in enumerate(texts, 1)])
+    lines = frame(
+        spark, LANDED_LINES, [("f", n, "orders", dt.datetime(2014, 7, 1), text) for n, text in enumerate(texts, 1)]
+    )
     merged = rows_of(orders.upsert(stored, lines, str(tmp_path)))
     assert_rows(
-        merged, [(1, "d", None, "COMPLETE", "updated"), (2, None, None, None, "unchanged"), (3, "d", 7, "PENDING", "inserted")]
+        merged, [
+            (1, "d", None, "COMPLETE", "updated"),
+            (2, None, None, None, "unchanged"),
+            (3, "d", 7, "PENDING", "inserted"),
+        ]
     )
     again = orders.upsert(read_published(spark, str(tmp_path), "orders"), lines, str(tmp_path))
     assert_rows(again, [(*row[:4], "unchanged") for row in merged])

@@ -37,7 +37,9 @@ def test_quote_files_skip_any_header_and_name_their_symbol(spark, tmp_path):
 
 
 def test_match_files_may_differ_in_their_columns(spark, tmp_path):
-    (tmp_path / "north_1.csv").write_text("Div,Season,Date,HomeTeam,AwayTeam,FTHG,FTAG,FTR\nD1,2018,2018-08-10,A,B,2,1,H\n")
+    (tmp_path / "north_1.csv").write_text(
+        "Div,Season,Date,HomeTeam,AwayTeam,FTHG,FTAG,FTR\nD1,2018,2018-08-10,A,B,2,1,H\n"
+    )
     (tmp_path / "far south.csv").write_text("FTAG,Crowd,AwayTeam,HomeTeam,FTHG\nN/A,9,C,D,3\n0,9,D,C,2.5\n")
     assert_rows(
         csv_files.read_match_files(spark, str(tmp_path)),

@@ -90,18 +90,22 @@ def test_an_emptied_status_disappears_and_bad_lines_are_set_aside(spark, tmp_pat
 
 def test_bad_quote_lines_are_set_aside(spark, tmp_path):
     texts = ["header", "2017-01-02,1,1,1,null,1,1"]
-    deliver(tmp_path, LANDED_LINES, [("X_1.csv", n, "prices", dt.datetime(2017, 1, 3), text) for n, text in enumerate(texts, 1)])
+    deliver(
+        tmp_path,
+        LANDED_LINES,
+        [("X_1.csv", n, "prices", dt.datetime(2017, 1, 3), text) for n, text in enumerate(texts, 1)],
+    )
     assert_rows(queries.merged_closes(spark, str(tmp_path), str(tmp_path / "state")), [])
     set_aside = MergedCloses(spark, str(tmp_path / "state")).unusable_lines()
     assert_rows(set_aside, [("X_1.csv", 2, texts[1], "unreadable close_price")])
 
 
-def test_keyed_table_ignores_replays_and_unfinished_writes_across_snapshots(spark, tmp_path):
+def test_keyed_table_ignores_replays_and_unfinished_writes_across_compactions(spark, tmp_path):
     schema = "key string, total bigint"
-    table = KeyedTable(spark, str(tmp_path), schema, ["key"], snapshot_every=2)
+    table = KeyedTable(spark, str(tmp_path), schema, ["key"], fan_in=2)
     assert_rows(table.read(), [])
-    (tmp_path / "0000000001-changes-unfinished").mkdir()
-    for batch_id, key in [(0, None), (1, "a"), (2, None), (2, None), (3, "b")]:
+    (tmp_path / "0000000001-0000000001-unfinished").mkdir()
+    for batch_id, key in [(0, None), (1, "a"), (2, None), (2, None), (3, "b"), (3, "b"), (4, "a")]:
         table.merge(frame(spark, schema, [(key, 1)]), batch_id, summed_by("key"))
-    assert_rows(table.read(), [(None, 2), ("a", 1), ("b", 1)])
-    assert len(list(tmp_path.glob("*-snapshot-*"))) == 1
+    assert_rows(table.read(), [(None, 2), ("a", 2), ("b", 1)])
+    assert len({path.split("/")[-2] for path in table.read().inputFiles()}) == 2
