@@ -26,10 +26,19 @@ def parse(text: Column, data_type: DataType) -> Column:
 
 
 def parse_date(text: Column) -> Column:
-    """A real day written yyyy-MM-dd, else null. A column that already holds dates is accepted too."""
-    return parse(text.cast("string"), DateType())
+    """A real day written yyyy-MM-dd, else null."""
+    return parse(text, DateType())
 
 
 def leading_date(text: Column) -> Column:
     """The day that a timestamp text starts with. No time zone is involved, so none can move the day."""
     return parse_date(F.substring(text.cast("string"), 1, 10))
+
+
+def once_per_row(value: Column) -> Column:
+    """`value` as a column of its own that Spark computes a single time.
+
+    Spark copies a column's expression into every filter and join condition that it pushes down, so costly parsing would
+    run several times per row. It pushes nothing through the explosion of an array, even one of a single element.
+    """
+    return F.explode_outer(F.array(value))

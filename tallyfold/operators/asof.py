@@ -16,7 +16,7 @@ def first_events(events: DataFrame, key: str, time: str) -> DataFrame:
     """Each key's events at its earliest time. Undated events are ignored, and the null key is a key like any other."""
     dated = events.where(F.col(time).isNotNull())
     earliest = events.groupBy(key).agg(F.min(time).alias(time))
-    return lookup(dated, earliest, [key, time], "left_semi", null_safe=True, measure=True)
+    return lookup(dated, earliest, [key, time], "left_semi", null_safe=True, summary=True)
 
 
 def first_on_or_after(events: DataFrame, anchors: DataFrame, key: str, time: str, anchor_time: str) -> DataFrame:
@@ -31,4 +31,4 @@ def last_before(events: DataFrame, anchors: DataFrame, key: str, time: str, anch
 
 def _nearest(events: DataFrame, anchors: DataFrame, key: str, time: str, eligible: Column, pick: Column) -> DataFrame:
     nearest = lookup(events.select(key, time), anchors, key).where(eligible).groupBy(key).agg(pick.alias(time))
-    return lookup(events, nearest, [key, time], "left_semi", measure=True).select(events.columns)
+    return lookup(events, nearest, [key, time], "left_semi", summary=True).select(events.columns)

@@ -34,7 +34,7 @@ def histogram(
     )
     bounds = values.groupBy(names).agg(F.min("_value").alias("_low"), F.max("_value").alias("_high"))
     if names:
-        bounded = lookup(values, bounds, names, null_safe=True, measure=True)
+        bounded = lookup(values, bounds, names, null_safe=True, summary=True)
     else:
         bounded = values.withColumn("_bounds", bounds.select(F.struct("*")).scalar()).select("*", "_bounds.*")
 

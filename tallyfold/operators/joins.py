@@ -43,7 +43,7 @@ def lookup(
     *,
     null_safe: bool = False,
     key_source: DataFrame | None = None,
-    measure: bool = False,
+    summary: bool = False,
 ) -> DataFrame:
     """Join `facts` to a `dimension` that has one row per key, without sending a hot key to one task.
 
@@ -51,22 +51,20 @@ def lookup(
     hot keys: their facts are spread over all partitions, and their dimension rows copied there. If `facts` are costly
     to compute, name a cheaper table with the same key frequencies as `key_source`.
 
-    Spark takes an aggregate to be about as large as its input. With `measure`, a dimension that looks too large is
-    stored first and judged by its true size, which can spare the facts their shuffle.
+    Spark takes an aggregate to be at least as large as its input. Set `summary` if the dimension only summarises these
+    facts. It is then small whenever they are, and is otherwise stored and judged by its true size, which can spare the
+    facts their shuffle.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the copies of the dimension's rows")
     names = key_columns(key)
-    if is_small(dimension):
-        return _join(facts, F.broadcast(dimension), names, how, null_safe)
-
     keys = (facts if key_source is None else key_source).select(names)
-    if is_small(keys):
-        return _join(facts, dimension, names, how, null_safe)
-    if measure:
+    if (summary and is_small(keys)) or is_small(dimension):
+        return _join(facts, F.broadcast(dimension), names, how, null_safe)
+    if summary:
         return lookup(facts, materialize(dimension), key, how, null_safe=null_safe, key_source=key_source)
 
-    hot = hot_keys(keys)
+    hot = [] if is_small(keys) else hot_keys(keys)
     if not hot:
         return _join(facts, dimension, names, how, null_safe)
     is_hot = _among(hot, keys)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyfold.functions.money import rounded_ratio
 from tallyfold.operators.joins import Key, key_columns
+from tallyfold.sources.storage import materialize
 
 
 def profile(table: DataFrame) -> DataFrame:
@@ -54,10 +55,10 @@ def describe(table: DataFrame, key: Key, columns: Sequence[str]) -> DataFrame:
 
 
 def with_share_of_total(rows: DataFrame, value: str, name: str) -> DataFrame:
-    """Add each row's `value` as a percentage of the table's total, to one place; null if the total is 0."""
-    total = rows.agg(F.sum(value)).scalar()
-    return (
-        rows.withColumn("_total", total)
-        .withColumn(name, rounded_ratio(F.col(value) * 100, F.col("_total"), 18, 1))
-        .drop("_total")
-    )
+    """Add each row's `value` as a percentage of the table's total, to one place; null if the total is 0.
+
+    The rows are stored first, because Spark would otherwise compute them a second time for the total.
+    """
+    stored = materialize(rows)
+    total = stored.agg(F.zeroifnull(F.sum(value))).first()[0]
+    return stored.withColumn(name, rounded_ratio(F.col(value) * 100, F.lit(total), 18, 1))

@@ -18,6 +18,7 @@ from tallyfold.plans.dining.model import (
     purchases,
     purchases_with_join_date,
     sale_rows,
+    undated_purchases,
     visits,
 )
 from tallyfold.sources.schemas import MEMBERS, MENU, SALES
@@ -52,7 +53,7 @@ def sales_between(
 
 def dish_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each dish on the menu has brought in."""
-    by_dish = purchases(*read_tables(spark, data_dir, SALES, MENU)).groupBy("product_id", "product_name")
+    by_dish = undated_purchases(*read_tables(spark, data_dir, SALES, MENU)).groupBy("product_id", "product_name")
     return by_dish.agg(F.sum("price").alias("revenue"))
 
 

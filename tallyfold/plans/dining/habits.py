@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyfold.operators.asof import first_events
 from tallyfold.operators.classifier import class_probabilities
 from tallyfold.operators.ranking import leaders
-from tallyfold.plans.dining.model import join_dates, purchases, sale_rows, visits, with_dish
+from tallyfold.plans.dining.model import join_dates, sale_rows, undated_purchases, visits, with_dish
 from tallyfold.sources.storage import materialize
 
 # A HyperLogLog sketch of 2^14 registers has a standard error of about 0.8%.
@@ -19,7 +19,7 @@ _REGISTER_BITS = 14
 
 def customer_spend(sales: DataFrame, menu: DataFrame) -> DataFrame:
     """Each customer's total at menu prices, largest first."""
-    spend = purchases(sales, menu).groupBy("customer_id").agg(F.sum("price").alias("total_price"))
+    spend = undated_purchases(sales, menu).groupBy("customer_id").agg(F.sum("price").alias("total_price"))
     return spend.orderBy(F.desc("total_price"), "customer_id")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfold.plans.dining import habits, loyalty
+from tallyfold.plans.dining.model import join_dates, sale_rows
 from tallyfold.sources.csv_files import read_exports
 from tallyfold.sources.schemas import DINING_TABLES
 from tallyfold.sources.storage import publish_all
@@ -12,7 +13,11 @@ from tallyfold.sources.tables import LiteralRows, from_rows
 
 
 def run(sales: DataFrame, menu: DataFrame, members: DataFrame, output_dir: str) -> dict[str, DataFrame]:
-    """Publish all answers below `output_dir` and return them by name."""
+    """Publish all answers below `output_dir` and return them by name.
+
+    Dates are parsed and sign-ups merged once, into the tables `sales` and `members`, from which the answers are drawn.
+    """
+    sales, members = publish_all({"sales": sale_rows(sales), "members": join_dates(members)}, output_dir).values()
     return publish_all(
         {
             "customer_spend": habits.customer_spend(sales, menu),

@@ -18,6 +18,7 @@ from tallyfold.plans.dining.model import (
     purchases,
     purchases_with_join_date,
     sale_rows,
+    undated_purchases,
     with_dish,
 )
 
@@ -85,7 +86,7 @@ def membership_effect(sales: DataFrame, menu: DataFrame, members: DataFrame) ->
 
 def loyalty_points(sales: DataFrame, menu: DataFrame, scheme: PointsScheme = STANDARD_SCHEME) -> DataFrame:
     """Each customer's points, member or not."""
-    return purchases(sales, menu).groupBy("customer_id").agg(F.sum(scheme.points()).alias("total_points"))
+    return undated_purchases(sales, menu).groupBy("customer_id").agg(F.sum(scheme.points()).alias("total_points"))
 
 
 def points_statement(sales: DataFrame, menu: DataFrame, scheme: PointsScheme = STANDARD_SCHEME) -> DataFrame:

@@ -10,8 +10,9 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
-from tallyfold.functions.parsing import parse_date
+from tallyfold.functions.parsing import once_per_row, parse_date
 from tallyfold.operators.joins import lookup
 
 
@@ -33,7 +34,7 @@ STANDARD_SCHEME = PointsScheme()
 
 def sale_rows(sales: DataFrame) -> DataFrame:
     """The sales with `order_date` as a date, null where it is unreadable."""
-    return sales.select("customer_id", parse_date(F.col("order_date")).alias("order_date"), "product_id")
+    return sales.select("customer_id", once_per_row(_as_date(sales, "order_date")).alias("order_date"), "product_id")
 
 
 def purchases(sales: DataFrame, menu: DataFrame) -> DataFrame:
@@ -41,6 +42,11 @@ def purchases(sales: DataFrame, menu: DataFrame) -> DataFrame:
     return with_dish(sale_rows(sales), menu, sales)
 
 
+def undated_purchases(sales: DataFrame, menu: DataFrame) -> DataFrame:
+    """`purchases` for analyses in which dates play no role, and so need not be read."""
+    return with_dish(sales.select("customer_id", "product_id"), menu, sales)
+
+
 def with_dish(rows: DataFrame, menu: DataFrame, sales: DataFrame) -> DataFrame:
     """Add product_name and price to rows drawn from `sales`, dropping those that are not on the menu."""
     return lookup(rows, menu, "product_id", key_source=sales)
@@ -48,12 +54,13 @@ def with_dish(rows: DataFrame, menu: DataFrame, sales: DataFrame) -> DataFrame:
 
 def join_dates(members: DataFrame) -> DataFrame:
     """(customer_id, join_date): each member's earliest readable sign-up."""
-    return members.groupBy("customer_id").agg(F.min(parse_date(F.col("join_date"))).alias("join_date")).dropna()
+    return members.groupBy("customer_id").agg(F.min(_as_date(members, "join_date")).alias("join_date")).dropna()
 
 
 def purchases_with_join_date(sales: DataFrame, menu: DataFrame, members: DataFrame, how: str = "left") -> DataFrame:
     """`purchases` with their customer's join_date. An inner join keeps members only."""
-    return with_dish(lookup(sale_rows(sales), join_dates(members), "customer_id", how), menu, sales)
+    joined = lookup(sale_rows(sales), join_dates(members), "customer_id", how, key_source=sales)
+    return with_dish(joined, menu, sales)
 
 
 def member_days(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
@@ -78,3 +85,7 @@ def visits(sales: DataFrame) -> DataFrame:
 def is_member_purchase() -> Column:
     """Whether a row's order_date is on or after its join_date; null if either is."""
     return F.col("order_date") >= F.col("join_date")
+
+
+def _as_date(table: DataFrame, name: str) -> Column:
+    return F.col(name) if isinstance(table.schema[name].dataType, DateType) else parse_date(F.col(name))

@@ -147,7 +147,7 @@ def progression(matches: DataFrame) -> DataFrame:
     start = F.when(F.col("is_first"), 1).otherwise(F.array_position("dates", F.col("match_date")))
     end = F.coalesce(F.array_position("dates", F.col("next_date")), F.size("dates") + 1)
     return (
-        lookup(running, calendars, _SEASON, key_source=dated, measure=True)
+        lookup(running, calendars, _SEASON, key_source=dated, summary=True)
         .withColumn("table_date", F.explode(F.slice("dates", start.cast("int"), (end - start).cast("int"))))
         .select(
             *_SEASON,

@@ -8,16 +8,15 @@ from pyspark.sql import functions as F
 from tallyfold.functions.calendar import month_start
 from tallyfold.functions.money import percent
 from tallyfold.operators.histogram import histogram
-from tallyfold.operators.joins import lookup
 from tallyfold.operators.summaries import describe
 from tallyfold.plans.retail.model import (
     CANCELED,
     SUSPECTED_FRAUD,
-    category_departments,
     line_rows,
     order_rows,
     order_totals,
     total_money,
+    with_department,
 )
 from tallyfold.sources.schemas import CATEGORIES, CUSTOMERS, DEPARTMENTS, ITEMS, ORDERS, PRODUCTS, TEXT, columns
 from tallyfold.sources.tables import LiteralRows, from_rows, read_table, read_tables
@@ -97,7 +96,7 @@ def catalogue_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product whose category and department are known, with the names of both."""
     departments, categories, products = read_tables(spark, data_dir, DEPARTMENTS, CATEGORIES, PRODUCTS)
     listed = products.select("product_id", "product_name", F.col("product_category_id").alias("category_id"))
-    tree = lookup(listed, category_departments(departments, categories), "category_id")
+    tree = with_department(listed, departments, categories)
     return tree.select("department_name", "category_name", "product_id", "product_name")
 
 

@@ -46,11 +46,10 @@ def product_categories(products: DataFrame) -> DataFrame:
     return products.select("product_id", F.col("product_category_id").alias("category_id"))
 
 
-def category_departments(departments: DataFrame, categories: DataFrame, how: str = "inner") -> DataFrame:
-    """(category_id, category_name, department_id, department_name)."""
-    return categories.withColumnRenamed("category_department_id", "department_id").join(
-        departments, "department_id", how
-    )
+def with_department(rows: DataFrame, departments: DataFrame, categories: DataFrame, how: str = "inner") -> DataFrame:
+    """Add category_name, department_id and department_name to rows that have a category_id."""
+    placed = lookup(rows, categories.withColumnRenamed("category_department_id", "department_id"), "category_id", how)
+    return lookup(placed, departments, "department_id", how)
 
 
 def distinct_orders(orders: DataFrame, where: Column | None = None) -> DataFrame:

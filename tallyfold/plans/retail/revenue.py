@@ -20,13 +20,13 @@ from tallyfold.operators.summaries import with_share_of_total
 from tallyfold.plans.retail.model import (
     CANCELED,
     SUSPECTED_FRAUD,
-    category_departments,
     distinct_orders,
     line_rows,
     order_totals,
     paired_lines,
     product_categories,
     total_money,
+    with_department,
     with_repeats,
 )
 
@@ -112,14 +112,17 @@ def department_revenue(
     departments: DataFrame, categories: DataFrame, products: DataFrame, totals: DataFrame
 ) -> DataFrame:
     """Departments ranked by the revenue of orders that have a status, with their net revenue, from `product_totals`."""
-    # The window holds one row per department, a list that does not grow with sales.
-    by_revenue = Window.orderBy(F.desc("total_revenue"))
-    return (
+    per_category = (
         totals.where("has_status")
         .join(product_categories(products), "product_id")
         .groupBy("category_id")
         .agg(total_money("status_revenue").alias("total_revenue"), total_money("net_revenue").alias("net_revenue"))
-        .join(category_departments(departments, categories), "category_id")
+    )
+    # The window holds one row per department, a list that does not grow with sales.
+    by_revenue = Window.orderBy(F.desc("total_revenue"))
+    return (
+        per_category.join(categories, "category_id")
+        .join(departments, F.col("category_department_id") == F.col("department_id"))
         .groupBy("department_id", "department_name")
         .agg(total_money("total_revenue").alias("total_revenue"), total_money("net_revenue").alias("net_revenue"))
         .withColumn("revenue_rank", F.rank().over(by_revenue))
@@ -177,9 +180,8 @@ def rollup(
     amount.
     """
     lines = line_rows(items).select("order_id", "product_id", "quantity", "subtotal")
-    hierarchy = category_departments(departments, categories).select("category_id", "department_id")
-    placed = lookup(lines, product_categories(products), "product_id").drop("product_id")
-    placed = lookup(placed, hierarchy, "category_id", measure=True)
+    placed = with_department(lookup(lines, product_categories(products), "product_id"), departments, categories)
+    placed = placed.select("order_id", "department_id", "category_id", "quantity", "subtotal")
     placed = lookup(placed, _order_months(orders), "order_id", key_source=lines)
 
     previous_department = F.lag("department_id").over(Window.partitionBy("order_id").orderBy("department_id"))

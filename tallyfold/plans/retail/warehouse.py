@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyfold.functions.calendar import month_start
 from tallyfold.functions.parsing import leading_date
 from tallyfold.operators.joins import lookup
-from tallyfold.plans.retail.model import category_departments, distinct_lines, distinct_orders, line_rows, order_rows
+from tallyfold.plans.retail.model import distinct_lines, distinct_orders, line_rows, order_rows, with_department
 from tallyfold.sources.storage import publish
 
 
@@ -24,10 +24,8 @@ def sales_fact(
 ) -> DataFrame:
     """Every distinct line with what is known of its order, customer, product, category and department.
 
-    Customers are joined to the orders first and the small name tables last, so the lines are shuffled for two joins at
-    most.
+    Customers are joined to the orders first and the small name tables last, so only two joins shuffle the lines.
     """
-    names = category_departments(departments, categories, "left").drop("department_id")
     catalogue = products.select("product_id", "product_name", F.col("product_category_id").alias("category_id"))
     placed = lookup(
         distinct_orders(orders).drop("copies"),
@@ -39,7 +37,7 @@ def sales_fact(
     lines = distinct_lines(items).drop("unit_price")
     lines = lookup(lines, placed, "order_id", "left", key_source=line_rows(items))
     lines = lookup(lines, catalogue, "product_id", "left", key_source=line_rows(items))
-    return lookup(lines, names, "category_id", "left", measure=True).select(
+    return with_department(lines, departments, categories, "left").select(
         "order_item_id",
         "order_id",
         "order_day",

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyfold.functions.csv_text import field_text, file_code, has_content, split_fields
-from tallyfold.functions.parsing import parse
+from tallyfold.functions.parsing import once_per_row, parse
 from tallyfold.operators.joins import lookup
 from tallyfold.sources.schemas import (
     BIGINT,
@@ -73,7 +73,7 @@ def bind_by_header(lines: DataFrame, feed: str, headers: Mapping[str, str], sche
     )
     data = feed_lines(lines, feed, header=True).select("file_name", "line_no", "line_text")
     return (
-        _with_fields(lookup(data, positions, "file_name", "left", measure=True))
+        _with_fields(lookup(data, positions, "file_name", "left", summary=True))
         .withColumns({name: field_text(F.get("_fields", F.col(name))) for name in headers.values()})
         .withColumns({name: parse(F.col(name), schema[name].dataType) for name in headers.values()})
         .select("file_name", "line_no", *headers.values())
@@ -154,9 +154,7 @@ def infer_schemas(lines: DataFrame, feed: str = "matches") -> DataFrame:
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
-    # Exploding a one-element array splits each line once. As a plain column, the split would be copied into every
-    # later filter that depends on a field.
-    return lines.withColumn("_fields", F.explode_outer(F.array(split_fields(F.col("line_text")))))
+    return lines.withColumn("_fields", once_per_row(split_fields(F.col("line_text"))))
 
 
 def _headers(lines: DataFrame, feed: str) -> DataFrame:
