@@ -9,6 +9,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyfold.sources.storage import materialize
+
 _LEAST_PROBABILITY = 1e-6
 
 
@@ -18,20 +20,20 @@ def class_probabilities(
     features: Sequence[Column],
     label: Column,
     classes: int = 2,
-    weight: Column | None = None,
+    resolution: float = 1 / 16,
     penalty: float = 1e-3,
 ) -> DataFrame:
     """Learn `label` (0 to `classes` - 1) from `training`, and add the array `probabilities` to `targets`.
 
-    Null features count as 0. One featureless example of each class is added, so a history that is empty or lacks a
-    class still gives a model. Probabilities lie strictly between 0 and 1 and add up to 1.
+    For training, features are rounded to multiples of `resolution` and equal examples merged into one with a weight, so
+    the optimiser's many passes read a table that stops growing with the data. Null features count as 0. One featureless
+    example of each class is added, so a history that is empty or lacks a class still gives a model. Probabilities lie
+    strictly between 0 and 1 and add up to 1.
     """
     values = [F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in features]
-    examples = training.select(
-        array_to_vector(F.array(*values)).alias("features"),
-        label.cast("double").alias("label"),
-        (F.lit(1) if weight is None else weight).cast("double").alias("weight"),
-    )
+    on_grid = F.array(*(F.rint(value / resolution) * resolution for value in values))
+    merged = materialize(training.groupBy(on_grid.alias("point"), label.cast("double").alias("label")).count())
+    examples = merged.select(array_to_vector(F.col("point")).alias("features"), "label", F.col("count").alias("weight"))
     prior = training.sparkSession.range(0, classes, numPartitions=1).select(
         array_to_vector(F.array_repeat(F.lit(0.0), len(values))), F.col("id").cast("double"), F.lit(1.0)
     )

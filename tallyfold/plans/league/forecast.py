@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.operators.classifier import class_probabilities
@@ -34,28 +34,16 @@ def result_forecast(matches: DataFrame, season: int = 2017) -> DataFrame:
         for side in ("home", "away"):
             key = ["league", "season", f"{side}_team"]
             rows = lookup(rows, form.toDF(*key, f"{side}_margin", f"{side}_tier"), key, "left", key_source=fixtures)
-        return rows.withColumns(
-            {
-                "margin_lead": F.zeroifnull("home_margin") - F.zeroifnull("away_margin"),
-                "tier_lead": F.zeroifnull(F.col("away_tier") - F.col("home_tier")),
-            }
-        )
-
-    def on_grid(name: str) -> Column:
-        return (F.rint(F.col(name) * 16) / 16).alias(name)
+        return rows
 
-    # On a grid, any number of matches folds into a few thousand weighted examples.
-    features = ["margin_lead", "tier_lead"]
-    results = past.select("league", "season", "home_team", "away_team", "result_code")
-    examples = materialize(described(results).groupBy(*map(on_grid, features), "result_code").count())
-    fixtures = matches.where(F.col("season") == season).select("league", "season", "home_team", "away_team").dropna()
+    fixture = ["league", "season", "home_team", "away_team"]
+    upcoming = matches.where(F.col("season") == season).select(fixture).dropna().distinct()
     scored = class_probabilities(
-        examples,
-        described(fixtures.distinct()),
-        [F.col(name) for name in features],
+        described(past.select(*fixture, "result_code")),
+        described(upcoming),
+        features=[F.zeroifnull("home_margin") - F.zeroifnull("away_margin"), F.col("away_tier") - F.col("home_tier")],
         label=F.array_position(F.lit(list(_OUTCOMES)), F.col("result_code")) - 1,
         classes=len(_OUTCOMES),
-        weight=F.col("count"),
     )
     chances = (F.col("probabilities")[index].alias(name) for index, name in enumerate(_OUTCOMES.values()))
     return scored.select("league", "home_team", "away_team", *chances)

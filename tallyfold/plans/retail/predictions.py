@@ -53,7 +53,8 @@ def fraud_scores(orders: DataFrame, items: DataFrame, score_from: dt.date = dt.d
         *(F.col("top_quantity") >= step for step in _QUANTITY_STEPS),
     ]
     is_past = F.col("order_day") < score_from
-    scored = class_probabilities(baskets.where(is_past), baskets.where(~is_past), features, F.col("is_fraud"))
+    past, later = baskets.where(is_past), baskets.where(~is_past)
+    scored = class_probabilities(past, later, features, F.col("is_fraud"), resolution=1 / 4)
     return scored.select("order_id", "is_fraud", F.col("probabilities")[1].alias("fraud_score"))
 
 

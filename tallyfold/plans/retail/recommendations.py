@@ -36,7 +36,7 @@ def recommend(
     popularity = materialize(products.select("product_id").join(buyers, "product_id", "left").fillna(0, "buyers"))
     customer_count = purchases.select("customer_id").distinct().count()
 
-    purchases = lookup(purchases, popularity, "product_id")
+    purchases = materialize(lookup(purchases, popularity, "product_id"))
     members = materialize(_taste_groups(purchases, customer_count, passes))
 
     prior = F.col("buyers") * (_PRIOR_CUSTOMERS / max(customer_count, 1))

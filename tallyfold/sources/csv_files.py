@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from tallyfold.functions.csv_text import file_code, has_content
 from tallyfold.sources.schemas import MATCH_FILE_HEADERS, MATCHES, QUOTE_FILE, Table
+from tallyfold.sources.storage import list_folder
 
 _DIALECT = {"escape": '"', "mode": "PERMISSIVE"}
 
@@ -26,8 +27,17 @@ def read_inferred(spark: SparkSession, path: str | list[str]) -> DataFrame:
 
 
 def read_exports(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
-    """Headerless exports of the given tables, each `<name>.csv` in `folder`, as one file or a folder of them."""
-    return [read_declared(spark, f"{folder}/{table.name}.csv", table.schema) for table in tables]
+    """Headerless exports of the given tables in `folder`, each one file or a folder of them.
+
+    An export is named after its table, in any case and with or without the domain: `retail_orders.csv` or `ORDERS.csv`.
+    """
+    entries = {name.lower(): name for name in list_folder(spark, folder)}
+
+    def path_of(table: Table) -> str:
+        name = f"{table.name}.csv"
+        return f"{folder}/{entries.get(name) or entries.get(name.partition('_')[2]) or name}"
+
+    return [read_declared(spark, path_of(table), table.schema) for table in tables]
 
 
 def read_quote_files(spark: SparkSession, path: str) -> DataFrame:

@@ -22,13 +22,18 @@ _LOCAL_MASTER = re.compile(r"local(\[.*\])?")
 _VERSION = re.compile(r"v[0-9]{6}")
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process."""
+    return bool(_LOCAL_MASTER.fullmatch(spark.sparkContext.master))
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a local session that names none gets a temporary folder."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not _LOCAL_MASTER.fullmatch(context.master):
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyfold-"))
     return context.getCheckpointDir()

@@ -28,7 +28,9 @@ class DailyRevenue(StreamJob):
         """Follow the streams `orders` and `items`."""
         heads = order_rows(orders).select("order_id", "order_day")
         lines = line_rows(items).select("order_id", "order_item_id", "subtotal").where(F.col("order_id").isNotNull())
-        return [self._start("days", first_arrivals(heads.unionByName(lines, allowMissingColumns=True)), self._add_rows)]
+        # An order that is sent again changes nothing, so only the lines need remembering.
+        rows = heads.unionByName(first_arrivals(lines), allowMissingColumns=True)
+        return [self._start("days", rows, self._add_rows)]
 
     def read(self) -> DataFrame:
         return self._days().read()

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyfold.sources.storage import is_local
 from tallyfold.streaming.stored import KeyedTable
 
 # State is never evicted, so it belongs on disk rather than in the executors' heaps.
@@ -40,7 +41,12 @@ class StreamJob:
 
     def _start(self, name: str, stream: DataFrame, on_batch: Callable[[DataFrame, int], object]) -> StreamingQuery:
         """Hand the rows that each micro-batch adds or changes to `on_batch`."""
-        with _default_settings(self._spark, _STATE_SETTINGS):
+        settings = dict(_STATE_SETTINGS)
+        if is_local(self._spark):
+            # Every partition opens a state store of its own, and Spark's default of 200 is far too many for one
+            # machine.
+            settings["spark.sql.shuffle.partitions"] = str(self._spark.sparkContext.defaultParallelism)
+        with _default_settings(self._spark, settings):
             return (
                 stream.writeStream.outputMode("update")
                 .foreachBatch(on_batch)

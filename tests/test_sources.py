@@ -21,6 +21,11 @@ def test_declared_files_null_only_the_bad_field(spark, tmp_path):
     )
 
 
+def test_exports_may_go_by_their_short_name(spark, tmp_path):
+    (tmp_path / "MENU.csv").write_text("1,soup,4\n")
+    assert_rows(csv_files.read_exports(spark, str(tmp_path), MENU)[0], [("1", "soup", 4)])
+
+
 def test_inferred_files_take_names_and_types_from_their_content(spark, tmp_path):
     (tmp_path / "m.csv").write_text("Season,Date,Team,Rating\n2018,2018-08-10,Alpha,1.5\n")
     types = csv_files.read_inferred(spark, str(tmp_path)).dtypes
