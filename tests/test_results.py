@@ -1,5 +1,7 @@
 """Every query with an exact result equals its plain statement in SQL, on messy and on empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallyfold.cli import named_queries
@@ -38,19 +40,38 @@ def statement_of(name):
     return _LOADS.get(name) or getattr(_MODULES[group], function.upper())
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if statement_of(name)])
-def test_messy_tables_by_the_routes_of_large_ones(spark, messy_dir, name):
+def check(spark, data_dir, name):
+    result = QUERIES[name](spark, data_dir)
+    if statement_of(name):
+        assert_matches_sql(result, data_dir, statement_of(name))
+    return result
+
+
+def check_side_by_side(request, spark, data_dir):
+    """The finished checks of all selected tests that use the calling fixture. One small query leaves cores idle."""
+    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(check, spark, data_dir, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def on_messy_tables(request, spark, messy_dir):
     with session_settings(spark, AS_IF_LARGE):
-        result = QUERIES[name](spark, messy_dir)
-        assert_matches_sql(result, messy_dir, statement_of(name))
-    plan = result._jdf.queryExecution().executedPlan().toString()
+        return check_side_by_side(request, spark, messy_dir)
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, empty_dir):
+    return check_side_by_side(request, spark, empty_dir)
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if statement_of(name)])
+def test_messy_tables_by_the_routes_of_large_ones(on_messy_tables, name):
+    plan = on_messy_tables[name].result()._jdf.queryExecution().executedPlan().toString()
     assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if step in plan]
 
 
-@pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if "extracts" not in query.__module__])
-def test_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    if statement_of(name):
-        assert_matches_sql(result, empty_dir, statement_of(name))
-    else:
-        assert result.collect() == []
+@pytest.mark.parametrize("name", QUERIES)
+def test_empty_tables(on_empty_tables, name):
+    result = on_empty_tables[name].result()
+    assert statement_of(name) or result.collect() == []
