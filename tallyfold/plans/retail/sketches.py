@@ -16,9 +16,8 @@ _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 def buyer_sketches(products: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
     """(category_id, order_month, buyers): a mergeable sketch of the customers who bought there and then."""
-    buyers = distinct_orders(orders).select(
-        "order_id", "customer_id", month_start(F.col("order_day")).alias("order_month")
-    )
+    month = month_start(F.col("order_day")).alias("order_month")
+    buyers = distinct_orders(orders).select("order_id", "customer_id", month)
     lines = paired_lines(buyers.dropna(), items, "product_id")
     return (
         lookup(lines, product_categories(products).dropna(), "product_id", key_source=line_rows(items))
@@ -56,9 +55,9 @@ def heavy_products(items: DataFrame, min_share: float = 0.0025) -> DataFrame:
     """
     sold = line_rows(items).select("product_id").dropna()
     candidates = sold.stat.freqItems(["product_id"], min_share).first()[0]
-    counts = sold.groupBy(F.when(F.col("product_id").isin(candidates), F.col("product_id")).alias("product_id")).agg(
-        F.count("*").alias("approx_lines")
-    )
+    # All other products share the null group, which is needed only for the total.
+    candidate = F.when(F.col("product_id").isin(candidates), F.col("product_id"))
+    counts = sold.groupBy(candidate.alias("product_id")).agg(F.count("*").alias("approx_lines"))
     return (
         counts.agg(F.collect_list(F.struct("*")).alias("candidates"), F.sum("approx_lines").alias("total_lines"))
         .select(F.inline("candidates"), "total_lines")

@@ -52,10 +52,14 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.isFile(location)
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether `write_once` finished writing to `path`."""
-    file_system, marker = _locate(spark, f"{path}/_SUCCESS")
-    return file_system.exists(marker)
+    return is_file(spark, f"{path}/_SUCCESS")
 
 
 def write_once(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyfold.sources.schemas import TEXT, Table, columns
+from tallyfold.sources.storage import is_file
 
 
 class LiteralRows(NamedTuple):
@@ -24,8 +25,8 @@ def table_path(data_dir: str, table: Table) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """One table. Its schema is declared, so no job runs to discover it."""
-    return spark.read.schema(table.schema).parquet(table_path(data_dir, table))
+    """One table with its declared columns in their order, also if it is partitioned by some of them."""
+    return spark.read.schema(table.schema).parquet(table_path(data_dir, table)).to(table.schema)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
@@ -35,9 +36,11 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[Data
 
 def stream_table(spark: SparkSession, data_dir: str, table: Table, batch_bytes: int = 32 * 2**30) -> DataFrame:
     """The table's files as a stream, at most `batch_bytes` of them in one micro-batch."""
-    # A file stream takes a folder or a pattern. This pattern has one match, which may also be a single file.
-    pattern = f"{data_dir}/{{{table.name}.parquet}}"
-    return spark.readStream.schema(table.schema).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+    path = table_path(data_dir, table)
+    if is_file(spark, path):
+        # A file stream takes only a folder or a pattern, so a single file is named by a pattern with one match.
+        path = f"{data_dir}/{{{table.name}.parquet}}"
+    return spark.readStream.schema(table.schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
 
 
 def from_rows(spark: SparkSession, literal: LiteralRows, schema: StructType) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Streams reach the batch result however rows are delivered, and survive being stopped at a bad moment."""
+"""Streams reach the batch result however rows are delivered, and survive being stopped at a bad moment.
+
+The damaged lines in here are made up for the tests.
+"""
 
 import datetime as dt
 
@@ -7,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyfold.sources.schemas import ITEMS, LANDED_LINES, MATCHES, MEMBERS, MENU, ORDERS, QUOTES, SALES
+from tallyfold.sources.tables import read_table, table_path
 from tallyfold.streaming import queries, sql, stored
 from tallyfold.streaming.retail import OrderStatuses
 from tallyfold.streaming.stock import MergedCloses
@@ -62,6 +66,12 @@ def test_deliveries_in_any_order_with_a_stop_between(spark, messy_dir, tmp_path,
     assert not spark.streams.active
 
 
+def test_a_partitioned_table_streams_with_its_partition_column(spark, messy_dir, tmp_path):
+    read_table(spark, messy_dir, MATCHES).write.partitionBy("division").parquet(table_path(str(tmp_path), MATCHES))
+    assert_matches_sql(queries.live_tables(spark, str(tmp_path)), messy_dir, sql.LIVE_TABLES)
+    assert read_table(spark, str(tmp_path), MATCHES).columns == MATCHES.schema.names
+
+
 def test_a_late_visit_joins_two_streaks(spark, tmp_path):
     def run(*days):
         deliver(tmp_path, SALES, [("ann", f"2022-01-{day:02d}", "1") for day in days])
