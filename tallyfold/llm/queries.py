@@ -5,8 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfold.llm import chat, packing, secret_scan, vector_search
+from tallyfold.llm import chat, language, packing, quality, secret_scan, url_filter, vector_search
+from tallyfold.llm.decontamination import find_leaks
+from tallyfold.llm.jaccard_join import jaccard_join
 from tallyfold.llm.token_counts import count_tokens
+from tallyfold.llm.url_filter import ALLOW, BLOCK, Rule
+
+URL_RULES = (
+    Rule(ALLOW, "com", "/"),
+    Rule(BLOCK, "example.com", "/en/"),
+    Rule(ALLOW, "www.example.com", "/en/"),
+    Rule(BLOCK, "net", "/es/"),
+    Rule(BLOCK, "net", "/fr/"),
+)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -18,6 +29,18 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_tokens(read_table(spark, data_dir, "documents")).select("doc_id", "n_tokens")
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near duplicates, and how many documents have a Jaccard similarity of 0.8 with it."""
+    return jaccard_join(read_table(spark, data_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score, learned without the labels of a held-out third."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(1, of=3)
+    model = quality.fit_quality(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return quality.score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document lies in the sequences of 2048 tokens, with a checksum in place of its ids."""
     pieces = packing.cut_into_pieces(read_table(spark, data_dir, "documents"))
@@ -53,6 +76,26 @@ def nearest_vectors(spark: SparkSession, data_dir: str, query_every: int = 50) -
     return vector_search.top_inner_products(vectors.where(F.col("vec_id") % query_every == 0), vectors)
 
 
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, learned without a held-out fifth of the documents."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(0, of=5)
+    identified = language.identify_languages(docs, language.fit_languages(docs.where(~held_out)))
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to allow or block each page: by the longest rule that fits its URL, or else by the words in it."""
+    pages = read_table(spark, data_dir, "pages")
+    word_counts = url_filter.count_words(pages, url_filter.visible_text(F.col("html")))
+    return url_filter.judge_urls(pages.select("page_id", "url"), word_counts, URL_RULES).drop("url")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document whether it is contaminated, and the benchmark items that it holds."""
+    searched = find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return searched.select("doc_id", (F.size("leaks") > 0).alias("contaminated"), "leaks")
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's secrets: counts per kind, a digest of those that the patterns found, and all spans."""
 
@@ -70,3 +113,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         listed(F.col("secrets")).alias("spans"),
         count(secret_scan.RANDOM),
     )
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """Whether the checksum of a row's doc_id puts it in that fold. A null id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
