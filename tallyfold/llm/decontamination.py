@@ -135,7 +135,7 @@ def _leaks_in(
     texts: list[str], by_window: dict[int, list[dict]], indexes: dict[int, HammingIndex], matching: Matching
 ) -> list[list[tuple]]:
     words, lengths, counts = plain_words(texts)
-    shingles = run_hashes(words, matching.shingle_words)
+    shingles = run_hashes(words, matching.shingle_words).view(np.int64)
     owners, ends = np.repeat(np.arange(len(texts)), counts), np.cumsum(counts)
 
     best: list[dict[int, tuple]] = [{} for _ in texts]
