@@ -21,9 +21,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         F.greatest("node", "other").alias("node"), F.least("node", "other").alias("root")
     )
     with scratch_tables(links.sparkSession) as keep:
-        current = keep(downward)
+        current = keep(downward, slot="links")
         while True:
-            relinked = keep(_small_star(_large_star(current), current))
+            relinked = keep(_small_star(_large_star(current), current), slot="links")
             current = relinked.drop("moved")
             if relinked.where("moved").isEmpty():
                 return materialize(current)

@@ -7,6 +7,7 @@ iteration, and in the form of Chronopoulos and Gear (1989) a pass is one join an
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 
@@ -43,19 +44,25 @@ def pagerank(
         state = degrees.withColumns({**start, "direction": F.lit(0.0), "direction_image": F.lit(0.0)})
         progress = [F.sum(residual * probe), F.sum(image * probe), F.max(F.abs(F.try_divide(residual, "score")))]
         last_size = length = None
+        # Even power iteration would be done by then.
+        most_passes = 2 + math.ceil(math.log(node_count / tolerance) / (1 - damping))
 
         with _neighbour_sums(links, cliques, degrees) as inflows:
-            while True:
+            for _ in range(most_passes):
                 state = state.withColumn("probe", residual / degree)
                 probed = state.join(inflows(state.select("node", "probe")), "node")
-                state = keep(probed.withColumn("image", degree * probe - damping * F.col("inflow")).drop("inflow"))
+                probed = probed.withColumn("image", degree * probe - damping * F.col("inflow"))
+                state = keep(probed.drop("inflow"), slot="state")
                 size, curvature, error = state.agg(*progress).first()
+                if not math.isfinite(size + curvature):
+                    break
                 if size:
                     turn = size / last_size if last_size else 0.0
                     length = size / (curvature - (turn * size / length if turn else 0.0))
                     state, last_size = _advance(state, turn, length), size
                 if error <= tolerance:
                     return materialize(state.select("node", "score"))
+    raise ArithmeticError(f"PageRank did not converge: an error of {error} is left")
 
 
 @contextmanager

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,14 +47,16 @@ def ranks_from_counts(key: Key, order: Order, count: str) -> Column:
     return F.zeroifnull(F.sum(count).over(ahead)) + 1
 
 
-def running_totals(rows: DataFrame, order: Order, /, **amounts: Column) -> DataFrame:
+def running_totals(
+    rows: DataFrame, order: Order, store: Callable[[DataFrame], DataFrame] = materialize, /, **amounts: Column
+) -> DataFrame:
     """Add each amount's running total over the whole table, and its grand total as `final_<name>`.
 
     `order` must have no ties. A window without partitions would sort the table in one task. Here the table is cut into
     ranges, each range sums its own rows, and the totals of the earlier ranges are added. Spark samples the range
     borders anew on every evaluation, so the ranged rows are stored before they are read twice.
     """
-    ranged = materialize(rows.repartitionByRange(*order).withColumns({"_range": F.spark_partition_id(), **amounts}))
+    ranged = store(rows.repartitionByRange(*order).withColumns({"_range": F.spark_partition_id(), **amounts}))
 
     # One row per shuffle partition: small enough for one window and for a broadcast, whatever the table's size.
     earlier_ranges = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)

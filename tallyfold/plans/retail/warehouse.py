@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Mapping
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +14,16 @@ from tallyfold.functions.calendar import month_start
 from tallyfold.functions.parsing import leading_date
 from tallyfold.operators.joins import lookup
 from tallyfold.plans.retail.model import distinct_lines, distinct_orders, line_rows, order_rows, with_department
-from tallyfold.sources.storage import publish
+from tallyfold.sources.storage import materialize, publish, publish_partitions, read_published, scratch_tables
+
+_FACT, _MONTH = "sales_fact", "order_month"
+
+
+class _Among(NamedTuple):
+    """The check that a column holds one of the ids of a one-column table, in which none is repeated."""
+
+    column: str
+    known_ids: DataFrame
 
 
 def sales_fact(
@@ -55,12 +67,24 @@ def sales_fact(
 
 
 def publish_sales_fact(fact: DataFrame, output_dir: str) -> DataFrame:
-    """Publish `sales_fact` divided by `order_month`, undated lines in a part of their own.
+    """Publish `sales_fact` divided by `order_month`, undated lines in a part of their own, and return the whole table.
 
-    The new version replaces all months at once, so a line whose order has since arrived cannot be left in two of them.
+    The months that `fact` has are replaced, all at once, and the others stay. A month that a line has moved out of, as
+    when its order arrived late, is rewritten without it in the same step, so no line is ever in two months.
     """
-    by_month = fact.withColumn("order_month", month_start(F.col("order_day")))
-    return publish(by_month, output_dir, "sales_fact", partition_by=["order_month"]).drop("order_month")
+    spark = fact.sparkSession
+    rows = fact.withColumn(_MONTH, month_start(F.col("order_day")))
+    try:
+        earlier = read_published(spark, output_dir, _FACT, rows.schema)
+    except FileNotFoundError:
+        return publish_partitions(rows, output_dir, _FACT, _MONTH).drop(_MONTH)
+
+    with scratch_tables(spark) as keep:
+        rows = keep(rows)
+        others = earlier.where(~_in_months(_months(rows)))
+        left = _months(others.join(rows, "order_item_id", "left_semi"))
+        remaining = others.where(_in_months(left)).join(rows, "order_item_id", "left_anti")
+        return publish_partitions(rows.unionByName(remaining), output_dir, _FACT, _MONTH, emptied=left).drop(_MONTH)
 
 
 def audit(
@@ -75,49 +99,69 @@ def audit(
     """Count the rows that the revenue reports would drop, double or misprice, one row per check.
 
     The rows themselves are published as `failing_rows`: check_name, the `record` as JSON and for how many `rows` it
-    stands.
+    stands. Each table's copies are merged once, and all its checks are made in one pass over the result.
     """
-    ordered = items.select("order_item_order_id").distinct()
     priced_right = F.col("order_item_subtotal") == F.col("order_item_quantity") * F.col("order_item_product_price")
-    checks = {
-        "order_repeated": _surplus_copies(orders),
-        "order_without_customer": _orphans(orders, "order_customer_id", customers.select("customer_id")),
-        "order_without_lines": _orphans(orders, "order_id", ordered),
-        "order_bad_date": _records(orders.where(leading_date(F.col("order_date")).isNull())),
-        "line_repeated": _surplus_copies(items),
-        "line_without_order": _orphans(items, "order_item_order_id", orders.select("order_id").distinct()),
-        "line_without_product": _orphans(items, "order_item_product_id", products.select("product_id")),
-        "line_bad_subtotal": _records(items.where(~priced_right.eqNullSafe(True))),
-        "product_without_category": _orphans(products, "product_category_id", categories.select("category_id")),
-        "category_without_department": _orphans(
-            categories, "category_department_id", departments.select("department_id")
+    copies = F.col("copies")
+    suites = [
+        (
+            orders,
+            {
+                "order_repeated": copies - 1,
+                "order_bad_date": F.when(leading_date(F.col("order_date")).isNull(), copies),
+                "order_without_customer": _Among("order_customer_id", customers.select("customer_id")),
+                "order_without_lines": _Among("order_id", items.select("order_item_order_id").distinct()),
+            },
         ),
-    }
-    named = (rows.select(F.lit(name).alias("check_name"), "*") for name, rows in checks.items())
-    failing = reduce(DataFrame.union, named)
-    failed = publish(failing, output_dir, "failing_rows").groupBy("check_name").agg(F.sum("rows").alias("rows_failed"))
-
-    def sizes(subject: str, table: DataFrame) -> DataFrame:
-        names = F.lit([name for name in checks if name.startswith(subject)])
-        return table.agg(F.count("*").alias("rows_checked")).withColumn("check_name", F.explode(names))
-
-    subjects = {"order": orders, "line": items, "product": products, "category": categories}
-    checked = reduce(DataFrame.union, (sizes(*subject) for subject in subjects.items()))
-    return checked.join(failed, "check_name", "left").fillna(0, "rows_failed")
-
+        (
+            items,
+            {
+                "line_repeated": copies - 1,
+                "line_bad_subtotal": F.when(~priced_right.eqNullSafe(True), copies),
+                "line_without_order": _Among("order_item_order_id", orders.select("order_id").distinct()),
+                "line_without_product": _Among("order_item_product_id", products.select("product_id")),
+            },
+        ),
+        (products, {"product_without_category": _Among("product_category_id", categories.select("category_id"))}),
+        (
+            categories,
+            {"category_without_department": _Among("category_department_id", departments.select("department_id"))},
+        ),
+    ]
+    names = orders.sparkSession.tvf.explode(F.lit([name for _, checks in suites for name in checks])).toDF("check_name")
+    with scratch_tables(orders.sparkSession) as keep:
+        tallies = keep(reduce(DataFrame.union, (_tally(*suite) for suite in suites)))
+        publish(tallies.where(F.col("rows") > 0).drop("checked"), output_dir, "failing_rows")
+        totals = tallies.groupBy("check_name").agg(F.sum("checked"), F.sum("rows"))
+        totals = totals.toDF("check_name", "rows_checked", "rows_failed")
+        return materialize(names.join(totals, "check_name", "left").fillna(0))
 
-def _records(failing: DataFrame) -> DataFrame:
-    return failing.select(_as_json(failing.columns), F.lit(1).cast("bigint").alias("rows"))
 
+def _tally(table: DataFrame, checks: Mapping[str, Column | _Among]) -> DataFrame:
+    """(check_name, record, rows, checked) per failing record, and under a null record for all that pass.
 
-def _orphans(table: DataFrame, column: str, known_ids: DataFrame) -> DataFrame:
-    return _records(lookup(table, known_ids.toDF(column), column, "left_anti").select(table.columns))
+    A check is an `_Among`, or a column that says how many of a record's copies fail.
+    """
+    records, failing = table.groupBy(table.columns).agg(F.count("*").alias("copies")), dict(checks)
+    for name, check in checks.items():
+        if isinstance(check, _Among):
+            known = check.known_ids.toDF(check.column).withColumn(name, F.lit(True))
+            records = lookup(records, known, check.column, "left", key_source=table)
+            failing[name] = F.when(F.col(name).isNull(), F.col("copies"))
+    outcomes = (F.struct(F.lit(name).alias("check_name"), rows.alias("rows")) for name, rows in failing.items())
+    record = F.to_json(F.struct(*table.columns), {"ignoreNullFields": "false"})
+    return (
+        records.select("*", F.inline(F.array(*outcomes)))
+        .groupBy("check_name", F.when(F.col("rows") > 0, record).alias("record"))
+        .agg(F.sum("rows").alias("rows"), F.sum("copies").alias("checked"))
+    )
 
 
-def _surplus_copies(table: DataFrame) -> DataFrame:
-    repeated = table.groupBy(table.columns).agg((F.count("*") - 1).alias("rows")).where(F.col("rows") > 0)
-    return repeated.select(_as_json(table.columns), "rows")
+def _months(rows: DataFrame) -> list[dt.date | None]:
+    """The calendar bounds their number."""
+    return [month for (month,) in rows.select(_MONTH).distinct().collect()]
 
 
-def _as_json(columns: list[str]) -> Column:
-    return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}).alias("record")
+def _in_months(months: list[dt.date | None]) -> Column:
+    month = F.col(_MONTH)
+    return F.when(month.isNull(), None in months).otherwise(month.isin([each for each in months if each]))

@@ -1,7 +1,9 @@
 """Writing tables to storage that every executor can reach.
 
 Nothing is ever overwritten. A published table gets a new numbered version on every run, and readers take the newest
-complete one, so a run that stops half way does no harm and a job may read the table that it is about to replace.
+complete one, of a partitioned table for each partition. A run that stops half way thus does no harm, and a job may
+read the table that it is about to replace.
+
 Intermediate tables go below `spark.checkpoint.dir`, where they outlive any executor.
 """
 
@@ -10,9 +12,10 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import closing
+from functools import reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +23,8 @@ from pyspark.sql.types import StructType
 
 _LOCAL_MASTER = re.compile(r"local(\[.*\])?")
 _VERSION = re.compile(r"v[0-9]{6}")
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -64,8 +69,7 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 def write_once(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write `rows` to a path that must not exist yet, and return the written table."""
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.partitionBy(*partition_by).parquet(path)
+    rows.write.options(**_MARK_SUCCESS).partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -74,41 +78,100 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_once(rows, new_folder(rows.sparkSession, "table"))
 
 
-@contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Yield a `materialize` for the steps of a loop. Its tables lie in a new folder, removed when the block ends."""
-    folder = new_folder(spark, "scratch")
-    try:
-        yield lambda rows: write_once(rows, f"{folder}/{uuid.uuid4().hex}")
-    finally:
-        file_system, location = _locate(spark, folder)
+class Scratch:
+    """A `materialize` for intermediate tables. One that is stored in a `slot` ends the life of the one before it."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = new_folder(spark, "scratch")
+        self._slots: dict[str, str] = {}
+
+    def __call__(self, rows: DataFrame, slot: str | None = None) -> DataFrame:
+        path = f"{self._folder}/{uuid.uuid4().hex}"
+        stored = write_once(rows, path)
+        if slot in self._slots:
+            self._remove(self._slots[slot])
+        if slot:
+            self._slots[slot] = path
+        return stored
+
+    def close(self) -> None:
+        self._remove(self._folder)
+
+    def _remove(self, own_path: str) -> None:
+        file_system, location = _locate(self._spark, own_path)
         file_system.delete(location, True)
 
 
-def publish(rows: DataFrame, output_dir: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def scratch_tables(spark: SparkSession) -> closing[Scratch]:
+    """A `Scratch` for a with-block. Its tables lie in a new folder, which is removed when the block ends."""
+    return closing(Scratch(spark))
+
+
+def publish(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
     """Write `rows` as the next version of the table `output_dir/name`, and return that version."""
-    versions = _versions(rows.sparkSession, f"{output_dir}/{name}")
-    number = int(versions[-1][1:]) + 1 if versions else 1
-    return write_once(rows, f"{output_dir}/{name}/v{number:06d}", partition_by)
+    return write_once(rows, _next_version(rows.sparkSession, f"{output_dir}/{name}"))
 
 
-def publish_all(tables: Mapping[str, DataFrame], output_dir: str) -> dict[str, DataFrame]:
-    """Publish independent tables side by side, so that one's last tasks do not leave the cluster idle."""
+def publish_all(tables: Mapping[str, DataFrame], output_dir: str, only: str | None = None) -> dict[str, DataFrame]:
+    """Publish independent tables side by side, so that one's last tasks do not leave the cluster idle.
+
+    With `only`, the tables of other names are not computed, and come back as they were given.
+    """
     with ThreadPoolExecutor(len(tables)) as pool:
         writes = {
             name: pool.submit(inheritable_thread_target(rows.sparkSession)(publish), rows, output_dir, name)
             for name, rows in tables.items()
+            if only in (None, name)
         }
-        return {name: write.result() for name, write in writes.items()}
+        return {**tables, **{name: write.result() for name, write in writes.items()}}
+
+
+def publish_partitions(rows: DataFrame, output_dir: str, name: str, column: str, emptied: Sequence = ()) -> DataFrame:
+    """Publish a version that replaces only the partitions of `column` that `rows` have, and return the whole table.
+
+    The partitions of the `emptied` values, which are dates, numbers or None, are replaced even if no row has them.
+    Rows are clustered first, so the number of files follows the data, and a large partition still gets many tasks.
+    """
+    spark = rows.sparkSession
+    version = _next_version(spark, f"{output_dir}/{name}")
+    for value in emptied:
+        file_system, location = _locate(spark, f"{version}/{column}={_NULL_PARTITION if value is None else value}")
+        file_system.mkdirs(location)
+    rows.hint("rebalance", column).write.options(**_MARK_SUCCESS).partitionBy(column).parquet(version, mode="append")
+    return _read_partitions(spark, _complete_versions(spark, f"{output_dir}/{name}"), rows.schema)
 
 
 def read_published(spark: SparkSession, output_dir: str, name: str, schema: StructType | None = None) -> DataFrame:
-    """The newest complete version of a published table."""
+    """The newest complete version of a published table or, if it is partitioned, of each of its partitions."""
     table = f"{output_dir}/{name}"
-    for version in reversed(_versions(spark, table)):
-        if is_complete(spark, f"{table}/{version}"):
-            return spark.read.load(f"{table}/{version}", format="parquet", schema=schema)
-    raise FileNotFoundError(f"{table} has no complete version")
+    newest = next(_complete_versions(spark, table), None)
+    if newest is None:
+        raise FileNotFoundError(f"{table} has no complete version")
+    if any(entry.endswith(".parquet") for entry in list_folder(spark, newest)):
+        return spark.read.load(newest, format="parquet", schema=schema)
+    return _read_partitions(spark, _complete_versions(spark, table), schema)
+
+
+def _read_partitions(spark: SparkSession, versions: Iterator[str], schema: StructType | None) -> DataFrame:
+    seen, parts = set(), []
+    for version in versions:
+        names = {entry for entry in list_folder(spark, version) if "=" in entry} - seen
+        seen |= names
+        if paths := [f"{version}/{entry}" for entry in names if list_folder(spark, f"{version}/{entry}")]:
+            parts.append(spark.read.load(paths, format="parquet", schema=schema, basePath=version))
+    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], schema or StructType())
+
+
+def _next_version(spark: SparkSession, table: str) -> str:
+    versions = _versions(spark, table)
+    return f"{table}/v{int(versions[-1][1:]) + 1 if versions else 1:06d}"
+
+
+def _complete_versions(spark: SparkSession, table: str) -> Iterator[str]:
+    """Their paths, newest first."""
+    paths = (f"{table}/{version}" for version in reversed(_versions(spark, table)))
+    return (path for path in paths if is_complete(spark, path))
 
 
 def _versions(spark: SparkSession, table: str) -> list[str]:

@@ -7,8 +7,10 @@ from decimal import Decimal
 import pytest
 
 from tallyfold.plans.retail import customers, job, orders, revenue, warehouse
+from tallyfold.sources import storage
 from tallyfold.sources.schemas import ITEMS, LANDED_LINES, ORDERS, RETAIL_TABLES
 from tallyfold.sources.storage import read_published
+from tallyfold.sources.tables import read_tables
 from tests.support import assert_rows, frame, rows_of
 
 EXPORTS = (
@@ -99,6 +101,45 @@ def test_rebuilding_the_sales_fact_moves_lines_instead_of_doubling_them(spark, s
     assert list(tmp_path.glob("sales_fact/*/order_month=2013-08-01"))
 
 
+def test_a_rerun_replaces_only_its_months_also_after_a_stop(spark, sample_dir, tmp_path):
+    def lines_by_month():
+        return dict(read_published(spark, str(tmp_path), "sales_fact").groupBy("order_month").count().collect())
+
+    fact = storage.materialize(warehouse.sales_fact(*read_tables(spark, sample_dir, *RETAIL_TABLES))).repartition(16)
+    warehouse.publish_sales_fact(fact, str(tmp_path))
+    whole = lines_by_month()
+    assert len(list(tmp_path.rglob("*.parquet"))) == len(whole) > 12 and None in whole
+
+    one_day = fact.where("order_day = '2013-08-05'")
+    warehouse.publish_sales_fact(one_day, str(tmp_path))
+    (tmp_path / "sales_fact/v000002/_SUCCESS").unlink()
+    assert lines_by_month() == whole
+    table = warehouse.publish_sales_fact(one_day, str(tmp_path))
+    assert lines_by_month() == whole | {dt.date(2013, 8, 1): one_day.count()}
+    assert table.count() == table.select("order_item_id").distinct().count() == sum(lines_by_month().values())
+
+
+def test_a_month_that_a_line_leaves_keeps_its_other_lines(spark, tmp_path):
+    def publish(*lines):
+        return warehouse.publish_sales_fact(frame(spark, "order_item_id bigint, order_day date", lines), str(tmp_path))
+
+    may, june = dt.date(2014, 5, 9), dt.date(2014, 6, 9)
+    publish((1, may), (2, may))
+    assert_rows(publish((2, june)), [(1, may), (2, june)])
+
+
+def test_the_audit_scans_each_fact_table_twice(spark, shop, tmp_path, monkeypatch):
+    plans, write_once = [], storage.write_once
+
+    def recording(rows, path):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return write_once(rows, path)
+
+    monkeypatch.setattr(storage, "write_once", recording)
+    warehouse.audit(*shop, str(tmp_path))
+    assert ["".join(plans).count(f"FileScan parquet [{column}") for column in ("order_item_", "order_id")] == [2, 2]
+
+
 def test_upsert_applied_to_its_own_result_changes_nothing(spark, tmp_path):
     stored = frame(spark, ORDERS, [(1, "d", 7, "PENDING"), (1, "d", 7, "PENDING"), (2, None, None, None)])
     texts = ["1,d,7,SHIPPED", "1,d,,COMPLETE", "2,,,", "3,d,7,PENDING", "4,d"]
