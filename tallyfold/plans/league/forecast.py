@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfold.operators.classifier import class_probabilities
@@ -12,8 +12,7 @@ from tallyfold.sources.storage import materialize
 
 _OUTCOMES = {HOME_WIN: "p_home", TIE: "p_tie", AWAY_WIN: "p_away"}
 
-# Form looks this many seasons back, each weighing this share of the one after it, and starts from this many ties.
-_FORM_SEASONS = 5
+# In a team's form each season weighs this share of the one after it, and form starts from this many ties.
 _FORM_DECAY = 0.6
 _PRIOR_MATCHES = 8
 _LARGEST_TELLING_MARGIN = 4
@@ -27,7 +26,9 @@ def result_forecast(matches: DataFrame, season: int = 2017) -> DataFrame:
     read.
     """
     past = decided(matches).where(F.col("season") < season)
-    form = materialize(_form_by_season(past).where(F.col("season") <= season))
+    fixture = ["league", "season", "home_team", "away_team"]
+    upcoming = matches.where(F.col("season") == season).select(fixture).dropna().distinct()
+    form = materialize(form_by_season(past, upcoming, season))
 
     def described(fixtures: DataFrame) -> DataFrame:
         rows = fixtures
@@ -36,8 +37,6 @@ def result_forecast(matches: DataFrame, season: int = 2017) -> DataFrame:
             rows = lookup(rows, form.toDF(*key, f"{side}_margin", f"{side}_tier"), key, "left", key_source=fixtures)
         return rows
 
-    fixture = ["league", "season", "home_team", "away_team"]
-    upcoming = matches.where(F.col("season") == season).select(fixture).dropna().distinct()
     scored = class_probabilities(
         described(past.select(*fixture, "result_code")),
         described(upcoming),
@@ -49,19 +48,31 @@ def result_forecast(matches: DataFrame, season: int = 2017) -> DataFrame:
     return scored.select("league", "home_team", "away_team", *chances)
 
 
-def _form_by_season(past: DataFrame) -> DataFrame:
-    """(league, season, team, margin, tier): the mean goal margin and division that a team brings into a season."""
-    limit = F.lit(_LARGEST_TELLING_MARGIN)
-    weight = F.pow(_FORM_DECAY, F.col("seasons_later") - 1) * F.col("played")
+def form_by_season(past: DataFrame, upcoming: DataFrame, season: int) -> DataFrame:
+    """(league, season, team, margin, tier): the mean goal margin and division that a team brings into a season.
+
+    There is a row for each season that a team has played, and for the `upcoming` fixtures of `season`. Every earlier
+    season counts. All weights are taken as of `season`, so that one running sum per team serves all its rows.
+    """
+    limit, key = F.lit(_LARGEST_TELLING_MARGIN), ["league", "season", "team"]
+    played = sides(past).select(
+        *key,
+        F.greatest(-limit, F.least("margin", limit)).alias("margin"),
+        F.right("division", F.lit(1)).try_cast("int").alias("tier"),
+    )
+    entrants = upcoming.select("league", "season", F.explode(F.array("home_team", "away_team")).alias("team"))
+    weight = F.pow(_FORM_DECAY, season - F.col("season").cast("bigint"))
+    earlier = Window.partitionBy("league", "team").orderBy("season").rowsBetween(Window.unboundedPreceding, -1)
+
+    def carried(amount: Column) -> Column:
+        return F.sum(weight * amount).over(earlier)
+
+    matches = carried(F.count("margin")) + _PRIOR_MATCHES * _FORM_DECAY * weight
     return (
-        sides(past)
-        .groupBy("league", "season", "team", "division")
-        .agg(F.count("*").alias("played"), F.avg(F.greatest(-limit, F.least("margin", limit))).alias("margin"))
-        .withColumn("tier", F.right("division", F.lit(1)).try_cast("int"))
-        .withColumn("seasons_later", F.explode(F.sequence(F.lit(1), F.lit(_FORM_SEASONS))))
-        .groupBy("league", (F.col("season") + F.col("seasons_later")).alias("season"), "team")
+        played.unionByName(entrants, allowMissingColumns=True)
+        .groupBy(key)
         .agg(
-            (F.sum(weight * F.col("margin")) / (F.sum(weight) + _PRIOR_MATCHES)).alias("margin"),
-            (F.sum(weight * F.col("tier")) / F.sum(F.when(F.col("tier").isNotNull(), weight))).alias("tier"),
+            F.try_divide(carried(F.sum("margin")), matches).alias("margin"),
+            F.try_divide(carried(F.sum("tier")), carried(F.count("tier"))).alias("tier"),
         )
     )

@@ -25,11 +25,6 @@ from tallyfold.sources.storage import materialize
 # Risk need not rise steadily with a line's quantity, since wholesale buyers exist, so each step gets its own weight.
 _QUANTITY_STEPS = (2, 3, 4, 6, 12, 24)
 
-# The level of traffic is taken from the fewest recent weeks that hold this many orders, which measures it to about
-# 1.5%.
-_LEVEL_ORDERS = 4000
-_MOST_LEVEL_WEEKS = 8
-
 
 def fraud_scores(orders: DataFrame, items: DataFrame, score_from: dt.date = dt.date(2014, 4, 1)) -> DataFrame:
     """Score the orders from a day on by how much their baskets resemble earlier ones that ended as suspected fraud."""
@@ -96,12 +91,13 @@ def demand_forecast(
     first_day: dt.date = dt.date(2014, 6, 3),
     days: int = 28,
     half_life_days: float = 90,
+    traffic_half_life_days: float = 14,
 ) -> DataFrame:
     """Forecast each category's units on the `days` from `first_day` on, beside the units that it really sold.
 
     The shop's traffic changes quickly, but is well measured. What an order holds changes slowly, but is noisy for a
     small category. The forecast is therefore the orders expected on the day times the category's long-run units per
-    order.
+    order. Both are means over the whole history in which a day's weight halves with each half-life of its age.
     """
     last_day = first_day + dt.timedelta(days - 1)
     raw_lines = line_rows(items)
@@ -125,7 +121,7 @@ def demand_forecast(
         )
     )
     units_per_order = F.greatest(F.try_divide("weighted_units", F.lit(weighted_orders)), F.lit(0.0))
-    expected_orders = F.lit(_orders_by_weekday(orders_by_age))[F.pmod(age, F.lit(7))]
+    expected_orders = F.lit(_orders_by_weekday(orders_by_age, traffic_half_life_days))[F.pmod(age, F.lit(7))]
     return (
         categories.join(sales, "category_id", "left")
         .withColumn("order_day", F.explode(F.sequence(F.lit(first_day), F.lit(last_day))))
@@ -138,17 +134,16 @@ def demand_forecast(
     )
 
 
-def _orders_by_weekday(orders_by_age: dict[int, int]) -> list[float]:
+def _orders_by_weekday(orders_by_age: dict[int, int], half_life_days: float) -> list[float]:
     """The orders to expect on a day, by its age modulo 7: the recent weekly level, shared out as in the past."""
     total = sum(orders_by_age.values())
     if not total:
         return [0.0] * 7
-    for weeks in range(1, _MOST_LEVEL_WEEKS + 1):
-        recent = sum(count for age, count in orders_by_age.items() if age <= 7 * weeks)
-        if recent >= min(total, _LEVEL_ORDERS):
-            break
-    shares = (sum(count for age, count in orders_by_age.items() if age % 7 == day) / total for day in range(7))
-    return [share * recent / weeks for share in shares]
+    shares = [sum(count for age, count in orders_by_age.items() if age % 7 == day) / total for day in range(7)]
+    weights = {age: 0.5 ** (age / half_life_days) for age in range(1, max(orders_by_age) + 1)}
+    orders = sum(weight * orders_by_age.get(age, 0) for age, weight in weights.items())
+    weeks = sum(weight * shares[age % 7] for age, weight in weights.items())
+    return [share * orders / weeks for share in shares]
 
 
 def _log_size(name: str) -> Column:

@@ -8,14 +8,15 @@ purchases: no pairs of customers or of products are formed, and no customer is s
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.operators.joins import lookup
 from tallyfold.operators.ranking import first_rows, running_totals
-from tallyfold.plans.retail.model import distinct_orders, paired_lines
-from tallyfold.sources.storage import materialize
+from tallyfold.plans.retail.model import distinct_orders, line_rows, paired_lines
+from tallyfold.sources.storage import Scratch, materialize, scratch_tables
 
 # Overall popularity counts as much as this many members of the customer's own group.
 _PRIOR_CUSTOMERS = 10
@@ -31,51 +32,51 @@ def recommend(
     passes: int = 1,
 ) -> DataFrame:
     """For each customer who bought before a day, the `list_size` best catalogue products that they had not bought."""
-    purchases = materialize(_purchases(orders, items, before))
-    buyers = purchases.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    popularity = materialize(products.select("product_id").join(buyers, "product_id", "left").fillna(0, "buyers"))
-    customer_count = purchases.select("customer_id").distinct().count()
-
-    purchases = materialize(lookup(purchases, popularity, "product_id"))
-    members = materialize(_taste_groups(purchases, customer_count, passes))
-
-    prior = F.col("buyers") * (_PRIOR_CUSTOMERS / max(customer_count, 1))
-    group_lists = (
-        lookup(purchases, members.select("customer_id", "taste"), "customer_id")
-        .groupBy("taste", "product_id")
-        .agg((F.count("*") + F.max(prior)).alias("score"))
-    )
-    overall_list = popularity.select(F.lit(None).alias("taste"), "product_id", prior.alias("score"))
-
-    candidates = _heads_of_lists(group_lists.union(overall_list), members, list_size, popularity.count())
-    unbought = (
-        candidates.unionByName(purchases.select("customer_id", "product_id", "orders"), allowMissingColumns=True)
-        .groupBy("customer_id", "product_id")
-        .agg(F.max("score").alias("score"), F.count("orders").alias("bought"))
-        .where(F.col("bought") == 0)
-    )
-    best = first_rows(unbought, "customer_id", [F.desc("score"), "product_id"], list_size, "list_position")
-    return best.select("customer_id", "list_position", "product_id")
+    catalogue = products.select("product_id")
+    with scratch_tables(products.sparkSession) as keep:
+        purchases = keep(_purchases(catalogue, orders, items, before))
+        buyers = purchases.groupBy("product_id").agg(F.count("*").alias("buyers"))
+        popularity = keep(catalogue.join(buyers, "product_id", "left").fillna(0, "buyers"))
+        customer_count = purchases.select("customer_id").distinct().count()
+        members = keep(_taste_groups(purchases, popularity, customer_count, passes))
+
+        prior = F.col("buyers") * (_PRIOR_CUSTOMERS / max(customer_count, 1))
+        in_groups = lookup(purchases, members.select("customer_id", "taste"), "customer_id")
+        group_lists = lookup(
+            in_groups.groupBy("taste", "product_id").count(), popularity, "product_id", key_source=purchases
+        ).select("taste", "product_id", (F.col("count") + prior).alias("score"))
+        overall_list = popularity.select(F.lit(None).alias("taste"), "product_id", prior.alias("score"))
+
+        candidates = _heads_of_lists(group_lists.union(overall_list), members, list_size, popularity.count(), keep)
+        unbought = (
+            candidates.unionByName(purchases, allowMissingColumns=True)
+            .groupBy("customer_id", "product_id")
+            .agg(F.max("score").alias("score"), F.count("orders").alias("bought"))
+            .where(F.col("bought") == 0)
+        )
+        best = first_rows(unbought, "customer_id", [F.desc("score"), "product_id"], list_size, "list_position")
+        return materialize(best.select("customer_id", "list_position", "product_id"))
 
 
-def _purchases(orders: DataFrame, items: DataFrame, before: dt.date) -> DataFrame:
-    """(customer_id, product_id, orders): in how many orders each customer bought each product."""
+def _purchases(catalogue: DataFrame, orders: DataFrame, items: DataFrame, before: dt.date) -> DataFrame:
+    """(customer_id, product_id, orders): in how many orders each customer bought each catalogue product."""
     earlier = distinct_orders(orders, where=F.col("customer_id").isNotNull() & (F.col("order_day") < before))
-    return (
+    bought = (
         paired_lines(earlier.select("order_id", "customer_id"), items, "product_id")
         .groupBy("customer_id", "product_id")
         .agg(F.count_distinct("order_id").alias("orders"))
     )
+    return lookup(bought, catalogue, "product_id", "left_semi", key_source=line_rows(items))
 
 
-def _taste_groups(purchases: DataFrame, customer_count: int, passes: int) -> DataFrame:
+def _taste_groups(purchases: DataFrame, popularity: DataFrame, customer_count: int, passes: int) -> DataFrame:
     """(customer_id, taste, bought): each customer's group, and how many different products they bought.
 
     A purchase says more about taste the more often it was repeated and the fewer customers make it. The weights are
     whole numbers, so their sums do not depend on the order of rows.
     """
     rarity = F.ceil(100 * F.log((customer_count + 1) / F.col("buyers")))
-    votes = purchases.select("customer_id", "product_id", "orders", (F.col("orders") * rarity).alias("weight"))
+    votes = lookup(purchases, popularity, "product_id").withColumn("weight", F.col("orders") * rarity).drop("buyers")
 
     def strongest(taste: str, weight: str) -> Column:
         # A fraction drawn from the label breaks ties. A struct would do so too, but makes Spark sort instead of hash.
@@ -84,14 +85,14 @@ def _taste_groups(purchases: DataFrame, customer_count: int, passes: int) -> Dat
     members = votes.groupBy("customer_id").agg(strongest("product_id", "weight"), F.count("*").alias("bought"))
     for _ in range(passes):
         product_tastes = (
-            lookup(votes, members.select("customer_id", "taste"), "customer_id")
+            lookup(purchases, members.select("customer_id", "taste"), "customer_id")
             .groupBy("product_id", "taste")
             .agg(F.sum("orders").alias("orders"))
             .groupBy("product_id")
             .agg(strongest("taste", "orders"), F.ceil(100 * F.max("orders") / F.sum("orders")).alias("purity"))
         )
         members = (
-            lookup(votes, product_tastes, "product_id")
+            lookup(votes, product_tastes, "product_id", key_source=purchases)
             .groupBy("customer_id", "taste")
             .agg(F.sum(F.col("weight") * F.col("purity")).alias("weight"), F.count("*").alias("bought"))
             .groupBy("customer_id")
@@ -100,15 +101,16 @@ def _taste_groups(purchases: DataFrame, customer_count: int, passes: int) -> Dat
     return members
 
 
-def _heads_of_lists(lists: DataFrame, members: DataFrame, list_size: int, catalogue_size: int) -> DataFrame:
+def _heads_of_lists(
+    lists: DataFrame, members: DataFrame, list_size: int, catalogue_size: int, keep: Scratch
+) -> DataFrame:
     """(customer_id, product_id, score) from the top of their group's list and, if that is short, the overall one.
 
     Reading `list_size` places more than the customer has bought is sure to reach their best unbought products. All
     lists are numbered in one sequence, which starts with the overall one.
     """
-    numbered = materialize(
-        running_totals(lists, ["taste", F.desc("score"), "product_id"], position=F.lit(1)).drop("final_position")
-    )
+    order = ["taste", F.desc("score"), "product_id"]
+    numbered = keep(running_totals(lists, order, partial(keep, slot="lists"), position=F.lit(1)), slot="lists")
     extents = numbered.groupBy("taste").agg(F.min("position").alias("first"), F.count("*").alias("length"))
     depth = F.col("bought") + list_size
 
@@ -126,4 +128,4 @@ def _heads_of_lists(lists: DataFrame, members: DataFrame, list_size: int, catalo
         .withColumn("end", F.least("end", F.col("start") + (_POSITIONS_PER_ROW - 1)))
         .select("customer_id", F.explode(F.sequence("start", "end")).alias("position"))
     )
-    return lookup(wanted, numbered.drop("taste"), "position").drop("position")
+    return lookup(wanted, numbered.drop("taste", "final_position"), "position").drop("position")

@@ -3,6 +3,7 @@
 import datetime as dt
 import itertools
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -14,7 +15,7 @@ from tallyfold.plans.dining import habits
 from tallyfold.plans.dining import queries as dining
 from tallyfold.plans.dining import sql as dining_sql
 from tallyfold.plans.league import queries as league
-from tallyfold.plans.league.forecast import result_forecast
+from tallyfold.plans.league.forecast import form_by_season, result_forecast
 from tallyfold.plans.retail import predictions
 from tallyfold.plans.retail import queries as retail
 from tallyfold.plans.retail import sql as retail_sql
@@ -102,6 +103,20 @@ def test_demand_forecast(spark, sample_dir):
     assert_rows(blind.drop("actual_units"), records(forecast, "category_id", "order_day", "forecast_units"))
 
 
+def test_twenty_copies_of_the_shop_expect_twenty_times_the_demand(spark, sample_dir):
+    def copied(table, *ids):
+        copies = table.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(19))))
+        return copies.withColumns({name: F.col(name) * 20 + F.col("copy") for name in ids}).drop("copy")
+
+    categories, products, orders, items = read_tables(spark, sample_dir, CATEGORIES, PRODUCTS, ORDERS, ITEMS)
+    once = rows_of(predictions.demand_forecast(categories, products, orders, items))
+    orders, items = copied(orders, "order_id"), copied(items, "order_item_id", "order_item_order_id")
+    assert_rows(
+        predictions.demand_forecast(categories, products, orders, items),
+        [(category, day, 20 * actual, 20 * forecast) for category, day, actual, forecast in once],
+    )
+
+
 def test_recommendations_beat_the_best_sellers(spark, sample_dir):
     earlier, later = defaultdict(set), defaultdict(set)
     for customer, product, _, day, _ in exact(sample_dir, retail_sql.DATED_PURCHASES):
@@ -129,6 +144,18 @@ def test_recommendations_reach_unsold_products_and_ignore_later_orders(spark):
     assert_rows(recommend(products, orders, items), expected)
 
 
+def test_recommendations_ignore_unknown_products_and_leave_only_their_result(spark, data_root):
+    products, orders, items = read_tables(spark, f"{data_root}/sf0.001", PRODUCTS, ORDERS, ITEMS)
+    expected = rows_of(recommend(products, orders, items))
+    strangers = frame(spark, ORDERS, [(-n, "2014-01-01", -n, None) for n in range(1, 500)])
+    unknown = frame(spark, ITEMS, [(-n, -n, -1, 1, None, None) for n in range(1, 500)])
+
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    assert_rows(recommend(products, orders.union(strangers), items.union(unknown)), expected)
+    assert len(set(shared.iterdir()) - before) == 1
+
+
 def test_return_probability(spark, sample_dir):
     chances = table_of(dining.return_probability(spark, sample_dir))
     assert_rows(records(chances, "customer_id", "visit_days", "came_back"), exact(sample_dir, dining_sql.RETURN_LABELS))
@@ -158,6 +185,15 @@ def test_result_forecast(spark, sample_dir):
     assert_rows(result_forecast(read_table(spark, sample_dir, MATCHES).withColumns(hidden)), forecast, tolerance=1e-7)
 
 
+def test_a_result_of_any_age_counts_in_a_teams_form(spark):
+    past = frame(spark, MATCHES, [("L", "D2", 2010, None, "A", "B", 9, 0, "H")])
+    upcoming = frame(spark, MATCHES, [("L", "D1", 2017, None, "A", "New", None, None, None)])
+    assert_rows(
+        form_by_season(past, upcoming, 2017).where("season = 2017").select("team", "margin", "tier"),
+        [("A", 4 * 0.6**6 / (0.6**6 + 8), 2.0), ("New", None, None)],
+    )
+
+
 def test_range_forecast(spark, sample_dir):
     forecast = table_of(stock.range_forecast(spark, sample_dir))
     ranges = exact(sample_dir, stock_sql.DAILY_RANGES)
