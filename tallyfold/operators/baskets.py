@@ -1,12 +1,14 @@
 """Exact counts of the items that share baskets, without letting a huge basket cost its square.
 
-Narrow baskets, of at most `width` rows, are gathered into arrays, and each row yields fewer than `width` pairs. Wide
-baskets stay one row per member. An item's largest baskets are never paired up at all: they are accounted for by
-membership joins. What remains of wide baskets is paired in tiles of about `width` by `width` items, spread over tasks.
+Narrow baskets, of at most `width` rows, are gathered into arrays, and each row yields fewer than `width` pairs. Items
+that lie in exactly the same wide baskets form a group, and wide baskets are worked on by group: two equal baskets of
+any size are one row each. A group's largest baskets are never paired up at all, but accounted for by membership joins.
+What remains is paired in tiles of about `width` by `width` groups, spread over tasks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -17,30 +19,49 @@ from tallyfold.operators.joins import lookup
 from tallyfold.operators.ranking import first_rows
 from tallyfold.sources.storage import materialize
 
+Store = Callable[[DataFrame], DataFrame]
+
+_GROUP_PAIR = ["group", "other"]
+
 
 @dataclass(frozen=True)
 class Baskets:
-    """`narrow` holds (items), a sorted array per basket. `wide` holds (basket, size, item), or is None."""
+    """`narrow` holds (items), a sorted array per basket, and `wide` (basket, size, item), or is None.
+
+    `total` is the number of all baskets, and `store` is where the work on them keeps its intermediate tables.
+    """
 
     narrow: DataFrame
     wide: DataFrame | None
+    total: int
     width: int
+    store: Store
+
 
+def gather(
+    rows: DataFrame, basket: str, item: str, width: int = 256, min_rows: int = 1, store: Store = materialize
+) -> Baskets:
+    """Form baskets of distinct items from the rows in which neither column is null.
 
-def gather(rows: DataFrame, basket: str, item: str, width: int = 256) -> Baskets:
-    """Form baskets of distinct items from the rows in which neither column is null."""
+    Items with fewer than `min_rows` rows are left out, though their baskets still count. They cannot be in a pair that
+    shares so many baskets.
+    """
     members = rows.select(F.col(basket).alias("basket"), F.col(item).alias("item")).dropna()
     narrow, wide = split_by_size(members, "basket", width)
-    if wide is not None:
-        distinct = materialize(wide.distinct())
-        wide = materialize(lookup(distinct, distinct.groupBy("basket").agg(F.count("*").alias("size")), "basket"))
-    narrow = narrow.groupBy("basket").agg(F.sort_array(F.collect_set("item")).alias("items")).select("items")
-    return Baskets(materialize(narrow), wide, width)
-
-
-def basket_total(baskets: Baskets) -> int:
-    """The number of baskets."""
-    return baskets.narrow.count() + (0 if baskets.wide is None else baskets.wide.select("basket").distinct().count())
+    if min_rows > 1:
+        rare = store(members.groupBy("item").count().where(F.col("count") < min_rows))
+        unless_rare = F.when(F.col("count").isNull(), F.col("item")).alias("item")
+        narrow, wide = (
+            side and lookup(side, rare, "item", "left", key_source=members).select("basket", unless_rare)
+            for side in (narrow, wide)
+        )
+    narrow = store(narrow.groupBy("basket").agg(F.sort_array(F.collect_set("item")).alias("items")).select("items"))
+    if wide is None:
+        return Baskets(narrow, None, narrow.count(), width, store)
+    distinct = store(wide.distinct())
+    sizes = distinct.groupBy("basket").agg(F.count("item").alias("size"))
+    wide = store(lookup(distinct.dropna(), sizes, "basket"))
+    return Baskets(narrow, wide, narrow.count() + sizes.count(), width, store)
 
 
 def item_counts(baskets: Baskets) -> DataFrame:
@@ -55,46 +76,82 @@ def narrow_links(baskets: Baskets) -> DataFrame:
     """(item, partner, shared) in both directions, counting narrow baskets only."""
     there = F.struct("item", "partner")
     back = F.struct(F.col("partner").alias("item"), F.col("item").alias("partner"))
-    return _count_pairs(_narrow_pairs(baskets)).select(F.inline(F.array(there, back)), "shared")
+    return _narrow_pairs(baskets).select(F.inline(F.array(there, back)), "shared")
 
 
 def frequent_pairs(baskets: Baskets, min_shared: int) -> DataFrame:
     """(item, partner, shared), item below partner, for the pairs that share at least `min_shared` baskets.
 
-    The smallest basket that such a pair shares cannot be among either item's `min_shared` - 1 largest. Those baskets
-    are therefore skipped when pairs are formed, and only probed for the pairs that came up elsewhere.
+    Such a pair meets in a narrow basket, or its two groups share that many wide ones. The smallest of those cannot be
+    among either group's `min_shared` - 1 largest, which are therefore skipped when groups are paired and only probed
+    afterwards. Two groups are expanded into pairs of items only if all those pairs are results.
     """
-    pairs = _narrow_pairs(baskets)
+    frequent = F.col("shared") >= min_shared
     if baskets.wide is None:
-        return _count_pairs(pairs).where(F.col("shared") >= min_shared)
+        return _narrow_pairs(baskets).where(frequent)
+
+    groups, memberships = _groups(baskets)
+    skipped, rest = _split_off_largest(baskets, memberships, min_shared - 1)
+    narrow = baskets.store(_with_groups(baskets.store(_narrow_pairs(baskets)), groups))
+    narrow = narrow.withColumns({"group": F.least(*_GROUP_PAIR), "other": F.greatest(*_GROUP_PAIR)})
+    candidates = baskets.store(
+        _meet_in_tiles(rest, rest, baskets.width)
+        .withColumn("shared", F.lit(1))
+        .union(narrow.select(*_GROUP_PAIR, F.lit(0)))
+        .where(F.col("group") < F.col("other"))
+        .groupBy(_GROUP_PAIR)
+        .agg(F.sum("shared").alias("shared"))
+    )
+    wide = baskets.store(
+        candidates.union(_shared_skipped_baskets(candidates, skipped, memberships))
+        .union(memberships.select("group", "group", F.lit(1)))
+        .groupBy(_GROUP_PAIR)
+        .agg(F.sum("shared").alias("shared"))
+    )
 
-    skipped, rest = _split_off_largest(baskets.wide, min_shared - 1)
-    wide_pairs = _meet_in_tiles(rest, rest, baskets.width).where(F.col("item") < F.col("partner"))
-    candidates = materialize(_count_pairs(pairs.union(wide_pairs)))
+    in_both = lookup(narrow, wide.withColumnRenamed("shared", "also"), _GROUP_PAIR, "left")
+    expanded = baskets.store(lookup(groups, wide.where(frequent), "group"))
+    expanded = lookup(expanded, groups.toDF("partner", "other"), "other").where(F.col("item") != F.col("partner"))
     return (
-        candidates.union(_shared_skipped_baskets(candidates, skipped, baskets.wide))
+        in_both.select("item", "partner", (F.col("shared") + F.zeroifnull("also")).alias("shared"))
+        .union(expanded.select(F.least("item", "partner"), F.greatest("item", "partner"), "shared"))
+        .where(frequent)
         .groupBy("item", "partner")
-        .agg(F.sum("shared").alias("shared"))
-        .where(F.col("shared") >= min_shared)
+        .agg(F.max("shared").alias("shared"))
     )
 
 
 def partner_counts(baskets: Baskets, links: DataFrame) -> DataFrame:
     """(item, partners): with how many other items each shares a basket, given the stored `narrow_links`.
 
-    An item's largest wide basket contributes its size; only partners from outside that basket are listed.
+    The union of a group's wide baskets is sized once: its largest basket, plus the sizes of the groups that it meets
+    only outside that. An item then adds its narrow partners from outside the union.
     """
     if baskets.wide is None:
         return links.groupBy("item").agg(F.count("*").alias("partners"))
 
-    largest, rest = _split_off_largest(baskets.wide, 1)
-    met = links.select("item", "partner").union(_meet_in_tiles(rest, baskets.wide, baskets.width)).distinct()
-    with_largest = lookup(materialize(met), largest.select("item", "basket"), "item", "left")
-    inside = baskets.wide.select("basket", F.col("item").alias("partner"))
-    outside = lookup(with_largest, inside, ["basket", "partner"], "left_anti")
+    groups, memberships = _groups(baskets)
+    largest, rest = _split_off_largest(baskets, memberships, 1)
+
+    def outside_largest(pairs: DataFrame) -> DataFrame:
+        with_largest = lookup(pairs, largest.select("group", "basket"), "group", "left")
+        inside = memberships.select("basket", F.col("group").alias("other"))
+        return lookup(with_largest, inside, ["basket", "other"], "left_anti").drop("basket")
+
+    met = baskets.store(outside_largest(baskets.store(_meet_in_tiles(rest, memberships, baskets.width).distinct())))
+    union_sizes = (
+        lookup(met, groups.groupBy("group").count().toDF("other", "size"), "other")
+        .select("group", "size")
+        .union(largest.select("group", "size"))
+        .groupBy("group")
+        .agg((F.sum("size") - 1).alias("partners"))
+    )
+    narrow = baskets.store(_with_groups(links, groups).groupBy("item", *_GROUP_PAIR).count())
+    narrow_only = lookup(outside_largest(narrow), met, _GROUP_PAIR, "left_anti", key_source=narrow)
     return (
-        largest.select("item", (F.col("size") - 1).alias("partners"))
-        .union(outside.select("item", F.lit(1)))
+        lookup(groups, union_sizes, "group")
+        .select("item", "partners")
+        .union(narrow_only.select("item", "count"))
         .groupBy("item")
         .agg(F.sum("partners").alias("partners"))
         .where(F.col("partners") > 0)
@@ -103,53 +160,74 @@ def partner_counts(baskets: Baskets, links: DataFrame) -> DataFrame:
 
 def _narrow_pairs(baskets: Baskets) -> DataFrame:
     later_items = F.slice("items", F.col("position") + 2, F.size("items"))
-    return baskets.narrow.select("items", F.posexplode("items").alias("position", "item")).select(
-        "item", F.explode(later_items).alias("partner")
+    return (
+        baskets.narrow.select("items", F.posexplode("items").alias("position", "item"))
+        .select("item", F.explode(later_items).alias("partner"))
+        .groupBy("item", "partner")
+        .agg(F.count("*").alias("shared"))
     )
 
 
-def _count_pairs(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy("item", "partner").agg(F.count("*").alias("shared"))
+def _groups(baskets: Baskets) -> tuple[DataFrame, DataFrame]:
+    """(item, group) for the items of wide baskets, and (basket, group, size, groups) with the basket's two counts.
+
+    A set of baskets is known by a 128-bit checksum, since an item may lie in too many to list. A group is named by its
+    smallest item.
+    """
+    checksum = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "basket")).alias(half) for half in ("low", "high")))
+    sets = baskets.store(baskets.wide.groupBy("item").agg(checksum.alias("set")))
+    names = sets.groupBy("set").agg(F.min("item").alias("group"))
+    groups = baskets.store(lookup(sets, names, "set").select("item", "group"))
+    leading = lookup(baskets.wide.withColumnRenamed("item", "group"), names.select("group"), "group", "left_semi")
+    counts = leading.groupBy("basket").agg(F.count("*").alias("groups"))
+    return groups, baskets.store(lookup(leading, counts, "basket", key_source=baskets.wide))
+
+
+def _with_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """Stored pairs with the `group` of the item and the `other` of the partner; both are null unless both have one."""
+    grouped = lookup(pairs, groups, "item", "left")
+    grouped = lookup(grouped, groups.toDF("partner", "other"), "partner", "left", key_source=pairs)
+    both = F.col("group").isNotNull() & F.col("other").isNotNull()
+    return grouped.withColumns({name: F.when(both, F.col(name)) for name in _GROUP_PAIR})
 
 
-def _split_off_largest(wide: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
-    """The memberships in each item's `count` largest baskets, and all others."""
-    largest = materialize(first_rows(wide, "item", [F.desc("size"), "basket"], count))
-    return largest, wide.join(largest, ["basket", "item"], "left_anti")
+def _split_off_largest(baskets: Baskets, memberships: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
+    """Each group's memberships in the `count` baskets with most groups, and all others."""
+    largest = baskets.store(first_rows(memberships, "group", [F.desc("groups"), "basket"], count))
+    return largest, memberships.join(largest, ["basket", "group"], "left_anti")
 
 
-def _meet_in_tiles(items: DataFrame, partners: DataFrame, width: int) -> DataFrame:
-    """(item, partner) for different members of the same basket. Each tile is a join key of its own."""
+def _meet_in_tiles(groups: DataFrame, others: DataFrame, width: int) -> DataFrame:
+    """(group, other) for different members of the same basket. Each tile is a join key of its own."""
 
     def strips(members: DataFrame, along: str, across: str, name: str) -> DataFrame:
-        count = F.ceil(F.col("size") / width)
+        count = F.ceil(F.col("groups") / width)
         return (
-            members.groupBy("basket", "size", F.pmod(F.xxhash64("item"), count).alias(along))
-            .agg(F.collect_list("item").alias(name))
+            members.groupBy("basket", "groups", F.pmod(F.xxhash64("group"), count).alias(along))
+            .agg(F.collect_list("group").alias(name))
             .select("basket", along, name, F.explode(F.sequence(F.lit(0), count - 1)).alias(across))
         )
 
     return (
-        strips(items, "row", "column", "items")
-        .join(strips(partners, "column", "row", "partners").hint("merge"), ["basket", "row", "column"])
-        .select(F.explode("items").alias("item"), "partners")
-        .select("item", F.explode("partners").alias("partner"))
-        .where(F.col("item") != F.col("partner"))
+        strips(groups, "row", "column", "ones")
+        .join(strips(others, "column", "row", "others").hint("merge"), ["basket", "row", "column"])
+        .select(F.explode("ones").alias("group"), "others")
+        .select("group", F.explode("others").alias("other"))
+        .where(F.col("group") != F.col("other"))
     )
 
 
-def _shared_skipped_baskets(pairs: DataFrame, skipped: DataFrame, wide: DataFrame) -> DataFrame:
-    """(item, partner, 1) for each basket that was skipped for one of the two and holds the other as well."""
-    lists = skipped.groupBy("item").agg(F.collect_list("basket").alias("of_item"))
-    listed = lookup(pairs, lists, "item", "left")
-    listed = lookup(listed, lists.toDF("partner", "of_partner"), "partner", "left", key_source=pairs)
-    of_item, of_partner = (F.coalesce(name, F.array()) for name in ("of_item", "of_partner"))
-    probes = listed.withColumn("basket", F.explode(F.array_union(of_item, of_partner))).select(
-        "item",
-        "partner",
+def _shared_skipped_baskets(pairs: DataFrame, skipped: DataFrame, memberships: DataFrame) -> DataFrame:
+    """(group, other, 1) for each basket that was skipped for one of the two and holds the other as well."""
+    lists = skipped.groupBy("group").agg(F.collect_list("basket").alias("of_group"))
+    listed = lookup(pairs, lists, "group", "left")
+    listed = lookup(listed, lists.toDF("other", "of_other"), "other", "left", key_source=pairs)
+    of_group, of_other = (F.coalesce(name, F.array()) for name in ("of_group", "of_other"))
+    probes = listed.withColumn("basket", F.explode(F.array_union(of_group, of_other))).select(
+        *_GROUP_PAIR,
         "basket",
-        F.when(F.array_contains(of_item, F.col("basket")), F.col("partner")).otherwise(F.col("item")).alias("member"),
+        F.when(F.array_contains(of_group, F.col("basket")), F.col("other")).otherwise(F.col("group")).alias("member"),
     )
-    members = wide.select("basket", F.col("item").alias("member"))
+    members = memberships.select("basket", F.col("group").alias("member"))
     confirmed = lookup(probes, members, ["basket", "member"], "left_semi")
-    return confirmed.select("item", "partner", F.lit(1).alias("shared"))
+    return confirmed.select(*_GROUP_PAIR, F.lit(1).alias("shared"))

@@ -13,28 +13,30 @@ from tallyfold.operators import baskets
 from tallyfold.operators.joins import lookup
 from tallyfold.operators.pagerank import pagerank
 from tallyfold.plans.retail.model import line_rows, product_categories
-from tallyfold.sources.storage import materialize
+from tallyfold.sources.storage import materialize, scratch_tables
 
 
 def bought_together(items: DataFrame, min_orders: int = 3) -> DataFrame:
     """Pairs of products that share at least `min_orders` orders, with their lift over chance."""
-    orders = baskets.gather(line_rows(items), "order_id", "product_id")
-    pairs = materialize(baskets.frequent_pairs(orders, min_orders).toDF("product_a", "product_b", "shared_orders"))
-    counts = baskets.item_counts(orders)
+    with scratch_tables(items.sparkSession) as keep:
+        orders = baskets.gather(line_rows(items), "order_id", "product_id", min_rows=min_orders, store=keep)
+        pairs = materialize(baskets.frequent_pairs(orders, min_orders).toDF("product_a", "product_b", "shared_orders"))
+        counts = materialize(baskets.item_counts(orders))
     counted = lookup(pairs, counts.toDF("product_a", "orders_a"), "product_a")
     counted = lookup(counted, counts.toDF("product_b", "orders_b"), "product_b", key_source=pairs)
-    by_chance = F.col("orders_a").cast("double") * F.col("orders_b") / baskets.basket_total(orders)
-    lift = F.col("shared_orders") / by_chance
+    lift = F.col("shared_orders") / (F.col("orders_a").cast("double") * F.col("orders_b") / orders.total)
     return counted.select("product_a", "product_b", "shared_orders", "orders_a", "orders_b", lift.alias("lift"))
 
 
 def product_centrality(items: DataFrame) -> DataFrame:
     """Each product's PageRank in the network whose links weigh as many orders as two products share."""
-    orders = baskets.gather(line_rows(items), "order_id", "product_id")
-    links = materialize(baskets.narrow_links(orders))
-    cliques = None if orders.wide is None else orders.wide.withColumnsRenamed({"basket": "clique", "item": "node"})
-    scores = pagerank(links.toDF("node", "target", "weight"), cliques).toDF("product_id", "centrality")
-    return baskets.partner_counts(orders, links).toDF("product_id", "linked_products").join(scores, "product_id")
+    with scratch_tables(items.sparkSession) as keep:
+        orders = baskets.gather(line_rows(items), "order_id", "product_id", store=keep)
+        links = keep(baskets.narrow_links(orders))
+        cliques = None if orders.wide is None else orders.wide.withColumnsRenamed({"basket": "clique", "item": "node"})
+        scores = pagerank(links.toDF("node", "target", "weight"), cliques).toDF("product_id", "centrality")
+        linked = materialize(baskets.partner_counts(orders, links).toDF("product_id", "linked_products"))
+    return linked.join(scores, "product_id")
 
 
 def category_itemsets(
