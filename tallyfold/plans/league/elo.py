@@ -2,13 +2,14 @@
 
 Each date's changes depend on the ratings after the date before, so the dates of a league must be taken in order.
 Matches are first summed per date and pairing. Leagues are then spread over tasks, which stream through their dates
-holding only one rating per team. A league too large for that advances by one Spark job per date instead.
+holding only one rating per team. The calendar of a league too large for one task is cut into stretches that each fit
+one, and a date that alone is too large is spread over the cluster.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -29,9 +30,13 @@ START_RATING = 1500.0
 _TENFOLD_LEAD = 400.0
 
 _RATINGS = "league string, team string, match_count bigint, rating double, peak_rating double"
+_TEAM = ["league", "team"]
+# The ratings that a pairing's two teams held before the stretch that it lies in.
+_STARTS = ["home_start", "away_start"]
+_STRETCHES_PER_MERGE = 16
 
 
-def elo_ratings(matches: DataFrame, k_factor: float = 20.0, max_task_rows: int = 20_000_000) -> DataFrame:
+def elo_ratings(matches: DataFrame, k_factor: float = 20.0, max_task_rows: int = 2_000_000) -> DataFrame:
     """Each team's matches, final rating, and the highest rating it held after any of its match dates."""
     pairings = materialize(
         decided(matches)
@@ -40,9 +45,17 @@ def elo_ratings(matches: DataFrame, k_factor: float = 20.0, max_task_rows: int =
         .agg(F.count("*").alias("games"), F.sum(home_score()).alias("score"))
     )
     ordinary, oversized = split_by_size(pairings, "league", max_task_rows)
-    in_order = ordinary.repartition("league").sortWithinPartitions("day")
-    ratings = in_order.mapInPandas(lambda batches: _Ladder(k_factor).rate(batches), _RATINGS)
-    return ratings if oversized is None else ratings.unionByName(_rate_by_joins(oversized, k_factor))
+    ratings = _rate_in_tasks(ordinary.withColumns(dict.fromkeys(_STARTS, F.lit(START_RATING))), k_factor)
+    return ratings if oversized is None else ratings.union(_rate_by_stretches(oversized, k_factor, max_task_rows))
+
+
+def stretches(rows_by_day: Iterable[tuple[int, int]], max_rows: int) -> list[tuple[int, int, int]]:
+    """The calendar as (first day, last day, rows). Only a stretch of a single day can have more than `max_rows`."""
+    found: list[tuple[int, int, int]] = []
+    for day, rows in sorted(rows_by_day):
+        first, _, earlier = found.pop() if found and found[-1][2] + rows <= max_rows else (day, day, 0)
+        found.append((first, day, earlier + rows))
+    return found
 
 
 class _Ladder:
@@ -73,16 +86,19 @@ class _Ladder:
             yield names.assign(match_count=teams["matches"], rating=teams["rating"], peak_rating=teams["peak"])
 
     def _slots_of(self, batch: pd.DataFrame) -> np.ndarray:
-        """The slots of the hosts and of the guests, as two rows. New teams are given one."""
+        """The slots of the hosts and of the guests, as two rows. New teams are given one, with their start."""
         league_codes, leagues = pd.factorize(batch["league"].to_numpy())
         name_codes, names = pd.factorize(np.concatenate([batch["home_team"], batch["away_team"]]))
         codes, teams = pd.factorize(np.tile(league_codes, 2) * len(names) + name_codes)
         keys = zip(leagues[teams // len(names)], names[teams % len(names)])
-        slots = np.array([self._slots.setdefault(key, len(self._slots)) for key in keys])
+        known = len(self._slots)
+        slots = np.array([self._slots.setdefault(key, len(self._slots)) for key in keys])[codes]
         if len(self._slots) > len(self._teams):
-            newcomer = np.array((START_RATING, START_RATING, -np.inf, 0), self._teams.dtype)
+            newcomer = np.array((np.nan, np.nan, -np.inf, 0), self._teams.dtype)
             self._teams = np.concatenate([self._teams, np.full(len(self._slots), newcomer)])
-        return slots[codes].reshape(2, -1)
+        is_new, starts = slots >= known, batch[_STARTS].to_numpy().T.ravel()
+        self._teams["rating"][slots[is_new]] = self._teams["updated"][slots[is_new]] = starts[is_new]
+        return slots.reshape(2, -1)
 
     def _play(self, home: np.ndarray, away: np.ndarray, games: np.ndarray, score: np.ndarray) -> None:
         lead = (self._teams["rating"][home] - self._teams["rating"][away]) / _TENFOLD_LEAD
@@ -102,32 +118,47 @@ class _Ladder:
         self._today, self._played_today = day, []
 
 
-def _rate_by_joins(pairings: DataFrame, k_factor: float) -> DataFrame:
-    """The same ratings with each day's matches spread over the cluster. The calendar bounds the number of passes."""
-    with scratch_tables(pairings.sparkSession) as keep:
+def _rate_in_tasks(pairings: DataFrame, k_factor: float) -> DataFrame:
+    in_order = pairings.repartition("league").sortWithinPartitions("day")
+    return in_order.mapInPandas(lambda batches: _Ladder(k_factor).rate(batches), _RATINGS)
+
+
+def _rate_one_day(pairings: DataFrame, k_factor: float) -> DataFrame:
+    expected = 1 / (1 + F.pow(10.0, (F.col("away_start") - F.col("home_start")) / _TENFOLD_LEAD))
+    gain = k_factor * (F.col("score") - F.col("games") * expected)
+    both_sides = F.stack(F.lit(2), "home_team", "home_start", gain, "away_team", "away_start", -gain)
+    rating = F.max("start") + F.sum("gain")
+    return (
+        pairings.select("league", both_sides.alias("team", "start", "gain"), "games")
+        .groupBy(_TEAM)
+        .agg(F.sum("games").alias("match_count"), rating.alias("rating"), rating.alias("peak_rating"))
+    )
+
+
+def _rate_by_stretches(pairings: DataFrame, k_factor: float, max_rows: int) -> DataFrame:
+    """Each stretch stores the ratings of just the teams that played in it. Their number follows rows, not dates."""
+    spark = pairings.sparkSession
+    with scratch_tables(spark) as keep:
         by_day = keep(pairings.orderBy("day", "league", "home_team", "away_team"))
-        ratings = keep(
-            by_day.select("league", F.explode(F.array("home_team", "away_team")).alias("team"), "games")
-            .groupBy("league", "team")
-            .agg(F.sum("games").alias("match_count"))
-            .withColumns({"rating": F.lit(START_RATING), "peak_rating": F.lit(None).cast("double")})
-        )
-        expected = 1 / (1 + F.pow(10.0, (F.col("away_rating") - F.col("home_rating")) / _TENFOLD_LEAD))
-        gain = k_factor * (F.col("score") - F.col("games") * expected)
-        for (day,) in sorted(by_day.select("day").distinct().collect()):
-            played = today = by_day.where(F.col("day") == day)
-            for side in ("home", "away"):
-                held = ratings.select("league", "team", "rating").toDF("league", f"{side}_team", f"{side}_rating")
-                played = lookup(played, held, ["league", f"{side}_team"], key_source=today)
-            changes = (
-                played.select("league", F.stack(F.lit(2), "home_team", gain, "away_team", -gain).alias("team", "gain"))
-                .groupBy("league", "team")
-                .agg(F.sum("gain").alias("gain"))
-            )
-            after = F.col("rating") + F.col("gain")
-            ratings = keep(
-                ratings.join(changes, ["league", "team"], "left")
-                .withColumns({"rating": F.coalesce(after, "rating"), "peak_rating": F.greatest(after, "peak_rating")})
-                .drop("gain")
-            )
-        return materialize(ratings)
+        # One row per calendar day, whatever the number of matches.
+        rows_by_day = by_day.groupBy("day", "league").count().groupBy("day").max("count").collect()
+        changes = spark.createDataFrame([], f"{_RATINGS}, stretch int").limit(0)
+        for number, (first, last, rows) in enumerate(stretches(rows_by_day, max_rows), 1):
+            played = stretch = by_day.where(F.col("day").between(first, last))
+            for team, start in zip(("home_team", "away_team"), _STARTS):
+                held = _latest(changes).select(*_TEAM, "rating").toDF("league", team, start)
+                played = lookup(played, held, ["league", team], "left", key_source=stretch).fillna(START_RATING, start)
+            rated = (_rate_in_tasks if rows <= max_rows else _rate_one_day)(played, k_factor)
+            changes = changes.union(keep(rated.withColumn("stretch", F.lit(number))))
+            if number % _STRETCHES_PER_MERGE == 0:
+                changes = keep(_latest(changes), slot="merged")
+        return materialize(_latest(changes).drop("stretch"))
+
+
+def _latest(changes: DataFrame) -> DataFrame:
+    return changes.groupBy(_TEAM).agg(
+        F.sum("match_count").alias("match_count"),
+        F.max_by("rating", "stretch").alias("rating"),
+        F.max("peak_rating").alias("peak_rating"),
+        F.max("stretch").alias("stretch"),
+    )

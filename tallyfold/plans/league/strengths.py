@@ -2,13 +2,17 @@
 
 A team of strength s is expected to score s / (s + t) against one of strength t. The strengths are those at which every
 team's expected score equals its real one, counting one extra tie against a team of strength 1 so that a team that
-always wins or loses stays finite. Both solvers work on the logarithms of the strengths, in which the problem is convex.
+always wins or loses stays finite. In the logarithms of the strengths, their levels, that problem is convex.
+
+Every league is solved by the same damped Newton steps, found by conjugate gradients, and the same stop rule. Its size
+decides only whether the vectors are arrays in a task or tables across the cluster.
 """
 
 from __future__ import annotations
 
+import math
 import sys
-from collections.abc import Callable
+from contextlib import ExitStack
 
 import numpy as np
 import pandas as pd
@@ -17,124 +21,176 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.operators.groups import split_by_size
-from tallyfold.operators.joins import lookup
+from tallyfold.operators.joins import lookup, repeated_lookup
 from tallyfold.plans.league.model import decided, home_score
-from tallyfold.sources.storage import materialize, scratch_tables
+from tallyfold.sources.storage import Scratch, materialize, scratch_tables
 
 # The functions that run in tasks travel with them, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_TEAM = ["league", "team"]
 _STRENGTHS = "league string, team string, match_count bigint, score double, strength double"
+_MOST_NEWTON_STEPS = 500
 
 
-def team_strengths(matches: DataFrame, tolerance: float = 1e-10, max_task_rows: int = 2_000_000) -> DataFrame:
-    """Each team's matches, score and strength.
+def team_strengths(matches: DataFrame, tolerance: float = 1e-10, max_task_rows: int = 500_000) -> DataFrame:
+    """Each team's matches, score and strength. Raises an error rather than return strengths that have not converged.
 
-    Matches are summed per pairing first. A league of at most `max_task_rows` pairings is then solved within a task, and
-    a larger one by repeated joins.
+    Matches are summed per pairing first. A league of at most `max_task_rows` pairings is then solved within a task.
     """
     pairings = materialize(
         decided(matches)
         .groupBy("league", "home_team", "away_team")
         .agg(F.count("*").alias("games"), F.sum(home_score()).alias("score"))
     )
+
+    def in_task(rows: pd.DataFrame) -> pd.DataFrame:
+        league = ArrayLeague(rows)
+        solve(league, tolerance)
+        return league.strengths()
+
     ordinary, oversized = split_by_size(pairings, "league", max_task_rows)
-    strengths = ordinary.groupBy("league").applyInPandas(lambda league: _solve_in_task(league, tolerance), _STRENGTHS)
-    return strengths if oversized is None else strengths.unionByName(_solve_by_joins(oversized, tolerance))
-
-
-def _solve_in_task(pairings: pd.DataFrame, tolerance: float) -> pd.DataFrame:
-    """Damped Newton steps, each found by conjugate gradients, so that memory stays linear in the league's pairings."""
-    codes, teams = pd.factorize(pd.concat([pairings["home_team"], pairings["away_team"]]))
-    home, away = np.split(codes, 2)
-    games, score = pairings["games"].to_numpy(float), pairings["score"].to_numpy()
-
-    def per_team(as_host: np.ndarray, as_guest: np.ndarray) -> np.ndarray:
-        return np.bincount(home, as_host, len(teams)) + np.bincount(away, as_guest, len(teams))
-
-    def newton_step(level: np.ndarray) -> np.ndarray:
-        win, loss = _chance(level[home] - level[away]), _chance(level[away] - level[home])
-        surplus = score * loss - (games - score) * win
-        stiffness, anchor = games * win * loss, _chance(level) * _chance(-level)
-
-        def curvature(shift: np.ndarray) -> np.ndarray:
-            pull = stiffness * (shift[home] - shift[away])
-            return per_team(pull, -pull) + anchor * shift
-
-        slope = per_team(surplus, -surplus) + 0.5 - _chance(level)
-        return _conjugate_gradients(curvature, per_team(stiffness, stiffness) + anchor, slope)
-
-    level, reach = np.zeros(len(teams)), np.inf
-    # Near the solution a step leaves an error of about its own square.
-    while reach**2 > tolerance:
-        step = newton_step(level)
-        reach = 2 * np.abs(step).max()
-        level += step * (np.log1p(reach) / reach if reach else 1.0)
-    return pd.DataFrame(
-        {
-            "league": pairings["league"].iloc[0],
-            "team": teams,
-            "match_count": per_team(games, games).astype("int64"),
-            "score": per_team(score, games - score),
-            "strength": np.exp(level),
-        }
-    )
+    strengths = ordinary.groupBy("league").applyInPandas(in_task, _STRENGTHS)
+    if oversized is None:
+        return strengths
+    with scratch_tables(matches.sparkSession) as keep, ExitStack() as placed:
+        leagues = TableLeagues(oversized, keep, placed)
+        solve(leagues, tolerance)
+        return strengths.unionByName(materialize(leagues.strengths()))
 
 
-def _chance(lead: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -lead))
-
-
-def _conjugate_gradients(multiply: Callable, diagonal: np.ndarray, target: np.ndarray) -> np.ndarray:
-    solution, residual = np.zeros_like(target), target.copy()
-    direction = residual / diagonal
-    size = first_size = residual @ direction
-    while size > 1e-12 * first_size:
-        image = multiply(direction)
-        length = size / (direction @ image)
-        solution += length * direction
-        residual -= length * image
-        size, last_size = residual @ (residual / diagonal), size
-        direction = residual / diagonal + size / last_size * direction
-    return solution
-
-
-def _solve_by_joins(pairings: DataFrame, tolerance: float) -> DataFrame:
-    """Gradient steps of Barzilai-Borwein length, limited so that no level moves by more than 1."""
-    as_hosts = ("home_team", "away_team", "score")
-    as_guests = ("away_team", "home_team", F.col("games") - F.col("score"))
-    both_sides = F.stack(F.lit(2), *as_hosts, *as_guests).alias("team", "opponent", "score")
-    slope, last = F.col("slope"), F.col("last_slope")
-    # Dividing by the greatest possible curvature makes steps comparable between teams with few and with many matches.
-    scale = 4 / (F.col("match_count") + 1)
-    progress = [F.sum(scale * last * last), F.sum(scale * last * (last - slope)), F.max(scale * F.abs(slope))]
-
-    with scratch_tables(pairings.sparkSession) as keep:
-        games = keep(pairings.select("league", both_sides, "games"))
-        totals = games.groupBy(_TEAM).agg(F.sum("games").alias("match_count"), F.sum("score").alias("score"))
-        state = keep(totals.withColumns({"level": F.lit(0.0), "slope": F.col("score") - F.col("match_count") / 2}))
-        length, steepest = 0.5, 2.0
-        while steepest > tolerance:
-            moved = state.withColumns({"level": F.col("level") + length * scale * slope, "last_slope": slope})
-            state = keep(_with_slopes(moved, games))
-            descent, bend, steepest = state.agg(*progress).first()
-            length = min(length * descent / bend if bend > 0 else 0.5, 1 / max(steepest, tolerance))
-        return materialize(state.select(*_TEAM, "match_count", "score", F.exp("level").alias("strength")))
-
-
-def _with_slopes(teams: DataFrame, games: DataFrame) -> DataFrame:
-    """Set each team's `slope`: how far its real score exceeds the one that the current levels lead one to expect."""
-
-    def chance(lead: Column) -> Column:
-        return 1 / (1 + F.exp(-lead))
-
-    levels = teams.select(*_TEAM, "level")
-    rated = lookup(games, levels.toDF("league", "opponent", "opponent_level"), ["league", "opponent"])
-    expected = (
-        lookup(rated, levels, _TEAM, key_source=games)
-        .groupBy(_TEAM)
-        .agg(F.sum(F.col("games") * chance(F.col("level") - F.col("opponent_level"))).alias("expected"))
-    )
-    slope = F.col("score") + 0.5 - chance(F.col("level")) - F.col("expected")
-    return teams.join(expected, _TEAM).withColumn("slope", slope).drop("expected")
+def solve(league: ArrayLeague | TableLeagues, tolerance: float) -> int:
+    """Move the levels to within `tolerance` of the solution, and return the number of passes over the pairings.
+
+    Far from the solution a rough step will do. Near it, a step leaves an error of about its own square, and is found
+    just as precisely.
+    """
+    passes, reach = 0, math.inf
+    for _ in range(_MOST_NEWTON_STEPS):
+        roughness = min(max(reach**2, math.sqrt(tolerance)), 0.1)
+        size = first_size = league.start_step()
+        turn, passes, last_pass = 0.0, passes + 1, passes + 100 + 10 * league.team_count
+        while size > roughness**2 * first_size and passes < last_pass:
+            last_size, size = size, league.refine_step(turn)
+            turn, passes = size / last_size, passes + 1
+        reach = 2 * league.longest_move()
+        if passes == last_pass or not math.isfinite(size + reach):
+            break
+        league.take_step(math.log1p(reach) / reach if reach else 1.0)
+        if reach * max(reach, roughness) <= tolerance:
+            return passes
+    raise ArithmeticError(f"team strengths did not converge in {passes} passes")
+
+
+class ArrayLeague:
+    """One league in memory that is linear in its pairings."""
+
+    def __init__(self, pairings: pd.DataFrame):
+        codes, self._teams = pd.factorize(pd.concat([pairings["home_team"], pairings["away_team"]]))
+        self._home, self._away = np.split(codes, 2)
+        self._games, self._score = pairings["games"].to_numpy(float), pairings["score"].to_numpy()
+        self._name, self.team_count = pairings["league"].iloc[0], len(self._teams)
+        self._level = np.zeros(self.team_count)
+
+    def start_step(self) -> float:
+        """Take slope and curvature at the current levels, begin with a step of 0, and return its residual's size."""
+        lead = self._level[self._home] - self._level[self._away]
+        win, loss, above, below = (np.exp(-np.logaddexp(0, -x)) for x in (lead, -lead, self._level, -self._level))
+        surplus = self._score * loss - (self._games - self._score) * win
+        self._stiffness, self._anchor = self._games * win * loss, above * below
+        self._diagonal = self._per_team(self._stiffness, self._stiffness) + self._anchor
+        self._residual = self._per_team(surplus, -surplus) + 0.5 - above
+        self._step, self._direction = np.zeros((2, self.team_count))
+        return self._size()
+
+    def refine_step(self, turn: float) -> float:
+        """Make one pass of conjugate gradients, keeping `turn` of the last direction, and return the new size."""
+        self._direction = direction = self._residual / self._diagonal + turn * self._direction
+        pull = self._stiffness * (direction[self._home] - direction[self._away])
+        image = self._per_team(pull, -pull) + self._anchor * direction
+        length = self._size() / (direction @ image)
+        self._step += length * direction
+        self._residual -= length * image
+        return self._size()
+
+    def longest_move(self) -> float:
+        return np.abs(self._step).max()
+
+    def take_step(self, share: float) -> None:
+        self._level += share * self._step
+
+    def strengths(self) -> pd.DataFrame:
+        return pd.DataFrame(
+            {
+                "league": self._name,
+                "team": self._teams,
+                "match_count": self._per_team(self._games, self._games).astype("int64"),
+                "score": self._per_team(self._score, self._games - self._score),
+                "strength": np.exp(self._level),
+            }
+        )
+
+    def _size(self) -> float:
+        return self._residual @ (self._residual / self._diagonal)
+
+    def _per_team(self, as_host: np.ndarray, as_guest: np.ndarray) -> np.ndarray:
+        return np.bincount(self._home, as_host, self.team_count) + np.bincount(self._away, as_guest, self.team_count)
+
+
+class TableLeagues:
+    """The operations of `ArrayLeague` on tables. The pairings are shuffled once a Newton step, not once a pass."""
+
+    def __init__(self, pairings: DataFrame, keep: Scratch, placed: ExitStack):
+        host, guest = (F.struct("league", F.col(name).alias("team")) for name in ("home_team", "away_team"))
+        both_sides = F.stack(F.lit(2), host, guest, "score", guest, host, F.col("games") - F.col("score"))
+        self._games = keep(pairings.select(both_sides.alias("side", "opponent", "score"), "games"))
+        totals = self._games.groupBy("side").agg(F.sum("games").alias("match_count"), F.sum("score").alias("score"))
+        self._teams = keep(totals.withColumn("level", F.lit(0.0)), slot="teams")
+        self._keep, self._placed, self.team_count = keep, placed, self._teams.count()
+
+    def start_step(self) -> float:
+        levels, level = self._teams.select("side", "level"), F.col("level")
+        rated = lookup(self._games, levels.toDF("opponent", "opponent_level"), "opponent")
+        lead = level - F.col("opponent_level")
+        win, loss, above, below = (1 / (1 + F.exp(-x)) for x in (lead, -lead, level, -level))
+        links = lookup(rated, levels, "side", key_source=self._games).select(
+            "side",
+            "opponent",
+            (F.col("games") * win * loss).alias("stiffness"),
+            (F.col("score") * loss - (F.col("games") - F.col("score")) * win).alias("surplus"),
+        )
+        self._placed.close()
+        links = self._keep(links, slot="links")
+        self._with_links = self._placed.enter_context(repeated_lookup(links.drop("surplus"), "opponent", levels))
+
+        sums = links.groupBy("side").agg(F.sum("stiffness").alias("diagonal"), F.sum("surplus").alias("residual"))
+        start = {"diagonal": F.col("diagonal") + above * below, "residual": F.col("residual") + 0.5 - above}
+        teams = self._teams.select("side", "match_count", "score", "level").join(sums, "side")
+        self._teams = self._keep(teams.withColumns({**start, "step": F.lit(0.0), "direction": F.lit(0.0)}), "teams")
+        return self._teams.agg(_scaled_product("residual", "residual")).first()[0]
+
+    def refine_step(self, turn: float) -> float:
+        direction, diagonal, image = map(F.col, ("direction", "diagonal", "image"))
+        teams = self._teams.withColumn("direction", F.col("residual") / diagonal + turn * direction)
+        pulls = self._with_links(teams.select(F.col("side").alias("opponent"), "direction")).groupBy("side")
+        teams = teams.join(pulls.agg(F.sum(F.col("stiffness") * direction).alias("pull")), "side")
+        teams = self._keep(teams.withColumn("image", diagonal * direction - F.col("pull")).drop("pull"), "teams")
+
+        products = (_scaled_product(*pair) for pair in (["residual"] * 2, ["residual", "image"], ["image"] * 2))
+        curvature, size, mixed, image_size = teams.agg(F.sum(direction * image), *products).first()
+        length = size / curvature
+        moves = {"step": F.col("step") + length * direction, "residual": F.col("residual") - length * image}
+        self._teams = teams.withColumns(moves)
+        return size - 2 * length * mixed + length**2 * image_size
+
+    def longest_move(self) -> float:
+        return self._teams.agg(F.max(F.abs("step"))).first()[0]
+
+    def take_step(self, share: float) -> None:
+        self._teams = self._teams.withColumn("level", F.col("level") + share * F.col("step"))
+
+    def strengths(self) -> DataFrame:
+        return self._teams.select("side.*", "match_count", "score", F.exp("level").alias("strength"))
+
+
+def _scaled_product(one: str, other: str) -> Column:
+    return F.sum(F.col(one) * F.col(other) / F.col("diagonal"))

@@ -5,16 +5,19 @@ import itertools
 import random
 from collections import Counter, defaultdict
 
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tallyfold.operators import baskets
 from tallyfold.operators.components import connected_components
 from tallyfold.operators.pagerank import pagerank
 from tallyfold.plans.league import queries as league
-from tallyfold.plans.league.elo import elo_ratings
-from tallyfold.plans.league.strengths import team_strengths
+from tallyfold.plans.league.elo import elo_ratings, stretches
+from tallyfold.plans.league.strengths import ArrayLeague, solve, team_strengths
 from tallyfold.plans.retail import queries as retail
 from tallyfold.sources.schemas import CUSTOMERS, ITEMS, MATCHES, PRODUCTS
+from tallyfold.sources.storage import materialize
 from tests import brute_force
 from tests.datasets import read_rows
 from tests.support import AS_IF_LARGE, assert_rows, frame, session_settings
@@ -43,13 +46,16 @@ def test_wide_baskets_count_in_full(spark):
     chance = random.Random(2)
     sizes = [*chance.choices([1, 2, 3, 4], k=60), 6, 9, 14, 14, 25, 40]
     rows = [(basket, item) for basket, size in enumerate(sizes) for item in chance.sample(range(45), size)]
+    rows += [(basket, item) for basket in range(800, 803) for item in range(44, 50 + basket % 2)]
+    rows += [(810, 49), (810, 50), (811, 49), (811, 50)]
     rows += [(None, 1), (1, None), *[(900, 77)] * 9, *rows[:20]]
     expected = brute_force.baskets_of(rows)
 
     gathered = baskets.gather(frame(spark, "basket bigint, item bigint", rows), "basket", "item", width=4)
-    assert baskets.basket_total(gathered) == len(expected)
+    pruned = baskets.gather(frame(spark, "basket bigint, item bigint", rows), "basket", "item", width=4, min_rows=3)
+    assert gathered.total == pruned.total == len(expected)
     assert_rows(
-        baskets.frequent_pairs(gathered, 3),
+        baskets.frequent_pairs(pruned, 3),
         [(*pair, count) for pair, count in brute_force.pair_counts(expected).items() if count >= 3],
     )
     assert_rows(
@@ -58,6 +64,28 @@ def test_wide_baskets_count_in_full(spark):
     )
 
 
+def test_two_equal_huge_baskets_are_never_paired_up(spark):
+    stored_rows = []
+
+    def store(rows):
+        stored = materialize(rows)
+        stored_rows.append(stored.count())
+        return stored
+
+    members = spark.range(40_000).select((F.col("id") % 2).alias("basket"), F.expr("id div 2").alias("item"))
+    gathered = baskets.gather(members, "basket", "item", store=store)
+    counts = baskets.partner_counts(gathered, baskets.narrow_links(gathered))
+    assert_rows(counts.groupBy("partners").count(), [(19_999, 20_000)])
+    assert baskets.frequent_pairs(gathered, 3).isEmpty()
+    assert max(stored_rows) == 40_000
+
+
+def test_pagerank_raises_an_error_rather_than_loop_on_broken_weights(spark):
+    links = frame(spark, "node bigint, target bigint, weight double", [(1, 2, float("nan")), (2, 1, float("nan"))])
+    with pytest.raises(ArithmeticError):
+        pagerank(links)
+
+
 def test_product_centrality_with_a_huge_order(spark, messy_dir):
     orders = brute_force.baskets_of(row[1:3] for row in read_rows(messy_dir, ITEMS))
     assert_rows(retail.product_centrality(spark, messy_dir), brute_force.centrality(orders), tolerance=1e-8)
@@ -116,6 +144,32 @@ def test_elo_ratings_of_a_league_too_large_for_one_task(spark, two_leagues):
     assert_rows(elo_ratings(frame(spark, MATCHES, two_leagues), max_task_rows=2), brute_force.elo(two_leagues))
 
 
+def test_elo_ratings_of_a_long_history_take_a_few_stretches(spark, data_root):
+    rows = read_rows(f"{data_root}/sf0.001", MATCHES)
+    largest = max(Counter(row[0] for row in rows).values())
+    assert_rows(elo_ratings(frame(spark, MATCHES, rows), max_task_rows=largest // 3), brute_force.elo(rows))
+    assert stretches([(9, 1), (1, 2), (2, 2), (3, 7), (5, 1)], max_rows=4) == [(1, 2, 4), (3, 3, 7), (5, 9, 2)]
+
+
+@pytest.mark.parametrize("copies", [1, 100])
+def test_strengths_meet_their_equations_in_few_passes_at_any_number_of_matches(sample_dir, copies):
+    matches = pd.DataFrame(read_rows(sample_dir, MATCHES), columns=MATCHES.schema.names)
+    matches = matches.assign(games=copies, score=matches.result_code.map({"H": 1, "D": 0.5, "A": 0}) * copies)
+    usable = matches[matches.score.notna() & (matches.home_team != matches.away_team)]
+    pairings = usable.groupby(["league", "home_team", "away_team"], as_index=False)[["games", "score"]].sum()
+    for _, rows in pairings.groupby("league"):
+        solved = ArrayLeague(rows)
+        assert solve(solved, 1e-10) < 100
+        teams = solved.strengths().set_index("team")
+        expected = teams.strength / (teams.strength + 1)
+        for own, other in (("home_team", "away_team"), ("away_team", "home_team")):
+            odds = rows[other].map(teams.strength) / rows[own].map(teams.strength)
+            expected = expected.add((rows.games / (1 + odds)).groupby(rows[own]).sum(), fill_value=0)
+        assert (expected / (teams.score + 0.5) - 1).abs().max() < 1e-10
+    with pytest.raises(ArithmeticError):
+        solve(ArrayLeague(rows.assign(score=float("nan"))), 1e-10)
+
+
 def test_strengths_of_a_league_too_large_for_one_task(spark, two_leagues):
     result = team_strengths(frame(spark, MATCHES, two_leagues), max_task_rows=2)
     assert_rows(result, brute_force.strengths(two_leagues), tolerance=1e-8)
