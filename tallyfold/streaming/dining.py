@@ -48,7 +48,7 @@ class LoyaltyBalances(StreamJob):
 
     def _balances(self) -> KeyedTable:
         schema = "customer_id string, purchases bigint, total_points bigint, member_points bigint, last_visit date"
-        return self._table("balances", schema, ["customer_id"])
+        return self._merged_table("balances", schema, ["customer_id"])
 
 
 class VisitStreaks(StreamJob):
@@ -80,7 +80,8 @@ class VisitStreaks(StreamJob):
         )
 
     def _streaks(self) -> KeyedTable:
-        return self._table("streaks", "customer_id string, days array<date>, purchases bigint", ["customer_id"])
+        schema = "customer_id string, days array<date>, purchases bigint"
+        return self._merged_table("streaks", schema, ["customer_id"])
 
 
 def _per_customer(rows: DataFrame) -> DataFrame:

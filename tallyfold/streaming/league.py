@@ -37,4 +37,4 @@ class LiveTables(StreamJob):
             "league string, division string, season int, team string, "
             "played bigint, points bigint, goal_difference bigint, team_rank int"
         )
-        return self._table("tables", schema, _TABLE)
+        return self._merged_table("tables", schema, _TABLE)

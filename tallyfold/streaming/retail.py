@@ -40,22 +40,21 @@ class DailyRevenue(StreamJob):
         arrived = rows.withColumns(
             {"placed": ~is_line, "line_count": is_line.cast("bigint"), "revenue": F.zeroifnull("subtotal")}
         )
-        orders = self._orders()
-        after = orders.merge(_per_order(arrived), batch_id, _per_order)
-        moves = (
-            _signed(after, orders.rows_before(batch_id, after))
-            .where(F.col("placed") & (F.col("line_count") > 0))
-            .groupBy("order_day")
-            .agg(
-                F.sum("sign").alias("order_count"),
-                *(F.sum(F.col("sign") * F.col(name)).alias(name) for name in ("line_count", "revenue")),
+        with self._orders().merging(_per_order(arrived), batch_id, _per_order) as (before, after):
+            moves = (
+                _signed(after, before)
+                .where(F.col("placed") & (F.col("line_count") > 0))
+                .groupBy("order_day")
+                .agg(
+                    F.sum("sign").alias("order_count"),
+                    *(F.sum(F.col("sign") * F.col(name)).alias(name) for name in ("line_count", "revenue")),
+                )
             )
-        )
-        self._days().merge(moves, batch_id, summed_by("order_day"))
+            self._days().merge(moves, batch_id, summed_by("order_day"))
 
     def _orders(self) -> KeyedTable:
         schema = "order_id bigint, placed boolean, order_day date, line_count bigint, revenue decimal(28,2)"
-        return self._table("orders", schema, ["order_id"])
+        return self._merged_table("orders", schema, ["order_id"])
 
     def _days(self) -> KeyedTable:
         schema = "order_day date, order_count bigint, line_count bigint, revenue decimal(28,2)"
@@ -77,16 +76,14 @@ class OrderStatuses(StreamJob):
 
     def _apply_changes(self, changes: DataFrame, batch_id: int) -> None:
         self._unusable_lines().replace(landed.unusable(changes), batch_id)
-        orders = self._orders()
         usable = landed.usable(changes).select("order_id", "order_status", *landed.ARRIVAL_ORDER)
-        after = orders.merge(usable, batch_id, _newest)
-        before = orders.rows_before(batch_id, after)
-        moves = _signed(after, before).groupBy("order_status").agg(F.sum("sign").alias("order_count"))
-        self._statuses().merge(moves, batch_id, summed_by("order_status"))
+        with self._orders().merging(usable, batch_id, _newest) as (before, after):
+            moves = _signed(after, before).groupBy("order_status").agg(F.sum("sign").alias("order_count"))
+            self._statuses().merge(moves, batch_id, summed_by("order_status"))
 
     def _orders(self) -> KeyedTable:
         schema = "order_id bigint, order_status string, landed_at timestamp_ntz, file_name string, line_no bigint"
-        return self._table("orders", schema, ["order_id"])
+        return self._merged_table("orders", schema, ["order_id"])
 
     def _statuses(self) -> KeyedTable:
         return self._table("statuses", "order_status string, order_count bigint", ["order_status"])

@@ -25,16 +25,21 @@ class StreamJob:
     """A streaming job whose checkpoints and tables lie in `folder`, which all executors must be able to reach.
 
     With an `interval` such as "1 minute" its queries keep running. Without one they end after what has arrived so far.
+    Tables in which a batch looks up earlier rows are stored in buckets of up to about `bucket_rows`.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, interval: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str, interval: str | None = None, bucket_rows: int = 100_000):
         self._spark = spark
         self._folder = folder
+        self._bucket_rows = bucket_rows
         self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
 
     def _table(self, name: str, schema: str, key: Sequence[str]) -> KeyedTable:
         return KeyedTable(self._spark, f"{self._folder}/tables/{name}", schema, key)
 
+    def _merged_table(self, name: str, schema: str, key: Sequence[str]) -> KeyedTable:
+        return KeyedTable(self._spark, f"{self._folder}/tables/{name}", schema, key, self._bucket_rows)
+
     def _unusable_lines(self) -> KeyedTable:
         schema = "file_name string, line_no bigint, line_text string, problem string"
         return self._table("unusable_lines", schema, ["file_name", "line_no"])

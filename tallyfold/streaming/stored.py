@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,32 +16,48 @@ from tallyfold.operators.joins import lookup
 from tallyfold.operators.ranking import leaders
 from tallyfold.sources.storage import is_complete, list_folder, write_once
 
-# A folder holds the changes of `span` batches, up to and including `batch_id`.
-_FOLDER = re.compile(r"(?P<batch_id>[0-9]+)-(?P<span>[0-9]+)-\w+")
+Combine = Callable[[DataFrame], DataFrame]
+
+_MOST_BUCKETS = 2**14
+
+
+class _Folder(NamedTuple):
+    path: str
+    buckets: int
 
 
 class KeyedTable:
     """Each micro-batch adds a folder with the new rows of the keys it touched, and a key's newest rows count.
 
     A batch therefore writes only what changed. A folder counts once it is complete, and a batch that is replayed after
-    a stop finds its folder and adds nothing. Every `fan_in` folders of one span are compacted into one, which readers
-    then take instead. They thus merge few folders, and the whole table is rewritten ever more rarely.
+    a stop finds its folder and adds nothing. Every `fan_in` folders of one span are compacted into one, so the few
+    folders that hold the history follow from the batch's number.
+
+    With `bucket_rows`, a larger folder is divided into buckets of at most about that size by the hash of the key. A
+    merge then reads only the buckets that its keys fall in, however long the history is.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], fan_in: int = 8):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        bucket_rows: int | None = None,
+        fan_in: int = 8,
+    ):
         self._spark = spark
         self._path = path
         self._schema = StructType.fromDDL(schema)
         self._key = list(key)
+        self._bucket_rows = bucket_rows
         self._fan_in = fan_in
 
     def read(self) -> DataFrame:
         """All current rows."""
-        return self._current(self._folders())
-
-    def rows_before(self, batch_id: int, touched: DataFrame) -> DataFrame:
-        """The rows that the keys of `touched` had before a batch, even if that batch has been written since."""
-        return self._current(self._folders(last=batch_id - 1), touched)
+        begun = (int(name.partition("-")[0]) for name in reversed(list_folder(self._spark, self._path)))
+        last = next((batch_id for batch_id in begun if self._written(batch_id, span=1)), -1)
+        return self._newest([self._load(folder) for folder in self._folders(0, last)])
 
     def replace(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Make `rows` the current rows of their keys, and return them as stored."""
@@ -50,73 +67,110 @@ class KeyedTable:
             rows.write.format("noop").mode("append").save()
         else:
             folder = self._write(rows, batch_id, span=1)
-        self._compact(batch_id)
+        span = self._spans(batch_id)[0]
+        if not self._written(batch_id, span):
+            parts = [self._load(part) for part in self._folders(batch_id - span + 1, batch_id)]
+            self._write(self._newest(parts), batch_id, span)
         return self._load(folder)
 
-    def merge(self, updates: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def merge(self, updates: DataFrame, batch_id: int, combine: Combine) -> DataFrame:
         """Replace the touched keys' rows by what `combine` makes of their earlier rows and `updates` together."""
-        if not self._folders(last=batch_id - 1):
-            return self.replace(combine(updates), batch_id)
-        updates.persist()
-        try:
-            earlier = self.rows_before(batch_id, updates).select(updates.columns)
-            return self.replace(combine(updates.union(earlier)), batch_id)
-        finally:
-            updates.unpersist()
-
-    def _current(self, folders: list[str], touched: DataFrame | None = None) -> DataFrame:
-        if not folders:
-            return self._spark.createDataFrame([], self._schema).limit(0)
-        aged = (self._load(folder).withColumn("_age", F.lit(age)) for age, folder in enumerate(folders))
-        versions = reduce(DataFrame.union, aged)
-        if touched is not None:
-            versions = self._of_keys(versions, touched)
-        return (versions if len(folders) == 1 else leaders(versions, self._key, ["_age"])).drop("_age")
-
-    def _of_keys(self, versions: DataFrame, touched: DataFrame) -> DataFrame:
-        # Where ids grow with time, the range lets the scan skip most of the history.
-        leading = F.col(self._key[0])
-        lowest, highest = touched.agg(F.min(leading), F.max(leading)).first()
-        nearby = versions.where(leading.between(lowest, highest) | leading.isNull())
-        return lookup(nearby, touched.select(self._key).distinct(), self._key, "left_semi", null_safe=True)
-
-    def _compact(self, batch_id: int) -> None:
-        span = 1
-        while (batch_id + 1) % (span * self._fan_in) == 0:
-            span *= self._fan_in
-        if not self._written(batch_id, span):
-            self._write(self._current(self._folders(batch_id - span + 1, batch_id)), batch_id, span)
+        with self.merging(updates, batch_id, combine) as (_, after):
+            return after
+
+    @contextmanager
+    def merging(self, updates: DataFrame, batch_id: int, combine: Combine) -> Iterator[tuple[DataFrame, DataFrame]]:
+        """`merge`, and yield the touched keys' rows before and after it. The history is read once for both uses."""
+        if batch_id == 0:
+            after = self.replace(combine(updates), batch_id)
+            yield after.limit(0), after
+            return
+        with _cached(updates), _cached(self.rows_before(batch_id, updates)) as before:
+            yield before, self.replace(combine(updates.union(before.select(updates.columns))), batch_id)
 
-    def _folders(self, first: int = 0, last: float = float("inf")) -> list[str]:
+    def rows_before(self, batch_id: int, touched: DataFrame) -> DataFrame:
+        """The rows that the keys of `touched` had before a batch, even if that batch has been written since."""
+        folders = self._folders(0, batch_id - 1)
+        keys = touched.select([F.col(name).cast(self._schema[name].dataType) for name in self._key])
+        # Where ids grow with time, their range also lets the scan skip the older folders.
+        leading = F.col(self._key[0])
+        finest = self._bucket(max((folder.buckets for folder in folders), default=1))
+        lowest, highest, buckets = keys.agg(F.min(leading), F.max(leading), F.collect_set(finest)).first()
+        nearby = leading.between(lowest, highest) | leading.isNull()
+        return self._newest(
+            [self._load(folder, buckets).where(nearby) for folder in folders],
+            lambda versions: lookup(versions, keys.distinct(), self._key, "left_semi", null_safe=True),
+        )
+
+    def _newest(self, newest_first: list[DataFrame], narrow: Combine = lambda versions: versions) -> DataFrame:
+        if not newest_first:
+            return self._spark.createDataFrame([], self._schema).limit(0)
+        aged = (rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(newest_first))
+        versions = narrow(reduce(DataFrame.union, aged))
+        return (versions if len(newest_first) == 1 else leaders(versions, self._key, ["_age"])).drop("_age")
+
+    def _spans(self, batch_id: int) -> list[int]:
+        """The spans that end with a batch, longest first."""
+        spans = [1]
+        while (batch_id + 1) % (spans[0] * self._fan_in) == 0:
+            spans.insert(0, spans[0] * self._fan_in)
+        return spans
+
+    def _folders(self, first: int, last: int) -> list[_Folder]:
         """The fewest complete folders that cover the batches from `first` to `last`, newest first."""
         chosen = []
-        for folder in reversed(list_folder(self._spark, self._path)):
-            name = _FOLDER.fullmatch(folder)
-            if name and first <= int(name["batch_id"]) <= last and self._is_complete(folder):
-                chosen.append(folder)
-                last = int(name["batch_id"]) - int(name["span"])
+        while last >= first:
+            for span in self._spans(last):
+                if folder := self._written(last, span):
+                    chosen.append(folder)
+                    break
+            last -= span
         return chosen
 
-    def _written(self, batch_id: int, span: int) -> str | None:
-        attempts = (name for name in list_folder(self._spark, self._path) if name.startswith(_prefix(batch_id, span)))
-        return next(filter(self._is_complete, attempts), None)
-
-    def _write(self, rows: DataFrame, batch_id: int, span: int) -> str:
-        folder = _prefix(batch_id, span) + uuid.uuid4().hex
-        write_once(rows.to(self._schema), f"{self._path}/{folder}")
-        return folder
-
-    def _is_complete(self, folder: str) -> bool:
-        return is_complete(self._spark, f"{self._path}/{folder}")
-
-    def _load(self, folder: str) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(f"{self._path}/{folder}")
-
-
-def summed_by(*key: str) -> Callable[[DataFrame], DataFrame]:
+    def _written(self, batch_id: int, span: int) -> _Folder | None:
+        attempts = self._attempts(batch_id, span)
+        for name in list_folder(self._spark, attempts):
+            if is_complete(self._spark, f"{attempts}/{name}"):
+                return _Folder(f"{attempts}/{name}", buckets=int(name.partition("-")[0]))
+        return None
+
+    def _write(self, rows: DataFrame, batch_id: int, span: int) -> _Folder:
+        def write(typed: DataFrame, buckets: int) -> _Folder:
+            path = f"{self._attempts(batch_id, span)}/{buckets}-{uuid.uuid4().hex}"
+            if buckets == 1:
+                write_once(typed, path)
+            else:
+                write_once(typed.withColumn("bucket", self._bucket(buckets)).repartition("bucket"), path, ["bucket"])
+            return _Folder(path, buckets)
+
+        if not self._bucket_rows:
+            return write(rows.to(self._schema), buckets=1)
+        with _cached(rows.to(self._schema)) as counted:
+            # With powers of two, a key's bucket in a small folder follows from that in a large one.
+            return write(counted, min(2 ** (counted.count() // self._bucket_rows).bit_length(), _MOST_BUCKETS))
+
+    def _load(self, folder: _Folder, buckets: Sequence[int] | None = None) -> DataFrame:
+        paths = [folder.path]
+        if buckets is not None and folder.buckets > 1:
+            wanted = {f"bucket={bucket % folder.buckets}" for bucket in buckets}
+            paths = [f"{folder.path}/{name}" for name in list_folder(self._spark, folder.path) if name in wanted]
+        return self._spark.read.schema(self._schema).parquet(*paths).select(self._schema.names)
+
+    def _attempts(self, batch_id: int, span: int) -> str:
+        return f"{self._path}/{batch_id:010d}-{span:010d}"
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self._key), F.lit(buckets))
+
+
+def summed_by(*key: str) -> Combine:
     """A `combine` for `KeyedTable.merge` that adds up all other columns."""
     return lambda rows: rows.groupBy(*key).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in key))
 
 
-def _prefix(batch_id: int, span: int) -> str:
-    return f"{batch_id:010d}-{span:010d}-"
+@contextmanager
+def _cached(rows: DataFrame) -> Iterator[DataFrame]:
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

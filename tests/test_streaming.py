@@ -10,9 +10,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyfold.sources.schemas import ITEMS, LANDED_LINES, MATCHES, MEMBERS, MENU, ORDERS, QUOTES, SALES
-from tallyfold.sources.tables import read_table, table_path
+from tallyfold.sources.tables import read_table, stream_table, table_path
 from tallyfold.streaming import queries, sql, stored
+from tallyfold.streaming.dining import VisitStreaks
 from tallyfold.streaming.retail import OrderStatuses
+from tallyfold.streaming.runtime import await_all
 from tallyfold.streaming.stock import MergedCloses
 from tallyfold.streaming.stored import KeyedTable, summed_by
 from tests.datasets import read_rows
@@ -114,8 +116,28 @@ def test_keyed_table_ignores_replays_and_unfinished_writes_across_compactions(sp
     schema = "key string, total bigint"
     table = KeyedTable(spark, str(tmp_path), schema, ["key"], fan_in=2)
     assert_rows(table.read(), [])
-    (tmp_path / "0000000001-0000000001-unfinished").mkdir()
+    (tmp_path / "0000000001-0000000001" / "1-unfinished").mkdir(parents=True)
     for batch_id, key in [(0, None), (1, "a"), (2, None), (2, None), (3, "b"), (3, "b"), (4, "a")]:
         table.merge(frame(spark, schema, [(key, 1)]), batch_id, summed_by("key"))
     assert_rows(table.read(), [(None, 2), ("a", 2), ("b", 1)])
     assert len({path.split("/")[-2] for path in table.read().inputFiles()}) == 2
+
+
+def test_a_small_batch_reads_a_small_share_of_a_long_history(spark, tmp_path):
+    schema = "key bigint, total bigint"
+    table = KeyedTable(spark, str(tmp_path), schema, ["key"], bucket_rows=1000, fan_in=2)
+    table.merge(spark.range(50_000).selectExpr("id AS key", "1L AS total"), 0, summed_by("key"))
+    spanning_all_keys = frame(spark, "key int, total bigint", [(0, 10), (49_999, 10), (None, 10)])
+    for batch_id in (1, 2):
+        assert spark.read.parquet(*table.rows_before(batch_id, spanning_all_keys).inputFiles()).count() < 3000
+        table.merge(spanning_all_keys, batch_id, summed_by("key"))
+    assert_rows(table.read().groupBy("total").count(), [(1, 49_998), (21, 2), (20, 1)])
+
+
+def test_a_stream_keeps_its_result_when_its_history_is_in_buckets(spark, messy_dir, tmp_path):
+    job = VisitStreaks(spark, str(tmp_path / "state"), bucket_rows=100)
+    for part in range(2):
+        deliver(tmp_path, SALES, read_rows(messy_dir, SALES)[part::2])
+        await_all(job.start(stream_table(spark, str(tmp_path), SALES)))
+    assert list(tmp_path.rglob("bucket=*"))
+    assert_matches_sql(job.read(), messy_dir, sql.VISIT_STREAKS)
