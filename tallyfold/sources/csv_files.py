@@ -1,16 +1,22 @@
-"""Reading CSV files from storage. A malformed field becomes null and never stops a read."""
+"""Reading CSV files from storage.
+
+Declared fields are read as text and typed by the same strict parser as landed lines, so `19,99` or `2017` is null
+rather than a guess at a price or a date. A malformed field never stops a read.
+"""
 
 from __future__ import annotations
 
-from collections import defaultdict
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyfold.functions.csv_text import file_code, has_content
-from tallyfold.sources.schemas import MATCH_FILE_HEADERS, MATCHES, QUOTE_FILE, Table
+from tallyfold.functions.csv_text import file_code
+from tallyfold.functions.parsing import parse
+from tallyfold.operators.joins import lookup
+from tallyfold.sources import landed
+from tallyfold.sources.schemas import LANDED_LINES, MATCH_FILE_HEADERS, QUOTE_FILE, TEXT, Table, columns
 from tallyfold.sources.storage import list_folder
 
 _DIALECT = {"escape": '"', "mode": "PERMISSIVE"}
@@ -18,10 +24,11 @@ _DIALECT = {"escape": '"', "mode": "PERMISSIVE"}
 
 def read_declared(spark: SparkSession, path: str, schema: StructType, header: bool = False) -> DataFrame:
     """Files whose fields bind by position to `schema`. With `header`, each file's first line is skipped."""
-    return spark.read.csv(path, schema=schema, header=header, **_DIALECT)
+    texts = spark.read.csv(path, schema=columns(**dict.fromkeys(schema.names, TEXT)), header=header, **_DIALECT)
+    return texts.withColumns({field.name: parse(texts[field.name], field.dataType) for field in schema})
 
 
-def read_inferred(spark: SparkSession, path: str | list[str]) -> DataFrame:
+def read_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Files with one common header, which names the columns. Their types are inferred from all values."""
     return spark.read.csv(path, header=True, inferSchema=True, **_DIALECT)
 
@@ -31,45 +38,62 @@ def read_exports(spark: SparkSession, folder: str, *tables: Table) -> list[DataF
 
     An export is named after its table, in any case and with or without the domain: `retail_orders.csv` or `ORDERS.csv`.
     """
-    entries = {name.lower(): name for name in list_folder(spark, folder)}
+    return [
+        read_declared(spark, export_path(spark, folder, table) or f"{folder}/{table.name}.csv", table.schema)
+        for table in tables
+    ]
 
-    def path_of(table: Table) -> str:
-        name = f"{table.name}.csv"
-        return f"{folder}/{entries.get(name) or entries.get(name.partition('_')[2]) or name}"
 
-    return [read_declared(spark, path_of(table), table.schema) for table in tables]
+def export_path(spark: SparkSession, folder: str, table: Table) -> str | None:
+    """Where a table's export lies in `folder`, if it has one."""
+    entries, name = {entry.lower(): entry for entry in list_folder(spark, folder)}, f"{table.name}.csv"
+    found = entries.get(name) or entries.get(name.partition("_")[2])
+    return found and f"{folder}/{found}"
 
 
 def read_quote_files(spark: SparkSession, path: str) -> DataFrame:
     """Quote files named `<symbol>.csv` or `<symbol>_*.csv`, as the quotes table. Their headers are skipped."""
-    return read_declared(spark, path, QUOTE_FILE, header=True).select(_source_code().alias("symbol"), "*")
+    symbol = _source_code(_decoded(F.col("_metadata.file_name")))
+    return read_declared(spark, path, QUOTE_FILE, header=True).select(symbol.alias("symbol"), "*")
 
 
 def read_match_files(spark: SparkSession, path: str) -> DataFrame:
-    """Match files named `<league>.csv` or `<league>_*.csv`, as the matches table.
+    """Match files named `<league>.csv` or `<league>_*.csv`, as the matches table. Each binds by its own header."""
+    league = _source_code(F.substring_index("file_name", "/", -1))
+    matches = landed.matches(read_lines(spark, path, "matches", full_paths=True))
+    return matches.select(league.alias("league"), *MATCH_FILE_HEADERS.values())
 
-    Spark applies one header to all files of a read, so files are read in groups that share a header. Types are inferred
-    per group and then brought to those of the table; a column that a group lacks is null.
-    """
-    groups = [_as_matches(read_inferred(spark, files)) for files in _files_by_header(spark, path)]
-    return reduce(DataFrame.union, groups) if groups else spark.createDataFrame([], MATCHES.schema)
+
+def read_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """A landing area with a folder of files for each feed, such as `orders/` or `prices/`, as landed lines."""
+    feeds = (read_lines(spark, f"{folder}/{feed}", feed) for feed in list_folder(spark, folder) if feed in landed.FEEDS)
+    return reduce(DataFrame.union, feeds, spark.createDataFrame([], LANDED_LINES.schema).limit(0))
 
 
-def read_lines(spark: SparkSession, path: str, feed: str) -> DataFrame:
-    """Text files as rows of the landed lines table, for the loads in `tallyfold.sources.landed`.
+def read_lines(spark: SparkSession, path: str, feed: str, full_paths: bool = False) -> DataFrame:
+    """Text files as rows of the landed lines table. A file landed when it was last changed, in UTC.
 
     A large file is read in blocks by many tasks. Lines are numbered within their block and then shifted by the sizes of
-    the file's earlier blocks, so no file has to pass through one task.
+    the file's earlier blocks, so no file has to pass through one task. With `full_paths` files go by their path, which
+    tells apart those of the same name.
     """
-    lines = _lines_by_block(spark, path)
+    changed = F.col("_metadata.file_modification_time")
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.timestamp_add("microsecond", F.unix_micros(changed), F.lit("1970").cast("timestamp_ntz")).alias("landed_at"),
+        F.monotonically_increasing_id().alias("read_order"),
+        F.col("value").alias("line_text"),
+    )
     earlier_blocks = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     lines_before = F.zeroifnull(F.sum("size").over(earlier_blocks))
-    shifts = (
+    name = _decoded(F.col("file_path") if full_paths else F.substring_index("file_path", "/", -1))
+    blocks = (
         lines.groupBy("file_path", "block")
         .agg(F.count("*").alias("size"), F.min("read_order").alias("first"))
-        .select("file_path", "block", (lines_before - F.col("first")).alias("shift"))
+        .select("file_path", "block", name.alias("file_name"), (lines_before - F.col("first")).alias("shift"))
     )
-    return lines.join(shifts, ["file_path", "block"]).select(
+    return lookup(lines, blocks, ["file_path", "block"], summary=True).select(
         "file_name",
         (F.col("read_order") + F.col("shift") + 1).alias("line_no"),
         F.lit(feed).alias("feed"),
@@ -83,44 +107,5 @@ def _decoded(url_text: Column) -> Column:
     return F.url_decode(F.replace(url_text, F.lit("+"), F.lit("%2B")))
 
 
-def _source_code() -> Column:
-    return file_code(F.substring_index(_decoded(F.col("_metadata.file_name")), ".csv", 1))
-
-
-def _lines_by_block(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file_path"),
-        _decoded(F.col("_metadata.file_name")).alias("file_name"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("read_order"),
-        F.col("value").alias("line_text"),
-    )
-
-
-def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
-    """File paths, grouped by header. This fetches one row per file, as Spark's own file listing does."""
-    headers = (
-        _lines_by_block(spark, path)
-        .where((F.col("block") == 0) & has_content(F.col("line_text")))
-        .groupBy("file_path")
-        .agg(F.min_by("line_text", "read_order").alias("header"))
-        .select("header", _decoded(F.col("file_path")))
-    )
-    groups = defaultdict(list)
-    for header, file_path in headers.collect():
-        groups[header].append(file_path)
-    return list(groups.values())
-
-
-def _as_matches(files: DataFrame) -> DataFrame:
-    inferred = dict(files.dtypes)
-
-    def bound(header: str, name: str) -> Column:
-        text = (F.col(header) if header in inferred else F.lit(None)).cast("string")
-        if inferred.get(header) == "double":
-            # One stray fraction makes the whole column double; its whole numbers are still good.
-            text = F.regexp_replace(text, r"\.0$", "")
-        return text.try_cast(MATCHES.schema[name].dataType).alias(name)
-
-    return files.select(_source_code().alias("league"), *(bound(*pair) for pair in MATCH_FILE_HEADERS.items()))
+def _source_code(file_name: Column) -> Column:
+    return file_code(F.substring_index(file_name, ".csv", 1))

@@ -7,7 +7,7 @@ is spread over tasks like any other table. The loads that bind by position also
 from __future__ import annotations
 
 import operator
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -30,6 +30,8 @@ from tallyfold.sources.schemas import (
     QUOTE_FILE,
 )
 
+FEEDS = ("orders", "order_items", "products", "matches", "prices")
+
 # Of two lines about the same thing, the one that is greater in these columns is the newer.
 ARRIVAL_ORDER = ("landed_at", "file_name", "line_no")
 
@@ -71,12 +73,12 @@ def bind_by_header(lines: DataFrame, feed: str, headers: Mapping[str, str], sche
         "file_name",
         *((F.array_position("names", word) - 1).cast("int").alias(name) for word, name in headers.items()),
     )
-    data = feed_lines(lines, feed, header=True).select("file_name", "line_no", "line_text")
+    data = feed_lines(lines, feed, header=True).select(*ARRIVAL_ORDER, "line_text")
     return (
         _with_fields(lookup(data, positions, "file_name", "left", summary=True))
         .withColumns({name: field_text(F.get("_fields", F.col(name))) for name in headers.values()})
         .withColumns({name: parse(F.col(name), schema[name].dataType) for name in headers.values()})
-        .select("file_name", "line_no", *headers.values())
+        .select(*data.columns, *headers.values())
     )
 
 
@@ -97,16 +99,23 @@ def quotes(lines: DataFrame) -> DataFrame:
 
 def matches(lines: DataFrame) -> DataFrame:
     """Delivered match results. Column order varies between leagues, so fields bind by header."""
-    return bind_by_header(lines, "matches", MATCH_FILE_HEADERS, MATCHES.schema).select(
-        "file_name", "line_no", file_code(F.col("file_name")).alias("league"), *MATCH_FILE_HEADERS.values()
+    return match_changes(lines).select("file_name", "line_no", *MATCHES.schema.names)
+
+
+def match_changes(lines: DataFrame) -> DataFrame:
+    """Every data line of the matches feed with its typed columns, and the `problem` that makes it unusable, if any."""
+    return bind_by_header(lines, "matches", MATCH_FILE_HEADERS, MATCHES.schema).withColumns(
+        {"league": file_code(F.col("file_name")), "problem": _missing("division", "season", "home_team", "away_team")}
     )
 
 
+def changes_by_id(lines: DataFrame, feed: str, schema: StructType) -> DataFrame:
+    """Every line of a headerless feed whose first field is its id, typed, with the `problem` that makes it unusable."""
+    return bind_by_position(lines.where(F.col("feed") == feed), schema).withColumn("problem", _problem(schema.names[0]))
+
+
 def order_changes(lines: DataFrame) -> DataFrame:
-    """Every line of the orders feed with its typed columns, and the `problem` that makes it unusable, if any."""
-    return bind_by_position(lines.where(F.col("feed") == "orders"), ORDERS.schema).withColumn(
-        "problem", _problem("order_id")
-    )
+    return changes_by_id(lines, "orders", ORDERS.schema)
 
 
 def quote_changes(lines: DataFrame) -> DataFrame:
@@ -120,6 +129,12 @@ def usable(changes: DataFrame) -> DataFrame:
     return changes.where(F.col("problem").isNull())
 
 
+def newest(changes: DataFrame, key: Sequence[str], details: Sequence[str]) -> DataFrame:
+    """For each `key`, the `details` of its newest usable line."""
+    latest = F.max_by(F.struct(*details), F.struct(*ARRIVAL_ORDER))
+    return usable(changes).groupBy(*key).agg(latest.alias("latest")).select(*key, "latest.*")
+
+
 def unusable(changes: DataFrame) -> DataFrame:
     """The lines to set aside, with what is needed to find and mend them."""
     return changes.where(F.col("problem").isNotNull()).select("file_name", "line_no", "line_text", "problem")
@@ -169,7 +184,8 @@ def _flagged(lines: DataFrame, feed: str, schema: StructType) -> DataFrame:
 
 
 def _problem(*required: str) -> Column:
-    return F.coalesce(
-        F.when(F.col("ragged"), "wrong number of fields"),
-        *(F.when(F.col(name).isNull(), f"unreadable {name}") for name in required),
-    )
+    return F.when(F.col("ragged"), "wrong number of fields").otherwise(_missing(*required))
+
+
+def _missing(*required: str) -> Column:
+    return F.coalesce(*(F.when(F.col(name).isNull(), f"unreadable {name}") for name in required))

@@ -32,25 +32,40 @@ def _under_header(word: str) -> str:
     return f"d.f[list_position(h.f, '{word}')]"
 
 
-LANDED_ORDER_ITEMS = _flagged_load(
-    "order_items",
-    order_item_id="BIGINT",
-    order_item_order_id="BIGINT",
-    order_item_product_id="BIGINT",
-    order_item_quantity="INT",
-    order_item_subtotal="DECIMAL(18,2)",
-    order_item_product_price="DECIMAL(18,2)",
-)
+def _newest_by_id(feed: str, **types: str) -> str:
+    key = next(iter(types))
+    return f"""
+        WITH {SPLIT_LINES}
+        SELECT {_fields(**types)} FROM split_lines WHERE feed = '{feed}' AND len(f) = {len(types)} AND {key} IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY {key} {NEWEST_FIRST}) = 1
+    """
 
-LANDED_PRODUCTS = _flagged_load(
-    "products",
-    product_id="BIGINT",
-    product_category_id="BIGINT",
-    product_name="TEXT",
-    product_description="TEXT",
-    product_price="DECIMAL(18,2)",
-    product_image="TEXT",
-)
+
+NEWEST_FIRST = "ORDER BY landed_at DESC, file_name DESC, line_no DESC"
+
+_ORDER_TYPES = {"order_id": "BIGINT", "order_date": "TEXT", "order_customer_id": "BIGINT", "order_status": "TEXT"}
+_ITEM_TYPES = {
+    "order_item_id": "BIGINT",
+    "order_item_order_id": "BIGINT",
+    "order_item_product_id": "BIGINT",
+    "order_item_quantity": "INT",
+    "order_item_subtotal": "DECIMAL(18,2)",
+    "order_item_product_price": "DECIMAL(18,2)",
+}
+_PRODUCT_TYPES = {
+    "product_id": "BIGINT",
+    "product_category_id": "BIGINT",
+    "product_name": "TEXT",
+    "product_description": "TEXT",
+    "product_price": "DECIMAL(18,2)",
+    "product_image": "TEXT",
+}
+
+LANDED_ORDER_ITEMS = _flagged_load("order_items", **_ITEM_TYPES)
+LANDED_PRODUCTS = _flagged_load("products", **_PRODUCT_TYPES)
+NEWEST_ORDER_CHANGES = _newest_by_id("orders", **_ORDER_TYPES)
+NEWEST_ITEM_CHANGES = _newest_by_id("order_items", **_ITEM_TYPES)
+NEWEST_PRODUCT_CHANGES = _newest_by_id("products", **_PRODUCT_TYPES)
 
 _QUOTE_FIELDS = _fields(
     trade_date="DATE",
@@ -75,11 +90,10 @@ USABLE_QUOTES = f"""
     WHERE feed = 'prices' AND line_no <> 1 AND len(f) = 7 AND trade_date IS NOT NULL AND close_price IS NOT NULL
 """
 
-NEWEST_ORDER_CHANGES = f"""
+USABLE_ORDER_CHANGES = f"""
     WITH {SPLIT_LINES}
-    SELECT {_fields(order_id="BIGINT", order_date="TEXT", order_customer_id="BIGINT", order_status="TEXT")}
+    SELECT landed_at, file_name, line_no, {_fields(**_ORDER_TYPES)}
     FROM split_lines WHERE feed = 'orders' AND len(f) = 4 AND order_id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY landed_at DESC, file_name DESC, line_no DESC) = 1
 """
 
 LANDED_MATCHES = f"""

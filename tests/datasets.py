@@ -30,8 +30,8 @@ from tests.support import ALL_TABLES, arrow_table
 Rows = list[tuple]
 
 _HOT_ROWS = 3000
-_BAD_DATES = ("2022-02-30", "2022-2-3", " 2022-02-03", "2022-02-03 ", "2022-02-03\n", "0000-01-01", "٢٠٢٢-٠٢-٠٣", "")
-_BAD_NUMBERS = (
+BAD_DATES = ("2022-02-30", "2022-2-3", " 2022-02-03", "2022-02-03 ", "2022-02-03\n", "0000-01-01", "٢٠٢٢-٠٢-٠٣", "")
+BAD_NUMBERS = (
     "+7", "-0", " 7", "7 ", "1e3", "NaN", ".5", "5.", "2.005", "-2.005", "2147483648", "9223372036854775808", "٧"
 )
 
@@ -115,7 +115,7 @@ def _odd_dining() -> dict[str, Rows]:
         *[("hot", "2022-05-05", "3")] * _HOT_ROWS,
         *[("hot", "2022-05-04", "1"), ("hot", "2022-09-01", "30"), ("", "2022-05-05", "1")],
         *[("off menu", "2022-01-01", "03"), ("off menu", "2022-01-02", "1"), ("unpriced", "2022-01-01", "30")],
-        *(("undated", text, "1") for text in _BAD_DATES),
+        *(("undated", text, "1") for text in BAD_DATES),
     ]
     members = [
         *[("hot", "2022-05-05")] * 500,
@@ -159,7 +159,7 @@ def _odd_lines() -> Rows:
     long_text = '"' + 'a ""b"", c ' * 5000 + '"'
     files = {
         ("order_items", "odd_items.csv"): [
-            "", "  ", "\t", ",,,,,", '"","1"', *(",".join([x] * 6) for x in _BAD_NUMBERS)
+            "", "  ", "\t", ",,,,,", '"","1"', *(",".join([x] * 6) for x in BAD_NUMBERS)
         ],
         ("products", "odd_products.csv"): [f'1,2,"""",{long_text},"3.5", x ', '#1,2,",",\\,4,"a\\"', "1,2,a,b,3,c,"],
         ("orders", "odd_a.csv"): [
@@ -171,8 +171,8 @@ def _odd_lines() -> Rows:
             "777777,d,1,LAST",
         ],
         ("orders", "odd_b.csv"): ['"2",d,3,"NEWER, STILL"', "9223372036854775808,d,3,NEW"],
-        ("prices", "ODD.csv"): ["2017-01-02,1,1,1,1,1,1", *(f"2017-01-02,1,1,1,{x},1,{x}" for x in _BAD_NUMBERS)],
-        ("prices", "ODD_1_2.csv"): ["", *(f"{text},1,1,1,1,1,1" for text in _BAD_DATES if "\n" not in text)],
+        ("prices", "ODD.csv"): ["2017-01-02,1,1,1,1,1,1", *(f"2017-01-02,1,1,1,{x},1,{x}" for x in BAD_NUMBERS)],
+        ("prices", "ODD_1_2.csv"): ["", *(f"{text},1,1,1,1,1,1" for text in BAD_DATES if "\n" not in text)],
         ("matches", "twice_2018.csv"): [
             'FTHG,"FTHG",,Div,div,Date,Big,Part',
             "1,x,2,D1,d,2018-01-01,2147483648,1.5,extra",

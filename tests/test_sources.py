@@ -8,9 +8,10 @@ from types import SimpleNamespace
 import pytest
 
 from tallyfold.sources import csv_files, landed, storage
-from tallyfold.sources.schemas import MENU, PRODUCTS
+from tallyfold.sources.schemas import ITEMS, MENU, PRODUCTS, QUOTE_FILE
 from tallyfold.sources.tables import LiteralRows, from_rows
-from tests.support import assert_rows, session_settings
+from tests.datasets import BAD_DATES, BAD_NUMBERS
+from tests.support import assert_rows, rows_of, session_settings
 
 
 def test_declared_files_null_only_the_bad_field(spark, tmp_path):
@@ -21,6 +22,28 @@ def test_declared_files_null_only_the_bad_field(spark, tmp_path):
     )
 
 
+@pytest.mark.parametrize("schema", [ITEMS.schema, QUOTE_FILE])
+def test_files_and_landed_lines_agree_on_malformed_fields(spark, tmp_path, schema):
+    fields = [*BAD_NUMBERS, *(text for text in BAD_DATES if "\n" not in text), '"7"', "2017-03-04"]
+    (tmp_path / "f.csv").write_text("".join(",".join([field] * len(schema)) + "\n" for field in fields))
+    from_lines = landed.bind_by_position(csv_files.read_lines(spark, str(tmp_path), "feed"), schema)
+    assert_rows(csv_files.read_declared(spark, str(tmp_path), schema), rows_of(from_lines.select(schema.names)))
+
+
+def test_near_misses_are_null_rather_than_guessed(spark, tmp_path):
+    (tmp_path / "f.csv").write_text('2017,"19,99",1e3,5d,NaN, 1,1.0\n2017-03-04 junk\n')
+    assert_rows(csv_files.read_declared(spark, str(tmp_path), QUOTE_FILE), [(None,) * 7] * 2)
+    assert_rows(csv_files.read_declared(spark, str(tmp_path), ITEMS.schema[3:]), [(2017, None, None), (None,) * 3])
+
+
+def test_match_files_keep_numeric_names_and_take_the_first_of_repeated_headers(spark, tmp_path):
+    for folder, text in (("a", "HomeTeam,FTR,FTR\n04,H,A\n"), ("b", "FTR,HomeTeam\nD,1860\n")):
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "x_[1].csv").write_text(text)
+    matches = csv_files.read_match_files(spark, f"{tmp_path}/*")
+    assert_rows(matches.select("league", "home_team", "result_code"), [("x", "04", "H"), ("x", "1860", "D")])
+
+
 def test_exports_may_go_by_their_short_name(spark, tmp_path):
     (tmp_path / "MENU.csv").write_text("1,soup,4\n")
     assert_rows(csv_files.read_exports(spark, str(tmp_path), MENU)[0], [("1", "soup", 4)])
@@ -104,6 +127,14 @@ def test_scratch_tables_lie_in_the_checkpoint_folder_and_take_only_themselves_aw
     assert kept.count() == 3
 
 
+def test_a_slot_holds_only_its_newest_table(spark):
+    with storage.scratch_tables(spark) as keep:
+        first = keep(spark.range(3), slot="state")
+        first_file = Path(first.inputFiles()[0].removeprefix("file://"))
+        assert keep(first.union(first), slot="state").count() == 6
+        assert not first_file.exists()
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
