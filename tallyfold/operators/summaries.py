@@ -5,12 +5,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfold.functions.money import rounded_ratio
 from tallyfold.operators.joins import Key, key_columns
-from tallyfold.sources.storage import materialize
 
 
 def profile(table: DataFrame) -> DataFrame:
@@ -57,8 +56,6 @@ def describe(table: DataFrame, key: Key, columns: Sequence[str]) -> DataFrame:
 def with_share_of_total(rows: DataFrame, value: str, name: str) -> DataFrame:
     """Add each row's `value` as a percentage of the table's total, to one place; null if the total is 0.
 
-    The rows are stored first, because Spark would otherwise compute them a second time for the total.
+    This is for the slices of a chart, such as categories or dishes: all rows meet in one window.
     """
-    stored = materialize(rows)
-    total = stored.agg(F.zeroifnull(F.sum(value))).first()[0]
-    return stored.withColumn(name, rounded_ratio(F.col(value) * 100, F.lit(total), 18, 1))
+    return rows.withColumn(name, rounded_ratio(F.col(value) * 100, F.sum(value).over(Window.partitionBy()), 18, 1))

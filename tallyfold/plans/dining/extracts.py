@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyfold.operators.asof import first_on_or_after, last_before
-from tallyfold.operators.joins import lookup
 from tallyfold.operators.ranking import rank_within
 from tallyfold.operators.summaries import with_share_of_total
 from tallyfold.plans.dining.model import (
@@ -123,7 +122,7 @@ def monthly_sign_ups(spark: SparkSession, data_dir: str) -> DataFrame:
 def member_visit_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every visit, numbered from 1 once its customer has joined and null before, as for stamps on a card."""
     sales, members = read_tables(spark, data_dir, SALES, MEMBERS)
-    flagged = lookup(visits(sales), join_dates(members), "customer_id", "left", key_source=sales)
+    flagged = visits(sales).join(join_dates(members), "customer_id", "left")
     number = F.when(F.col("as_member"), rank_within(["customer_id", "as_member"], ["order_date"]))
     return flagged.withColumn("as_member", is_member_purchase()).select(
         "customer_id", "order_date", number.alias("stamp_no")
