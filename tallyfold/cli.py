@@ -6,25 +6,29 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyfold.plans import profiling
 from tallyfold.plans.dining import extracts as dining_extracts
 from tallyfold.plans.dining import job as dining_job
 from tallyfold.plans.dining import queries as dining_queries
+from tallyfold.plans.league import delivery as league_delivery
 from tallyfold.plans.league import extracts as league_extracts
 from tallyfold.plans.league import job as league_job
 from tallyfold.plans.league import queries as league_queries
+from tallyfold.plans.retail import delivery as retail_delivery
 from tallyfold.plans.retail import extracts as retail_extracts
 from tallyfold.plans.retail import job as retail_job
 from tallyfold.plans.retail import queries as retail_queries
+from tallyfold.plans.stock import delivery as stock_delivery
 from tallyfold.plans.stock import extracts as stock_extracts
 from tallyfold.plans.stock import job as stock_job
 from tallyfold.plans.stock import queries as stock_queries
 from tallyfold.session import build_session
+from tallyfold.sources import csv_files
 from tallyfold.sources.schemas import DINING_TABLES, MATCHES, QUOTES, RETAIL_TABLES
-from tallyfold.sources.storage import publish
-from tallyfold.sources.tables import read_tables
+from tallyfold.sources.storage import new_folder, publish, write_once
+from tallyfold.sources.tables import read_tables, table_path
 from tallyfold.streaming import queries as stream_queries
 
 _JOBS = {
@@ -33,6 +37,8 @@ _JOBS = {
     "league": (league_job, [MATCHES]),
     "stock": (stock_job, [QUOTES]),
 }
+_DELIVERIES = {"retail": retail_delivery, "league": league_delivery, "stock": stock_delivery}
+_FILE_READERS = {"league": csv_files.read_match_files, "stock": csv_files.read_quote_files}
 _QUERY_MODULES = {
     "retail": (retail_queries, retail_extracts),
     "dining": (dining_queries, dining_extracts),
@@ -66,12 +72,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job.add_argument("input", help="a folder of Parquet tables, or of CSV files with --csv")
     job.add_argument("output", help="the folder to publish the reports in")
     job.add_argument("--csv", action="store_true", help="read CSV files instead of Parquet tables")
+    job.add_argument("--landed", help="first merge in the delivered files of this folder, which has a folder per feed")
+    job.add_argument("--report", help="publish only the report of this name")
     job.set_defaults(run=_run_job)
 
     query = commands.add_parser("query", help="show or publish the result of one query")
     query.add_argument("name", choices=named_queries(), metavar="name", help="a name from `list`")
-    query.add_argument("input", help="a folder of Parquet tables")
+    query.add_argument("input", help="a folder of Parquet tables, or of CSV files with --csv")
     query.add_argument("output", nargs="?", help="the folder for the result, side tables and a stream's state")
+    query.add_argument("--csv", action="store_true", help="read CSV files instead of Parquet tables")
     query.set_defaults(run=_run_query)
 
     options = parser.parse_args(arguments)
@@ -86,11 +95,19 @@ def _list_queries(options: argparse.Namespace) -> None:
 def _run_job(options: argparse.Namespace) -> None:
     spark = build_session(options.master)
     job, tables = _JOBS[options.domain]
-    if options.csv:
-        reports = job.run_on_files(spark, options.input, options.output)
+    if options.landed:
+        if options.domain not in _DELIVERIES:
+            raise SystemExit(f"--landed is for {', '.join(_DELIVERIES)}")
+        stored = read_tables(spark, _data_dir(spark, options.domain, options), *tables)
+        lines = csv_files.read_landing(spark, options.landed)
+        reports = _DELIVERIES[options.domain].run(*stored, lines, options.output, options.report)
+    elif options.csv:
+        reports = job.run_on_files(spark, options.input, options.output, options.report)
     else:
-        reports = job.run(*read_tables(spark, options.input, *tables), options.output)
-    for name in reports:
+        reports = job.run(*read_tables(spark, options.input, *tables), options.output, options.report)
+    if options.report not in (None, *reports):
+        raise SystemExit(f"there is no report {options.report}; choose from {', '.join(reports)}")
+    for name in [options.report] if options.report else reports:
         print(f"published {options.output}/{name}")
 
 
@@ -98,9 +115,25 @@ def _run_query(options: argparse.Namespace) -> None:
     function = named_queries()[options.name]
     folder = options.output and f"{options.output}/{options.name}"
     stores = {name: folder for name in ("output_dir", "state_dir") if name in inspect.signature(function).parameters}
-    result = function(build_session(options.master), options.input, **stores)
+    spark = build_session(options.master)
+    result = function(spark, _data_dir(spark, options.name.partition(".")[0], options), **stores)
     if folder:
         publish(result, folder, "result")
         print(f"published {folder}/result")
     else:
         result.show(truncate=60)
+
+
+def _data_dir(spark: SparkSession, domain: str, options: argparse.Namespace) -> str:
+    """The input as a folder of Parquet tables. With --csv, the exports that are there are parsed into a new one."""
+    if not options.csv:
+        return options.input
+    if domain not in _JOBS:
+        raise SystemExit(f"--csv is for {', '.join(_JOBS)}")
+    folder = new_folder(spark, "typed")
+    for table in _JOBS[domain][1]:
+        if domain in _FILE_READERS:
+            write_once(_FILE_READERS[domain](spark, options.input), table_path(folder, table))
+        elif path := csv_files.export_path(spark, options.input, table):
+            write_once(csv_files.read_declared(spark, path, table.schema), table_path(folder, table))
+    return folder

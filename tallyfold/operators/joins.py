@@ -71,6 +71,11 @@ def lookup(
     return _join(_salted(facts, is_hot), _copied(dimension, is_hot), [*names, "_salt"], how, null_safe).drop("_salt")
 
 
+def replace_by_key(stored: DataFrame, delivered: DataFrame, key: Key) -> DataFrame:
+    """The `delivered` rows, of which each key has one, and all `stored` rows of other keys, repeats included."""
+    return lookup(stored, delivered.select(key), key, "left_anti").select(stored.columns).unionByName(delivered)
+
+
 @contextmanager
 def repeated_lookup(facts: DataFrame, key: str, like: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Yield an inner `lookup` of stored `facts` for a loop, in which every dimension is about as large as `like`.

@@ -12,8 +12,10 @@ from tallyfold.sources.storage import publish_all
 from tallyfold.sources.tables import LiteralRows, from_rows
 
 
-def run(sales: DataFrame, menu: DataFrame, members: DataFrame, output_dir: str) -> dict[str, DataFrame]:
-    """Publish all answers below `output_dir` and return them by name.
+def run(
+    sales: DataFrame, menu: DataFrame, members: DataFrame, output_dir: str, only: str | None = None
+) -> dict[str, DataFrame]:
+    """Publish all answers, or `only` one, below `output_dir` and return them by name.
 
     Dates are parsed and sign-ups merged once, into the tables `sales` and `members`, from which the answers are drawn.
     """
@@ -33,6 +35,7 @@ def run(sales: DataFrame, menu: DataFrame, members: DataFrame, output_dir: str)
             "member_ranking": loyalty.member_ranking(sales, menu, members),
         },
         output_dir,
+        only,
     )
 
 
@@ -44,6 +47,6 @@ def run_on_rows(
     return run(*tables, output_dir)
 
 
-def run_on_files(spark: SparkSession, folder: str, output_dir: str) -> dict[str, DataFrame]:
+def run_on_files(spark: SparkSession, folder: str, output_dir: str, only: str | None = None) -> dict[str, DataFrame]:
     """`run` on the three headerless CSV exports in `folder`."""
-    return run(*read_exports(spark, folder, *DINING_TABLES), output_dir)
+    return run(*read_exports(spark, folder, *DINING_TABLES), output_dir, only)

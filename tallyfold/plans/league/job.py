@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from tallyfold.plans.league import goals, standings
 from tallyfold.plans.league.model import TITLE_SEASONS, in_scope
-from tallyfold.sources.csv_files import read_match_files
+from tallyfold.sources.csv_files import read_lines, read_match_files
+from tallyfold.sources.landed import infer_schemas
 from tallyfold.sources.schemas import MATCHES
 from tallyfold.sources.storage import publish, publish_all
 
 
-def run(matches: DataFrame, output_dir: str) -> dict[str, DataFrame]:
-    """Publish all reports below `output_dir` and return them by name.
+def run(matches: DataFrame, output_dir: str, only: str | None = None) -> dict[str, DataFrame]:
+    """Publish all reports, or `only` one, below `output_dir` and return them by name.
 
     `headline` names each league's team with most titles, its tightest season and its best month. The standings are
     computed once, and the other tables are drawn from their published copy.
@@ -26,6 +27,7 @@ def run(matches: DataFrame, output_dir: str) -> dict[str, DataFrame]:
             "peak_months": goals.peak_months(top_flight),
         },
         output_dir,
+        only,
     )
     table = reports["standings"]
     title_years = table.where(F.col("season").between(*TITLE_SEASONS))
@@ -49,9 +51,15 @@ def run(matches: DataFrame, output_dir: str) -> dict[str, DataFrame]:
             "headline": headline,
         },
         output_dir,
+        only,
     )
 
 
-def run_on_files(spark: SparkSession, path: str, output_dir: str) -> dict[str, DataFrame]:
-    """`run` on CSV match files named after their leagues, which are parsed once and published as a typed table."""
-    return run(publish(read_match_files(spark, path), output_dir, MATCHES.name), output_dir)
+def run_on_files(spark: SparkSession, path: str, output_dir: str, only: str | None = None) -> dict[str, DataFrame]:
+    """`run` on CSV match files named after their leagues, which are parsed once and published as a typed table.
+
+    One more report, `file_schemas`, has the columns of every file with their inferred types.
+    """
+    lines = read_lines(spark, path, "matches", full_paths=True)
+    schemas = publish_all({"file_schemas": infer_schemas(lines)}, output_dir, only)
+    return run(publish(read_match_files(spark, path), output_dir, MATCHES.name), output_dir, only) | schemas

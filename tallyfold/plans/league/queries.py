@@ -5,15 +5,17 @@ Those that store something take an `output_dir`; without one they use a new fold
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfold.plans.league import elo, forecast, goals, job, records, standings, strengths
+from tallyfold.plans.league import delivery, elo, forecast, goals, job, odds, records, standings, strengths
 from tallyfold.plans.league.model import TABLE_SEASONS, TITLE_SEASONS, Seasons, in_scope, with_outcomes
 from tallyfold.sources import landed
 from tallyfold.sources.schemas import LANDED_LINES, MATCHES
 from tallyfold.sources.storage import new_folder, publish
-from tallyfold.sources.tables import read_table
+from tallyfold.sources.tables import read_table, read_tables
 
 
 def analysis_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -21,6 +23,12 @@ def analysis_job(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return job.run(read_table(spark, data_dir, MATCHES), output_dir or new_folder(spark, "league"))["headline"]
 
 
+def delivery_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge the landed match files into the history, renew the reports and return the tables of their seasons."""
+    tables = read_tables(spark, data_dir, MATCHES, LANDED_LINES)
+    return delivery.run(*tables, output_dir or new_folder(spark, "league"))["closed_seasons"]
+
+
 def load_matches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the landed match files as one typed table, whatever their column order."""
     rows = landed.matches(read_table(spark, data_dir, LANDED_LINES))
@@ -157,5 +165,10 @@ def result_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.result_forecast(read_table(spark, data_dir, MATCHES))
 
 
+def season_odds(spark: SparkSession, data_dir: str, season: int = 2017) -> DataFrame:
+    """Each team's chances of the title and of relegation at New Year of a season."""
+    return odds.season_odds(_top_flight(spark, data_dir, (season, season)), as_of=dt.date(season + 1, 1, 1))
+
+
 def _top_flight(spark: SparkSession, data_dir: str, seasons: Seasons = TABLE_SEASONS) -> DataFrame:
     return in_scope(read_table(spark, data_dir, MATCHES), seasons)

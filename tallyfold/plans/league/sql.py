@@ -1,6 +1,7 @@
 """What the league queries and extracts return, in DuckDB's SQL, stated with no regard for scale."""
 
 from tallyfold.functions.sql import rounded_ratio
+from tallyfold.sources.sql import LANDED_MATCHES, NEWEST_FIRST
 
 TOP_FLIGHT_MATCHES = "SELECT * FROM league_matches WHERE division = 'D1' AND season BETWEEN 2000 AND 2016"
 DECIDED_MATCHES = "SELECT * FROM league_matches WHERE home_team <> away_team AND result_code IN ('H', 'A', 'D')"
@@ -49,6 +50,36 @@ FULL_STANDINGS = f"""
     FROM ({HOME_RECORDS}) h JOIN ({AWAY_RECORDS}) a USING (league, season, team)
 """
 
+DELIVERY_JOB = f"""
+    WITH delivered AS (
+        SELECT * REPLACE (coalesce(result_code, 'ADH'[2 + sign(home_goals::BIGINT - away_goals)]) AS result_code)
+        FROM ({LANDED_MATCHES}) JOIN (SELECT file_name, line_no, landed_at FROM csv_lines) USING (file_name, line_no)
+        WHERE division || season || home_team || away_team IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY league, division, season, home_team, away_team {NEWEST_FIRST}) = 1
+    ),
+    merged AS (
+        FROM delivered UNION ALL BY NAME
+        FROM league_matches ANTI JOIN delivered USING (league, division, season, home_team, away_team)
+    ),
+    venues AS (
+        SELECT league, season, team, venue, sum(3 * won + tied) AS points, sum(scored) - sum(conceded) AS margin
+        FROM {sides("FROM merged WHERE division = 'D1'")} GROUP BY ALL
+    ),
+    ranked AS (
+        SELECT league, season, team, (h.points + a.points)::BIGINT AS total_points,
+               (h.margin + a.margin)::BIGINT AS goal_difference,
+               (rank() OVER (PARTITION BY league, season ORDER BY total_points DESC, goal_difference DESC NULLS LAST))
+                   ::INT AS team_rank
+        FROM venues h JOIN venues a USING (league, season, team) WHERE h.venue = 'home' AND a.venue = 'away'
+    )
+    SELECT *, team_rank >= max(team_rank) OVER (PARTITION BY league, season) - 1 AS relegated,
+           (SELECT team_rank FROM ranked p WHERE (p.league, p.team) = (r.league, r.team) AND p.season + 1 = r.season)
+               AS previous_rank,
+           (SELECT count(*) FROM ranked p
+            WHERE (p.league, p.team) = (r.league, r.team) AND p.season <= r.season AND p.team_rank = 1) AS titles
+    FROM ranked r SEMI JOIN (FROM delivered WHERE division = 'D1') USING (league, season)
+"""
+
 CHAMPIONS = f"""
     SELECT *, count(*) OVER (PARTITION BY league, team) AS titles
     FROM ({FULL_STANDINGS}) WHERE team_rank = 1 AND season <= 2010

@@ -13,7 +13,7 @@ from tallyfold.plans.retail.customers import frequent_customers
 from tallyfold.plans.retail.orders import by_status, large_orders
 from tallyfold.sources.csv_files import read_exports
 from tallyfold.sources.schemas import RETAIL_TABLES
-from tallyfold.sources.storage import publish, publish_all
+from tallyfold.sources.storage import publish_all
 
 
 def run(
@@ -24,10 +24,12 @@ def run(
     orders: DataFrame,
     items: DataFrame,
     output_dir: str,
+    only: str | None = None,
 ) -> dict[str, DataFrame]:
-    """Publish all reports below `output_dir` and return them by name; `headline` is one row of the main answers.
+    """Publish all reports, or `only` one, below `output_dir` and return them by name.
 
-    The lines are summed once by day and once by product, and most reports are drawn from those two small tables.
+    `headline` is one row of the main answers. The lines are summed once by day and once by product, and most reports
+    are drawn from those two small tables.
     """
     reports = publish_all(
         {
@@ -39,6 +41,7 @@ def run(
             "frequent_customers": frequent_customers(customers, orders, items),
         },
         output_dir,
+        only,
     )
     days, sold = reports["daily_totals"], reports["product_totals"]
     reports |= publish_all(
@@ -50,15 +53,16 @@ def run(
             "department_revenue": revenue.department_revenue(departments, categories, products, sold),
         },
         output_dir,
+        only,
     )
-    return reports | {"headline": publish(_headline(reports), output_dir, "headline")}
+    return reports | publish_all({"headline": _headline(reports)}, output_dir, only)
 
 
-def run_on_files(spark: SparkSession, folder: str, output_dir: str) -> dict[str, DataFrame]:
+def run_on_files(spark: SparkSession, folder: str, output_dir: str, only: str | None = None) -> dict[str, DataFrame]:
     """`run` on the six headerless CSV exports in `folder`, which are parsed once and published as typed tables."""
     names = [table.name for table in RETAIL_TABLES]
     typed = publish_all(dict(zip(names, read_exports(spark, folder, *RETAIL_TABLES))), output_dir)
-    return run(*typed.values(), output_dir)
+    return run(*typed.values(), output_dir, only)
 
 
 def _headline(reports: dict[str, DataFrame]) -> DataFrame:

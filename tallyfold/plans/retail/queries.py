@@ -11,6 +11,8 @@ from tallyfold.operators.ranking import rows_at_maximum
 from tallyfold.plans.retail import (
     baskets,
     customers,
+    delivery,
+    history,
     job,
     orders,
     predictions,
@@ -39,6 +41,12 @@ def insights_job(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return job.run(*read_tables(spark, data_dir, *RETAIL_TABLES), output_dir or new_folder(spark, "retail"))["headline"]
 
 
+def delivery_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge the landed files into the tables, renew all reports and return monthly revenue per department."""
+    tables = read_tables(spark, data_dir, *RETAIL_TABLES, LANDED_LINES)
+    return delivery.run(*tables, output_dir or new_folder(spark, "retail"))["monthly_department_revenue"]
+
+
 def load_order_items(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the landed order-line files as a typed table, malformed lines flagged."""
     rows = landed.order_items(read_table(spark, data_dir, LANDED_LINES))
@@ -56,6 +64,12 @@ def upsert_orders(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return orders.upsert(*read_tables(spark, data_dir, ORDERS, LANDED_LINES), output_dir or new_folder(spark, "orders"))
 
 
+def order_status_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish every status that each order has had, with the period in which it held."""
+    tables = read_tables(spark, data_dir, ORDERS, LANDED_LINES)
+    return history.publish_status_history(*tables, output_dir or new_folder(spark, "orders"))
+
+
 def integrity_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count and publish the rows that the revenue reports would drop, double or misprice."""
     return warehouse.audit(*read_tables(spark, data_dir, *RETAIL_TABLES), output_dir or new_folder(spark, "audit"))
@@ -114,7 +128,7 @@ def category_units(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """The slices of a pie chart of units by category."""
-    return category_units(spark, data_dir).drop("total_units").dropna(subset="unit_percent")
+    return category_units(spark, data_dir).dropna(subset="unit_percent")
 
 
 def department_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,6 +142,11 @@ def best_department(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.best_department(department_revenue(spark, data_dir))
 
 
+def best_net_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The department with most revenue once cancelled and suspect orders are left out."""
+    return revenue.best_department(department_revenue(spark, data_dir), by="net_revenue")
+
+
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue, units and orders per category, per department and overall."""
     return revenue.rollup(*read_tables(spark, data_dir, DEPARTMENTS, CATEGORIES, PRODUCTS, ORDERS, ITEMS))

@@ -1,7 +1,12 @@
 """What the retail queries and extracts return, in DuckDB's SQL, stated with plain joins and no regard for scale."""
 
 from tallyfold.functions.sql import parsed, rounded_ratio
-from tallyfold.sources.sql import NEWEST_ORDER_CHANGES
+from tallyfold.sources.sql import (
+    NEWEST_ITEM_CHANGES,
+    NEWEST_ORDER_CHANGES,
+    NEWEST_PRODUCT_CHANGES,
+    USABLE_ORDER_CHANGES,
+)
 
 # Orders with their day and month, lines paired with them with every repeat counted, and the same with repeats removed.
 _ORDERS = f"""(
@@ -53,9 +58,7 @@ CATEGORY_UNITS = f"""
           FROM {_PAIRED} {_PRODUCT} {_CATEGORY} GROUP BY ALL)
 """
 
-CATEGORY_SHARES = f"""
-    SELECT category_id, category_name, unit_percent FROM ({CATEGORY_UNITS}) WHERE unit_percent IS NOT NULL
-"""
+CATEGORY_SHARES = f"SELECT * FROM ({CATEGORY_UNITS}) WHERE unit_percent IS NOT NULL"
 
 DEPARTMENT_REVENUE = f"""
     SELECT department_id, department_name, {_REVENUE} AS total_revenue,
@@ -71,6 +74,11 @@ BEST_DEPARTMENT = f"""
     ORDER BY revenue_rank, department_id LIMIT 1
 """
 
+BEST_NET_DEPARTMENT = f"""
+    SELECT department_id, department_name, net_revenue FROM ({DEPARTMENT_REVENUE})
+    ORDER BY net_revenue DESC NULLS LAST, department_id LIMIT 1
+"""
+
 FREQUENT_CUSTOMERS = f"""
     SELECT customer_id, customer_fname, customer_lname,
            count(*) AS purchase_count, count(DISTINCT order_id) AS distinct_orders
@@ -96,6 +104,38 @@ UPSERT_ORDERS = f"""
     UNION ALL SELECT *, 'unchanged' FROM kept ANTI JOIN delivered USING (order_id)
 """
 
+_MERGED_TABLES = ", ".join(
+    f"merged_{table} AS (WITH delivered AS ({newest}) "
+    f"FROM delivered UNION FROM retail_{table} ANTI JOIN delivered USING ({key}))"
+    for table, key, newest in (
+        ("orders", "order_id", NEWEST_ORDER_CHANGES),
+        ("order_items", "order_item_id", NEWEST_ITEM_CHANGES),
+        ("products", "product_id", NEWEST_PRODUCT_CHANGES),
+    )
+)
+
+DELIVERY_JOB = f"""
+    WITH {_MERGED_TABLES}
+    SELECT date_trunc('month', {parsed("left(order_date, 10)", "DATE")})::DATE AS order_month, department_id,
+           count(*) AS line_count, count(DISTINCT order_id) AS order_count, {_REVENUE} AS total_revenue,
+           (sum(order_item_subtotal) FILTER (order_status NOT IN ('CANCELED', 'SUSPECTED_FRAUD')))::DECIMAL(28,2)
+               AS net_revenue
+    FROM merged_orders JOIN merged_order_items ON order_item_order_id = order_id
+    JOIN merged_products ON product_id = order_item_product_id {_CATEGORY} {_DEPARTMENT}
+    WHERE order_status IS NOT NULL GROUP BY 1, 2
+"""
+
+ORDER_STATUS_HISTORY = f"""
+    WITH versions AS (FROM ({USABLE_ORDER_CHANGES}) UNION BY NAME FROM retail_orders),
+    starts AS (
+        FROM versions WINDOW arrival AS (PARTITION BY order_id ORDER BY landed_at NULLS FIRST, file_name, line_no)
+        QUALIFY row_number() OVER arrival = 1 OR order_status IS DISTINCT FROM lag(order_status) OVER arrival
+    )
+    SELECT order_id, (row_number() OVER arrival)::INT AS period_no, order_status, landed_at AS valid_from,
+           lead(landed_at) OVER arrival AS valid_to, lead(order_id) OVER arrival IS NULL AS is_current
+    FROM starts WINDOW arrival AS (PARTITION BY order_id ORDER BY landed_at NULLS FIRST, file_name, line_no)
+"""
+
 INTEGRITY_AUDIT = f"""
     SELECT 'order_repeated' AS check_name, count(*) AS rows_checked, count(*) - count(DISTINCT order_id) AS rows_failed
     FROM retail_orders

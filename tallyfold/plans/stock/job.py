@@ -11,8 +11,8 @@ from tallyfold.sources.schemas import QUOTES
 from tallyfold.sources.storage import publish, publish_all
 
 
-def run(quotes: DataFrame, output_dir: str) -> dict[str, DataFrame]:
-    """Publish all reports below `output_dir` and return them by name; `headline` holds each symbol's main figures."""
+def run(quotes: DataFrame, output_dir: str, only: str | None = None) -> dict[str, DataFrame]:
+    """Publish all reports, or `only` one, and return them by name; `headline` holds each symbol's main figures."""
     return publish_all(
         {
             "input_profile": profile(quotes),
@@ -23,9 +23,10 @@ def run(quotes: DataFrame, output_dir: str) -> dict[str, DataFrame]:
             "headline": prices.headline(quotes),
         },
         output_dir,
+        only,
     )
 
 
-def run_on_files(spark: SparkSession, path: str, output_dir: str) -> dict[str, DataFrame]:
+def run_on_files(spark: SparkSession, path: str, output_dir: str, only: str | None = None) -> dict[str, DataFrame]:
     """`run` on CSV quote files named after their symbols, which are parsed once and published as a typed table."""
-    return run(publish(read_quote_files(spark, path), output_dir, QUOTES.name), output_dir)
+    return run(publish(read_quote_files(spark, path), output_dir, QUOTES.name), output_dir, only)

@@ -19,10 +19,10 @@ from tallyfold.operators.summaries import describe
 _CENT_COLUMNS = {"open": "open_price", "high": "high_price", "low": "low_price", "close": "close_price"}
 
 
-def in_cents(quotes: DataFrame) -> DataFrame:
-    """(symbol, trade_date, open, high, low, close, adjusted, volume), prices in cents and null where unusable."""
+def in_cents(quotes: DataFrame, *others: str) -> DataFrame:
+    """(symbol, trade_date, open, high, low, close, adjusted, volume) and `others`; prices in cents, or null."""
     prices = (to_cents(raw).alias(name) for name, raw in {**_CENT_COLUMNS, "adjusted": "adj_close"}.items())
-    return quotes.select("symbol", "trade_date", *prices, "volume")
+    return quotes.select("symbol", "trade_date", *prices, "volume", *others)
 
 
 def summary(quotes: DataFrame) -> DataFrame:
@@ -44,20 +44,20 @@ def normalize(quotes: DataFrame) -> DataFrame:
 
 def headline(quotes: DataFrame, close_below: int | Decimal = 60, high_above: int | Decimal = 80) -> DataFrame:
     """Per symbol: its rows, mean close, volume extremes, and how often it passed each of two price levels."""
-    low_days = F.count_if(F.col("close") < close_below * 100)
+    return in_cents(quotes).groupBy("symbol").agg(*headline_figures(close_below, high_above))
+
+
+def headline_figures(close_below: int | Decimal = 60, high_above: int | Decimal = 80) -> list[Column]:
+    """The aggregates of `headline`, for any grouping of quotes `in_cents`."""
     high_days = F.count_if(F.col("high") > high_above * 100)
-    return (
-        in_cents(quotes)
-        .groupBy("symbol")
-        .agg(
-            F.count("*").alias("row_count"),
-            _mean_close().alias("mean_close"),
-            F.max("volume").alias("max_volume"),
-            F.min("volume").alias("min_volume"),
-            low_days.alias(f"days_close_below_{close_below}"),
-            percent(high_days, F.count("*")).alias(f"percent_high_above_{high_above}"),
-        )
-    )
+    return [
+        F.count("*").alias("row_count"),
+        _mean_close().alias("mean_close"),
+        F.max("volume").alias("max_volume"),
+        F.min("volume").alias("min_volume"),
+        F.count_if(F.col("close") < close_below * 100).alias(f"days_close_below_{close_below}"),
+        percent(high_days, F.count("*")).alias(f"percent_high_above_{high_above}"),
+    ]
 
 
 def yearly_max_high(quotes: DataFrame) -> DataFrame:

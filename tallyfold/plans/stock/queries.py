@@ -8,11 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfold.operators.summaries import profile
-from tallyfold.plans.stock import job, prices, series
+from tallyfold.plans.stock import delivery, job, peers, prices, series
 from tallyfold.sources import landed
 from tallyfold.sources.schemas import LANDED_LINES, QUOTES
 from tallyfold.sources.storage import new_folder, publish
-from tallyfold.sources.tables import read_table
+from tallyfold.sources.tables import read_table, read_tables
 
 
 def analysis_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -20,6 +20,12 @@ def analysis_job(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return job.run(read_table(spark, data_dir, QUOTES), output_dir or new_folder(spark, "stock"))["headline"]
 
 
+def delivery_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge the landed quote files into the history, renew all reports and return each symbol's figures per year."""
+    tables = read_tables(spark, data_dir, QUOTES, LANDED_LINES)
+    return delivery.run(*tables, output_dir or new_folder(spark, "stock"))["yearly_figures"]
+
+
 def load_quotes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the landed quote files as a typed table."""
     rows = landed.quotes(read_table(spark, data_dir, LANDED_LINES))
@@ -106,6 +112,16 @@ def market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.market_beta(read_table(spark, data_dir, QUOTES))
 
 
+def correlated_peers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each symbol, the five others whose daily returns move most like its own."""
+    return peers.correlated_peers(read_table(spark, data_dir, QUOTES))
+
+
+def crossover_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holding each symbol only while its 20-day mean is above its 50-day mean, against holding it throughout."""
+    return series.crossover_backtest(read_table(spark, data_dir, QUOTES))
+
+
 def range_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast and actual daily price range from 2016 on."""
     return series.range_forecast(read_table(spark, data_dir, QUOTES))

@@ -74,6 +74,34 @@ def rolling_indicators(quotes: DataFrame) -> DataFrame:
     )
 
 
+def crossover_backtest(quotes: DataFrame, short_days: int = 20, long_days: int = 50) -> DataFrame:
+    """The growth from holding each symbol only while its short mean close is above its long one, and throughout.
+
+    A day is decided by the trading days before it, in whole cents and so exactly. A trade is a run of held days.
+    """
+
+    def total(days: int) -> Column:
+        return F.lag("cents_so_far").over(_by_day()) - F.lag("cents_so_far", days + 1, 0).over(_by_day())
+
+    held = F.col("held")
+    return (
+        daily_closes(quotes)
+        .withColumns({"day_no": F.row_number().over(_by_day()), "cents_so_far": F.sum("close").over(_so_far())})
+        .withColumn("held", total(short_days) * long_days > total(long_days) * short_days)
+        .withColumn("log_factor", F.log(F.col("close") / F.lag("close").over(_by_day())))
+        .where(F.col("day_no") > long_days)
+        .withColumn("bought", held & ~F.lag(held, 1, False).over(_by_day()))
+        .groupBy("symbol")
+        .agg(
+            F.count("*").alias("tested_days"),
+            F.count_if(held).alias("held_days"),
+            F.count_if("bought").alias("trades"),
+            F.exp(F.sum(F.when(held, F.col("log_factor")).otherwise(0))).alias("strategy_growth"),
+            F.exp(F.sum("log_factor")).alias("holding_growth"),
+        )
+    )
+
+
 def max_drawdown(quotes: DataFrame) -> DataFrame:
     """Each symbol's deepest fall from an earlier peak, with the days of the peak, the trough and the recovery."""
     day, close, peak = F.col("trade_date"), F.col("close"), F.col("peak")

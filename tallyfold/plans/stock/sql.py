@@ -2,6 +2,7 @@
 
 from tallyfold.functions.sql import rounded_price, rounded_ratio
 from tallyfold.plans.profiling import TABLE_PROFILE
+from tallyfold.sources.sql import NEWEST_FIRST, USABLE_QUOTES
 
 # The quotes rounded to cents, and each symbol's trading days with their returns.
 ROUNDED = f"""(
@@ -29,6 +30,21 @@ ANALYSIS_JOB = f"""
     FROM {ROUNDED} GROUP BY ALL
 """
 
+DELIVERY_JOB = f"""
+    WITH delivered AS (
+        FROM ({USABLE_QUOTES}) QUALIFY row_number() OVER (PARTITION BY symbol, trade_date {NEWEST_FIRST}) = 1
+    ),
+    merged AS (FROM delivered UNION ALL BY NAME FROM stock_prices ANTI JOIN delivered USING (symbol, trade_date))
+    SELECT symbol, year(trade_date)::INT AS year_num, count(*) AS row_count, count(file_name) AS landed_rows,
+           {_MEAN_CLOSE} AS mean_close, max(high_price) AS max_high, max(volume) AS max_volume,
+           min(volume) AS min_volume, count(*) FILTER (close_price < 60) AS days_close_below_60,
+           100 * count(*) FILTER (high_price > 80) / count(*) AS percent_high_above_80
+    FROM (
+        SELECT * REPLACE ({rounded_price("high_price")} AS high_price, {rounded_price("close_price")} AS close_price)
+        FROM merged
+    ) GROUP BY 1, 2
+"""
+
 MEAN_CLOSE = f"SELECT symbol, mean_close FROM ({ANALYSIS_JOB})"
 
 VOLUME_EXTREMES = f"SELECT symbol, max_volume, min_volume FROM ({ANALYSIS_JOB})"
@@ -129,6 +145,27 @@ MAX_DRAWDOWN = f"""
     FROM troughs t JOIN days d USING (symbol) GROUP BY ALL
 """
 
+CROSSOVER_BACKTEST = f"""
+    WITH tested AS (
+        SELECT *, 5 * sum(close_price) OVER ({_BY_DAY} ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING)
+                  > 2 * sum(close_price) OVER ({_BY_DAY} ROWS BETWEEN 50 PRECEDING AND 1 PRECEDING) AS held
+        FROM {_DAYS} QUALIFY row_number() OVER ({_BY_DAY}) > 50
+    )
+    SELECT symbol, count(*) AS tested_days, count(*) FILTER (held) AS held_days, count(*) FILTER (bought) AS trades,
+           product(if(held, 1 + daily_return, 1)) AS strategy_growth, product(1 + daily_return) AS holding_growth
+    FROM (SELECT *, held AND NOT lag(held, 1, false) OVER ({_BY_DAY}) AS bought FROM tested) GROUP BY symbol
+"""
+
+# The correlation of every comparable pair, which the chosen peers are measured against.
+PAIR_CORRELATIONS = f"""
+    WITH returns AS (FROM {_DAYS} WHERE daily_return IS NOT NULL)
+    SELECT a.symbol, b.symbol AS peer_symbol, count(*) AS shared_days,
+           corr(a.daily_return, b.daily_return) AS correlation
+    FROM returns a JOIN returns b ON a.trade_date = b.trade_date AND a.symbol <> b.symbol GROUP BY 1, 2
+    HAVING shared_days >= 200 AND min(a.daily_return) < max(a.daily_return)
+       AND min(b.daily_return) < max(b.daily_return)
+"""
+
 MARKET_BETA = f"""
     SELECT symbol, count(*) AS return_days, covar_samp(daily_return, market) / nullif(var_samp(market), 0) AS beta,
            if(var_samp(market) > 0 AND var_samp(daily_return) > 0, corr(daily_return, market), NULL) AS correlation

@@ -20,7 +20,7 @@ ALL_TABLES = (*LOADED_TABLES, LANDED_LINES)
 # With these, small tables take the routes of large ones: no broadcasts, and no merging of shuffle partitions.
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
-_SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int"}
+_SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
 def arrow_table(schema: StructType, rows: Iterable[Sequence]) -> pa.Table:

@@ -27,3 +27,9 @@ def test_a_running_session_keeps_its_settings(spark, sample_dir):
     zone = spark.conf.get("spark.sql.session.timeZone")
     main(["query", "retail.order_count", sample_dir])
     assert spark.conf.get("spark.sql.session.timeZone") == zone
+
+
+def test_a_query_can_start_from_just_the_exports_that_it_needs(spark, tmp_path):
+    (tmp_path / "Orders.csv").write_text("1,2013-08-05,7,COMPLETE\n2,2013-08-05,7,COMPLETE\n")
+    main(["query", "retail.order_count", "--csv", str(tmp_path), str(tmp_path / "out")])
+    assert read_published(spark, f"{tmp_path}/out/retail.order_count", "result").first().order_count == 2

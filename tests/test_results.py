@@ -28,8 +28,8 @@ _WITHOUT_SQL = {
     "retail": """households product_centrality category_itemsets distinct_buyers order_value_quantiles heavy_products
                  fraud_scores customer_segments demand_forecast product_recommendations""",
     "dining": "active_customers return_probability",
-    "league": "elo_ratings team_strengths result_forecast",
-    "stock": "range_forecast",
+    "league": "elo_ratings team_strengths result_forecast season_odds",
+    "stock": "range_forecast correlated_peers",
 }
 
 
