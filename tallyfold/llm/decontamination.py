@@ -17,7 +17,6 @@ from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,7 +59,7 @@ def find_leaks(
         if words <= matching.words_per_index:
             return docs.withColumn(into, once_per_row(_search(text, items, matching)))
 
-        items = keep(running_totals(items, ["item"], words_so_far=F.col("words")))
+        items = keep(running_totals(items, ["item"], keep, words_so_far=F.col("words")))
         digest, hits = F.sha2(text, 256), []
         for first in range(1, words + 1, matching.words_per_index):
             part = items.where(F.col("words_so_far").between(first, first + matching.words_per_index - 1))

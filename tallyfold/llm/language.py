@@ -47,7 +47,7 @@ class Contest(NamedTuple):
 
 
 class LanguageModel(NamedTuple):
-    """The contest of the families, whose options are the contests of their languages, and a row of weights a machine."""
+    """The contest of the families, whose options are the contests of their languages, and the machines' weights."""
 
     families: Contest
     weights: np.ndarray
@@ -154,8 +154,8 @@ def _train_machine(examples: pa.Table) -> pa.Table:
     """A machine with squared hinge loss and cost 1, by dual coordinate descent (Hsieh et al., 2008)."""
     examples = examples.sort_by([(name, "ascending") for name in ("place", "lang", "variant")])
     rows = [
-        (np.frombuffer(row["indices"], np.int32).astype(np.intp), np.frombuffer(row["values"], np.float32) * row["sign"])
-        for row in examples.to_pylist()
+        (np.frombuffer(indices, np.int32).astype(np.intp), np.frombuffer(values, np.float32) * sign)
+        for indices, values, sign in zip(*(examples[name].to_pylist() for name in ("indices", "values", "sign")))
     ]
     weights, duals = np.zeros(2**_FEATURE_BITS, np.float32), [0.0] * len(rows)
     shuffler = np.random.default_rng(0)

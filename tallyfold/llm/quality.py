@@ -105,7 +105,9 @@ def _terms(texts: list[str]) -> np.ndarray:
 
 
 def _shape(character: str) -> int:
-    return ord("A" if character.isupper() else "a" if character.isalpha() else "0" if character.isdigit() else character)
+    if character.isalpha():
+        return ord("A" if character.isupper() else "a")
+    return ord("0" if character.isdigit() else character)
 
 
 def _recurrences(words: np.ndarray, word_counts: np.ndarray) -> np.ndarray:

@@ -42,9 +42,9 @@ SELECT *, (
     WHERE ends_with('.' || l.host, '.' || r.host) AND starts_with(l.path, r.path)) AS rule
 FROM located l"""
 
-VERBATIM_LEAKS = r"""
-WITH docs AS (SELECT doc_id, regexp_replace(replace(lower(text), 'ß', 'ss'), '[^\pL\pN]', '', 'g') AS text FROM documents),
-items AS (SELECT regexp_replace(replace(lower(text), 'ß', 'ss'), '[^\pL\pN]', '', 'g') AS text FROM benchmark)
+_LETTERS = r"regexp_replace(replace(lower(text), 'ß', 'ss'), '[^\pL\pN]', '', 'g')"
+VERBATIM_LEAKS = f"""
+WITH docs AS (SELECT doc_id, {_LETTERS} AS text FROM documents), items AS (SELECT {_LETTERS} AS text FROM benchmark)
 SELECT doc_id, EXISTS (SELECT 1 FROM items WHERE contains(docs.text, items.text)) AS contaminated FROM docs"""
 
 SECRET_COUNTS = """

@@ -104,9 +104,8 @@ def segment(name: str, log_chances: Mapping[str, float], unseen: float) -> list[
     """
     best, starts = [0.0], [0]
     for end in range(1, len(name) + 1):
-        scores = [
-            best[start] + log_chances.get(name[start:end], unseen - (end - start) * math.log(10)) for start in range(end)
-        ]
+        last_words = (name[start:end] for start in range(end))
+        scores = [best[-len(word)] + log_chances.get(word, unseen - len(word) * math.log(10)) for word in last_words]
         best.append(max(scores))
         starts.append(scores.index(best[-1]))
     words, end = [], len(name)
@@ -122,8 +121,8 @@ def _host_and_path() -> dict[str, Column]:
 
 
 def _longest_rule(rules: Sequence[Rule]) -> Column:
-    longest_first = sorted(rules, key=lambda rule: -len(rule.host + rule.path))
-    listed = F.array(*(F.struct(*map(F.lit, (r.host + r.path, r.verdict, f".{r.host}", r.path))) for r in longest_first))
+    entries = [(rule.host + rule.path, rule.verdict, f".{rule.host}", rule.path) for rule in rules]
+    listed = F.array(*(F.struct(*map(F.lit, entry)) for entry in sorted(entries, key=lambda entry: -len(entry[0]))))
     listed = listed.cast("array<struct<name: string, verdict: string, suffix: string, prefix: string>>")
     host, path = F.concat(F.lit("."), "host"), F.col("path")
     return F.get(F.filter(listed, lambda rule: host.endswith(rule.suffix) & path.startswith(rule.prefix)), 0)

@@ -1,6 +1,6 @@
 """Exact top-k search by inner product, with columnar branch-and-bound (de Vries et al., 2002).
 
-Queries and candidates are cut into blocks of bounded size, and each pair of blocks is one tile of work. A tile holds its
+Queries and candidates are cut into blocks of bounded size, and each pair of blocks is a tile of work. A tile holds its
 candidates vertically, a row per dimension, and adds up scores a few dimensions at a time. The dimensions still to come
 can add no more than the product of the two vectors' remaining norms, so whatever can no longer reach a query's k-th
 best score is dropped, and the survivors are compacted.

@@ -52,7 +52,7 @@ def test_damaged_parts(spark):
 
 def test_any_role_and_text_is_read_back_exactly(spark):
     chance = random.Random(1)
-    fragments = [*"[]<>/\\\n$s", "INST", "[/INST]", "[INST]", "</s>", "<\\/s>", "[/ROLE]", "[END]", "[REPLY]", "<image>"]
+    fragments = [*"[]<>/\\\n$s", *"INST [/INST] [INST] </s> <\\/s> [/ROLE] [END] [REPLY] <image>".split()]
     texts = [*ODD_TEXTS * 3, *("".join(chance.choices(fragments, k=chance.randint(1, 8))) for _ in range(600))]
     roles = ["system", "user", "assistant", "assistant", "tool", "[/ROLE]x[END]", None]
     rows = [(turn % 40, turn, chance.choice(roles), text) for turn, text in enumerate(texts)]
@@ -71,7 +71,7 @@ def test_any_role_and_text_is_read_back_exactly(spark):
 
 
 def test_tied_repeated_and_unnumbered_turns_have_a_fixed_order(spark):
-    rows = [(1, None, "user", "d"), (1, 0, "user", "c"), (1, 0, "user", "b"), (1, 0, "user", "b"), (1, 0, "system", "z")]
+    rows = [(1, None, "user", "d"), (1, 0, "user", "c"), *[(1, 0, "user", "b")] * 2, (1, 0, "system", "z")]
     assert_rows(
         chat.format_conversations(text_turns(spark, rows)).select("formatted"),
         [("<s>[SYS]z[/SYS][INST]b[/INST][INST]b[/INST][INST]c[/INST][INST]d[/INST]",)],

@@ -36,7 +36,7 @@ def test_the_index_finds_all_fingerprints_within_the_radius_and_no_others(radius
     flips = (sum(1 << bit for bit in chance.sample(range(64), chance.randint(0, radius + 2))) for _ in range(2000))
     probes = [chance.choice(known) ^ flip for flip in flips]
     assert HammingIndex(np.array(known, np.uint64), radius).near(np.array(probes, np.uint64)) == {
-        (i, j) for i, probe in enumerate(probes) for j, other in enumerate(known) if (probe ^ other).bit_count() <= radius
+        (i, j) for i, one in enumerate(probes) for j, other in enumerate(known) if (one ^ other).bit_count() <= radius
     }
 
 

@@ -62,7 +62,7 @@ def test_one_row_of_each_class_stays_with_all_its_columns(spark, monkeypatch, mo
     chance = random.Random(2)
     first, second, third = (prose(chance, 80) for _ in range(3))
     staying = [(1, first + " end", "a"), (3, second, "a"), (3, third, None), (None, "no id", "a"), (7, None, "a")]
-    going = [(2, first, "a"), (None, first, "a"), (3, second, "a"), (3, second, "b"), (None, "no id", "a"), (8, "", "a")]
+    going = [(2, first, "a"), (None, first, "a"), (3, second, "b"), (8, "", "a"), staying[1], staying[3]]
     docs = frame(spark, "doc_id bigint, text string, source string", going + staying)
     kept = drop_near_duplicates(with_clashing_columns(docs, "key row digest class_id"))
     assert_rows(kept, [(*row, *["extra"] * 4) for row in staying])

@@ -16,7 +16,7 @@ DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars big
 
 
 def write_inputs(spark, folder, rows, item):
-    docs = frame(spark, DOCUMENTS, [(doc_id, text, lang, None, text and len(text) or None) for doc_id, text, lang in rows])
+    docs = frame(spark, DOCUMENTS, [(doc_id, text, lang, None, len(text or "") or None) for doc_id, text, lang in rows])
     docs = with_clashing_columns(docs, "score lang_pred key row leaks before after length draw")
     docs.write.parquet(f"{folder}/documents.parquet")
     frame(spark, "item_id bigint, text string", [(1, item)]).write.parquet(f"{folder}/benchmark.parquet")
