@@ -30,24 +30,37 @@ _LONGEST_CACHED_WORD = 64
 def count_tokens(docs: DataFrame, model_path: str | None = None, text: str = "text") -> DataFrame:
     """`docs` with `n_tokens`: the number of pieces in the best unigram segmentation of each whole text.
 
-    Pieces, scores, normalisation and byte fallback come from a SentencePiece model file. A model that was built for
-    BPE is read as a unigram vocabulary too, and its counts are then not those of BPE merging. Control strings such as
-    `<s>` are ordinary text. Null and empty texts have 0 tokens, every row stays, repeated or not, and an existing
-    `n_tokens` column is replaced. Nothing is shuffled.
+    Pieces, scores, normalisation and byte fallback come from a SentencePiece model file; see `unigram_scores`. Control
+    strings such as `<s>` are ordinary text. Null and empty texts have 0 tokens, every row stays, repeated or not, and
+    an existing `n_tokens` column is replaced. Nothing is shuffled.
     """
     model = docs.sparkSession.sparkContext.broadcast(tokenizer_file(model_path, "piece_bpe_32k.model"))
 
     def prepare() -> Callable[[list[str]], list[int]]:
         tokenizer = sentencepiece.SentencePieceProcessor(model_proto=model.value)
-        ids = range(tokenizer.vocab_size())
-        reserved = (tokenizer.is_control, tokenizer.is_unknown, tokenizer.is_unused, tokenizer.is_byte)
-        scores = {tokenizer.id_to_piece(i): tokenizer.get_score(i) for i in ids if not any(f(i) for f in reserved)}
-        count = piece_counter(scores, byte_fallback=any(map(tokenizer.is_byte, ids)))
+        byte_fallback = any(map(tokenizer.is_byte, range(tokenizer.vocab_size())))
+        count = piece_counter(unigram_scores(tokenizer), byte_fallback)
         return lambda texts: [count(tokenizer.normalize(each)) for each in texts]
 
     return docs.withColumn("n_tokens", map_texts(text, "long", prepare))
 
 
+def unigram_scores(tokenizer: sentencepiece.SentencePieceProcessor) -> dict[str, float]:
+    """The log chance of every ordinary piece.
+
+    A unigram model holds these. A BPE model holds whole numbers instead, the order of its merges, and its pieces get
+    the chances that Zipf's law gives their ranks. The counts are then exact for that unigram tokenizer, and only near
+    those of BPE merging. These scores are multiples of 1/16, so that their sums, and hence ties, are exact.
+    """
+    reserved = (tokenizer.is_control, tokenizer.is_unknown, tokenizer.is_unused, tokenizer.is_byte)
+    ordinary = (i for i in range(tokenizer.vocab_size()) if not any(is_kind(i) for is_kind in reserved))
+    scores = {tokenizer.id_to_piece(i): tokenizer.get_score(i) for i in ordinary}
+    if not all(score.is_integer() for score in scores.values()):
+        return scores
+    harmonic = sum(1 / rank for rank in range(1, len(scores) + 1))
+    return {piece: -round(16 * math.log(rank * harmonic)) / 16 for rank, piece in enumerate(scores, 1)}
+
+
 def piece_counter(scores: Mapping[str, float], byte_fallback: bool) -> Callable[[str], int]:
     """A function that counts the pieces of a normalised text.
 

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from tokenizers.models import Unigram
 
 from tallyfold.llm.text import tokenizer_file
-from tallyfold.llm.token_counts import count_tokens, piece_counter
+from tallyfold.llm.token_counts import count_tokens, piece_counter, unigram_scores
 from tests.llm.support import ODD_TEXTS, SYLLABLES, corpus, plan_of, prose, values, with_clashing_columns
 
 
@@ -32,16 +32,30 @@ def test_a_tie_goes_to_the_longest_last_piece_even_if_that_takes_more_pieces():
     assert piece_counter(scores, byte_fallback=False)("abcd") == 3
 
 
-def test_counts_equal_those_of_a_full_unigram_tokenizer(spark):
-    model = sentencepiece.SentencePieceProcessor(model_proto=tokenizer_file(None, "piece_bpe_32k.model"))
-    tokenizer = unigram_tokenizer({model.id_to_piece(i): model.get_score(i) for i in range(259, 32000)}, True)
+@pytest.fixture(scope="module")
+def unigram_model():
+    """The default vocabulary as a SentencePiece unigram model file."""
+    schema = pytest.importorskip("sentencepiece.sentencepiece_model_pb2")
+    original = tokenizer_file(None, "piece_bpe_32k.model")
+    scores = unigram_scores(sentencepiece.SentencePieceProcessor(model_proto=original))
+    model = schema.ModelProto.FromString(original)
+    model.trainer_spec.model_type = schema.TrainerSpec.UNIGRAM
+    for piece in model.pieces:
+        piece.score = scores.get(piece.piece, 0.0)
+    return model.SerializeToString()
+
+
+@pytest.mark.parametrize("from_unigram_file", [True, False])
+def test_counts_equal_those_of_the_unigram_encoder(spark, unigram_model, tmp_path, from_unigram_file):
+    (tmp_path / "unigram.model").write_bytes(unigram_model)
+    tokenizer = sentencepiece.SentencePieceProcessor(model_proto=unigram_model)
     chance = random.Random(1)
-    texts = [*ODD_TEXTS, "two  spaces,   three <s> </s>\n", *[prose(chance, 300, lang) for lang in SYLLABLES] * 2]
+    texts = [*ODD_TEXTS, "two  spaces,   three <s> </s>\n", *[prose(chance, 3000, lang) for lang in SYLLABLES] * 2]
 
-    counted = count_tokens(with_clashing_columns(corpus(spark, texts), "n_tokens value"))
-    assert values(counted, "n_tokens") == [len(tokenizer.tokenize(model.normalize(text or ""))) for text in texts]
-    assert counted.columns == ["doc_id", "text", "n_tokens", "value"]
-    assert "Exchange" not in plan_of(counted)
+    docs = with_clashing_columns(corpus(spark, texts), "n_tokens value")
+    counted = count_tokens(docs, str(tmp_path / "unigram.model") if from_unigram_file else None)
+    assert values(counted, "n_tokens") == [len(tokenizer.encode(text or "")) for text in texts]
+    assert counted.columns == docs.columns and "Exchange" not in plan_of(counted)
 
 
 def test_empty_table(spark):
