@@ -25,7 +25,7 @@ from tallyfold.llm.simhash import HammingIndex, window_fingerprints
 from tallyfold.llm.text import map_texts, plain_words, run_hashes
 from tallyfold.operators.joins import lookup
 from tallyfold.operators.ranking import running_totals
-from tallyfold.sources.storage import materialize, scratch_tables
+from tallyfold.sources.storage import Scratch, materialize, scratch_tables
 
 _LEAKS = "array<struct<item_id: long, similarity: double, first_word: long>>"
 
@@ -82,7 +82,7 @@ def _unused_name() -> str:
     return f"leaks_{uuid.uuid4().hex}"
 
 
-def _weighted_items(benchmark: DataFrame, width: int, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _weighted_items(benchmark: DataFrame, width: int, keep: Scratch) -> DataFrame:
     """Per item its number of `words`, its `window` size, its two `prints`, and the `weights` of its shingles."""
 
     def sketch(item: str) -> tuple | None:

@@ -9,14 +9,14 @@ from __future__ import annotations
 
 import math
 import string
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.operators.joins import lookup
-from tallyfold.sources.storage import materialize, scratch_tables
+from tallyfold.sources.storage import Scratch, materialize, scratch_tables
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -128,9 +128,7 @@ def _longest_rule(rules: Sequence[Rule]) -> Column:
     return F.get(F.filter(listed, lambda rule: host.endswith(rule.suffix) & path.startswith(rule.prefix)), 0)
 
 
-def _words(
-    addresses: DataFrame, word_counts: DataFrame, keywords: Sequence[str], keep: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
+def _words(addresses: DataFrame, word_counts: DataFrame, keywords: Sequence[str], keep: Scratch) -> DataFrame:
     """(address, words). Each distinct name is split once, given the counts of just those words that occur in it."""
     names_in_url = F.regexp_extract_all(F.lower(F.concat("host", "path")), F.lit(_NAME), 0)
     uses = addresses.select("address", F.posexplode(names_in_url).alias("place", "name"))
@@ -161,7 +159,7 @@ def _words(
     )
 
 
-def _block_chances(bags: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _block_chances(bags: DataFrame, keep: Scratch) -> DataFrame:
     """(address, chance) by naive Bayes on the bags of words, trained on all whose `blocked` is not null."""
     tokens = bags.select("address", "blocked", F.explode("words").alias("word"))
     by_verdict = (F.count_if(F.col("blocked")).alias(BLOCK), F.count_if(~F.col("blocked")).alias(ALLOW))
