@@ -5,6 +5,8 @@ The number of links never grows, and chains shrink geometrically, so a chain of
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from tallyfold.operators.joins import lookup
 from tallyfold.sources.storage import materialize, scratch_tables
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
     """From undirected `links` (node, other): each node with the smallest node of its component, as (node, root).
 
     The roots themselves get no row.
@@ -26,7 +28,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             relinked = keep(_small_star(_large_star(current), current), slot="links")
             current = relinked.drop("moved")
             if relinked.where("moved").isEmpty():
-                return materialize(current)
+                return store(current)
 
 
 def _large_star(links: DataFrame) -> DataFrame:
