@@ -147,7 +147,8 @@ class KeyedTable:
             return write(rows.to(self._schema), buckets=1)
         with _cached(rows.to(self._schema)) as counted:
             # With powers of two, a key's bucket in a small folder follows from that in a large one.
-            return write(counted, min(2 ** (counted.count() // self._bucket_rows).bit_length(), _MOST_BUCKETS))
+            buckets = min(2 ** (counted.count() // self._bucket_rows).bit_length(), _MOST_BUCKETS)
+            return write(counted.coalesce(buckets), buckets)
 
     def _load(self, folder: _Folder, buckets: Sequence[int] | None = None) -> DataFrame:
         paths = [folder.path]

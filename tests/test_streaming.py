@@ -134,6 +134,12 @@ def test_a_small_batch_reads_a_small_share_of_a_long_history(spark, tmp_path):
     assert_rows(table.read().groupBy("total").count(), [(1, 49_998), (21, 2), (20, 1)])
 
 
+def test_a_new_key_may_fall_in_a_bucket_that_was_never_written(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "key bigint, total bigint", ["key"], bucket_rows=1)
+    table.replace(spark.range(100).selectExpr("0L AS key", "id AS total"), 0)
+    assert_rows(table.rows_before(1, frame(spark, "key bigint", [(1,)])), [])
+
+
 def test_a_stream_keeps_its_result_when_its_history_is_in_buckets(spark, messy_dir, tmp_path):
     job = VisitStreaks(spark, str(tmp_path / "state"), bucket_rows=100)
     for part in range(2):
