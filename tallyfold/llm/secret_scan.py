@@ -57,9 +57,12 @@ def find_secrets(
     """`docs` with `secrets`: the (kind, start, end) of every finding in code points, the end exclusive.
 
     The kinds are those of `PATTERNS`, and `random` for a string of at least `min_length` key characters that fails the
-    token test under the tiktoken rank file and is not already inside a finding. Findings of different kinds may
-    overlap; they are ordered by start and then by kind in the order just given. Null and empty texts have none, every
-    row stays, and an existing `secrets` column is replaced. Nothing is shuffled.
+    token test under the tiktoken rank file. Kinds are judged independently and may overlap, so an assigned value that
+    is also random is likelier a real key than a placeholder. Findings are ordered by start and then by kind in the
+    order just given.
+
+    Texts of any length are scanned whole, and null and empty ones have no findings. Every row stays, repeated or not,
+    an empty table stays empty, and an existing `secrets` column is replaced. Nothing is shuffled.
     """
     spans = "array<struct<kind: string, start: long, end: long>>"
     return docs.withColumn(
@@ -109,14 +112,13 @@ def _scan(
         encoding = tiktoken.Encoding("secrets", pat_str=_BPE_SPLIT, mergeable_ranks=ranks, special_tokens={})
 
         def spans(whole: str) -> list[Span]:
-            known = sorted(_pattern_spans(whole), key=itemgetter(1))
             random = [
                 (RANDOM, *match.span())
-                for match in _outside(key_like.finditer(whole), known)
+                for match in key_like.finditer(whole)
                 if not _is_harmless(match)
                 and len(match[0]) < max_chars_per_token * len(encoding.encode_ordinary(match[0]))
             ]
-            return sorted(known + random, key=itemgetter(1))
+            return sorted([*_pattern_spans(whole), *random], key=itemgetter(1))
 
         return lambda texts: [report(each, spans(each)) for each in texts]
 
@@ -131,17 +133,6 @@ def _pattern_spans(text: str) -> Iterator[Span]:
                 yield kind, start, end
 
 
-def _outside(matches: Iterator[re.Match], spans: list[Span]) -> Iterator[re.Match]:
-    """The matches that no span contains. Both come in the order of their starts."""
-    passed = covered_to = 0
-    for match in matches:
-        while passed < len(spans) and spans[passed][1] <= match.start():
-            covered_to = max(covered_to, spans[passed][2])
-            passed += 1
-        if match.end() > covered_to:
-            yield match
-
-
 def _is_harmless(match: re.Match) -> bool:
     lead = match.string[max(match.start() - _LEAD_LENGTH, 0) : match.start()]
     return bool(_HARMLESS_LEAD.search(lead) or _HARMLESS_FORM.fullmatch(match[0]))

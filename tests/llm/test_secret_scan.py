@@ -21,6 +21,7 @@ def findings(spark, texts):
 def test_patterns_at_their_limits(spark):
     cases = {
         "🙂 Api_Key' : 'madeup-value'": [("assign", 14, 26)],
+        "secret: q7Zx2KpV9wLm4RtY8bNc3HdJ": [("assign", 8, 32), ("random", 8, 32)],
         "password=only-eleven": [],
         "password=\tmadeup-value": [],
         "ſecret=madeup-value": [],
