@@ -59,7 +59,7 @@ def format_conversations(
 
     Rows go by turn, null last, then by role and content; repeated rows each count. Rows without a conv_id form one
     conversation. A null role, text or list of parts is empty, a part of unknown type is read as text, and other columns
-    are ignored.
+    are ignored. An empty table gives no rows.
     """
     segment = F.floor(F.col("turn") / turns_per_segment) if turns_per_segment else F.lit(0).cast("long")
     role = F.coalesce("role", F.lit(""))

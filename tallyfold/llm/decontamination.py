@@ -50,8 +50,9 @@ def find_leaks(
     ignored.
 
     Null and empty texts have no leaks. Items shorter than a shingle match nothing, and repeated items count once. Every
-    row stays, and an existing column named `into` is replaced. A benchmark too large for one index takes a pass over
-    the documents for each part and a join of what they found, with the same result.
+    row stays, repeated or not, either table may be empty, and an existing column named `into` is replaced. A benchmark
+    too large for one index takes a pass over the documents for each part and a join of what they found, with the same
+    result.
     """
     with scratch_tables(docs.sparkSession) as keep:
         items = keep(_weighted_items(benchmark, matching.shingle_words, keep))

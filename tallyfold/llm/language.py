@@ -94,7 +94,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
 
     The score is the chance of the family against its best rival times that of the language against its best rival. A
     text that is null or has no letter is `und` with score 0, as is every text if the model knows no language. Every row
-    stays, ties go to the earlier code, and nothing is shuffled.
+    stays, repeated or not, an empty table stays empty, ties go to the earlier code, and nothing is shuffled.
     """
     guess = _guess(docs, model, text)
     return docs.withColumns({"lang_pred": guess["lang"], "score": guess["score"]})

@@ -68,7 +68,8 @@ def score_quality(docs: DataFrame, model: QualityModel, neighbours: int = 15, te
 
     All examples that tie for the last of the `neighbours` places vote, and none without positive similarity does. A
     null text is an empty one. A text that resembles no example gets the share of label 1, or 0.5 if nothing was
-    labelled. Every row stays, columns of the two names are replaced, and nothing is shuffled.
+    labelled. Every row stays, repeated or not, and an empty table stays empty. Columns of the two names are replaced,
+    and nothing is shuffled.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
 

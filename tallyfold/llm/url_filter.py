@@ -65,7 +65,8 @@ def judge_urls(
 
     The host follows the first `://`, with A to Z in lower case, and the path ends before any `?` or `#`. Both are empty
     for a null URL or one without `://`. The longest rule that fits decides, and of equally long ones the first. Without
-    one, `rule` is null and the URL is blocked if its `block_chance` is above a half. Every row stays.
+    one, `rule` is null and the URL is blocked if its `block_chance` is above a half. Every row stays, repeated or not
+    and with a URL of any length, and an empty table stays empty.
 
     Names are split by `word_counts` (word, count). The classifier learns from `examples` (url, verdict). Without them
     it starts from the `keywords`: each distinct URL of `pages` is an example, blocked if it has one of these words. If
