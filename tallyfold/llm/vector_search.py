@@ -43,7 +43,8 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = 5, bl
     Both tables are (vec_id, vector) with integer components; other columns are ignored. Ties go to the smaller id, and
     a candidate with the query's own id is left out. Repeated rows each count, as queries and as candidates. Shorter
     vectors are padded with zeros. A row takes no part if its id, its vector or a component is null, or if the vector's
-    norm is 2**31 or more, since scores might then not fit a long. A block holds about `block_values` components.
+    norm is 2**31 or more, since scores might then not fit a long. If either table is empty, so is the result. A block
+    holds about `block_values` components.
     """
     queries, candidates = _numbered(queries), _numbered(candidates)
     (query_rows, query_width), (candidate_rows, candidate_width) = _shape(queries), _shape(candidates)
@@ -72,8 +73,11 @@ def search_tile(
 ) -> np.ndarray:
     """The `k` best candidates of each query, as three rows: the query's position, the candidate's id and the score.
 
-    Candidates are taken in strips that start narrow, so that there soon is a score to beat.
+    Candidates are taken in strips that start narrow, so that there soon is a score to beat. They go in order of id, so
+    a later one that only ties is dropped as well, and a large group of equal vectors costs no more than others.
     """
+    by_id = np.argsort(candidate_ids)
+    candidates, candidate_ids = candidates[by_id], candidate_ids[by_id]
     largest = math.prod(np.linalg.norm(vectors, axis=1).max(initial=0) for vectors in (queries, candidates))
     exact_type = np.float64 if largest < 2.0**52 else np.int64
     queries, candidates = (np.ascontiguousarray(vectors.T, exact_type) for vectors in (queries, candidates))
@@ -82,17 +86,17 @@ def search_tile(
     found = [np.empty((3, 0), np.int64)]
     for first in range(0, len(query_ids), _QUERIES_PER_SCAN):
         batch = slice(first, first + _QUERIES_PER_SCAN)
-        best, to_beat = found[0], np.full(len(query_ids[batch]), np.iinfo(np.int64).min, exact_type)
+        best, needed = found[0], np.full(len(query_ids[batch]), np.iinfo(np.int64).min, exact_type)
         strip = slice(0, _FIRST_STRIP)
         while strip.start < len(candidate_ids):
             rows, columns, scores = _survivors(
-                queries[:, batch], query_rest[:, batch], candidates[:, strip], candidate_rest[:, strip], to_beat
+                queries[:, batch], query_rest[:, batch], candidates[:, strip], candidate_rest[:, strip], needed
             )
             ids = candidate_ids[strip][columns]
             best = np.hstack([best, np.stack([rows, ids, scores.astype(np.int64)])[:, ids != query_ids[batch][rows]]])
             best = best[:, np.lexsort((best[1], -best[2], best[0]))]
             places = np.arange(best.shape[1]) - np.searchsorted(best[0], best[0])
-            to_beat[best[0, places == k - 1]] = best[2, places == k - 1]
+            needed[best[0, places == k - 1]] = best[2, places == k - 1] + 1
             best = best[:, places < k]
             strip = slice(strip.stop, strip.stop + min(strip.stop, _WIDEST_STRIP))
         found.append(best + [[first], [0], [0]])
@@ -100,16 +104,16 @@ def search_tile(
 
 
 def _survivors(
-    queries: np.ndarray, query_rest: np.ndarray, candidates: np.ndarray, candidate_rest: np.ndarray, to_beat: np.ndarray
+    queries: np.ndarray, query_rest: np.ndarray, candidates: np.ndarray, candidate_rest: np.ndarray, needed: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query, candidate and score of the pairs that score at least `to_beat`. Vectors are columns."""
+    """Query, candidate and score of the pairs that score at least `needed`. Vectors are columns."""
     starts = range(0, len(queries), _DIMENSIONS_PER_STEP)
     steps = enumerate(slice(start, start + _DIMENSIONS_PER_STEP) for start in starts)
 
     partial = np.zeros((queries.shape[1], candidates.shape[1]), queries.dtype)
     for step, dimensions in steps:
         partial += queries[dimensions].T @ candidates[dimensions]
-        alive = partial + np.outer(query_rest[step], candidate_rest[step]) >= to_beat[:, None]
+        alive = partial + np.outer(query_rest[step], candidate_rest[step]) >= needed[:, None]
         if np.count_nonzero(alive) < _SPARSE_SHARE * alive.size:
             break
 
@@ -117,7 +121,7 @@ def _survivors(
     scores = partial[rows, columns]
     for step, dimensions in steps:
         scores += np.einsum("dp,dp->p", queries[dimensions, rows], candidates[dimensions, columns])
-        alive = scores + query_rest[step, rows] * candidate_rest[step, columns] >= to_beat[rows]
+        alive = scores + query_rest[step, rows] * candidate_rest[step, columns] >= needed[rows]
         rows, columns, scores = rows[alive], columns[alive], scores[alive]
     return rows, columns, scores
 
