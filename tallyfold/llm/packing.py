@@ -7,8 +7,6 @@ on its rank among the pieces of its length. The result is that of best-fit decre
 
 from __future__ import annotations
 
-import os
-import re
 from bisect import bisect_left, insort
 from collections.abc import Callable, Mapping
 from typing import NamedTuple
@@ -17,18 +15,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer
 
 from tallyfold.llm.text import map_texts, tokenizer_file
+from tallyfold.llm.token_ids import ID_TYPE, encoder
 from tallyfold.sources.storage import materialize
 
-_ID_TYPE = np.dtype("<u4")
-_SPACE_BEFORE_WORD = re.compile(r" (?=\S)")
-_CACHED_CHARACTERS = 2**23
+# The larger a chunk of texts, the smaller the share of its words that are distinct.
+_CHUNK_BYTES = 2**24
 
 
 class Run(NamedTuple):
-    """`slots` places for the pieces of one length from `first_rank` on, `per_sequence` in each of adjacent sequences."""
+    """`slots` places for pieces of one length from `first_rank` on, `per_sequence` in each of adjacent sequences."""
 
     length: int
     first_rank: int
@@ -49,18 +47,18 @@ def cut_into_pieces(
     other columns are ignored.
     """
     vocabulary = docs.sparkSession.sparkContext.broadcast(tokenizer_file(tokenizer_path, "byte_bpe_50k.json"))
-    end, full = np.array([end_id], _ID_TYPE).tobytes(), capacity * _ID_TYPE.itemsize
+    end, full = np.array([end_id], ID_TYPE).tobytes(), capacity * ID_TYPE.itemsize
 
     def cut(ids: bytes) -> list[tuple[int, bytes]]:
         stops = range(len(ids) % full or full, len(ids) + 1, full)
-        return [(start // _ID_TYPE.itemsize, ids[start:stop]) for start, stop in zip([0, *stops], stops)]
+        return [(start // ID_TYPE.itemsize, ids[start:stop]) for start, stop in zip([0, *stops], stops)]
 
     def prepare() -> Callable[[list[str]], list]:
-        encode = _encoder(Tokenizer.from_buffer(vocabulary.value))
+        encode = encoder(Tokenizer.from_buffer(vocabulary.value))
         return lambda texts: [cut(ids + end) for ids in encode(texts)]
 
-    pieces = map_texts("text", "array<struct<start: long, ids: binary>>", prepare)
-    length = (F.length("cut.ids") / _ID_TYPE.itemsize).cast("long")
+    pieces = map_texts("text", "array<struct<start: long, ids: binary>>", prepare, _CHUNK_BYTES)
+    length = (F.length("cut.ids") / ID_TYPE.itemsize).cast("long")
     numbered = docs.select("doc_id", F.posexplode_outer(pieces).alias("piece", "cut"))
     return numbered.select("doc_id", "piece", "cut.start", length.alias("length"), "cut.ids")
 
@@ -147,47 +145,3 @@ def _ranked_within_length(pieces: DataFrame) -> DataFrame:
     before = pieces.groupBy("length", "block").agg(F.sum(F.count("*")).over(earlier_blocks).alias("before"))
     in_block = F.row_number().over(Window.partitionBy("length", "block").orderBy(F.xxhash64("row")))
     return pieces.join(before, ["length", "block"]).withColumn("rank", F.zeroifnull("before") + in_block - 1)
-
-
-def _encoder(tokenizer: Tokenizer) -> Callable[[list[str]], list[bytes]]:
-    """A function from texts to their ids."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a task on every core.
-    tokenizer.encode_special_tokens = True
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def whole(texts: list[str]) -> list[bytes]:
-        encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, _ID_TYPE).tobytes() for encoding in encodings]
-
-    if not _splits_before_words(tokenizer):
-        return whole
-
-    cache: dict[str, bytes] = {}
-    cached_characters = 0
-
-    def word_by_word(text: str) -> bytes:
-        nonlocal cached_characters
-        if cached_characters > _CACHED_CHARACTERS:
-            cache.clear()
-            cached_characters = 0
-        head, *words = _SPACE_BEFORE_WORD.split(text)
-        new = list(set(words).difference(cache))
-        head_ids, *new_ids = whole([head, *[" " + word for word in new]])
-        cache.update(zip(new, new_ids))
-        cached_characters += sum(map(len, new))
-        return head_ids + b"".join(map(cache.__getitem__, words))
-
-    return lambda texts: [word_by_word(text) for text in texts]
-
-
-def _splits_before_words(tokenizer: Tokenizer) -> bool:
-    """Whether a space before a word always starts a token, so that each distinct word needs encoding only once."""
-    splitter = tokenizer.pre_tokenizer
-    return (
-        isinstance(splitter, pre_tokenizers.ByteLevel)
-        and splitter.use_regex
-        and not splitter.add_prefix_space
-        and tokenizer.normalizer is None
-        and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
-    )

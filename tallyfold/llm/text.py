@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-_CHUNK_BYTES = 2**19
-_CHUNK_ROWS = 256
+# A short text counts as this long, which bounds the rows of a chunk as well as its bytes.
+_LEAST_TEXT_BYTES = 2**11
 _ODD_FACTOR = 0x9E3779B97F4A7C15
 
 
@@ -23,7 +23,9 @@ def tokenizer_file(path: str | None, default_name: str) -> bytes:
     return Path(path or Path(os.environ["TOKENIZER_DIR"], default_name)).read_bytes()
 
 
-def map_texts(text: Column | str, data_type: str, prepare: Callable[[], Callable[[list[str]], Sequence]]) -> Column:
+def map_texts(
+    text: Column | str, data_type: str, prepare: Callable[[], Callable[[list[str]], Sequence]], chunk_bytes: int = 2**19
+) -> Column:
     """A column with one value of `data_type` per text. A null text is passed on as an empty one.
 
     Each task calls `prepare` once, and the function that it returns on one chunk of whole texts after another. Working
@@ -37,7 +39,7 @@ def map_texts(text: Column | str, data_type: str, prepare: Callable[[], Callable
         compute = None
         for batch in batches:
             compute = compute or prepare()
-            for texts in _chunks(batch):
+            for texts in _chunks(batch, chunk_bytes):
                 yield pa.array(compute(texts), arrow_type)
 
     return per_text(F.coalesce(text, F.lit("")).cast("binary"))
@@ -107,13 +109,13 @@ def hashed_words(texts: list[str], in_word: Callable[[str], bool]) -> tuple[np.n
     return np.add.reduceat(terms, firsts), lengths, np.diff(np.searchsorted(starts, np.cumsum(sizes)), prepend=0)
 
 
-def _chunks(batch: pa.Array) -> Iterator[list[str]]:
+def _chunks(batch: pa.Array, chunk_bytes: int) -> Iterator[list[str]]:
     texts, size = [], 0
     for value in batch:
         encoded = value.as_py()
         texts.append(encoded.decode(errors="replace"))
-        size += len(encoded)
-        if size >= _CHUNK_BYTES or len(texts) == _CHUNK_ROWS:
+        size += max(len(encoded), _LEAST_TEXT_BYTES)
+        if size >= chunk_bytes:
             yield texts
             texts, size = [], 0
     if texts:
