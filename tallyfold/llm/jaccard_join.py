@@ -7,12 +7,14 @@
    and the prefix is shortened until that estimate meets the target recall.
 4. Texts that share a node are verified exactly. They are put in blocks of bounded size, near copies together, and only
    blocks that share a node meet. No list of pairs is ever written, and a group of any size is spread over tasks.
+5. In a group too large for one block, the texts that lie close enough to its centre are linked to each other by the
+   triangle inequality. Their links are counted rather than compared, so a tight group costs only linear work.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from functools import reduce
 from typing import NamedTuple
 
@@ -22,13 +24,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.functions.parsing import once_per_row
-from tallyfold.llm.minhash import FULL_DEPTH, TILE_RESULT, bits_below, compare_tile, shingle_set, signature
+from tallyfold.llm.minhash import FULL_DEPTH, TILE_RESULT, bits_below, compare_tile, jaccard, shingle_set, signature
 from tallyfold.operators.components import connected_components
 from tallyfold.operators.joins import lookup
 from tallyfold.operators.ranking import first_rows
-from tallyfold.sources.storage import materialize, scratch_tables
-
-Keep = Callable[[DataFrame], DataFrame]
+from tallyfold.sources.storage import Scratch, materialize, scratch_tables
 
 _SHINGLES_PER_BLOCK = 2**20
 _MOST_BROADCAST_KEYS = 10**6
@@ -64,9 +64,10 @@ def jaccard_join(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     connected set of rows and is named by its smallest doc_id.
 
     A text shorter than a shingle is one shingle, so null, empty and blank texts form one class. Repeated rows each
-    count, as do rows whose id is null or repeated. Other columns are ignored.
+    count, as do rows whose id is null or repeated. Other columns are ignored, and an empty table stays empty.
     """
-    return _classified(docs, forest).select("doc_id", "class_id", "n_links", "class_size")
+    with scratch_tables(docs.sparkSession) as keep:
+        return materialize(_classified(docs, forest, keep).select("doc_id", "class_id", "n_links", "class_size"))
 
 
 def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
@@ -76,13 +77,10 @@ def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFram
         return F.concat(digest, F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")).alias("key")
 
     # A row that stays is only set aside if it is repeated, id and all, and then one of its repeats is put back.
-    set_aside = materialize(
-        _classified(docs, forest)
-        .where(F.col("class_size") > 1)
-        .groupBy(key(F.col("digest")), "stays")
-        .count()
-        .where(~F.col("stays") | (F.col("count") > 1))
-    )
+    with scratch_tables(docs.sparkSession) as keep:
+        duplicates = _classified(docs, forest, keep).where(F.col("class_size") > 1)
+        fates = duplicates.groupBy(key(F.col("digest")), "stays").count()
+        set_aside = materialize(fates.where(~F.col("stays") | (F.col("count") > 1)))
     keyed = docs.select(key(_digest()), F.struct("*").alias("row"))
     repeated = _filter_by_keys(keyed, set_aside.where("stays").select("key"), "left_semi")
     put_back = first_rows(repeated, "key", [F.col("row").cast("string")])
@@ -100,40 +98,40 @@ def _filter_by_keys(texts: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     return lookup(texts, keys, keys.columns, how)
 
 
-def _classified(docs: DataFrame, forest: Forest) -> DataFrame:
-    """The stored result of the join, with each row's `digest` and whether it is the one that `stays` of its class."""
-    with scratch_tables(docs.sparkSession) as keep:
-        signed = once_per_row(signature("text", forest.shingle_words, forest.trees))
-        rows = keep(docs.select("doc_id", _digest().alias("digest"), signed.alias("signature")))
-        texts = keep(
-            rows.groupBy("digest")
-            .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.first("signature").alias("any"))
-            .select(F.monotonically_increasing_id().alias("text_id"), "digest", "first_id", "copies", "any.*")
-        )
-        classes = keep(_classes(texts, _search(docs, texts, forest, keep), keep))
-        is_leader = (F.col("digest") == F.col("leader.digest")) & F.col("doc_id").eqNullSafe(F.col("leader.first_id"))
-        return materialize(
-            lookup(rows.drop("signature"), classes, "digest", "left").select(
-                "doc_id",
-                "digest",
-                F.coalesce("leader.first_id", "doc_id").alias("class_id"),
-                F.zeroifnull("n_links").alias("n_links"),
-                F.coalesce("class_size", F.lit(1)).alias("class_size"),
-                (F.col("leader").isNull() | is_leader).alias("stays"),
-            )
-        )
-
-
-def _search(docs: DataFrame, texts: DataFrame, forest: Forest, keep: Keep) -> DataFrame:
+def _classified(docs: DataFrame, forest: Forest, keep: Scratch) -> DataFrame:
+    """The result of the join, with each row's `digest` and whether it is the one that `stays` of its class."""
+    signed = once_per_row(signature("text", forest.shingle_words, forest.trees))
+    rows = keep(docs.select("doc_id", _digest().alias("digest"), signed.alias("signature")))
+    texts = keep(
+        rows.groupBy("digest")
+        .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.first("signature").alias("any"))
+        .select(F.monotonically_increasing_id().alias("text_id"), "digest", "first_id", "copies", "any.*")
+    )
+    classes = keep(_classes(texts, _search(docs, texts, forest, keep), keep))
+    is_leader = (F.col("digest") == F.col("leader.digest")) & F.col("doc_id").eqNullSafe(F.col("leader.first_id"))
+    return lookup(rows.drop("signature"), classes, "digest", "left").select(
+        "doc_id",
+        "digest",
+        F.coalesce("leader.first_id", "doc_id").alias("class_id"),
+        F.zeroifnull("n_links").alias("n_links"),
+        F.coalesce("class_size", F.lit(1)).alias("class_size"),
+        (F.col("leader").isNull() | is_leader).alias("stays"),
+    )
+
+
+def _search(docs: DataFrame, texts: DataFrame, forest: Forest, keep: Scratch) -> DataFrame:
     """Climb the trees until the target recall is reached, and return the results of all tiles on the way."""
     shortest = forest.depth_for({forest.threshold: 1})
     leaves = keep(_leaves_with_company(texts, shortest))
     sets = keep(_shingle_sets(docs, keep(texts.join(leaves, "text_id", "left_semi")), forest))
-    threshold, results, found = forest.threshold, [], Counter()
+    threshold, found = forest.threshold, Counter()
 
     depths = range(FULL_DEPTH, FULL_DEPTH + 1)
-    while depths:
-        tiles = _visits(leaves, depths, forest, keep).join(sets, "text_id").groupBy("low_block", "high_block")
+    members, homes = _neighbourhoods(leaves, depths, keep)
+    cores = _cores(homes, sets, forest, keep)
+    results = [] if cores is None else [_links_within(cores)]
+    while True:
+        tiles = _visits(members, homes, cores, forest, keep).join(sets, "text_id").groupBy("low_block", "high_block")
         results.append(keep(tiles.applyInArrow(lambda tile: compare_tile(tile, depths, threshold), TILE_RESULT)))
         for percent, links in results[-1].select(F.explode("by_percent")).groupBy("key").sum("value").collect():
             found[max(percent / 100, threshold)] += links
@@ -141,7 +139,9 @@ def _search(docs: DataFrame, texts: DataFrame, forest: Forest, keep: Keep) -> Da
         # A link that had a chance p of being found stands for 1 / p links. With none to go by, assume the hardest.
         estimated = {similarity: n / forest.chance(similarity, depths.start) for similarity, n in found.items()}
         depths = range(forest.depth_for(estimated or {threshold: 1}), depths.start)
-    return reduce(DataFrame.union, results)
+        if not depths:
+            return reduce(DataFrame.union, results)
+        members, homes = _neighbourhoods(leaves, depths, keep)
 
 
 def _leaves_with_company(texts: DataFrame, depth: int) -> DataFrame:
@@ -172,39 +172,80 @@ def _shingle_sets(docs: DataFrame, texts: DataFrame, forest: Forest) -> DataFram
     )
 
 
-def _visits(leaves: DataFrame, depths: range, forest: Forest, keep: Keep) -> DataFrame:
-    """Each text's `block`, once for every `other_block` that it shares a node with. A pair of blocks is a tile."""
+def _neighbourhoods(leaves: DataFrame, depths: range, keep: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The members (node, text_id) of the nodes at which texts first meet at these depths, and each one's `home`.
+
+    A text goes to the smallest text that it shares a node with, and on to that one's smallest, so near copies mostly
+    end up at the same home. Any homes would give the same links; these keep the number of visits low.
+    """
     below = leaves.withColumn("node", F.xxhash64("tree", F.shiftright("path", bits_below(depths.start))))
     branch = F.shiftright("path", bits_below(depths.stop)) if depths.stop <= FULL_DEPTH else F.col("text_id")
     forks = (
         below.groupBy("node")
-        .agg(F.min("text_id").alias("home"), (F.min(branch) != F.max(branch)).alias("has_new_pairs"))
-        .where("has_new_pairs")
+        .agg(F.min("text_id").alias("via"), F.count("*").alias("crowd"), (F.min(branch) != F.max(branch)).alias("new"))
+        .where("new")
     )
-    members = keep(lookup(below, forks, "node").select("node", "text_id", "size", "home"))
+    members = keep(lookup(below, forks, "node").select("node", "text_id", "size", "via", "crowd"), slot="members")
+    nearest = keep(members.groupBy("text_id", "size").agg(F.min("via").alias("via"), F.sum("crowd").alias("company")))
+    homes = lookup(nearest, nearest.select("text_id", "via").toDF("via", "home"), "via")
+    return members.select("node", "text_id"), keep(homes, slot="homes")
+
 
-    # Near copies mostly agree on the smallest text that they share a node with, and so come to lie in the same blocks.
-    homes = members.groupBy("text_id").agg(F.min("home").alias("home"), F.max("size").alias("size"))
+def _crowded(homes: DataFrame, forest: Forest) -> DataFrame:
+    """The homes that need several blocks: how many, as `parts`, and as their `centre` the text with most company."""
     load = F.greatest(F.count("*") / forest.texts_per_block, F.sum("size") / _SHINGLES_PER_BLOCK)
-    crowded = homes.groupBy("home").agg(F.ceil(load).alias("parts")).where(F.col("parts") > 1)
-    block = F.xxhash64("home", F.pmod(F.xxhash64("text_id"), F.col("parts")))
-    blocks = lookup(homes, crowded, "home", "left", key_source=members).select("text_id", block.alias("block"))
-    placed = keep(members.join(blocks, "text_id").select("node", "text_id", "block"))
+    sized = homes.groupBy("home").agg(F.ceil(load).alias("parts"), F.max_by("text_id", "company").alias("centre"))
+    return sized.where(F.col("parts") > 1)
+
+
+def _cores(homes: DataFrame, sets: DataFrame, forest: Forest, keep: Scratch) -> DataFrame | None:
+    """(text_id, centre, copies) of the texts within half the allowed Jaccard distance of a crowded home's centre."""
+    crowded = keep(_crowded(homes, forest))
+    if crowded.isEmpty():
+        return None
+    centres = keep(crowded.join(sets.select("text_id", "shingles").toDF("centre", "central"), "centre"))
+    residents = lookup(homes, crowded, "home", "left_semi").join(sets, "text_id")
+    is_close = jaccard("shingles", "central") > (1 + forest.threshold) / 2
+    close = lookup(residents, centres, "home", key_source=homes).where(is_close)
+    return keep(close.select("text_id", "centre", "copies"))
+
+
+def _links_within(cores: DataFrame) -> DataFrame:
+    """What comparing all texts of each core would return."""
+    sized = lookup(cores, cores.groupBy("centre").agg(F.sum("copies").alias("rows")), "centre")
+    results = sized.select("text_id", "centre", F.col("rows") - F.col("copies"), F.lit(None))
+    return results.toDF("text_id", "root", "links", "by_percent")
+
+
+def _visits(members: DataFrame, homes: DataFrame, cores: DataFrame | None, forest: Forest, keep: Scratch) -> DataFrame:
+    """Each text's `block`, once for every `other_block` of the homes that it shares a node with.
+
+    A pair of blocks is a tile. A core is a home of its own, marked by a negative number, and does not visit itself.
+    """
+    if cores is not None:
+        homes = keep(homes.join(cores, "text_id", "left").withColumn("home", F.coalesce(-1 - F.col("centre"), "home")))
+    address = F.struct("home", F.coalesce("parts", F.lit(1)).alias("parts")).alias("own")
+    housed = lookup(homes, _crowded(homes, forest).drop("centre"), "home", "left").select("text_id", address)
+    placed = keep(members.join(housed, "text_id"), slot="placed")
 
-    present = placed.groupBy("node").agg(F.collect_set("block").alias("blocks"))
+    block = F.xxhash64("own.home", F.pmod(F.xxhash64("text_id"), F.col("own.parts")))
     pair = ("block", "other_block")
     return (
-        lookup(placed, present, "node")
-        .select("text_id", "block", F.explode("blocks").alias("other_block"))
-        .distinct()
+        lookup(placed, placed.groupBy("node").agg(F.collect_set("own").alias("present")), "node")
+        .groupBy("text_id", "own")
+        .agg(F.array_distinct(F.flatten(F.collect_list("present"))).alias("present"))
+        .withColumn("other", F.explode("present"))
+        .where((F.col("own.home") >= 0) | (F.col("other") != F.col("own")))
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("other.parts") - 1)))
+        .select("text_id", block.alias("block"), F.xxhash64("other.home", "part").alias("other_block"))
         .withColumns({"low_block": F.least(*pair), "high_block": F.greatest(*pair)})
     )
 
 
-def _classes(texts: DataFrame, tile_results: DataFrame, keep: Keep) -> DataFrame:
+def _classes(texts: DataFrame, tile_results: DataFrame, keep: Scratch) -> DataFrame:
     """The texts that have a copy or a link, each with its `n_links` and its class's size and `leader`."""
     links = tile_results.groupBy("text_id").agg(F.sum("links").alias("links"))
-    roots = connected_components(tile_results.select(F.col("text_id").alias("node"), F.col("root").alias("other")))
+    roots = connected_components(tile_results.select("text_id", "root").toDF("node", "other"), keep)
     members = keep(
         texts.join(links, "text_id", "left")
         .withColumn("n_links", F.col("copies") - 1 + F.zeroifnull("links"))

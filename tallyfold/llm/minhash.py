@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from tallyfold.llm.text import hashed_words, map_texts, run_hashes
 
@@ -43,6 +44,18 @@ def shingle_set(text: str, width: int) -> Column:
     return map_texts(text, "binary", lambda: lambda texts: [np.unique(s).tobytes() for s in _shingles(texts, width)])
 
 
+def jaccard(shingles: str, others: str) -> Column:
+    """The similarity of two columns of `shingle_set`."""
+
+    @F.udf("double", useArrow=True)
+    def similarity(left: bytes, right: bytes) -> float:
+        both = np.frombuffer(left + right, np.uint64)
+        union = len(np.unique(both))
+        return (len(both) - union) / union
+
+    return similarity(shingles, others)
+
+
 def compare_tile(tile: pa.Table, depths: range, threshold: float) -> pa.Table:
     """Verify the pairs of a tile whose longest shared prefix in any tree has one of the `depths`.
 

@@ -49,6 +49,20 @@ def test_links_and_classes_equal_those_of_all_pairs(spark):
     assert_rows(result, compare_all_pairs(rows))
 
 
+def test_a_tight_group_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    visits, original = [], joins._visits
+
+    def counting(*arguments):
+        visits.append((rows := original(*arguments)).count())
+        return rows
+
+    monkeypatch.setattr(joins, "_visits", counting)
+    page = prose(random.Random(3), 100)
+    docs = corpus(spark, [f"{page} {number % 3000}" for number in range(4000)])
+    assert_rows(jaccard_join(docs).drop("doc_id"), [(0, 3999, 4000)] * 4000)
+    assert sum(visits) == 0
+
+
 def test_the_prefix_is_shortened_as_far_as_the_links_call_for():
     forest = Forest()
     assert [forest.depth_for(links) for links in ({0.95: 1}, {0.95: 9, 0.8: 1}, {0.8: 1})] == [8, 7, 6]
