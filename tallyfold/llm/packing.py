@@ -21,8 +21,8 @@ from tallyfold.llm.text import map_texts, tokenizer_file
 from tallyfold.llm.token_ids import ID_TYPE, encoder
 from tallyfold.sources.storage import materialize
 
-# The larger a chunk of texts, the smaller the share of its words that are distinct.
-_CHUNK_BYTES = 2**24
+# The encoder looks through all the words that it knows for each chunk, so its chunks are larger than usual.
+_CHUNK_BYTES = 3 * 2**20
 
 
 class Run(NamedTuple):

@@ -8,11 +8,13 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+_BATCH_BYTES = 2**23
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # A short text counts as this long, which bounds the rows of a chunk as well as its bytes.
 _LEAST_TEXT_BYTES = 2**11
 _ODD_FACTOR = 0x9E3779B97F4A7C15
@@ -30,7 +32,13 @@ def map_texts(
 
     Each task calls `prepare` once, and the function that it returns on one chunk of whole texts after another. Working
     memory thus follows the chunk size or the longest text, whatever batch size the session uses.
+
+    Spark holds several copies of each batch that it sends to Python, all outside its heap. A session that sets no limit
+    of its own for them is given one of 8 MiB.
     """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, str(_BATCH_BYTES))
     spark_type = DataType.fromDDL(data_type)
     arrow_type = to_arrow_type(spark_type)
 
@@ -41,6 +49,8 @@ def map_texts(
             compute = compute or prepare()
             for texts in _chunks(batch, chunk_bytes):
                 yield pa.array(compute(texts), arrow_type)
+            # Arrow would keep what it has freed, and a worker outlives its task.
+            pa.default_memory_pool().release_unused()
 
     return per_text(F.coalesce(text, F.lit("")).cast("binary"))
 

@@ -1,4 +1,4 @@
-"""Encoding a chunk of texts with a tokenizer, each distinct word only once where that gives the same ids."""
+"""Encoding chunks of texts with a tokenizer, each distinct word only once where that gives the same ids."""
 
 from __future__ import annotations
 
@@ -16,6 +16,7 @@ ID_TYPE = np.dtype("<u4")
 # The bytes that no white space begins with in UTF-8.
 _OPENS_WORD = (np.arange(256) > 0x20) & ~np.isin(np.arange(256), (0xC2, 0xE1, 0xE2, 0xE3))
 _WORDS_PER_CALL = 256
+_REMEMBERED_BYTES = 12 * 2**20
 
 
 def encoder(tokenizer: Tokenizer) -> Callable[[list[str]], list[bytes]]:
@@ -34,22 +35,29 @@ def encoder(tokenizer: Tokenizer) -> Callable[[list[str]], list[bytes]]:
     # A byte-level token has one character for each byte that it stands for.
     token_sizes = np.array([len(tokenizer.id_to_token(i) or "") for i in range(tokenizer.get_vocab_size())])
 
-    def encode_distinct_words(texts: list[str]) -> list[bytes]:
-        words, first_words = _words([text.encode() for text in texts])
-        coded = words.dictionary_encode()
-        distinct, edges = _contents(coded.dictionary)
-
-        # Words that start with their space can be encoded many at a time, and their ids told apart by size.
+    def encode_each(words: pa.Array) -> pa.Array:
+        """Words that start with their space are encoded many at a time, and their ids then told apart by size."""
+        joined, edges = _contents(words)
         starts = edges[:-1]
-        is_cut = ~np.isin(starts, _spaces_before_words(distinct)) | (np.arange(len(starts)) % _WORDS_PER_CALL == 0)
-        calls = pairwise([*starts[is_cut], edges[-1]])
-        ids = np.concatenate([encode(""), *(encode(distinct[start:end].decode()) for start, end in calls)])
-        id_edges = ID_TYPE.itemsize * np.searchsorted(np.cumsum(token_sizes[ids]), edges, side="right")
-
-        all_ids, word_edges = _contents(_binaries(ids.tobytes(), id_edges).take(coded.indices))
-        return [all_ids[start:end] for start, end in pairwise(word_edges[first_words])]
+        may_follow = np.isin(starts, _spaces_before_words(joined)) & (np.diff(edges) > 1)
+        may_follow[::_WORDS_PER_CALL] = False
+        calls = pairwise([*starts[~may_follow], edges[-1]])
+        ids = np.concatenate([encode(""), *(encode(str(joined[start:end], "utf-8")) for start, end in calls)])
+        return _binaries(ids.tobytes(), ID_TYPE.itemsize * np.searchsorted(np.cumsum(token_sizes[ids]), edges, "right"))
+
+    known_words = known_ids = nothing = pa.array([], pa.large_binary())
+
+    def encode_new_words(texts: list[str]) -> list[bytes]:
+        nonlocal known_words, known_ids
+        if known_words.nbytes > _REMEMBERED_BYTES:
+            known_words = known_ids = nothing
+        words, first_words = _words([text.encode() for text in texts])
+        known, coded = len(known_words), pa.concat_arrays([known_words, words]).dictionary_encode()
+        known_words, known_ids = coded.dictionary, pa.concat_arrays([known_ids, encode_each(coded.dictionary[known:])])
+        all_ids, word_edges = _contents(known_ids.take(coded.indices[known:]))
+        return [bytes(all_ids[start:end]) for start, end in pairwise(word_edges[first_words])]
 
-    return encode_distinct_words
+    return encode_new_words
 
 
 def _splits_before_words(tokenizer: Tokenizer) -> bool:
@@ -74,7 +82,7 @@ def _words(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
     return _binaries(joined, edges), np.searchsorted(edges, text_edges)
 
 
-def _spaces_before_words(text: bytes) -> np.ndarray:
+def _spaces_before_words(text: bytes | memoryview) -> np.ndarray:
     values = np.frombuffer(text, np.uint8)
     spaces = np.flatnonzero(values[:-1] == ord(" "))
     return spaces[_OPENS_WORD[values[spaces + 1]]]
@@ -84,6 +92,7 @@ def _binaries(joined: bytes, edges: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(joined)])
 
 
-def _contents(binaries: pa.Array) -> tuple[bytes, np.ndarray]:
-    _, edges, joined = binaries.buffers()
-    return joined.to_pybytes(), np.frombuffer(edges, np.int64, len(binaries) + 1)
+def _contents(binaries: pa.Array) -> tuple[memoryview, np.ndarray]:
+    _, offsets, joined = binaries.buffers()
+    edges = np.frombuffer(offsets, np.int64, binaries.offset + len(binaries) + 1)[binaries.offset :]
+    return memoryview(joined)[edges[0] : edges[-1]], edges - edges[0]

@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 from tallyfold.llm import queries
 from tallyfold.llm.packing import assemble, assign_slots, cut_into_pieces, plan_best_fit
 from tallyfold.llm.text import tokenizer_file
+from tallyfold.llm.token_ids import encoder
 from tests.llm.support import ODD_TEXTS, corpus, prose, with_clashing_columns
 from tests.support import AS_IF_LARGE, frame, session_settings
 
@@ -66,6 +67,17 @@ def test_the_plan_stays_small_for_any_number_of_pieces():
     assert len(runs) < 2 * 2048 * (math.log2(2048) + 2)
 
 
+@pytest.mark.parametrize("vocabulary", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_ids_do_not_depend_on_the_words_seen_or_forgotten_before(monkeypatch, vocabulary):
+    monkeypatch.setattr("tallyfold.llm.token_ids._REMEMBERED_BYTES", 2000)
+    tokenizer, chance = Tokenizer.from_buffer(tokenizer_file(None, vocabulary)), random.Random(3)
+    encode = encoder(tokenizer)
+    for length in [0, *chance.choices(range(20), k=300)]:
+        texts = ["".join(chance.choices("   \n\u2003\xa0'sé1.", k=length)) for _ in range(3)]
+        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in encode(texts)] == expected
+
+
 def test_documents_can_be_read_back_from_their_sequences(spark, ids_of):
     chance = random.Random(2)
     spacing = ["".join(chance.choices([*"  \n\t\xa0\x1c\x85'sa1.", "<|endoftext|>"], k=30)) for _ in range(200)]
