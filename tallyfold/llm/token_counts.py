@@ -9,7 +9,6 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Callable, Mapping
-from functools import lru_cache
 from operator import itemgetter
 
 import ahocorasick
@@ -22,9 +21,8 @@ from tallyfold.llm.text import map_texts, tokenizer_file
 _SPACE = "▁"
 _UNKNOWN_PENALTY = 10.0
 
-_WORD = re.compile(f"{_SPACE}*[^{_SPACE}]+|{_SPACE}+")
-_CACHED_WORDS = 2**18
-_LONGEST_CACHED_WORD = 64
+_FIRST_SPACE = re.compile(f"{_SPACE}(?<!{_SPACE}{_SPACE})")
+_REMEMBERED_CHARACTERS = 2**23
 
 
 def count_tokens(docs: DataFrame, model_path: str | None = None, text: str = "text") -> DataFrame:
@@ -96,5 +94,25 @@ def piece_counter(scores: Mapping[str, float], byte_fallback: bool) -> Callable[
         return viterbi
 
     # No piece reaches from one word into the next, so every path passes the word ends and words can be counted apart.
-    cached = lru_cache(_CACHED_WORDS)(viterbi)
-    return lambda text: sum([(cached if len(w) <= _LONGEST_CACHED_WORD else viterbi)(w) for w in _WORD.findall(text)])
+    after_space = _Remembered(lambda word: viterbi(_SPACE + word))
+
+    def word_by_word(text: str) -> int:
+        head, *words = _FIRST_SPACE.split(text)
+        return viterbi(head) + sum(map(after_space.__getitem__, words))
+
+    return word_by_word
+
+
+class _Remembered(dict):
+    """The counts of the words seen so far, which are forgotten when they take too much memory."""
+
+    def __init__(self, count: Callable[[str], int]):
+        self._count, self._characters = count, 0
+
+    def __missing__(self, word: str) -> int:
+        self._characters += len(word)
+        if self._characters > _REMEMBERED_CHARACTERS:
+            self.clear()
+            self._characters = len(word)
+        self[word] = count = self._count(word)
+        return count
