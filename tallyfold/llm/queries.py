@@ -9,7 +9,7 @@ from tallyfold.llm import chat, language, packing, quality, secret_scan, url_fil
 from tallyfold.llm.decontamination import find_leaks
 from tallyfold.llm.jaccard_join import jaccard_join
 from tallyfold.llm.token_counts import count_tokens
-from tallyfold.llm.url_filter import ALLOW, BLOCK, Rule
+from tallyfold.llm.url_rules import ALLOW, BLOCK, Rule
 
 URL_RULES = (
     Rule(ALLOW, "com", "/"),

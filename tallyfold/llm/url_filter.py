@@ -1,25 +1,22 @@
 """Allowing or blocking URLs: by explicit rules first, and otherwise by the words in them.
 
 Host names run their words together, as in `bestcasinobonus`. A unigram Viterbi pass splits each distinct name into its
-likeliest words, and multinomial naive Bayes scores the words of a URL's host and path. The word counts and the
-classifier's weights are tables that are joined, so neither vocabulary has a size limit.
+likeliest words, and multinomial naive Bayes scores the words of a URL's host and path. The rules, the word counts and
+the classifier's weights are tables that are joined, so none of them has a size limit.
 """
 
 from __future__ import annotations
 
 import math
-import string
 from collections.abc import Mapping, Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyfold.llm.url_rules import ALLOW, BLOCK, Rule, longest_rules, lower_ascii
 from tallyfold.operators.joins import lookup
 from tallyfold.sources.storage import Scratch, materialize, scratch_tables
 
-ALLOW, BLOCK = "allow", "block"
-
 # Words that mark gambling, adult, pill-selling and advertising sites.
 UNWANTED_WORDS = (
     *("bets", "betting", "casino", "gambling", "jackpot", "poker"),
@@ -36,14 +33,6 @@ _LONGEST_WORD = 24
 _LEAST_KEYWORD_CHANCE = 1e-5
 
 
-class Rule(NamedTuple):
-    """A verdict for a host and all its subdomains, where the path starts with `path`."""
-
-    verdict: str
-    host: str
-    path: str
-
-
 def visible_text(html: Column) -> Column:
     return F.regexp_replace(html, _MARKUP, " ")
 
@@ -57,16 +46,16 @@ def count_words(rows: DataFrame, text: Column) -> DataFrame:
 def judge_urls(
     pages: DataFrame,
     word_counts: DataFrame,
-    rules: Sequence[Rule] = (),
+    rules: Sequence[Rule] | DataFrame = (),
     examples: DataFrame | None = None,
     keywords: Sequence[str] = UNWANTED_WORDS,
 ) -> DataFrame:
     """`pages` with each `url`'s host, path, rule, verdict, words and block_chance, replacing columns of these names.
 
     The host follows the first `://`, with A to Z in lower case, and the path ends before any `?` or `#`. Both are empty
-    for a null URL or one without `://`. The longest rule that fits decides, and of equally long ones the first. Without
-    one, `rule` is null and the URL is blocked if its `block_chance` is above a half. Every row stays, repeated or not
-    and with a URL of any length, and an empty table stays empty.
+    for a null URL or one without `://`. The longest of the `rules` that fits decides; see `longest_rules` for ties.
+    Without one, `rule` is null and the URL is blocked if its `block_chance` is above a half. Every row stays, repeated
+    or not and with a URL of any length, and an empty table stays empty.
 
     Names are split by `word_counts` (word, count). The classifier learns from `examples` (url, verdict). Without them
     it starts from the `keywords`: each distinct URL of `pages` is an example, blocked if it has one of these words. If
@@ -86,14 +75,15 @@ def judge_urls(
         if examples is None:
             bags = bags.withColumn("blocked", F.exists("words", lambda word: word.isin(*keywords)))
         chance = F.zeroifnull("chance").alias("block_chance")
-        scored = materialize(bags.join(_block_chances(bags, keep), "address", "left").select(*key, "words", chance))
+        judged = bags.join(_block_chances(bags, keep), "address", "left")
+        judged = judged.join(longest_rules(addresses, rules, keep), "address", "left")
+        scored = materialize(judged.select(*key, "rule", F.col("ruling").alias("verdict"), "words", chance))
 
-    rule = _longest_rule(rules)
     by_words = F.when(F.col("block_chance") > 0.5, BLOCK).otherwise(ALLOW)
     added = [*key, "rule", "verdict", "words", "block_chance"]
     return (
-        lookup(located.drop("words", "block_chance"), scored, key)
-        .withColumns({"rule": rule["name"], "verdict": F.coalesce(rule["verdict"], by_words)})
+        lookup(located.drop(*scored.drop(*key).columns), scored, key)
+        .withColumn("verdict", F.coalesce("verdict", by_words))
         .select(*pages.drop(*added).columns, *added)
     )
 
@@ -118,15 +108,7 @@ def segment(name: str, log_chances: Mapping[str, float], unseen: float) -> list[
 
 def _host_and_path() -> dict[str, Column]:
     host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), _HOST_AND_PATH, group) for group in (1, 2))
-    return {"host": F.translate(host, string.ascii_uppercase, string.ascii_lowercase), "path": path}
-
-
-def _longest_rule(rules: Sequence[Rule]) -> Column:
-    entries = [(rule.host + rule.path, rule.verdict, f".{rule.host}", rule.path) for rule in rules]
-    listed = F.array(*(F.struct(*map(F.lit, entry)) for entry in sorted(entries, key=lambda entry: -len(entry[0]))))
-    listed = listed.cast("array<struct<name: string, verdict: string, suffix: string, prefix: string>>")
-    host, path = F.concat(F.lit("."), "host"), F.col("path")
-    return F.get(F.filter(listed, lambda rule: host.endswith(rule.suffix) & path.startswith(rule.prefix)), 0)
+    return {"host": lower_ascii(host), "path": path}
 
 
 def _words(addresses: DataFrame, word_counts: DataFrame, keywords: Sequence[str], keep: Scratch) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import itertools
 import math
+import random
 
 import pytest
 from hypothesis import given, settings
@@ -53,6 +54,29 @@ def test_the_longest_fitting_rule_decides(spark, lexicon):
     assert judged.columns[:3] == ["url", "blocked", "address"]
 
 
+def test_a_table_of_rules_gives_what_trying_every_rule_gives(spark, lexicon):
+    chance = random.Random(1)
+
+    def address(labels, letters):
+        return ".".join(chance.choices(["a", "b", "ab", ""], k=labels)), "/" + "".join(chance.choices("q/é", k=letters))
+
+    def by_every_rule(host, path):
+        fitting = [rule for rule in rules if f".{host}".endswith(f".{rule[1]}") and path.startswith(rule[2])]
+        ranked = [(len(suffix + prefix), len(suffix), suffix + prefix, verdict) for verdict, suffix, prefix in fitting]
+        return host, path, *max(ranked, default=(None, "allow"))[-2:]
+
+    verdicts = chance.choices(["allow", "block"], k=300)
+    rules = [(verdict, *address(chance.randint(2, 3), chance.randint(0, 3))) for verdict in verdicts]
+    addresses = [address(chance.randint(1, 5), chance.randint(0, 5)) for _ in range(500)] + [("a." * 5000 + "b", "/q")]
+    odd_rules = [("block", "UPPER.test", None), ("block", None, "/"), (None, "a", "/"), ("unknown", "b", "/")]
+    expected = [*itertools.starmap(by_every_rule, addresses), ("m.upper.test", "", "upper.test", "block")]
+
+    table = frame(spark, "verdict string, host string, path string", rules + odd_rules)
+    with session_settings(spark, AS_IF_LARGE):
+        judged = judge_urls(pages(spark, [f"x://{host}{path}" for host, path, *_ in expected]), lexicon, table)
+        assert_rows(judged.select("host", "path", "rule", "verdict"), expected)
+
+
 def test_keywords_are_found_inside_names_but_not_inside_other_words(spark, lexicon):
     urls = [f"http://{host}.test/{n}" for host in ("bestcasinobonus", "cityroads", "citylibrary") for n in range(5)]
     with session_settings(spark, AS_IF_LARGE):
