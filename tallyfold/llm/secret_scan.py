@@ -2,7 +2,8 @@
 
 Patterns find the well-known forms. Random strings of any other form give themselves away under a BPE vocabulary: it has
 learned the fragments of real words, so prose takes three or four characters per token and a random key little more than
-one. Digests and identifiers that are known to be harmless are ruled out before that test.
+one. Names are ruled out before that test, and so are known digests and identifiers, unless the text itself introduces
+one as a credential.
 """
 
 from __future__ import annotations
@@ -31,20 +32,30 @@ RANDOM = "random"
 # The pattern by which a byte-level BPE rank file expects a text to be split.
 _BPE_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Strings that need many tokens and yet are no secrets.
-_HARMLESS = {
-    "digest or number": r"(?:0x)?[0-9A-Fa-f]+|[0-9+/_=-]+",
+# Random strings that are mostly public. The lengths are those of MD5, SHA-1 and the four SHA-2 digests in hex digits.
+_IDENTIFIERS = {
+    "digest": "|".join(f"(?:0x)?[0-9A-Fa-f]{{{length}}}" for length in (32, 40, 56, 64, 96, 128)),
     "named digest": r"(?i:md5|sha-?[0-9]+|blake[0-9a-z]+)[-=].+",
     "content address": r"Qm[1-9A-HJ-NP-Za-km-z]{44}",
+    "object id": r"[0-9a-f]{24}",
     "UUID": r"(?:.*[/_=-])?[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}/?",
     "ULID": r"[0-7][0-9A-HJKMNP-TV-Z]{25}",
+}
+# Strings that may need many tokens and yet are not random.
+_NAMES = {
+    "number": r"[0-9+/_=-]+",
     "word": r"[A-Z]?[a-z]+|[A-Z]+",
     "camel-case name": r"[a-z]*(?:[A-Z]{1,5}[a-z]{2,}[0-9]{0,4})+[A-Z]{0,5}",
     "delimited name or path": r"(?:(?:[A-Z]?[a-z]+|[A-Z]+)?[0-9]*(?:[+/_=-]|\Z))+",
 }
-_HARMLESS_FORM = re.compile("|".join(f"(?:{form})" for form in _HARMLESS.values()))
+_IDENTIFIER_FORM, _NAME_FORM = (re.compile("|".join(forms.values())) for forms in (_IDENTIFIERS, _NAMES))
 _HARMLESS_LEAD = re.compile(r"""(?i)(?:;base64,|\b(?:md5|sha-?[0-9]+|checksum|digest|etag|h1)["']? *[:=] *["']?)\Z""")
+_CREDENTIAL_LEAD = re.compile(
+    r"""(?i)(?:\bbearer +|(?:passw(?:or)?d|secret|token|(?:api|access|private|secret)[ _-]?key)["']? *[:=] *["']?)\Z"""
+)
 _LEAD_LENGTH = 24
+# BPE merging slows down steeply with the length of a word, so a longer string is counted in slices.
+_SLICE_LENGTH = 512
 
 
 def find_secrets(
@@ -111,12 +122,15 @@ def _scan(
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.value.splitlines())}
         encoding = tiktoken.Encoding("secrets", pat_str=_BPE_SPLIT, mergeable_ranks=ranks, special_tokens={})
 
+        def tokens(candidate: str) -> int:
+            starts = range(0, len(candidate), _SLICE_LENGTH)
+            return sum(len(encoding.encode_ordinary(candidate[at : at + _SLICE_LENGTH])) for at in starts)
+
         def spans(whole: str) -> list[Span]:
             random = [
                 (RANDOM, *match.span())
                 for match in key_like.finditer(whole)
-                if not _is_harmless(match)
-                and len(match[0]) < max_chars_per_token * len(encoding.encode_ordinary(match[0]))
+                if not _is_harmless(match) and len(match[0]) < max_chars_per_token * tokens(match[0])
             ]
             return sorted([*_pattern_spans(whole), *random], key=itemgetter(1))
 
@@ -135,4 +149,6 @@ def _pattern_spans(text: str) -> Iterator[Span]:
 
 def _is_harmless(match: re.Match) -> bool:
     lead = match.string[max(match.start() - _LEAD_LENGTH, 0) : match.start()]
-    return bool(_HARMLESS_LEAD.search(lead) or _HARMLESS_FORM.fullmatch(match[0]))
+    if _HARMLESS_LEAD.search(lead) or _NAME_FORM.fullmatch(match[0]):
+        return True
+    return bool(_IDENTIFIER_FORM.fullmatch(match[0])) and not _CREDENTIAL_LEAD.search(lead)

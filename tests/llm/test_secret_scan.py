@@ -58,6 +58,26 @@ def test_digests_identifiers_and_prose_are_left_alone(spark):
     assert findings(spark, texts) == [[]] * len(texts)
 
 
+def test_only_hex_of_a_digest_length_that_is_no_credential_is_excused(spark):
+    digits, identifier = "9F3A7C1E5B8D2F4A" * 4, "7f3a9c1e-5b8d-4f2a-9c1e-3a7f5b8d2f4a"
+    cases = {
+        f"commit {digits[:40]}": [],
+        f"Bearer {digits[:40]}": [("random", 7, 47)],
+        f"commit {digits[:48]}": [("random", 7, 55)],
+        f"primary_key: {identifier}": [],
+        f"private_key: {identifier}": [("random", 13, 49)],
+        "private_key = readKeyFromEnvironment": [],
+    }
+    assert findings(spark, cases) == list(cases.values())
+
+
+def test_a_very_long_run_of_letters_is_judged_whole(spark):
+    noise = "".join(random.Random(3).choices(string.ascii_letters, k=2_000_000))
+    mostly_words = noise[:1000] + "information" * 100_000
+    found = findings(spark, [noise, mostly_words])
+    assert [[span for span in spans if span[0] == "random"] for spans in found] == [[("random", 0, len(noise))], []]
+
+
 def test_redaction_covers_overlaps_and_the_end_of_a_long_text(spark):
     filler = "word " * 200_000
     texts = [None, "", "clean", f"{HEX} and token=zz{HEX}zz, ok", filler + HEX, filler + HEX]
