@@ -2,8 +2,9 @@
 
 Each date's changes depend on the ratings after the date before, so the dates of a league must be taken in order.
 Matches are first summed per date and pairing. Leagues are then spread over tasks, which stream through their dates
-holding only one rating per team. The calendar of a league too large for one task is cut into stretches that each fit
-one, and a date that alone is too large is spread over the cluster.
+holding only one rating per team. A league too large for one task is divided into circuits, the sets of teams that no
+match connects, which are rated side by side. The calendar of a circuit that is still too large is cut into stretches
+that each fit a task, and a date that alone is too large is spread over the cluster.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyfold.operators.components import connected_components
 from tallyfold.operators.groups import split_by_size
 from tallyfold.operators.joins import lookup
 from tallyfold.plans.league.model import decided, home_score
@@ -44,11 +46,26 @@ def elo_ratings(matches: DataFrame, k_factor: float = 20.0, max_task_rows: int =
         .groupBy("league", F.unix_date("match_date").alias("day"), "home_team", "away_team")
         .agg(F.count("*").alias("games"), F.sum(home_score()).alias("score"))
     )
-    ordinary, oversized = split_by_size(pairings, "league", max_task_rows)
+    ordinary, oversized = split_by_size(pairings.withColumn("circuit", F.xxhash64("league")), "circuit", max_task_rows)
+    if oversized is not None:
+        divided, oversized = split_by_size(divide_into_circuits(oversized), "circuit", max_task_rows)
+        ordinary = ordinary.unionByName(divided)
     ratings = _rate_in_tasks(ordinary.withColumns(dict.fromkeys(_STARTS, F.lit(START_RATING))), k_factor)
     return ratings if oversized is None else ratings.union(_rate_by_stretches(oversized, k_factor, max_task_rows))
 
 
+def divide_into_circuits(pairings: DataFrame) -> DataFrame:
+    """`pairings` with a `circuit` that is the same for all teams of a league that a chain of matches connects.
+
+    Teams are known by a hash. Should two share one, their circuits become one, which changes no rating.
+    """
+    home, away = (F.xxhash64("league", team) for team in ("home_team", "away_team"))
+    with scratch_tables(pairings.sparkSession) as keep:
+        roots = connected_components(pairings.select(home.alias("node"), away.alias("other")).distinct(), keep)
+        rooted = lookup(pairings.withColumn("node", home), roots, "node", "left")
+        return materialize(rooted.withColumn("circuit", F.coalesce("root", "node")).drop("root", "node"))
+
+
 def stretches(rows_by_day: Iterable[tuple[int, int]], max_rows: int) -> list[tuple[int, int, int]]:
     """The calendar as (first day, last day, rows). Only a stretch of a single day can have more than `max_rows`."""
     found: list[tuple[int, int, int]] = []
@@ -119,7 +136,7 @@ class _Ladder:
 
 
 def _rate_in_tasks(pairings: DataFrame, k_factor: float) -> DataFrame:
-    in_order = pairings.repartition("league").sortWithinPartitions("day")
+    in_order = pairings.repartition("circuit").sortWithinPartitions("day")
     return in_order.mapInPandas(lambda batches: _Ladder(k_factor).rate(batches), _RATINGS)
 
 
@@ -141,7 +158,7 @@ def _rate_by_stretches(pairings: DataFrame, k_factor: float, max_rows: int) -> D
     with scratch_tables(spark) as keep:
         by_day = keep(pairings.orderBy("day", "league", "home_team", "away_team"))
         # One row per calendar day, whatever the number of matches.
-        rows_by_day = by_day.groupBy("day", "league").count().groupBy("day").max("count").collect()
+        rows_by_day = by_day.groupBy("day", "circuit").count().groupBy("day").max("count").collect()
         changes = spark.createDataFrame([], f"{_RATINGS}, stretch int").limit(0)
         for number, (first, last, rows) in enumerate(stretches(rows_by_day, max_rows), 1):
             played = stretch = by_day.where(F.col("day").between(first, last))

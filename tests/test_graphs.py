@@ -13,7 +13,7 @@ from tallyfold.operators import baskets
 from tallyfold.operators.components import connected_components
 from tallyfold.operators.pagerank import pagerank
 from tallyfold.plans.league import queries as league
-from tallyfold.plans.league.elo import elo_ratings, stretches
+from tallyfold.plans.league.elo import divide_into_circuits, elo_ratings, stretches
 from tallyfold.plans.league.strengths import ArrayLeague, solve, team_strengths
 from tallyfold.plans.retail import queries as retail
 from tallyfold.sources.schemas import CUSTOMERS, ITEMS, MATCHES, PRODUCTS
@@ -144,6 +144,18 @@ def test_elo_ratings_of_a_league_too_large_for_one_task(spark, two_leagues):
     assert_rows(elo_ratings(frame(spark, MATCHES, two_leagues), max_task_rows=2), brute_force.elo(two_leagues))
 
 
+def test_unconnected_teams_of_a_large_league_are_rated_side_by_side(spark, monkeypatch):
+    rows = [
+        ("large", "D1", 2000, dt.date(2000, 8, day), f"{home}{group}", f"{away}{group}", 0, 0, "HDA"[group * day % 3])
+        for group in range(5)
+        for day, (home, away) in enumerate(["AB", "CD", "BC"], 1)
+    ]
+    matches = frame(spark, MATCHES, rows)
+    assert_rows(divide_into_circuits(matches).groupBy("circuit").count().select("count"), [(3,)] * 5)
+    monkeypatch.delattr("tallyfold.plans.league.elo._rate_by_stretches")
+    assert_rows(elo_ratings(matches, max_task_rows=3), brute_force.elo(rows))
+
+
 def test_elo_ratings_of_a_long_history_take_a_few_stretches(spark, data_root):
     rows = read_rows(f"{data_root}/sf0.001", MATCHES)
     largest = max(Counter(row[0] for row in rows).values())
