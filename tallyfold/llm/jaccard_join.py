@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.functions.parsing import once_per_row
+from tallyfold.llm.key_bitmap import split_by_keys
 from tallyfold.llm.minhash import FULL_DEPTH, TILE_RESULT, bits_below, compare_tile, jaccard, shingle_set, signature
 from tallyfold.operators.components import connected_components
 from tallyfold.operators.joins import lookup
@@ -92,10 +93,15 @@ def _digest() -> Column:
 
 
 def _filter_by_keys(texts: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    """A semi or anti join. Stored `keys` that are few enough to broadcast spare the texts their shuffle."""
+    """A semi or anti join. Stored `keys` that are few enough to broadcast spare the texts their shuffle.
+
+    With more keys, only those texts are shuffled that a bitmap of the keys cannot rule out.
+    """
     if keys.count() <= _MOST_BROADCAST_KEYS:
         return texts.join(F.broadcast(keys), keys.columns, how)
-    return lookup(texts, keys, keys.columns, how)
+    suspects, ruled_out = split_by_keys(texts, keys)
+    joined = lookup(suspects, keys, keys.columns, how)
+    return joined.unionByName(ruled_out) if how == "left_anti" else joined
 
 
 def _classified(docs: DataFrame, forest: Forest, keep: Scratch) -> DataFrame:
