@@ -1,18 +1,15 @@
 """Finding benchmark items inside documents.
 
-A window about the size of an item slides over every document, word by word. Each window's SimHash is looked up among
-those of the items, and every one within the Hamming radius is found. The stretch of the document that the item would
-cover there is then compared with it exactly, on weighted word shingles. The items go to the documents, which are
-never shuffled.
-
-So that a few window sizes serve items of all lengths, a length is rounded down to three binary digits, which leaves
-over four fifths of it, and an item is indexed by its first and its last window of that size.
+Each item is indexed by its anchors: its rarest word shingles, so many that the others together weigh less than the
+threshold. A stretch that reaches the threshold must therefore hold an anchor, whichever part of the item it lacks.
+Every shingle of a document is looked up among the anchors, and all stretches around a hit are compared with the item
+exactly, on weighted shingles. The items go to the documents, which are never shuffled.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import reduce
 from typing import NamedTuple
 
@@ -21,7 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.functions.parsing import once_per_row
-from tallyfold.llm.simhash import HammingIndex, window_fingerprints
 from tallyfold.llm.text import map_texts, plain_words, run_hashes
 from tallyfold.operators.joins import lookup
 from tallyfold.operators.ranking import running_totals
@@ -31,11 +27,10 @@ _LEAKS = "array<struct<item_id: long, similarity: double, first_word: long>>"
 
 
 class Matching(NamedTuple):
-    """What counts as a leak, how far fingerprints may differ, and how many words of items one index may hold."""
+    """What counts as a leak, and how many words of items one index may hold."""
 
     shingle_words: int = 5
     threshold: float = 0.8
-    radius: int = 11
     words_per_index: int = 2**19
 
 
@@ -84,18 +79,15 @@ def _unused_name() -> str:
 
 
 def _weighted_items(benchmark: DataFrame, width: int, keep: Scratch) -> DataFrame:
-    """Per item its number of `words`, its `window` size, its two `prints`, and the `weights` of its shingles."""
+    """Per item its number of `words` and the `weights` of its shingles."""
 
     def sketch(item: str) -> tuple | None:
-        words, lengths, _ = plain_words([item])
+        words, _, _ = plain_words([item])
         if len(words) < width:
             return None
-        dropped_digits = max(len(words).bit_length() - 3, 0)
-        window = len(words) >> dropped_digits << dropped_digits
-        prints = window_fingerprints(words, lengths, [window])[window][[0, -1]]
-        return len(words), window, prints.view(np.int64), np.unique(run_hashes(words, width)).view(np.int64)
+        return len(words), np.unique(run_hashes(words, width)).view(np.int64)
 
-    sketch_type = "struct<words: long, window: long, prints: array<long>, shingles: array<long>>"
+    sketch_type = "struct<words: long, shingles: array<long>>"
     sketches = map_texts("text", sketch_type, lambda: lambda texts: [sketch(each) for each in texts])
     items = keep(
         benchmark.select(F.col("item_id").cast("long"), once_per_row(sketches).alias("sketch"))
@@ -119,36 +111,74 @@ def _search(text: str, items: DataFrame, matching: Matching) -> Column:
     shared = items.sparkSession.sparkContext.broadcast(items.toArrow())
 
     def prepare() -> Callable[[list[str]], list]:
-        by_window: dict[int, list[dict]] = {}
+        by_anchor: dict[int, list[dict]] = {}
         for item in shared.value.to_pylist(maps_as_pydicts="strict"):
-            by_window.setdefault(item["window"], []).append(item | {"total": sum(item["weights"].values())})
-        indexes = {
-            window: HammingIndex(np.array([item["prints"] for item in same]).ravel().view(np.uint64), matching.radius)
-            for window, same in by_window.items()
-        }
-        return lambda texts: _leaks_in(texts, by_window, indexes, matching) if indexes else [[]] * len(texts)
+            item["total"] = sum(item["weights"].values())
+            for anchor in _anchors(item, matching.threshold):
+                by_anchor.setdefault(anchor, []).append(item)
+        anchors = np.array(sorted(by_anchor), np.int64)
+        return lambda texts: _leaks_in(texts, by_anchor, anchors, matching) if by_anchor else [[]] * len(texts)
 
     return F.array_sort(map_texts(text, _LEAKS, prepare))
 
 
+def _anchors(item: dict, threshold: float) -> Iterator[int]:
+    """The item's heaviest shingles, until the others cannot reach the threshold without them."""
+    others = item["total"]
+    for weight, shingle in sorted(((weight, shingle) for shingle, weight in item["weights"].items()), reverse=True):
+        if others / item["total"] < threshold:
+            return
+        others -= weight
+        yield shingle
+
+
 def _leaks_in(
-    texts: list[str], by_window: dict[int, list[dict]], indexes: dict[int, HammingIndex], matching: Matching
+    texts: list[str], by_anchor: dict[int, list[dict]], anchors: np.ndarray, matching: Matching
 ) -> list[list[tuple]]:
-    words, lengths, counts = plain_words(texts)
+    words, _, counts = plain_words(texts)
     shingles = run_hashes(words, matching.shingle_words).view(np.int64)
-    owners, ends = np.repeat(np.arange(len(texts)), counts), np.cumsum(counts)
-
-    best: list[dict[int, tuple]] = [{} for _ in texts]
-    for window, prints in window_fingerprints(words, lengths, list(indexes)).items():
-        for position, entry in indexes[window].near(prints):
-            item, is_last_window, owner = by_window[window][entry // 2], entry % 2, owners[position]
-            if position + window > ends[owner]:
-                continue
-            text_start, aligned = ends[owner] - counts[owner], position - is_last_window * (item["words"] - window)
-            start, stop = max(aligned, text_start), min(aligned + item["words"], ends[owner])
-            held = item["weights"].keys() & shingles[start : max(stop - matching.shingle_words + 1, 0)].tolist()
-            similarity = sum(item["weights"][shingle] for shingle in held) / item["total"]
-            if similarity >= matching.threshold:
-                leak = (-similarity, start - text_start, item["item_id"])
-                best[owner][item["item"]] = min(leak, best[owner].get(item["item"], leak))
-    return [[(item_id, -negated, first) for negated, first, item_id in leaks.values()] for leaks in best]
+    is_anchor = anchors.take(np.searchsorted(anchors, shingles), mode="clip") == shingles
+    starts = np.cumsum(counts) - counts
+    per_text = map(slice, starts, starts + np.maximum(counts - matching.shingle_words + 1, 0))
+    return [_leaks_around(np.flatnonzero(is_anchor[own]), shingles[own], by_anchor, matching) for own in per_text]
+
+
+def _leaks_around(
+    hits: np.ndarray, shingles: np.ndarray, by_anchor: dict[int, list[dict]], matching: Matching
+) -> list[tuple]:
+    """The leaks of one text, whose `shingles` are anchors at the positions `hits`."""
+    nearby: dict[int, tuple[dict, list[list[int]]]] = {}
+    for hit, anchor in zip(hits.tolist(), shingles[hits].tolist()):
+        for item in by_anchor[anchor]:
+            reach = item["words"] - matching.shingle_words
+            _, regions = nearby.setdefault(item["item"], (item, []))
+            # Regions that overlap are joined, so that no part of a text is read twice for one item.
+            if regions and hit - reach <= regions[-1][1]:
+                regions[-1][1] = hit + reach + 1
+            else:
+                regions.append([max(hit - reach, 0), hit + reach + 1])
+
+    leaks = []
+    for item, regions in nearby.values():
+        size, most, first_word = item["words"] - matching.shingle_words + 1, 0, 0
+        for start, stop in regions:
+            for last, held in enumerate(_held_weights(shingles[start:stop].tolist(), item["weights"], size), start):
+                if held > most:
+                    most, first_word = held, max(last - size + 1, 0)
+        if most / item["total"] >= matching.threshold:
+            leaks.append((item["item_id"], most / item["total"], first_word))
+    return leaks
+
+
+def _held_weights(shingles: list[int], weights: dict[int, int], size: int) -> Iterator[int]:
+    """For each shingle, the weight of the distinct ones among the `size` that end with it."""
+    held, last_seen = 0, {}
+    for at, shingle in enumerate(shingles):
+        if at >= size and last_seen.get(leaving := shingles[at - size]) == at - size:
+            held -= weights[leaving]
+            del last_seen[leaving]
+        if shingle in weights:
+            if shingle not in last_seen:
+                held += weights[shingle]
+            last_seen[shingle] = at
+        yield held

@@ -70,6 +70,24 @@ def test_planted_items_are_found_with_their_exact_similarity(spark, words_per_in
     assert searched.columns == docs.columns
 
 
+def test_partial_copies_are_found_down_to_the_threshold(spark):
+    chance = random.Random(3)
+    items = [words(chance, size) for size in range(24, 100, 5)] + [words(chance, 9) * 4]
+    # Damaged copies, made up for the test, on both sides of the threshold.
+    passages = []
+    for item in items:
+        spare = (len(item) - 4) // 5
+        for lost in (spare, spare + 1):
+            replaced = item[:9] + words(chance, lost - 4) + item[5 + lost :]
+            passages += [item[:-lost], item[lost:], replaced, item[12:] + item[:12], item[:9] + ["added"] + item[9:]]
+    texts = [f"{prose(chance, 30)} {' '.join(passage)} {prose(chance, 30)}" for passage in passages]
+
+    searched = find_leaks(corpus(spark, texts), frame(spark, ITEMS, enumerate(map(" ".join, items))))
+    found = [{leak.item_id: leak.similarity for leak in leaks} for leaks in values(searched, "leaks")]
+    assert found == [try_every_stretch(text, items) for text in texts]
+    assert {0: 0.8} in found and {} in found
+
+
 def test_whole_texts_are_searched_but_no_stretch_spans_two(spark):
     item = words(random.Random(2), 32)
     late = "filler " * 100_000 + " ".join(item * 2)
