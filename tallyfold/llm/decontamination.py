@@ -42,7 +42,7 @@ def find_leaks(
     A leak is an `item_id`, the best `similarity` of any stretch, and that stretch's `first_word`, counted from 0; of
     equal stretches the earliest. Similarity is the share of the item's shingles that the stretch has, each weighted by
     its rarity among the items, so that a prompt which many items share counts for little. Case and punctuation are
-    ignored.
+    ignored. A stretch has as many words as the item, or is the whole text if that is shorter.
 
     Null and empty texts have no leaks. Items shorter than a shingle match nothing, and repeated items count once. Every
     row stays, repeated or not, either table may be empty, and an existing column named `into` is replaced. A benchmark

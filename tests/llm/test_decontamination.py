@@ -88,6 +88,16 @@ def test_partial_copies_are_found_down_to_the_threshold(spark):
     assert {0: 0.8} in found and {} in found
 
 
+def test_a_text_shorter_than_an_item_is_compared_with_it(spark):
+    item = words(random.Random(4), 40)
+    parts = [item[:-1], item[1:], item[:33], item[:32], item[32:], item[:4]]
+    docs = corpus(spark, map(" ".join, parts)).coalesce(1)
+    benchmark = frame(spark, ITEMS, [(7, " ".join(item))])
+    expected = [[(7, 35 / 36, 0)], [(7, 35 / 36, 0)], [(7, 29 / 36, 0)], [], [], []]
+    assert values(find_leaks(docs, benchmark), "leaks") == expected
+    assert values(drop_leaks(docs, benchmark), "doc_id") == [3, 4, 5]
+
+
 def test_whole_texts_are_searched_but_no_stretch_spans_two(spark):
     item = words(random.Random(2), 32)
     late = "filler " * 100_000 + " ".join(item * 2)
