@@ -2,8 +2,8 @@
 
 Patterns find the well-known forms. Random strings of any other form give themselves away under a BPE vocabulary: it has
 learned the fragments of real words, so prose takes three or four characters per token and a random key little more than
-one. Names are ruled out before that test, and so are known digests and identifiers, unless the text itself introduces
-one as a credential.
+one. Names, known digests and identifiers are ruled out before that test, unless the text itself introduces one as a
+credential.
 """
 
 from __future__ import annotations
@@ -49,6 +49,8 @@ _NAMES = {
     "delimited name or path": r"(?:(?:[A-Z]?[a-z]+|[A-Z]+)?[0-9]*(?:[+/_=-]|\Z))+",
 }
 _IDENTIFIER_FORM, _NAME_FORM = (re.compile("|".join(forms.values())) for forms in (_IDENTIFIERS, _NAMES))
+# A rare word can need as many tokens as random letters do, but from 20 letters on the token test tells them apart.
+_LONG_LETTER_RUN = re.compile(r"[A-Za-z][a-z]{19}|[A-Z]{20}")
 _HARMLESS_LEAD = re.compile(r"""(?i)(?:;base64,|\b(?:md5|sha-?[0-9]+|checksum|digest|etag|h1)["']? *[:=] *["']?)\Z""")
 _CREDENTIAL_LEAD = re.compile(
     r"""(?i)(?:\bbearer +|(?:passw(?:or)?d|secret|token|(?:api|access|private|secret)[ _-]?key)["']? *[:=] *["']?)\Z"""
@@ -62,7 +64,7 @@ def find_secrets(
     docs: DataFrame,
     ranks_path: str | None = None,
     max_chars_per_token: float = 1.9,
-    min_length: int = 20,
+    min_length: int = 12,
     text: str = "text",
 ) -> DataFrame:
     """`docs` with `secrets`: the (kind, start, end) of every finding in code points, the end exclusive.
@@ -72,6 +74,8 @@ def find_secrets(
     is also random is likelier a real key than a placeholder. Findings are ordered by start and then by kind in the
     order just given.
 
+    A run of fewer than 20 letters of one case is taken for a word, unless it follows a word that names a credential.
+
     Texts of any length are scanned whole, and null and empty ones have no findings. Every row stays, repeated or not,
     an empty table stays empty, and an existing `secrets` column is replaced. Nothing is shuffled.
     """
@@ -85,7 +89,7 @@ def redact_secrets(
     docs: DataFrame,
     ranks_path: str | None = None,
     max_chars_per_token: float = 1.9,
-    min_length: int = 20,
+    min_length: int = 12,
     text: str = "text",
     marker: str = "[REDACTED]",
 ) -> DataFrame:
@@ -149,6 +153,7 @@ def _pattern_spans(text: str) -> Iterator[Span]:
 
 def _is_harmless(match: re.Match) -> bool:
     lead = match.string[max(match.start() - _LEAD_LENGTH, 0) : match.start()]
-    if _HARMLESS_LEAD.search(lead) or _NAME_FORM.fullmatch(match[0]):
+    if _HARMLESS_LEAD.search(lead):
         return True
-    return bool(_IDENTIFIER_FORM.fullmatch(match[0])) and not _CREDENTIAL_LEAD.search(lead)
+    is_name = _NAME_FORM.fullmatch(match[0]) and not _LONG_LETTER_RUN.search(match[0])
+    return bool(is_name or _IDENTIFIER_FORM.fullmatch(match[0])) and not _CREDENTIAL_LEAD.search(lead)

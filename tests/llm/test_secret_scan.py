@@ -71,6 +71,23 @@ def test_only_hex_of_a_digest_length_that_is_no_credential_is_excused(spark):
     assert findings(spark, cases) == list(cases.values())
 
 
+def test_keys_of_one_case_and_short_keys_are_found(spark):
+    # Keys and a rare word, all made up for the test.
+    letters, mixed, rare_word = "qzxkvjwpfhgbmzqtxvkdjrwyqpzgxhfn", "q7Zx2KpV9wLm4RtY", "keitenpfstber"
+    cases = {
+        f"use {letters} here": [("random", 4, 36)],
+        f"use {letters.upper()} here": [("random", 4, 36)],
+        f"use sk-{letters} here": [("random", 4, 39)],
+        f"Bearer {letters[:12]}": [("random", 7, 19)],
+        f"private_key: {letters[:16].upper()}": [("random", 13, 29)],
+        f"use {mixed} here": [("random", 4, 20)],
+        f"use {mixed[:12]} here": [("random", 4, 16)],
+        f"{rare_word} INTERNATIONALIZATION COPY_BUFSIZE": [],
+        "Bearer authentication": [],
+    }
+    assert findings(spark, cases) == list(cases.values())
+
+
 def test_a_very_long_run_of_letters_is_judged_whole(spark):
     noise = "".join(random.Random(3).choices(string.ascii_letters, k=2_000_000))
     mostly_words = noise[:1000] + "information" * 100_000
