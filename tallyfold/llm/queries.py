@@ -97,7 +97,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's secrets: counts per kind, a digest of those that the patterns found, and all spans."""
+    """Every document's secrets: counts per kind, a digest of the patterns' whole matches, and all spans."""
 
     def count(kind: str) -> Column:
         return F.size(F.filter("secrets", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
@@ -106,7 +106,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
     by_pattern = F.filter("secrets", lambda span: span.kind != secret_scan.RANDOM)
-    return secret_scan.find_secrets(read_table(spark, data_dir, "documents")).select(
+    return secret_scan.find_secrets(read_table(spark, data_dir, "documents"), whole_matches=True).select(
         "doc_id",
         *map(count, secret_scan.PATTERNS),
         F.sha2(listed(by_pattern), 256).alias("base_sha256"),

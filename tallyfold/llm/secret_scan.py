@@ -66,6 +66,7 @@ def find_secrets(
     max_chars_per_token: float = 1.9,
     min_length: int = 12,
     text: str = "text",
+    whole_matches: bool = False,
 ) -> DataFrame:
     """`docs` with `secrets`: the (kind, start, end) of every finding in code points, the end exclusive.
 
@@ -74,15 +75,16 @@ def find_secrets(
     is also random is likelier a real key than a placeholder. Findings are ordered by start and then by kind in the
     order just given.
 
+    An `assign` finding covers the assigned value. With `whole_matches` it starts at the word that names the credential.
+
     A run of fewer than 20 letters of one case is taken for a word, unless it follows a word that names a credential.
 
     Texts of any length are scanned whole, and null and empty ones have no findings. Every row stays, repeated or not,
     an empty table stays empty, and an existing `secrets` column is replaced. Nothing is shuffled.
     """
     spans = "array<struct<kind: string, start: long, end: long>>"
-    return docs.withColumn(
-        "secrets", _scan(docs, text, ranks_path, max_chars_per_token, min_length, spans, lambda _, found: found)
-    )
+    secrets = _scan(docs, text, ranks_path, max_chars_per_token, min_length, spans, lambda _, hits: hits, whole_matches)
+    return docs.withColumn("secrets", secrets)
 
 
 def redact_secrets(
@@ -118,6 +120,7 @@ def _scan(
     min_length: int,
     data_type: str,
     report: Callable[[str, list[Span]], object],
+    whole_matches: bool = False,
 ) -> Column:
     rank_file = docs.sparkSession.sparkContext.broadcast(tokenizer_file(ranks_path, "byte_bpe_50k.tiktoken"))
     key_like = re.compile(rf"[A-Za-z0-9+/_-]{{{min_length},}}={{0,2}}")
@@ -136,19 +139,19 @@ def _scan(
                 for match in key_like.finditer(whole)
                 if not _is_harmless(match) and len(match[0]) < max_chars_per_token * tokens(match[0])
             ]
-            return sorted([*_pattern_spans(whole), *random], key=itemgetter(1))
+            return sorted([*_pattern_spans(whole, whole_matches), *random], key=itemgetter(1))
 
         return lambda texts: [report(each, spans(each)) for each in texts]
 
     return map_texts(text, data_type, prepare)
 
 
-def _pattern_spans(text: str) -> Iterator[Span]:
+def _pattern_spans(text: str, whole_matches: bool) -> Iterator[Span]:
     for kind, (pattern, least) in PATTERNS.items():
         for match in re.finditer(pattern, text):
             start, end = match.span(match.re.groups)
             if end - start >= least:
-                yield kind, start, end
+                yield kind, match.start() if whole_matches else start, end
 
 
 def _is_harmless(match: re.Match) -> bool:

@@ -106,12 +106,23 @@ def test_redaction_covers_overlaps_and_the_end_of_a_long_text(spark):
 
 def test_report_digests_only_what_the_patterns_found(spark, tmp_path):
     corpus(spark, [f"q7Zx2KpV9wLm4RtY8bNc3HdJ token={HEX}", None]).write.parquet(f"{tmp_path}/documents.parquet")
-    base = "assign:31:47,hex:31:47"
+    base = "assign:25:47,hex:31:47"
     assert sorted(map(tuple, queries.secret_findings(spark, str(tmp_path)).collect())) == [
         (0, 1, 0, 1, hashlib.sha256(base.encode()).hexdigest(), f"random:0:24,{base}", 1),
         (1, 0, 0, 0, hashlib.sha256(b"").hexdigest(), "", 0),
     ]
 
 
+def test_report_spans_a_whole_assignment_but_judges_the_length_of_its_value(spark, tmp_path):
+    cases = {
+        "🙂 Api_Key' : 'madeup-value'": "assign:2:26",
+        "password=only-eleven": "",
+        f"{HEX}apikey: madeup-value": "hex:0:17,assign:16:36",
+    }
+    corpus(spark, cases).write.parquet(f"{tmp_path}/documents.parquet")
+    digests = values(queries.secret_findings(spark, str(tmp_path)), "base_sha256")
+    assert digests == [hashlib.sha256(base.encode()).hexdigest() for base in cases.values()]
+
+
 def test_empty_table(spark):
     assert findings(spark, []) == []
