@@ -7,6 +7,7 @@ because it only splits partitions that come straight from a shuffle.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -19,12 +20,27 @@ Key = str | Sequence[str]
 
 _PROBE_FRACTION = 0.01
 _FEWEST_PROBED_ROWS = 20
+# Up to the first number of rows per core, Spark may size the tasks. No task is meant to get more than the second.
+_FEW_CORE_ROWS = 500_000
+_MOST_TASK_ROWS = 1_500_000
 
 
 def key_columns(key: Key) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
 
+def divide(rows: DataFrame, key: Key, like: DataFrame | None = None) -> DataFrame:
+    """`rows` partitioned by `key` into tasks of bounded size, for a join or an aggregation on that key.
+
+    Adaptive execution merges partitions by their compressed size. Narrow rows take many times that in each sort and
+    hash table of a task, so large tables are divided by their number of rows instead, and small ones are left alone. If
+    `rows` are costly to count, name a cheaper table that they are about as many as, or fewer than, as `like`.
+    """
+    counted = rows if like is None else like
+    tasks = None if is_small(counted) else _task_count(rows, counted.count())
+    return rows.repartition(tasks, *key_columns(key)) if tasks else rows
+
+
 def collapse_copies(rows: DataFrame, key: str) -> DataFrame:
     """One row per `key` with its number of `copies`, for tables in which rows with equal keys are equal.
 
@@ -49,7 +65,8 @@ def lookup(
 
     A dimension within the session's broadcast threshold is broadcast. Otherwise one pass over the key column finds the
     hot keys: their facts are spread over all partitions, and their dimension rows copied there. If `facts` are costly
-    to compute, name a cheaper table with the same key frequencies as `key_source`.
+    to compute, name a cheaper table with the same key frequencies as `key_source`. The same pass tells how many
+    the facts are, and many are joined in tasks of bounded size, as by `divide`.
 
     Spark takes an aggregate to be at least as large as its input. Set `summary` if the dimension only summarises these
     facts. It is then small whenever they are, and is otherwise stored and judged by its true size, which can spare the
@@ -64,11 +81,20 @@ def lookup(
     if summary:
         return lookup(facts, materialize(dimension), key, how, null_safe=null_safe, key_source=key_source)
 
-    hot = [] if is_small(keys) else hot_keys(keys)
-    if not hot:
-        return _join(facts, dimension, names, how, null_safe)
-    is_hot = _among(hot, keys)
-    return _join(_salted(facts, is_hot), _copied(dimension, is_hot), [*names, "_salt"], how, null_safe).drop("_salt")
+    row_count, hot = (0, []) if is_small(keys) else _probe(keys)
+    if hot:
+        is_hot = _among(hot, keys)
+        facts, dimension, names = _salted(facts, is_hot), _copied(dimension, is_hot), [*names, "_salt"]
+    # A null-safe join partitions by expressions of its own, and would shuffle divided facts a second time.
+    if not null_safe and (tasks := _task_count(facts, row_count)):
+        facts = facts.repartition(tasks, *names)
+        if tasks > _shuffle_partitions(facts):
+            dimension = dimension.repartition(tasks, *names)
+        # A hash table spares the facts their sort. It cannot spill, so the dimension must not dwarf them.
+        if _source_bytes(dimension) <= 2 * _source_bytes(keys):
+            dimension = dimension.hint("shuffle_hash")
+    joined = _join(facts, dimension, names, how, null_safe)
+    return joined.drop("_salt") if hot else joined
 
 
 def replace_by_key(stored: DataFrame, delivered: DataFrame, key: Key) -> DataFrame:
@@ -109,6 +135,11 @@ def hot_keys(keys: DataFrame) -> list[int]:
     There are at most twice as many as partitions. They are found in a sample, which only decides how rows are spread
     over tasks, never what a join returns.
     """
+    return _probe(keys)[1]
+
+
+def _probe(keys: DataFrame) -> tuple[float, list[int]]:
+    """An estimate of the number of rows of `keys`, and their `hot_keys`."""
     most = 2 * _shuffle_partitions(keys)
     counts = (
         keys.sample(_PROBE_FRACTION, seed=1)
@@ -120,7 +151,21 @@ def hot_keys(keys: DataFrame) -> list[int]:
     )
     total = max((count for _, count in counts), default=0)
     enough = max(_FEWEST_PROBED_ROWS, total / most)
-    return [key_hash for key_hash, count in counts if key_hash is not None and count >= enough]
+    hot = [key_hash for key_hash, count in counts if key_hash is not None and count >= enough]
+    return total / _PROBE_FRACTION, hot
+
+
+def _task_count(rows: DataFrame, row_count: float) -> int | None:
+    """Over how many tasks to spread that many rows; None if they are so few that Spark may decide."""
+    if row_count <= _FEW_CORE_ROWS * rows.sparkSession.sparkContext.defaultParallelism:
+        return None
+    return max(_shuffle_partitions(rows), math.ceil(row_count / _MOST_TASK_ROWS))
+
+
+def _source_bytes(rows: DataFrame) -> int:
+    """The size of all tables from which `rows` are drawn."""
+    tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(str(tables.apply(at).stats().sizeInBytes())) for at in range(tables.size()))
 
 
 def _among(hot: list[int], keys: DataFrame) -> Column:

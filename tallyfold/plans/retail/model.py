@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyfold.functions.money import REVENUE
 from tallyfold.functions.parsing import leading_date
-from tallyfold.operators.joins import collapse_copies, lookup
+from tallyfold.operators.joins import collapse_copies, divide, lookup
 
 # The statuses of orders that bring in no money.
 CANCELED = "CANCELED"
@@ -55,7 +55,8 @@ def with_department(rows: DataFrame, departments: DataFrame, categories: DataFra
 def distinct_orders(orders: DataFrame, where: Column | None = None) -> DataFrame:
     """`order_rows` that meet `where`, each once, with its number of `copies`."""
     rows = order_rows(orders)
-    return collapse_copies(rows if where is None else rows.where(where), "order_id")
+    chosen = rows if where is None else rows.where(where)
+    return collapse_copies(divide(chosen, "order_id", orders), "order_id")
 
 
 def distinct_lines(items: DataFrame) -> DataFrame:
