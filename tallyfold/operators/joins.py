@@ -60,6 +60,7 @@ def lookup(
     null_safe: bool = False,
     key_source: DataFrame | None = None,
     summary: bool = False,
+    spread_by: str | None = None,
 ) -> DataFrame:
     """Join `facts` to a `dimension` that has one row per key, without sending a hot key to one task.
 
@@ -68,6 +69,9 @@ def lookup(
     to compute, name a cheaper table with the same key frequencies as `key_source`. The same pass tells how many
     the facts are, and many are joined in tasks of bounded size, as by `divide`.
 
+    If a column of the facts takes many values within each hot key, name it as `spread_by`. Hot facts are then spread by
+    its hash, for which no task has to hold and sort all that it reads.
+
     Spark takes an aggregate to be at least as large as its input. Set `summary` if the dimension only summarises these
     facts. It is then small whenever they are, and is otherwise stored and judged by its true size, which can spare the
     facts their shuffle.
@@ -79,12 +83,13 @@ def lookup(
     if (summary and is_small(keys)) or is_small(dimension):
         return _join(facts, F.broadcast(dimension), names, how, null_safe)
     if summary:
-        return lookup(facts, materialize(dimension), key, how, null_safe=null_safe, key_source=key_source)
+        stored = materialize(dimension)
+        return lookup(facts, stored, key, how, null_safe=null_safe, key_source=key_source, spread_by=spread_by)
 
     row_count, hot = (0, []) if is_small(keys) else _probe(keys)
     if hot:
         is_hot = _among(hot, keys)
-        facts, dimension, names = _salted(facts, is_hot), _copied(dimension, is_hot), [*names, "_salt"]
+        facts, dimension, names = _salted(facts, is_hot, spread_by), _copied(dimension, is_hot), [*names, "_salt"]
     # A null-safe join partitions by expressions of its own, and would shuffle divided facts a second time.
     if not null_safe and (tasks := _task_count(facts, row_count)):
         facts = facts.repartition(tasks, *names)
@@ -173,12 +178,15 @@ def _among(hot: list[int], keys: DataFrame) -> Column:
     return F.xxhash64(*(F.col(field.name).try_cast(field.dataType) for field in keys.schema)).isin(hot)
 
 
-def _salted(facts: DataFrame, is_hot: Column) -> DataFrame:
-    """Deal the hot rows out to the salts in turn, which also separates exact copies.
+def _salted(facts: DataFrame, is_hot: Column, spread_by: str | None = None) -> DataFrame:
+    """Salt the hot rows by the column `spread_by`, or else deal them out in turn, which also separates exact copies.
 
     Rows arrive in another order when a lost task is run again. They are sorted by content first, so that each salt then
     gets the same rows as before and none is dropped or doubled.
     """
+    if spread_by:
+        salt = F.pmod(F.xxhash64(spread_by), F.lit(_salt_count(facts))).cast("int")
+        return facts.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
     content = F.xxhash64(*facts.columns, *map(F.isnull, facts.columns))
     salt = (F.monotonically_increasing_id() % _salt_count(facts)).cast("int")
     return facts.sortWithinPartitions(F.when(is_hot, content)).withColumn("_salt", F.when(is_hot, salt).otherwise(0))

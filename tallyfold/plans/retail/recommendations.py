@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfold.operators.joins import lookup
+from tallyfold.operators.joins import divide, lookup
 from tallyfold.operators.ranking import first_rows, running_totals
 from tallyfold.plans.retail.model import distinct_orders, line_rows, paired_lines
 from tallyfold.sources.storage import Scratch, materialize, scratch_tables
@@ -22,6 +22,10 @@ from tallyfold.sources.storage import Scratch, materialize, scratch_tables
 _PRIOR_CUSTOMERS = 10
 _POSITIONS_PER_ROW = 4096
 
+# Purchases have one row per customer and product, so either column spreads the hot keys of the other.
+_by_customer = partial(lookup, key="customer_id", spread_by="product_id")
+_by_product = partial(lookup, key="product_id", spread_by="customer_id")
+
 
 def recommend(
     products: DataFrame,
@@ -41,15 +45,17 @@ def recommend(
         members = keep(_taste_groups(purchases, popularity, customer_count, passes))
 
         prior = F.col("buyers") * (_PRIOR_CUSTOMERS / max(customer_count, 1))
-        in_groups = lookup(purchases, members.select("customer_id", "taste"), "customer_id")
-        group_lists = lookup(
-            in_groups.groupBy("taste", "product_id").count(), popularity, "product_id", key_source=purchases
-        ).select("taste", "product_id", (F.col("count") + prior).alias("score"))
+        in_groups = _by_customer(purchases, members.select("customer_id", "taste"))
+        group_buyers = in_groups.groupBy("taste", "product_id").count()
+        group_lists = _by_product(group_buyers, popularity, key_source=purchases, spread_by="taste").select(
+            "taste", "product_id", (F.col("count") + prior).alias("score")
+        )
         overall_list = popularity.select(F.lit(None).alias("taste"), "product_id", prior.alias("score"))
 
         candidates = _heads_of_lists(group_lists.union(overall_list), members, list_size, popularity.count(), keep)
+        offered_or_bought = candidates.unionByName(purchases, allowMissingColumns=True)
         unbought = (
-            candidates.unionByName(purchases, allowMissingColumns=True)
+            divide(offered_or_bought, ["customer_id", "product_id"], like=items)
             .groupBy("customer_id", "product_id")
             .agg(F.max("score").alias("score"), F.count("orders").alias("bought"))
             .where(F.col("bought") == 0)
@@ -66,7 +72,7 @@ def _purchases(catalogue: DataFrame, orders: DataFrame, items: DataFrame, before
         .groupBy("customer_id", "product_id")
         .agg(F.count_distinct("order_id").alias("orders"))
     )
-    return lookup(bought, catalogue, "product_id", "left_semi", key_source=line_rows(items))
+    return _by_product(bought, catalogue, how="left_semi", key_source=line_rows(items))
 
 
 def _taste_groups(purchases: DataFrame, popularity: DataFrame, customer_count: int, passes: int) -> DataFrame:
@@ -76,7 +82,7 @@ def _taste_groups(purchases: DataFrame, popularity: DataFrame, customer_count: i
     whole numbers, so their sums do not depend on the order of rows.
     """
     rarity = F.ceil(100 * F.log((customer_count + 1) / F.col("buyers")))
-    votes = lookup(purchases, popularity, "product_id").withColumn("weight", F.col("orders") * rarity).drop("buyers")
+    votes = _by_product(purchases, popularity).withColumn("weight", F.col("orders") * rarity).drop("buyers")
 
     def strongest(taste: str, weight: str) -> Column:
         # A fraction drawn from the label breaks ties. A struct would do so too, but makes Spark sort instead of hash.
@@ -85,14 +91,14 @@ def _taste_groups(purchases: DataFrame, popularity: DataFrame, customer_count: i
     members = votes.groupBy("customer_id").agg(strongest("product_id", "weight"), F.count("*").alias("bought"))
     for _ in range(passes):
         product_tastes = (
-            lookup(purchases, members.select("customer_id", "taste"), "customer_id")
+            _by_customer(purchases, members.select("customer_id", "taste"))
             .groupBy("product_id", "taste")
             .agg(F.sum("orders").alias("orders"))
             .groupBy("product_id")
             .agg(strongest("taste", "orders"), F.ceil(100 * F.max("orders") / F.sum("orders")).alias("purity"))
         )
         members = (
-            lookup(votes, product_tastes, "product_id", key_source=purchases)
+            _by_product(votes, product_tastes, key_source=purchases)
             .groupBy("customer_id", "taste")
             .agg(F.sum(F.col("weight") * F.col("purity")).alias("weight"), F.count("*").alias("bought"))
             .groupBy("customer_id")
@@ -128,4 +134,4 @@ def _heads_of_lists(
         .withColumn("end", F.least("end", F.col("start") + (_POSITIONS_PER_ROW - 1)))
         .select("customer_id", F.explode(F.sequence("start", "end")).alias("position"))
     )
-    return lookup(wanted, numbered.drop("taste", "final_position"), "position").drop("position")
+    return lookup(wanted, numbered.drop("taste", "final_position"), "position", spread_by="customer_id").drop("position")

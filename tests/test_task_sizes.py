@@ -65,3 +65,18 @@ def test_the_rollup_keeps_its_orders_spread_over_tasks(spark, shop_dir):
     rollup = queries.revenue_rollup(spark, shop_dir)
     assert set(re.findall(r"hashpartitioning\(order_id#.*?\), (\w+)", plan_of(rollup))) == {"REPARTITION_BY_NUM"}
     assert_matches_sql(rollup, shop_dir, sql.REVENUE_ROLLUP)
+
+
+def test_a_column_spreads_hot_facts_without_a_sort(spark, shop_dir):
+    items, products = read_tables(spark, shop_dir, schemas.ITEMS, schemas.PRODUCTS)
+    joined = joins.lookup(model.line_rows(items), products, "product_id", spread_by="order_item_id")
+    assert "Sort" not in plan_of(joined)
+    assert largest_task(joined) < LINES / 4
+    assert_rows(joined, rows_of(model.line_rows(items).join(products, "product_id")))
+
+
+def test_recommendations_do_not_depend_on_the_size_of_tasks(spark, shop_dir):
+    divided = queries.product_recommendations(spark, shop_dir)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        assert_rows(divided, rows_of(queries.product_recommendations(spark, shop_dir)))
+    assert divided.count() == 150 * 10
