@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.functions.calendar import month_start
-from tallyfold.operators.joins import collapse_copies, lookup
+from tallyfold.operators.joins import collapse_copies, divide, lookup
 from tallyfold.plans.retail import job
 from tallyfold.plans.retail.model import (
     CANCELED,
@@ -47,7 +47,7 @@ def run(
         key, *details = table.schema.names
         changes = landed.changes_by_id(lines, feed, table.schema)
         delivered = landed.newest(changes, [key], details)
-        unchanged = collapse_copies(stored, key).drop("copies").join(delivered, key, "left_anti")
+        unchanged = collapse_copies(divide(stored, key), key).drop("copies").join(delivered, key, "left_anti")
         tables[table.name] = unchanged.unionByName(delivered)
         unusable.append(landed.unusable(changes))
     merged = publish_all(tables | {"unusable_lines": reduce(DataFrame.union, unusable)}, output_dir)
@@ -71,10 +71,10 @@ def monthly_department_revenue(
         month_start(F.col("order_day")).alias("order_month"),
         (~F.col("order_status").isin(CANCELED, SUSPECTED_FRAUD)).alias("is_net"),
     )
-    lines = line_rows(items).select("order_id", "product_id", "subtotal")
-    sold = lookup(lines, catalogue.select("product_id", "department_id"), "product_id").drop("product_id")
+    lines = line_rows(items).select("order_item_id", "order_id", "product_id", "subtotal")
+    sold = lookup(lines, catalogue.select("product_id", "department_id"), "product_id", spread_by="order_item_id")
     return (
-        lookup(sold, placed.dropna(subset="is_net"), "order_id", key_source=lines)
+        lookup(sold, placed.dropna(subset="is_net"), "order_id", key_source=lines, spread_by="order_item_id")
         .groupBy("order_month", "department_id")
         .agg(
             F.count("*").alias("line_count"),

@@ -52,11 +52,14 @@ def with_department(rows: DataFrame, departments: DataFrame, categories: DataFra
     return lookup(placed, departments, "department_id", how)
 
 
-def distinct_orders(orders: DataFrame, where: Column | None = None) -> DataFrame:
-    """`order_rows` that meet `where`, each once, with its number of `copies`."""
+def distinct_orders(orders: DataFrame, where: Column | None = None, like: DataFrame | None = None) -> DataFrame:
+    """`order_rows` that meet `where`, each once, with its number of `copies`.
+
+    If they are to be joined with sums over a larger table, name that as `like`, so that the tasks are sized for it.
+    """
     rows = order_rows(orders)
     chosen = rows if where is None else rows.where(where)
-    return collapse_copies(divide(chosen, "order_id", orders), "order_id")
+    return collapse_copies(divide(chosen, "order_id", orders if like is None else like), "order_id")
 
 
 def distinct_lines(items: DataFrame) -> DataFrame:
@@ -77,7 +80,7 @@ def order_totals(orders: DataFrame, items: DataFrame, where: Column | None = Non
         .agg(F.sum("subtotal").alias("revenue"), F.count("*").alias("lines"), F.count("subtotal").alias("priced_lines"))
     )
     return (
-        distinct_orders(orders, where)
+        distinct_orders(orders, where, like=items)
         .join(per_order, "order_id")
         .withColumns(
             {

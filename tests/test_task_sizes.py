@@ -80,3 +80,16 @@ def test_recommendations_do_not_depend_on_the_size_of_tasks(spark, shop_dir):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
         assert_rows(divided, rows_of(queries.product_recommendations(spark, shop_dir)))
     assert divided.count() == 150 * 10
+
+
+def test_order_totals_are_summed_in_tasks_sized_for_the_lines(spark, shop_dir):
+    totals = model.order_totals(*read_tables(spark, shop_dir, schemas.ORDERS, schemas.ITEMS))
+    assert totals.count() == ORDERS
+    assert largest_task(totals) * LINES / ORDERS < 2 * TASK_ROWS
+
+
+def test_a_delivery_merges_lines_in_bounded_tasks(spark, shop_dir, tmp_path):
+    assert_matches_sql(queries.delivery_job(spark, shop_dir, str(tmp_path)), shop_dir, sql.DELIVERY_JOB)
+    written = [pq.read_metadata(path).num_rows for path in tmp_path.glob(f"{schemas.ITEMS.name}/*/*.parquet")]
+    assert sum(written) == LINES
+    assert max(written) < 2 * TASK_ROWS
