@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyfold.functions.calendar import month_start
 from tallyfold.functions.money import rounded_ratio
-from tallyfold.operators.joins import collapse_copies, lookup
+from tallyfold.operators.joins import collapse_copies, divide, lookup
 from tallyfold.operators.ranking import rank_within, running_totals
 from tallyfold.operators.summaries import with_share_of_total
 from tallyfold.plans.retail.model import (
@@ -159,10 +159,13 @@ def top_products_by_category(
     """The best-earning products of each category and month, ties kept."""
     priced = items.where(F.col("order_item_subtotal").isNotNull())
     catalogue = products.select("product_id", F.col("product_category_id").alias("category_id"), "product_name")
-    return (
+    monthly = (
         paired_lines(_order_months(orders), priced, "product_id", "subtotal")
         .groupBy("order_month", "product_id")
         .agg(total_money(with_repeats("subtotal")).alias("revenue"))
+    )
+    return (
+        divide(monthly, "product_id", like=items)
         .join(lookup(catalogue, categories.select("category_id"), "category_id", "left_semi"), "product_id")
         .withColumn("revenue_rank", rank_within(["order_month", "category_id"], [F.desc("revenue")]))
         .where(F.col("revenue_rank") <= places)

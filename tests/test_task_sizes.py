@@ -93,3 +93,9 @@ def test_a_delivery_merges_lines_in_bounded_tasks(spark, shop_dir, tmp_path):
     written = [pq.read_metadata(path).num_rows for path in tmp_path.glob(f"{schemas.ITEMS.name}/*/*.parquet")]
     assert sum(written) == LINES
     assert max(written) < 2 * TASK_ROWS
+
+
+def test_monthly_product_sums_meet_the_catalogue_in_bounded_tasks(spark, shop_dir):
+    best = queries.top_products_by_category(spark, shop_dir)
+    assert re.search(r"hashpartitioning\(product_id#\w+, 25\), REPARTITION_BY_NUM", plan_of(best))
+    assert_matches_sql(best, shop_dir, sql.TOP_PRODUCTS_BY_CATEGORY)
