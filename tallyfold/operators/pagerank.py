@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.operators.joins import repeated_lookup
+from tallyfold.operators.link_tiles import block_count, tiled_flows
 from tallyfold.sources.storage import materialize, scratch_tables
 
 
@@ -77,10 +78,10 @@ def _neighbour_sums(
             links = links.unionByName(own_parts)
             with_cliques = stack.enter_context(repeated_lookup(members, "node", nodes))
             with_members = stack.enter_context(repeated_lookup(members, "clique", members.select("clique").distinct()))
-        with_links = stack.enter_context(repeated_lookup(links, "node", nodes))
+        along_links = stack.enter_context(_link_flows(links, nodes))
 
         def inflows(probes: DataFrame) -> DataFrame:
-            flows = with_links(probes).select("target", F.col("weight") * F.col("probe")).toDF("node", "flow")
+            flows = along_links(probes)
             if cliques is not None:
                 totals = with_cliques(probes).groupBy("clique").agg(F.sum("probe").alias("flow"))
                 flows = flows.union(with_members(totals).select("node", "flow"))
@@ -89,6 +90,18 @@ def _neighbour_sums(
         yield inflows
 
 
+@contextmanager
+def _link_flows(links: DataFrame, nodes: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a function from (node, probe) to rows of (node, flow) that add up to what each node gets over its links."""
+    if blocks := block_count(links, nodes):
+        with tiled_flows(links, nodes, blocks) as flows:
+            yield flows
+        return
+    flow = F.col("weight") * F.col("probe")
+    with repeated_lookup(links, "node", nodes) as with_links:
+        yield lambda probes: with_links(probes).select("target", flow).toDF("node", "flow")
+
+
 def _advance(state: DataFrame, turn: float, length: float) -> DataFrame:
     direction = F.col("probe") + turn * F.col("direction")
     direction_image = F.col("image") + turn * F.col("direction_image")
