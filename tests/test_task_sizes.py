@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyfold.operators import joins
-from tallyfold.plans.retail import model, queries, sql
+from tallyfold.plans.retail import model, queries, sql, warehouse
 from tallyfold.sources import schemas
 from tallyfold.sources.tables import read_tables, table_path
 from tests.support import ALL_TABLES, arrow_table, assert_matches_sql, assert_rows, rows_of, session_settings
@@ -99,3 +99,9 @@ def test_monthly_product_sums_meet_the_catalogue_in_bounded_tasks(spark, shop_di
     best = queries.top_products_by_category(spark, shop_dir)
     assert re.search(r"hashpartitioning\(product_id#\w+, 25\), REPARTITION_BY_NUM", plan_of(best))
     assert_matches_sql(best, shop_dir, sql.TOP_PRODUCTS_BY_CATEGORY)
+
+
+def test_the_sales_table_merges_repeated_lines_without_a_shuffle_of_their_own(spark, shop_dir):
+    fact = warehouse.sales_fact(*read_tables(spark, shop_dir, *schemas.RETAIL_TABLES))
+    assert not re.search(r"hashpartitioning\([^)]*order_item_id", plan_of(fact))
+    assert_matches_sql(fact, shop_dir, sql.BUILD_SALES_FACT)
