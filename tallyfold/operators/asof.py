@@ -1,7 +1,7 @@
 """As-of lookups: each key's events at the time nearest to that key's anchor, ties kept.
 
 The nearest time is found by aggregation and the events are then picked by a join, so a key's events are never sorted or
-gathered in one task.
+gathered in one task. Events that already carry their key's anchor time need no table of anchors.
 """
 
 from __future__ import annotations
@@ -19,16 +19,22 @@ def first_events(events: DataFrame, key: str, time: str) -> DataFrame:
     return lookup(dated, earliest, [key, time], "left_semi", null_safe=True, summary=True)
 
 
-def first_on_or_after(events: DataFrame, anchors: DataFrame, key: str, time: str, anchor_time: str) -> DataFrame:
+def first_on_or_after(events: DataFrame, anchors: DataFrame | None, key: str, time: str, anchor_time: str) -> DataFrame:
     """Each key's events at the earliest time on or after its anchor. `anchors` has one row per key."""
     return _nearest(events, anchors, key, time, F.col(time) >= F.col(anchor_time), F.min(time))
 
 
-def last_before(events: DataFrame, anchors: DataFrame, key: str, time: str, anchor_time: str) -> DataFrame:
+def last_before(events: DataFrame, anchors: DataFrame | None, key: str, time: str, anchor_time: str) -> DataFrame:
     """Each key's events at the latest time strictly before its anchor. `anchors` has one row per key."""
     return _nearest(events, anchors, key, time, F.col(time) < F.col(anchor_time), F.max(time))
 
 
-def _nearest(events: DataFrame, anchors: DataFrame, key: str, time: str, eligible: Column, pick: Column) -> DataFrame:
-    nearest = lookup(events.select(key, time), anchors, key).where(eligible).groupBy(key).agg(pick.alias(time))
+def _nearest(
+    events: DataFrame, anchors: DataFrame | None, key: str, time: str, eligible: Column, pick: Column
+) -> DataFrame:
+    if anchors is None:
+        events = candidates = events.where(eligible)
+    else:
+        candidates = lookup(events.select(key, time), anchors, key).where(eligible)
+    nearest = candidates.groupBy(key).agg(pick.alias(time))
     return lookup(events, nearest, [key, time], "left_semi", summary=True).select(events.columns)

@@ -102,6 +102,27 @@ def lookup(
     return joined.drop("_salt") if hot else joined
 
 
+def clustered_lookup(
+    facts: DataFrame, dimension: DataFrame, key: str, spread_by: str, key_source: DataFrame | None = None
+) -> DataFrame:
+    """A left `lookup` that leaves the facts of a key next to each other, for a table that is stored and read often.
+
+    A task that reads such a table meets few keys, one after another, so it all but finishes an aggregation by key before
+    the shuffle. The facts of a hot key lie in several runs, by the hash of their column `spread_by`.
+    """
+    keys = (facts if key_source is None else key_source).select(key)
+    row_count, hot = _probe(keys)
+    is_hot, names = _among(hot, keys), [key, "_salt"]
+    cores = facts.sparkSession.sparkContext.defaultParallelism
+    tasks = cores * max(1, math.ceil(row_count / _MOST_TASK_ROWS / cores))
+    placed = _salted(facts, is_hot, spread_by).repartition(tasks, *names)
+    if is_small(dimension):
+        joined = placed.join(F.broadcast(dimension), key, "left").sortWithinPartitions(F.hash(key))
+    else:
+        joined = placed.join(_copied(dimension, is_hot).repartition(tasks, *names).hint("merge"), names, "left")
+    return joined.drop("_salt")
+
+
 def replace_by_key(stored: DataFrame, delivered: DataFrame, key: Key) -> DataFrame:
     """The `delivered` rows, of which each key has one, and all `stored` rows of other keys, repeats included."""
     return lookup(stored, delivered.select(key), key, "left_anti").select(stored.columns).unionByName(delivered)

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfold.plans.dining import habits, loyalty
-from tallyfold.plans.dining.model import join_dates, sale_rows
+from tallyfold.plans.dining.model import customer_histories, join_dates, sale_rows
 from tallyfold.sources.csv_files import read_exports
 from tallyfold.sources.schemas import DINING_TABLES
-from tallyfold.sources.storage import publish_all
+from tallyfold.sources.storage import materialize, publish, publish_all
 from tallyfold.sources.tables import LiteralRows, from_rows
 
 
@@ -17,22 +17,24 @@ def run(
 ) -> dict[str, DataFrame]:
     """Publish all answers, or `only` one, below `output_dir` and return them by name.
 
-    Dates are parsed and sign-ups merged once, into the tables `sales` and `members`, from which the answers are drawn.
+    Dates are parsed and sign-ups merged once, and published as `sales` and `members`. The two are also joined only
+    once, into the `customer_histories` from which the answers are drawn.
     """
-    sales, members = publish_all({"sales": sale_rows(sales), "members": join_dates(members)}, output_dir).values()
+    histories = materialize(customer_histories(sales, publish(join_dates(members), output_dir, "members")))
+    publish(sale_rows(histories), output_dir, "sales")
     return publish_all(
         {
-            "customer_spend": habits.customer_spend(sales, menu),
-            "visit_days": habits.visit_days(sales),
-            "first_items": habits.first_items(sales, menu),
-            "top_item": habits.top_item(sales, menu),
-            "favourite_items": habits.favourite_items(sales, menu),
-            "first_after_joining": loyalty.first_after_joining(sales, menu, members),
-            "last_before_joining": loyalty.last_before_joining(sales, menu, members),
-            "totals_before_joining": loyalty.totals_before_joining(sales, menu, members),
-            "loyalty_points": loyalty.loyalty_points(sales, menu),
-            "member_flag": loyalty.member_flag(sales, menu, members),
-            "member_ranking": loyalty.member_ranking(sales, menu, members),
+            "customer_spend": habits.customer_spend(histories, menu),
+            "visit_days": habits.visit_days(histories),
+            "first_items": habits.first_items(histories, menu),
+            "top_item": habits.top_item(histories, menu),
+            "favourite_items": habits.favourite_items(histories, menu),
+            "first_after_joining": loyalty.first_after_joining(histories, menu, members=None),
+            "last_before_joining": loyalty.last_before_joining(histories, menu, members=None),
+            "totals_before_joining": loyalty.totals_before_joining(histories, menu, members=None),
+            "loyalty_points": loyalty.loyalty_points(histories, menu),
+            "member_flag": loyalty.member_flag(histories, menu, members=None),
+            "member_ranking": loyalty.member_ranking(histories, menu, members=None),
         },
         output_dir,
         only,

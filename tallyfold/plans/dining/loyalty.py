@@ -1,4 +1,7 @@
-"""The loyalty scheme: purchases around the day of joining, membership flags and points."""
+"""The loyalty scheme: purchases around the day of joining, membership flags and points.
+
+Where `members` may be None, the sales are then `customer_histories`, which carry their join dates.
+"""
 
 from __future__ import annotations
 
@@ -25,19 +28,21 @@ from tallyfold.plans.dining.model import (
 _PURCHASE = ("customer_id", "order_date", "product_name", "price")
 
 
-def first_after_joining(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
+def first_after_joining(sales: DataFrame, menu: DataFrame, members: DataFrame | None) -> DataFrame:
     """The menu dishes of each member's first visit on or after the day they joined."""
-    visit = first_on_or_after(sale_rows(sales), join_dates(members), "customer_id", "order_date", "join_date")
+    visit = first_on_or_after(*_dated(sales, members), "customer_id", "order_date", "join_date")
     return with_dish(visit, menu, sales).select("customer_id", "order_date", "product_name")
 
 
-def last_before_joining(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
+def last_before_joining(sales: DataFrame, menu: DataFrame, members: DataFrame | None) -> DataFrame:
     """The menu dishes of each member's last visit before the day they joined."""
-    visit = last_before(sale_rows(sales), join_dates(members), "customer_id", "order_date", "join_date")
+    visit = last_before(*_dated(sales, members), "customer_id", "order_date", "join_date")
     return with_dish(visit, menu, sales).select(*_PURCHASE)
 
 
-def totals_before_joining(sales: DataFrame, menu: DataFrame, members: DataFrame, distinct: bool = True) -> DataFrame:
+def totals_before_joining(
+    sales: DataFrame, menu: DataFrame, members: DataFrame | None, distinct: bool = True
+) -> DataFrame:
     """What each member spent before joining, and on how many different dishes, or purchases if not `distinct`."""
     return (
         purchases_with_join_date(sales, menu, members, "inner")
@@ -50,21 +55,27 @@ def totals_before_joining(sales: DataFrame, menu: DataFrame, members: DataFrame,
     )
 
 
-def member_flag(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
+def member_flag(sales: DataFrame, menu: DataFrame, members: DataFrame | None) -> DataFrame:
     """Every purchase, flagged Y if its customer ever joined."""
     return purchases_with_join_date(sales, menu, members).select(*_PURCHASE, _flag(F.col("join_date").isNotNull()))
 
 
-def member_ranking(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
+def member_ranking(sales: DataFrame, menu: DataFrame, members: DataFrame | None) -> DataFrame:
     """Every purchase, flagged Y from the day of joining on, and the Y purchases ranked by date per customer.
 
     Ranks are worked out on daily counts and looked up, so a house account's purchases are never sorted in one task.
+    Of sales that carry their join dates, only those from that day on take part in the lookup.
     """
     rank = ranks_from_counts("customer_id", ["order_date"], "purchases").cast("int")
     day = ["customer_id", "order_date"]
     day_ranks = member_days(sales, menu, members).where(is_member_purchase()).select(*day, rank.alias("member_rank"))
-    ranked = with_dish(lookup(sale_rows(sales), day_ranks, day, "left"), menu, sales)
-    return ranked.select(*_PURCHASE, _flag(F.col("member_rank").isNotNull()), "member_rank")
+    if members is None:
+        counts = F.coalesce(is_member_purchase(), F.lit(False))
+        ranked = lookup(sale_rows(sales.where(counts)), day_ranks, day, "left")
+        ranked = ranked.unionByName(sale_rows(sales.where(~counts)), allowMissingColumns=True)
+    else:
+        ranked = lookup(sale_rows(sales), day_ranks, day, "left")
+    return with_dish(ranked, menu, sales).select(*_PURCHASE, _flag(F.col("member_rank").isNotNull()), "member_rank")
 
 
 def membership_effect(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
@@ -109,5 +120,9 @@ def points_statement(sales: DataFrame, menu: DataFrame, scheme: PointsScheme = S
     )
 
 
+def _dated(sales: DataFrame, members: DataFrame | None) -> tuple[DataFrame, DataFrame | None]:
+    return (sales, None) if members is None else (sale_rows(sales), join_dates(members))
+
+
 def _flag(is_member: Column) -> Column:
     return F.when(is_member, "Y").otherwise("N").alias("is_member")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from tallyfold.functions.parsing import once_per_row, parse_date
-from tallyfold.operators.joins import lookup
+from tallyfold.operators.joins import clustered_lookup, lookup
 
 
 @dataclass(frozen=True)
@@ -34,7 +34,8 @@ STANDARD_SCHEME = PointsScheme()
 
 def sale_rows(sales: DataFrame) -> DataFrame:
     """The sales with `order_date` as a date, null where it is unreadable."""
-    return sales.select("customer_id", once_per_row(_as_date(sales, "order_date")).alias("order_date"), "product_id")
+    day = F.col("order_date") if _is_date(sales, "order_date") else once_per_row(parse_date(F.col("order_date")))
+    return sales.select("customer_id", day.alias("order_date"), "product_id")
 
 
 def purchases(sales: DataFrame, menu: DataFrame) -> DataFrame:
@@ -57,24 +58,38 @@ def join_dates(members: DataFrame) -> DataFrame:
     return members.groupBy("customer_id").agg(F.min(_as_date(members, "join_date")).alias("join_date")).dropna()
 
 
-def purchases_with_join_date(sales: DataFrame, menu: DataFrame, members: DataFrame, how: str = "left") -> DataFrame:
+def customer_histories(sales: DataFrame, members: DataFrame) -> DataFrame:
+    """`sale_rows` with their join_date, each customer's lying together. `members` are `join_dates`.
+
+    Store this for running several analyses. They take it as their `sales`, with None for the members.
+    """
+    return clustered_lookup(sale_rows(sales), members, "customer_id", spread_by="order_date", key_source=sales)
+
+
+def purchases_with_join_date(
+    sales: DataFrame, menu: DataFrame, members: DataFrame | None, how: str = "left"
+) -> DataFrame:
     """`purchases` with their customer's join_date. An inner join keeps members only."""
-    joined = lookup(sale_rows(sales), join_dates(members), "customer_id", how, key_source=sales)
+    if members is None:
+        joined = sales.where(F.col("join_date").isNotNull()) if how == "inner" else sales
+    else:
+        joined = lookup(sale_rows(sales), join_dates(members), "customer_id", how, key_source=sales)
     return with_dish(joined, menu, sales)
 
 
-def member_days(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
+def member_days(sales: DataFrame, menu: DataFrame, members: DataFrame | None) -> DataFrame:
     """(customer_id, order_date, purchases, spend, join_date): members' dated `purchases`, summed per day.
 
     Summing comes before the join, in which a house account then has one row per day like anyone else.
     """
-    return (
-        purchases(sales, menu)
-        .groupBy("customer_id", "order_date")
-        .agg(F.count("*").alias("purchases"), F.zeroifnull(F.sum("price")).alias("spend"))
-        .where(F.col("order_date").isNotNull())
-        .join(join_dates(members), "customer_id")
-    )
+    day = ["customer_id", "order_date"]
+    sums = [F.count("*").alias("purchases"), F.zeroifnull(F.sum("price")).alias("spend")]
+    if members is None:
+        bought = purchases_with_join_date(sales, menu, None, "inner")
+        days = bought.groupBy(day).agg(*sums, F.min("join_date").alias("join_date"))
+    else:
+        days = purchases(sales, menu).groupBy(day).agg(*sums).join(join_dates(members), "customer_id")
+    return days.where(F.col("order_date").isNotNull())
 
 
 def visits(sales: DataFrame) -> DataFrame:
@@ -88,4 +103,8 @@ def is_member_purchase() -> Column:
 
 
 def _as_date(table: DataFrame, name: str) -> Column:
-    return F.col(name) if isinstance(table.schema[name].dataType, DateType) else parse_date(F.col(name))
+    return F.col(name) if _is_date(table, name) else parse_date(F.col(name))
+
+
+def _is_date(table: DataFrame, name: str) -> bool:
+    return isinstance(table.schema[name].dataType, DateType)
