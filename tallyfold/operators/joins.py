@@ -11,7 +11,7 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyfold.sources.storage import materialize
@@ -95,8 +95,7 @@ def lookup(
         facts = facts.repartition(tasks, *names)
         if tasks > _shuffle_partitions(facts):
             dimension = dimension.repartition(tasks, *names)
-        # A hash table spares the facts their sort. It cannot spill, so the dimension must not dwarf them.
-        if _source_bytes(dimension) <= 2 * _source_bytes(keys):
+        if _fits_hash_table(dimension, keys):
             dimension = dimension.hint("shuffle_hash")
     joined = _join(facts, dimension, names, how, null_safe)
     return joined.drop("_salt") if hot else joined
@@ -108,7 +107,8 @@ def clustered_lookup(
     """A left `lookup` that leaves the facts of a key next to each other, for a table that is stored and read often.
 
     A task that reads such a table meets few keys, one after another, so it all but finishes an aggregation by key before
-    the shuffle. The facts of a hot key lie in several runs, by the hash of their column `spread_by`.
+    the shuffle. The facts of a hot key lie in several runs, by the hash of their column `spread_by`. They are marked
+    `is_spread`. The other columns that are added serve `each_run`.
     """
     keys = (facts if key_source is None else key_source).select(key)
     row_count, hot = _probe(keys)
@@ -117,10 +117,18 @@ def clustered_lookup(
     tasks = cores * max(1, math.ceil(row_count / _MOST_TASK_ROWS / cores))
     placed = _salted(facts, is_hot, spread_by).repartition(tasks, *names)
     if is_small(dimension):
-        joined = placed.join(F.broadcast(dimension), key, "left").sortWithinPartitions(F.hash(key))
+        joined = placed.join(F.broadcast(dimension), key, "left")
     else:
-        joined = placed.join(_copied(dimension, is_hot).repartition(tasks, *names).hint("merge"), names, "left")
-    return joined.drop("_salt")
+        method = "shuffle_hash" if _fits_hash_table(dimension, keys) else "merge"
+        joined = placed.join(_copied(dimension, is_hot).repartition(tasks, *names).hint(method), names, "left")
+    # Sorting by the hash first is as quick for keys that share a long prefix as for any others.
+    runs = joined.withColumn("_key_hash", F.hash(key)).sortWithinPartitions("_key_hash", "_salt", key, spread_by)
+    return runs.withColumn("is_spread", is_hot)
+
+
+def each_run(key: str, spread_by: str) -> WindowSpec:
+    """A window over the runs of a `clustered_lookup`, in order of `spread_by`, that needs no shuffle or sort."""
+    return Window.partitionBy("_key_hash", "_salt", key).orderBy(spread_by)
 
 
 def replace_by_key(stored: DataFrame, delivered: DataFrame, key: Key) -> DataFrame:
@@ -188,6 +196,11 @@ def _task_count(rows: DataFrame, row_count: float) -> int | None:
     return max(_shuffle_partitions(rows), math.ceil(row_count / _MOST_TASK_ROWS))
 
 
+def _fits_hash_table(dimension: DataFrame, keys: DataFrame) -> bool:
+    """A hash table spares the facts their sort. It cannot spill, so the dimension must not dwarf their `keys`."""
+    return _source_bytes(dimension) <= 2 * _source_bytes(keys)
+
+
 def _source_bytes(rows: DataFrame) -> int:
     """The size of all tables from which `rows` are drawn."""
     tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()

@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 from tallyfold.operators.asof import first_events
 from tallyfold.operators.classifier import class_probabilities
 from tallyfold.operators.ranking import leaders
-from tallyfold.plans.dining.model import join_dates, sale_rows, undated_purchases, visits, with_dish
+from tallyfold.plans.dining.model import (
+    dish_counts,
+    join_dates,
+    sale_rows,
+    times_bought,
+    undated_purchases,
+    visits,
+    with_dish,
+)
 from tallyfold.sources.storage import materialize
 
 # A HyperLogLog sketch of 2^14 registers has a standard error of about 0.8%.
@@ -19,12 +27,15 @@ _REGISTER_BITS = 14
 
 def customer_spend(sales: DataFrame, menu: DataFrame) -> DataFrame:
     """Each customer's total at menu prices, largest first."""
-    spend = undated_purchases(sales, menu).groupBy("customer_id").agg(F.sum("price").alias("total_price"))
+    total = F.sum(F.col("price") * F.col("times_bought"))
+    spend = undated_purchases(sales, menu).groupBy("customer_id").agg(total.alias("total_price"))
     return spend.orderBy(F.desc("total_price"), "customer_id")
 
 
 def visit_days(sales: DataFrame) -> DataFrame:
-    """On how many different days each customer came."""
+    """On how many different days each customer came. In `customer_histories`, each of them is marked already."""
+    if "opens_visit" in sales.columns:
+        return sales.groupBy("customer_id").agg(F.count_if("opens_visit").alias("total_visits"))
     return sale_rows(sales).groupBy("customer_id").agg(F.count_distinct("order_date").alias("total_visits"))
 
 
@@ -40,7 +51,7 @@ def top_item(sales: DataFrame, menu: DataFrame) -> DataFrame:
     """The dish bought most often; a tie goes to the first id."""
     return (
         sales.groupBy("product_id")
-        .agg(F.count("*").alias("total_orders"))
+        .agg(F.zeroifnull(F.sum(times_bought(sales))).alias("total_orders"))
         .join(menu, "product_id")
         .select("product_id", "product_name", "total_orders")
         .orderBy(F.desc("total_orders"), "product_id")
@@ -50,8 +61,10 @@ def top_item(sales: DataFrame, menu: DataFrame) -> DataFrame:
 
 def favourite_items(sales: DataFrame, menu: DataFrame) -> DataFrame:
     """The dishes that each customer bought most often, ties kept."""
-    counts = sales.groupBy("customer_id", "product_id").agg(F.count("*").alias("total_count"))
-    favourites = leaders(with_dish(counts, menu, sales), "customer_id", [F.desc("total_count")])
+    counts = dish_counts(sales).withColumnRenamed("times_bought", "total_count")
+    # A hash sorts faster than an id, and stored counts lie in its order already.
+    dishes = with_dish(counts, menu, sales).withColumn("customer_hash", F.hash("customer_id"))
+    favourites = leaders(dishes, ["customer_hash", "customer_id"], [F.desc("total_count")])
     return favourites.select("customer_id", "product_id", "product_name", "total_count")
 
 

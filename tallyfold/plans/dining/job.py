@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyfold.plans.dining import habits, loyalty
-from tallyfold.plans.dining.model import customer_histories, join_dates, sale_rows
+from tallyfold.plans.dining.model import customer_histories, dish_counts, join_dates, milestone_sales, sale_rows
 from tallyfold.sources.csv_files import read_exports
 from tallyfold.sources.schemas import DINING_TABLES
 from tallyfold.sources.storage import materialize, publish, publish_all
@@ -18,21 +19,24 @@ def run(
     """Publish all answers, or `only` one, below `output_dir` and return them by name.
 
     Dates are parsed and sign-ups merged once, and published as `sales` and `members`. The two are also joined only
-    once, into the `customer_histories` from which the answers are drawn.
+    once, into the `customer_histories` from which the answers are drawn. The three answers about single visits are
+    looked for among the `milestone_sales` alone, and the four that need no dates share the `dish_counts`.
     """
-    histories = materialize(customer_histories(sales, publish(join_dates(members), output_dir, "members")))
+    histories = materialize(customer_histories(sales, menu, publish(join_dates(members), output_dir, "members")))
     publish(sale_rows(histories), output_dir, "sales")
+    milestones = materialize(milestone_sales(histories))
+    counts = materialize(dish_counts(histories).repartition("customer_id").sortWithinPartitions(F.hash("customer_id")))
     return publish_all(
         {
-            "customer_spend": habits.customer_spend(histories, menu),
+            "customer_spend": habits.customer_spend(counts, menu),
             "visit_days": habits.visit_days(histories),
-            "first_items": habits.first_items(histories, menu),
-            "top_item": habits.top_item(histories, menu),
-            "favourite_items": habits.favourite_items(histories, menu),
-            "first_after_joining": loyalty.first_after_joining(histories, menu, members=None),
-            "last_before_joining": loyalty.last_before_joining(histories, menu, members=None),
+            "first_items": habits.first_items(milestones, menu),
+            "top_item": habits.top_item(counts, menu),
+            "favourite_items": habits.favourite_items(counts, menu),
+            "first_after_joining": loyalty.first_after_joining(milestones, menu, members=None),
+            "last_before_joining": loyalty.last_before_joining(milestones, menu, members=None),
             "totals_before_joining": loyalty.totals_before_joining(histories, menu, members=None),
-            "loyalty_points": loyalty.loyalty_points(histories, menu),
+            "loyalty_points": loyalty.loyalty_points(counts, menu),
             "member_flag": loyalty.member_flag(histories, menu, members=None),
             "member_ranking": loyalty.member_ranking(histories, menu, members=None),
         },

@@ -26,6 +26,7 @@ from tallyfold.plans.dining.model import (
 )
 
 _PURCHASE = ("customer_id", "order_date", "product_name", "price")
+_DAY = ("customer_id", "order_date")
 
 
 def first_after_joining(sales: DataFrame, menu: DataFrame, members: DataFrame | None) -> DataFrame:
@@ -64,17 +65,15 @@ def member_ranking(sales: DataFrame, menu: DataFrame, members: DataFrame | None)
     """Every purchase, flagged Y from the day of joining on, and the Y purchases ranked by date per customer.
 
     Ranks are worked out on daily counts and looked up, so a house account's purchases are never sorted in one task.
-    Of sales that carry their join dates, only those from that day on take part in the lookup.
+    Of `customer_histories`, only the Y purchases that do not carry their rank yet take part in the lookup.
     """
-    rank = ranks_from_counts("customer_id", ["order_date"], "purchases").cast("int")
-    day = ["customer_id", "order_date"]
-    day_ranks = member_days(sales, menu, members).where(is_member_purchase()).select(*day, rank.alias("member_rank"))
     if members is None:
-        counts = F.coalesce(is_member_purchase(), F.lit(False))
-        ranked = lookup(sale_rows(sales.where(counts)), day_ranks, day, "left")
-        ranked = ranked.unionByName(sale_rows(sales.where(~counts)), allowMissingColumns=True)
+        lacks_rank = F.coalesce(is_member_purchase(), F.lit(False)) & F.col("member_rank").isNull()
+        unranked = sales.where(lacks_rank)
+        ranked = lookup(sale_rows(unranked), _day_ranks(unranked, menu, None), _DAY, "left", summary=True)
+        ranked = ranked.unionByName(sales.where(~lacks_rank).select(ranked.columns))
     else:
-        ranked = lookup(sale_rows(sales), day_ranks, day, "left")
+        ranked = lookup(sale_rows(sales), _day_ranks(sales, menu, members), _DAY, "left")
     return with_dish(ranked, menu, sales).select(*_PURCHASE, _flag(F.col("member_rank").isNotNull()), "member_rank")
 
 
@@ -97,7 +96,8 @@ def membership_effect(sales: DataFrame, menu: DataFrame, members: DataFrame) ->
 
 def loyalty_points(sales: DataFrame, menu: DataFrame, scheme: PointsScheme = STANDARD_SCHEME) -> DataFrame:
     """Each customer's points, member or not."""
-    return undated_purchases(sales, menu).groupBy("customer_id").agg(F.sum(scheme.points()).alias("total_points"))
+    total = F.sum(scheme.points() * F.col("times_bought"))
+    return undated_purchases(sales, menu).groupBy("customer_id").agg(total.alias("total_points"))
 
 
 def points_statement(sales: DataFrame, menu: DataFrame, scheme: PointsScheme = STANDARD_SCHEME) -> DataFrame:
@@ -120,6 +120,11 @@ def points_statement(sales: DataFrame, menu: DataFrame, scheme: PointsScheme = S
     )
 
 
+def _day_ranks(sales: DataFrame, menu: DataFrame, members: DataFrame | None) -> DataFrame:
+    rank = ranks_from_counts("customer_id", ["order_date"], "purchases").cast("int")
+    return member_days(sales, menu, members).where(is_member_purchase()).select(*_DAY, rank.alias("member_rank"))
+
+
 def _dated(sales: DataFrame, members: DataFrame | None) -> tuple[DataFrame, DataFrame | None]:
     return (sales, None) if members is None else (sale_rows(sales), join_dates(members))
 
