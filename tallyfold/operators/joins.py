@@ -51,6 +51,18 @@ def collapse_copies(rows: DataFrame, key: str) -> DataFrame:
     return rows.groupBy(key).agg(*values, F.count("*").alias("copies"))
 
 
+def thin_copies(rows: DataFrame) -> tuple[DataFrame, int]:
+    """`rows` with one copy left of any that would crowd a task, and an estimate of how many they were in all.
+
+    The result may be shuffled as it is, and its remaining copies be removed afterwards.
+    """
+    row_count, hot = _probe(rows)
+    if hot:
+        is_hot = _among(hot, rows)
+        rows = rows.where(~is_hot).union(rows.where(is_hot).distinct())
+    return rows, round(row_count)
+
+
 def lookup(
     facts: DataFrame,
     dimension: DataFrame,

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyfold.operators.ranking import rank_within
 from tallyfold.plans.league.model import decided, sides
-from tallyfold.streaming.runtime import StreamJob, first_arrivals
+from tallyfold.streaming.runtime import StreamJob
 from tallyfold.streaming.stored import KeyedTable, summed_by
 
 _TABLE = ["league", "division", "season"]
@@ -19,13 +19,13 @@ class LiveTables(StreamJob):
 
     def start(self, matches: DataFrame) -> list[StreamingQuery]:
         """Follow the stream `matches`. Only the tables that a batch touches are ranked again."""
-        return [self._start("tables", first_arrivals(decided(matches).dropna(subset=_TABLE)), self._add_results)]
+        return [self._start("tables", decided(matches).dropna(subset=_TABLE), self._add_results)]
 
     def read(self) -> DataFrame:
         return self._tables().read()
 
     def _add_results(self, results: DataFrame, batch_id: int) -> None:
-        games = sides(results).select(
+        games = sides(self._first_arrivals(results, batch_id)).select(
             *_TABLE, "team", F.lit(1).alias("played"), "points", F.col("margin").alias("goal_difference")
         )
         per_team = summed_by(*_TABLE, "team")

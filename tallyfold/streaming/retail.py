@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyfold.operators.ranking import first_rows
 from tallyfold.plans.retail.model import line_rows, order_rows
 from tallyfold.sources import landed
-from tallyfold.streaming.runtime import StreamJob, first_arrivals
+from tallyfold.streaming.runtime import StreamJob
 from tallyfold.streaming.stored import KeyedTable, summed_by
 
 
@@ -28,15 +28,16 @@ class DailyRevenue(StreamJob):
         """Follow the streams `orders` and `items`."""
         heads = order_rows(orders).select("order_id", "order_day")
         lines = line_rows(items).select("order_id", "order_item_id", "subtotal").where(F.col("order_id").isNotNull())
-        # An order that is sent again changes nothing, so only the lines need remembering.
-        rows = heads.unionByName(first_arrivals(lines), allowMissingColumns=True)
-        return [self._start("days", rows, self._add_rows)]
+        return [self._start("days", heads.unionByName(lines, allowMissingColumns=True), self._add_rows)]
 
     def read(self) -> DataFrame:
         return self._days().read()
 
     def _add_rows(self, rows: DataFrame, batch_id: int) -> None:
         is_line = F.col("order_item_id").isNotNull()
+        # An order that is sent again changes nothing, so only the lines need remembering.
+        lines = self._first_arrivals(rows.where(is_line).select("order_item_id", "order_id", "subtotal"), batch_id)
+        rows = rows.where(~is_line).unionByName(lines, allowMissingColumns=True)
         arrived = rows.withColumns(
             {"placed": ~is_line, "line_count": is_line.cast("bigint"), "revenue": F.zeroifnull("subtotal")}
         )

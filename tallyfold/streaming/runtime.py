@@ -6,7 +6,6 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyfold.sources.storage import is_local
@@ -44,6 +43,14 @@ class StreamJob:
         schema = "file_name string, line_no bigint, line_text string, problem string"
         return self._table("unusable_lines", schema, ["file_name", "line_no"])
 
+    def _first_arrivals(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Each distinct row of a micro-batch that no earlier one had.
+
+        The rows seen are kept in a table, which takes a whole batch in one write. The state store would look up and
+        insert every row on its own, at many times the cost.
+        """
+        return self._merged_table("arrivals", rows.schema.toNullable().toDDL(), rows.columns).insert(rows, batch_id)
+
     def _start(self, name: str, stream: DataFrame, on_batch: Callable[[DataFrame, int], object]) -> StreamingQuery:
         """Hand the rows that each micro-batch adds or changes to `on_batch`."""
         settings = dict(_STATE_SETTINGS)
@@ -71,22 +78,6 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
             query.stop()
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream, in the micro-batch in which it first arrives.
-
-    `dropDuplicates` would shuffle every copy of a row to one task. An aggregation merges copies before the shuffle. It
-    tracks the first and last batch time at which a row was seen, which Spark records with the batch and reuses on a
-    replay.
-    """
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(stream.columns)
-        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-        .where("_is_new")
-        .drop("_is_new")
-    )
-
-
 @contextmanager
 def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply, for a while, the settings that the session leaves unset. A query keeps a copy from when it starts."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from functools import reduce
 from typing import NamedTuple
 
@@ -12,13 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyfold.operators.joins import lookup
+from tallyfold.operators.joins import lookup, thin_copies
 from tallyfold.operators.ranking import leaders
 from tallyfold.sources.storage import is_complete, list_folder, write_once
 
 Combine = Callable[[DataFrame], DataFrame]
 
 _MOST_BUCKETS = 2**14
+_TASK_BUCKETS = 4
 
 
 class _Folder(NamedTuple):
@@ -67,10 +68,22 @@ class KeyedTable:
             rows.write.format("noop").mode("append").save()
         else:
             folder = self._write(rows, batch_id, span=1)
-        span = self._spans(batch_id)[0]
-        if not self._written(batch_id, span):
-            parts = [self._load(part) for part in self._folders(batch_id - span + 1, batch_id)]
-            self._write(self._newest(parts), batch_id, span)
+        self._compact(batch_id)
+        return self._load(folder)
+
+    def insert(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store once each of `rows` that no earlier batch had, and return those. The key must be the whole row."""
+        folder = self._written(batch_id, span=1)
+        if not folder:
+            typed = rows.to(self._schema)
+            with _cached(typed) if batch_id else nullcontext():
+                new, row_count = thin_copies(typed)
+                if batch_id:
+                    new = lookup(new, self.rows_before(batch_id, typed), self._key, "left_anti", null_safe=True)
+                # Copies share a bucket, so one shuffle serves both for removing them and for the write.
+                buckets = self._bucket_count(row_count)
+                folder = self._write_buckets(self._placed(new, buckets).distinct(), buckets, batch_id, span=1)
+        self._compact(batch_id)
         return self._load(folder)
 
     def merge(self, updates: DataFrame, batch_id: int, combine: Combine) -> DataFrame:
@@ -134,21 +147,37 @@ class KeyedTable:
                 return _Folder(f"{attempts}/{name}", buckets=int(name.partition("-")[0]))
         return None
 
-    def _write(self, rows: DataFrame, batch_id: int, span: int) -> _Folder:
-        def write(typed: DataFrame, buckets: int) -> _Folder:
-            path = f"{self._attempts(batch_id, span)}/{buckets}-{uuid.uuid4().hex}"
-            if buckets == 1:
-                write_once(typed, path)
-            else:
-                write_once(typed.withColumn("bucket", self._bucket(buckets)).repartition("bucket"), path, ["bucket"])
-            return _Folder(path, buckets)
+    def _compact(self, batch_id: int) -> None:
+        span = self._spans(batch_id)[0]
+        if not self._written(batch_id, span):
+            parts = [self._load(part) for part in self._folders(batch_id - span + 1, batch_id)]
+            self._write(self._newest(parts), batch_id, span)
 
+    def _write(self, rows: DataFrame, batch_id: int, span: int) -> _Folder:
         if not self._bucket_rows:
-            return write(rows.to(self._schema), buckets=1)
+            return self._write_buckets(rows.to(self._schema), 1, batch_id, span)
         with _cached(rows.to(self._schema)) as counted:
-            # With powers of two, a key's bucket in a small folder follows from that in a large one.
-            buckets = min(2 ** (counted.count() // self._bucket_rows).bit_length(), _MOST_BUCKETS)
-            return write(counted.coalesce(buckets), buckets)
+            buckets = self._bucket_count(counted.count())
+            packed = counted.coalesce(buckets)
+            placed = self._placed(packed, buckets) if buckets > 1 else packed
+            return self._write_buckets(placed, buckets, batch_id, span)
+
+    def _placed(self, rows: DataFrame, buckets: int) -> DataFrame:
+        """`rows` with their `bucket`, a few whole buckets to a task."""
+        tasks = max(min(buckets, self._spark.sparkContext.defaultParallelism), buckets // _TASK_BUCKETS)
+        return rows.withColumn("bucket", self._bucket(buckets)).repartition(tasks, "bucket")
+
+    def _write_buckets(self, placed: DataFrame, buckets: int, batch_id: int, span: int) -> _Folder:
+        path = f"{self._attempts(batch_id, span)}/{buckets}-{uuid.uuid4().hex}"
+        if buckets == 1:
+            write_once(placed.select(self._schema.names), path)
+        else:
+            write_once(placed, path, ["bucket"])
+        return _Folder(path, buckets)
+
+    def _bucket_count(self, row_count: int) -> int:
+        """With powers of two, a key's bucket in a small folder follows from that in a large one."""
+        return min(2 ** (row_count // self._bucket_rows).bit_length(), _MOST_BUCKETS) if self._bucket_rows else 1
 
     def _load(self, folder: _Folder, buckets: Sequence[int] | None = None) -> DataFrame:
         paths = [folder.path]

@@ -4,16 +4,18 @@ The damaged lines in here are made up for the tests.
 """
 
 import datetime as dt
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyfold.operators.joins import thin_copies
 from tallyfold.sources.schemas import ITEMS, LANDED_LINES, MATCHES, MEMBERS, MENU, ORDERS, QUOTES, SALES
 from tallyfold.sources.tables import read_table, stream_table, table_path
 from tallyfold.streaming import queries, sql, stored
 from tallyfold.streaming.dining import VisitStreaks
-from tallyfold.streaming.retail import OrderStatuses
+from tallyfold.streaming.retail import DailyRevenue, OrderStatuses
 from tallyfold.streaming.runtime import await_all
 from tallyfold.streaming.stock import MergedCloses
 from tallyfold.streaming.stored import KeyedTable, summed_by
@@ -147,3 +149,43 @@ def test_a_stream_keeps_its_result_when_its_history_is_in_buckets(spark, messy_d
         await_all(job.start(stream_table(spark, str(tmp_path), SALES)))
     assert list(tmp_path.rglob("bucket=*"))
     assert_matches_sql(job.read(), messy_dir, sql.VISIT_STREAKS)
+
+
+def catch_up_revenue(spark, inbox, order_ids, line_ids):
+    """Deliver made-up orders of one day and lines, four to an order, of which every other one has no subtotal."""
+    deliver(inbox, ORDERS, [(n, "2014-01-09", 1, "COMPLETE") for n in order_ids])
+    deliver(inbox, ITEMS, [(n, n // 4, 1, 1, Decimal("2.50") if n % 2 else None, None) for n in line_ids])
+    job = DailyRevenue(spark, str(inbox / "state"), bucket_rows=500)
+    started = job.start(stream_table(spark, str(inbox), ORDERS), stream_table(spark, str(inbox), ITEMS))
+    await_all(started)
+    return job.read(), started[0]
+
+
+def test_lines_sent_again_count_once_without_a_state_row_each(spark, tmp_path):
+    catch_up_revenue(spark, tmp_path, range(100), [*range(1000), *range(200), *[7] * 5000])
+    result, query = catch_up_revenue(spark, tmp_path, range(500), [*range(600, 2000), *[7, 1999] * 5000])
+    assert_rows(result, [(dt.date(2014, 1, 9), 500, 2000, Decimal("2500.00"))])
+    assert sum(state.numRowsUpdated for batch in query.recentProgress for state in batch.stateOperators) == 0
+
+
+@pytest.mark.parametrize("table", ["arrivals", "orders", "days"])
+def test_revenue_resumes_after_a_stop_at_each_of_its_tables(spark, tmp_path, table):
+    write_once = stored.write_once
+
+    def write_and_fail(rows, path, *partition_by):
+        write_once(rows, path, *partition_by)
+        if f"/tables/{table}/" in path:
+            raise OSError("stopped for the test")
+
+    catch_up_revenue(spark, tmp_path, range(100), range(1000))
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped for the test"):
+        patch.setattr(stored, "write_once", write_and_fail)
+        catch_up_revenue(spark, tmp_path, range(300), range(600, 1600))
+    result, _ = catch_up_revenue(spark, tmp_path, range(200, 500), range(1200, 2000))
+    assert_rows(result, [(dt.date(2014, 1, 9), 500, 2000, Decimal("2500.00"))])
+
+
+def test_a_row_with_very_many_copies_is_thinned_before_its_shuffle(spark):
+    thinned, row_count = thin_copies(spark.range(30_000).selectExpr("IF(id % 3 = 0, NULL, id) AS id"))
+    assert (thinned.count(), thinned.where("id IS NULL").count()) == (20_001, 1)
+    assert 24_000 < row_count < 36_000
