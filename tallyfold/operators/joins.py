@@ -51,15 +51,19 @@ def collapse_copies(rows: DataFrame, key: str) -> DataFrame:
     return rows.groupBy(key).agg(*values, F.count("*").alias("copies"))
 
 
-def thin_copies(rows: DataFrame) -> tuple[DataFrame, int]:
+def thin_copies(rows: DataFrame, key: Key | None = None) -> tuple[DataFrame, int]:
     """`rows` with one copy left of any that would crowd a task, and an estimate of how many they were in all.
 
-    The result may be shuffled as it is, and its remaining copies be removed afterwards.
+    The result may be shuffled as it is, and its remaining copies be removed afterwards. If it is to be shuffled by
+    only some columns, name them as `key`. Where such a key is hot, a column `_salt` is added to shuffle by as well.
     """
-    row_count, hot = _probe(rows)
+    keys = rows.select(key_columns(key or rows.columns))
+    row_count, hot = _probe(keys)
     if hot:
-        is_hot = _among(hot, rows)
+        is_hot = _among(hot, keys)
         rows = rows.where(~is_hot).union(rows.where(is_hot).distinct())
+        if len(keys.columns) < len(rows.columns):
+            rows = _salted(rows.withColumn("_content", F.xxhash64(*rows.columns)), is_hot, "_content").drop("_content")
     return rows, round(row_count)
 
 

@@ -35,13 +35,15 @@ class DailyRevenue(StreamJob):
 
     def _add_rows(self, rows: DataFrame, batch_id: int) -> None:
         is_line = F.col("order_item_id").isNotNull()
-        # An order that is sent again changes nothing, so only the lines need remembering.
-        lines = self._first_arrivals(rows.where(is_line).select("order_item_id", "order_id", "subtotal"), batch_id)
+        # An order that is sent again changes nothing, so only the lines need remembering. Stored by order, they are
+        # summed where they are read and need no second shuffle.
+        lines = rows.where(is_line).select("order_item_id", "order_id", "subtotal")
+        lines = self._first_arrivals(lines, batch_id, together=["order_id"])
         rows = rows.where(~is_line).unionByName(lines, allowMissingColumns=True)
         arrived = rows.withColumns(
             {"placed": ~is_line, "line_count": is_line.cast("bigint"), "revenue": F.zeroifnull("subtotal")}
-        )
-        with self._orders().merging(_per_order(arrived), batch_id, _per_order) as (before, after):
+        ).drop("order_item_id", "subtotal")
+        with self._orders().merging(arrived, batch_id, _per_order) as (before, after):
             moves = (
                 _signed(after, before)
                 .where(F.col("placed") & (F.col("line_count") > 0))

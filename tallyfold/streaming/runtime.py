@@ -36,20 +36,22 @@ class StreamJob:
     def _table(self, name: str, schema: str, key: Sequence[str]) -> KeyedTable:
         return KeyedTable(self._spark, f"{self._folder}/tables/{name}", schema, key)
 
-    def _merged_table(self, name: str, schema: str, key: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self._spark, f"{self._folder}/tables/{name}", schema, key, self._bucket_rows)
+    def _merged_table(self, name: str, schema: str, key: Sequence[str], bucket_by: Sequence[str] = ()) -> KeyedTable:
+        path = f"{self._folder}/tables/{name}"
+        return KeyedTable(self._spark, path, schema, key, self._bucket_rows, bucket_by=bucket_by)
 
     def _unusable_lines(self) -> KeyedTable:
         schema = "file_name string, line_no bigint, line_text string, problem string"
         return self._table("unusable_lines", schema, ["file_name", "line_no"])
 
-    def _first_arrivals(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Each distinct row of a micro-batch that no earlier one had.
+    def _first_arrivals(self, rows: DataFrame, batch_id: int, together: Sequence[str] = ()) -> DataFrame:
+        """Each distinct row of a micro-batch that no earlier one had. Rows equal in the columns `together` lie close.
 
         The rows seen are kept in a table, which takes a whole batch in one write. The state store would look up and
         insert every row on its own, at many times the cost.
         """
-        return self._merged_table("arrivals", rows.schema.toNullable().toDDL(), rows.columns).insert(rows, batch_id)
+        seen = self._merged_table("arrivals", rows.schema.toNullable().toDDL(), rows.columns, together)
+        return seen.insert(rows, batch_id)
 
     def _start(self, name: str, stream: DataFrame, on_batch: Callable[[DataFrame, int], object]) -> StreamingQuery:
         """Hand the rows that each micro-batch adds or changes to `on_batch`."""

@@ -35,7 +35,8 @@ class KeyedTable:
     folders that hold the history follow from the batch's number.
 
     With `bucket_rows`, a larger folder is divided into buckets of at most about that size by the hash of the key. A
-    merge then reads only the buckets that its keys fall in, however long the history is.
+    merge then reads only the buckets that its keys fall in, however long the history is. With `bucket_by`, only that
+    part of the key is hashed, so the rows that share it are stored and read together.
     """
 
     def __init__(
@@ -46,6 +47,7 @@ class KeyedTable:
         key: Sequence[str],
         bucket_rows: int | None = None,
         fan_in: int = 8,
+        bucket_by: Sequence[str] = (),
     ):
         self._spark = spark
         self._path = path
@@ -53,6 +55,7 @@ class KeyedTable:
         self._key = list(key)
         self._bucket_rows = bucket_rows
         self._fan_in = fan_in
+        self._bucket_by = list(bucket_by or key)
 
     def read(self) -> DataFrame:
         """All current rows."""
@@ -77,7 +80,7 @@ class KeyedTable:
         if not folder:
             typed = rows.to(self._schema)
             with _cached(typed) if batch_id else nullcontext():
-                new, row_count = thin_copies(typed)
+                new, row_count = thin_copies(typed, self._bucket_by)
                 if batch_id:
                     new = lookup(new, self.rows_before(batch_id, typed), self._key, "left_anti", null_safe=True)
                 # Copies share a bucket, so one shuffle serves both for removing them and for the write.
@@ -163,16 +166,17 @@ class KeyedTable:
             return self._write_buckets(placed, buckets, batch_id, span)
 
     def _placed(self, rows: DataFrame, buckets: int) -> DataFrame:
-        """`rows` with their `bucket`, a few whole buckets to a task."""
+        """`rows` with their `bucket`, a few whole buckets to a task unless a `_salt` spreads them."""
         tasks = max(min(buckets, self._spark.sparkContext.defaultParallelism), buckets // _TASK_BUCKETS)
-        return rows.withColumn("bucket", self._bucket(buckets)).repartition(tasks, "bucket")
+        place = ["bucket", "_salt"] if "_salt" in rows.columns else ["bucket"]
+        return rows.withColumn("bucket", self._bucket(buckets)).repartition(tasks, *place)
 
     def _write_buckets(self, placed: DataFrame, buckets: int, batch_id: int, span: int) -> _Folder:
         path = f"{self._attempts(batch_id, span)}/{buckets}-{uuid.uuid4().hex}"
         if buckets == 1:
             write_once(placed.select(self._schema.names), path)
         else:
-            write_once(placed, path, ["bucket"])
+            write_once(placed.drop("_salt"), path, ["bucket"])
         return _Folder(path, buckets)
 
     def _bucket_count(self, row_count: int) -> int:
@@ -190,7 +194,7 @@ class KeyedTable:
         return f"{self._path}/{batch_id:010d}-{span:010d}"
 
     def _bucket(self, buckets: int) -> Column:
-        return F.pmod(F.xxhash64(*self._key), F.lit(buckets))
+        return F.pmod(F.xxhash64(*self._bucket_by), F.lit(buckets))
 
 
 def summed_by(*key: str) -> Combine:

@@ -189,3 +189,23 @@ def test_a_row_with_very_many_copies_is_thinned_before_its_shuffle(spark):
     thinned, row_count = thin_copies(spark.range(30_000).selectExpr("IF(id % 3 = 0, NULL, id) AS id"))
     assert (thinned.count(), thinned.where("id IS NULL").count()) == (20_001, 1)
     assert 24_000 < row_count < 36_000
+
+
+def stored_lines(spark, inbox):
+    folder = inbox / "state" / "tables" / "arrivals"
+    return spark.read.parquet(str(folder), recursiveFileLookup=True).selectExpr("*", "input_file_name() AS file")
+
+
+def test_the_lines_of_an_order_are_stored_together(spark, tmp_path):
+    catch_up_revenue(spark, tmp_path, range(1000), range(4000))
+    lines = stored_lines(spark, tmp_path)
+    assert lines.select("file").distinct().count() > 4
+    assert lines.select("order_id", "file").distinct().count() == 1000
+
+
+def test_a_huge_order_is_spread_over_tasks_and_its_lines_count_once(spark, tmp_path):
+    for line_ids in ([*range(20_000), *range(5000)], range(10_000, 30_000)):
+        deliver(tmp_path, ITEMS, [(n, 0, 1, 1, Decimal("0.10"), None) for n in line_ids])
+        result, _ = catch_up_revenue(spark, tmp_path, [0], [])
+    assert_rows(result, [(dt.date(2014, 1, 9), 1, 30_000, Decimal("3000.00"))])
+    assert max(count for _, count in stored_lines(spark, tmp_path).groupBy("file").count().collect()) < 15_000
