@@ -8,8 +8,9 @@ because it only splits partitions that come straight from a shuffle.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -25,11 +26,29 @@ _FEW_CORE_ROWS = 500_000
 _MOST_TASK_ROWS = 1_500_000
 
 
+class KeyProfile(NamedTuple):
+    """Key columns of a table, an estimate of its number of rows, and the `hot_keys` of each column."""
+
+    keys: DataFrame
+    row_count: float
+    hot: Mapping[str, list[int]]
+
+
 def key_columns(key: Key) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
 
-def divide(rows: DataFrame, key: Key, like: DataFrame | None = None) -> DataFrame:
+def profile_keys(rows: DataFrame, *names: str) -> KeyProfile:
+    """One pass over several key columns, in place of the pass that each `lookup` and `divide` would make.
+
+    The result serves as the `key_source` of a lookup on any one of those columns, and as `like`.
+    """
+    keys = rows.select(*names)
+    row_count, hot = (0, [[] for _ in names]) if is_small(keys) else _probe_each(keys, names)
+    return KeyProfile(keys, row_count, dict(zip(names, hot)))
+
+
+def divide(rows: DataFrame, key: Key, like: DataFrame | KeyProfile | None = None) -> DataFrame:
     """`rows` partitioned by `key` into tasks of bounded size, for a join or an aggregation on that key.
 
     Adaptive execution merges partitions by their compressed size. Narrow rows take many times that in each sort and
@@ -37,7 +56,10 @@ def divide(rows: DataFrame, key: Key, like: DataFrame | None = None) -> DataFram
     `rows` are costly to count, name a cheaper table that they are about as many as, or fewer than, as `like`.
     """
     counted = rows if like is None else like
-    tasks = None if is_small(counted) else _task_count(rows, counted.count())
+    if isinstance(counted, KeyProfile):
+        tasks = _task_count(rows, counted.row_count)
+    else:
+        tasks = None if is_small(counted) else _task_count(rows, counted.count())
     return rows.repartition(tasks, *key_columns(key)) if tasks else rows
 
 
@@ -74,7 +96,7 @@ def lookup(
     how: str = "inner",
     *,
     null_safe: bool = False,
-    key_source: DataFrame | None = None,
+    key_source: DataFrame | KeyProfile | None = None,
     summary: bool = False,
     spread_by: str | None = None,
 ) -> DataFrame:
@@ -95,14 +117,18 @@ def lookup(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the copies of the dimension's rows")
     names = key_columns(key)
-    keys = (facts if key_source is None else key_source).select(names)
+    source = facts if key_source is None else key_source
+    keys = (source.keys if isinstance(source, KeyProfile) else source).select(names)
     if (summary and is_small(keys)) or is_small(dimension):
         return _join(facts, F.broadcast(dimension), names, how, null_safe)
     if summary:
         stored = materialize(dimension)
         return lookup(facts, stored, key, how, null_safe=null_safe, key_source=key_source, spread_by=spread_by)
 
-    row_count, hot = (0, []) if is_small(keys) else _probe(keys)
+    if isinstance(source, KeyProfile):
+        row_count, hot = source.row_count, source.hot[key]
+    else:
+        row_count, hot = (0, []) if is_small(keys) else _probe(keys)
     if hot:
         is_hot = _among(hot, keys)
         facts, dimension, names = _salted(facts, is_hot, spread_by), _copied(dimension, is_hot), [*names, "_salt"]
@@ -190,18 +216,28 @@ def hot_keys(keys: DataFrame) -> list[int]:
 
 def _probe(keys: DataFrame) -> tuple[float, list[int]]:
     """An estimate of the number of rows of `keys`, and their `hot_keys`."""
-    most = 2 * _shuffle_partitions(keys)
+    row_count, (hot,) = _probe_each(keys, [keys.columns])
+    return row_count, hot
+
+
+def _probe_each(rows: DataFrame, keys: Sequence[Key]) -> tuple[float, list[list[int]]]:
+    """An estimate of the number of `rows`, and the `hot_keys` of each of their `keys`."""
+    most = 2 * _shuffle_partitions(rows)
+    hashes = F.array(*(F.xxhash64(*key_columns(key)) for key in keys))
     counts = (
-        keys.sample(_PROBE_FRACTION, seed=1)
-        .select(F.xxhash64(*keys.columns).alias("key_hash"))
-        .rollup("key_hash")
+        rows.sample(_PROBE_FRACTION, seed=1)
+        .select(F.posexplode(hashes).alias("position", "key_hash"))
+        .groupingSets([["position", "key_hash"], ["position"]], "position", "key_hash")
         .count()
         .orderBy(F.desc("count"))
-        .take(most + 1)
+        .take(len(keys) * (most + 1))
     )
-    total = max((count for _, count in counts), default=0)
+    total = max((count for _, _, count in counts), default=0)
     enough = max(_FEWEST_PROBED_ROWS, total / most)
-    hot = [key_hash for key_hash, count in counts if key_hash is not None and count >= enough]
+    hot = [[] for _ in keys]
+    for position, key_hash, count in counts:
+        if key_hash is not None and count >= enough:
+            hot[position].append(key_hash)
     return total / _PROBE_FRACTION, hot
 
 

@@ -32,14 +32,21 @@ def frequent_customers(
     month: int = 8,
     above: int = 5,
     per: str = "line",
+    totals: DataFrame | None = None,
 ) -> DataFrame:
-    """Customers with more than `above` order lines, or orders if `per` is "order", in one month, busiest first."""
+    """Customers with more than `above` order lines, or orders if `per` is "order", in one month, busiest first.
+
+    If the `order_totals` of all orders are stored, name them as `totals`.
+    """
     counted = {"line": "purchase_count", "order": "distinct_orders"}[per]
-    # The test on the text reaches the scan; the one on the parsed day then drops impossible dates.
-    in_month = orders.where(F.col("order_date").cast("string").startswith(f"{year:04d}-{month:02d}-"))
+    if totals is None:
+        # The test on the text reaches the scan; the one on the parsed day then drops impossible dates.
+        in_month = orders.where(F.col("order_date").cast("string").startswith(f"{year:04d}-{month:02d}-"))
+        chosen = order_totals(in_month, items, where=F.col("order_day").isNotNull())
+    else:
+        chosen = totals.where((F.year("order_day") == year) & (F.month("order_day") == month))
     return (
-        order_totals(in_month, items, where=F.col("order_day").isNotNull())
-        .groupBy("customer_id")
+        chosen.groupBy("customer_id")
         .agg(F.sum("lines").alias("purchase_count"), F.count("*").alias("distinct_orders"))
         .where(F.col(counted) > above)
         .join(customers, "customer_id")

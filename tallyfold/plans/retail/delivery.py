@@ -8,20 +8,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.functions.calendar import month_start
-from tallyfold.operators.joins import collapse_copies, divide, lookup
+from tallyfold.operators.joins import KeyProfile, collapse_copies, divide, lookup, profile_keys
 from tallyfold.plans.retail import job
 from tallyfold.plans.retail.model import (
     CANCELED,
     SUSPECTED_FRAUD,
     line_rows,
     order_rows,
+    order_totals,
     product_categories,
     total_money,
     with_department,
 )
 from tallyfold.sources import landed
 from tallyfold.sources.schemas import ITEMS, ORDERS, PRODUCTS
-from tallyfold.sources.storage import publish_all
+from tallyfold.sources.storage import publish_all, scratch_tables
 
 _FEEDS = {"products": PRODUCTS, "orders": ORDERS, "order_items": ITEMS}
 
@@ -47,34 +48,42 @@ def run(
         key, *details = table.schema.names
         changes = landed.changes_by_id(lines, feed, table.schema)
         delivered = landed.newest(changes, [key], details)
-        unchanged = collapse_copies(divide(stored, key), key).drop("copies").join(delivered, key, "left_anti")
-        tables[table.name] = unchanged.unionByName(delivered)
+        tables[table.name] = _merge(collapse_copies(divide(stored, key), key), delivered, key, details)
         unusable.append(landed.unusable(changes))
     merged = publish_all(tables | {"unusable_lines": reduce(DataFrame.union, unusable)}, output_dir)
 
     products, orders, items, _ = merged.values()
-    monthly = monthly_department_revenue(departments, categories, products, orders, items)
-    return (
-        merged
-        | job.run(departments, categories, products, customers, orders, items, output_dir, only)
-        | publish_all({"monthly_department_revenue": monthly}, output_dir, only)
-    )
+    line_keys = profile_keys(line_rows(items), "order_id", "product_id")
+    with scratch_tables(items.sparkSession) as keep:
+        # Four reports start from the totals of the orders. A report that runs alone sums just what it needs.
+        totals = keep(order_totals(orders, items, line_keys=line_keys)) if only is None else None
+        shop = departments, categories, products, customers, orders, items
+        reports = job.run(*shop, output_dir, only, totals=totals, line_keys=line_keys)
+    monthly = monthly_department_revenue(departments, categories, products, orders, items, line_keys)
+    return merged | reports | publish_all({"monthly_department_revenue": monthly}, output_dir, only)
 
 
 def monthly_department_revenue(
-    departments: DataFrame, categories: DataFrame, products: DataFrame, orders: DataFrame, items: DataFrame
+    departments: DataFrame,
+    categories: DataFrame,
+    products: DataFrame,
+    orders: DataFrame,
+    items: DataFrame,
+    line_keys: KeyProfile | None = None,
 ) -> DataFrame:
     """Lines, orders and revenue per month and department, from tables without repeats. An order needs a status."""
     catalogue = with_department(product_categories(products), departments, categories)
+    catalogue = catalogue.select("product_id", "department_id")
     placed = order_rows(orders).select(
         "order_id",
         month_start(F.col("order_day")).alias("order_month"),
         (~F.col("order_status").isin(CANCELED, SUSPECTED_FRAUD)).alias("is_net"),
     )
     lines = line_rows(items).select("order_item_id", "order_id", "product_id", "subtotal")
-    sold = lookup(lines, catalogue.select("product_id", "department_id"), "product_id", spread_by="order_item_id")
+    keys = line_keys or lines
+    sold = lookup(lines, catalogue, "product_id", key_source=keys, spread_by="order_item_id")
     return (
-        lookup(sold, placed.dropna(subset="is_net"), "order_id", key_source=lines, spread_by="order_item_id")
+        lookup(sold, placed.dropna(subset="is_net"), "order_id", key_source=keys, spread_by="order_item_id")
         .groupBy("order_month", "department_id")
         .agg(
             F.count("*").alias("line_count"),
@@ -83,3 +92,10 @@ def monthly_department_revenue(
             total_money(F.when(F.col("is_net"), F.col("subtotal"))).alias("net_revenue"),
         )
     )
+
+
+def _merge(stored: DataFrame, delivered: DataFrame, key: str, details: list[str]) -> DataFrame:
+    """Each key's `delivered` row, or else its `stored` one. With a single join, `delivered` is computed only once."""
+    both = stored.alias("old").join(delivered.withColumn("is_delivered", F.lit(True)).alias("new"), key, "full")
+    values = (F.when(F.col("is_delivered"), F.col(f"new.{name}")).otherwise(F.col(f"old.{name}")) for name in details)
+    return both.select(key, *values).toDF(key, *details)

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyfold.operators.joins import KeyProfile
 from tallyfold.operators.ranking import rows_at_maximum
 from tallyfold.plans.retail import revenue
 from tallyfold.plans.retail.customers import frequent_customers
@@ -25,20 +26,24 @@ def run(
     items: DataFrame,
     output_dir: str,
     only: str | None = None,
+    *,
+    totals: DataFrame | None = None,
+    line_keys: KeyProfile | None = None,
 ) -> dict[str, DataFrame]:
     """Publish all reports, or `only` one, below `output_dir` and return them by name.
 
     `headline` is one row of the main answers. The lines are summed once by day and once by product, and most reports
-    are drawn from those two small tables.
+    are drawn from those two small tables. Stored `order_totals` may be named as `totals`, and a profile of the lines'
+    order_id as `line_keys`, so that no report computes them again.
     """
     reports = publish_all(
         {
-            "daily_totals": revenue.daily_totals(orders, items),
-            "product_totals": revenue.product_totals(orders, items),
+            "daily_totals": revenue.daily_totals(orders, items, totals=totals),
+            "product_totals": revenue.product_totals(orders, items, totals=totals, line_keys=line_keys),
             "most_expensive_products": rows_at_maximum(products, "product_price"),
             "orders_by_status": by_status(orders),
-            "large_cancelled_orders": large_orders(orders, items),
-            "frequent_customers": frequent_customers(customers, orders, items),
+            "large_cancelled_orders": large_orders(orders, items, totals=totals),
+            "frequent_customers": frequent_customers(customers, orders, items, totals=totals),
         },
         output_dir,
         only,

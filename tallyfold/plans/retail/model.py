@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyfold.functions.money import REVENUE
 from tallyfold.functions.parsing import leading_date
-from tallyfold.operators.joins import collapse_copies, divide, lookup
+from tallyfold.operators.joins import KeyProfile, collapse_copies, divide, lookup
 
 # The statuses of orders that bring in no money.
 CANCELED = "CANCELED"
@@ -52,7 +52,9 @@ def with_department(rows: DataFrame, departments: DataFrame, categories: DataFra
     return lookup(placed, departments, "department_id", how)
 
 
-def distinct_orders(orders: DataFrame, where: Column | None = None, like: DataFrame | None = None) -> DataFrame:
+def distinct_orders(
+    orders: DataFrame, where: Column | None = None, like: DataFrame | KeyProfile | None = None
+) -> DataFrame:
     """`order_rows` that meet `where`, each once, with its number of `copies`.
 
     If they are to be joined with sums over a larger table, name that as `like`, so that the tasks are sized for it.
@@ -67,12 +69,16 @@ def distinct_lines(items: DataFrame) -> DataFrame:
     return collapse_copies(line_rows(items), "order_item_id").drop("copies")
 
 
-def paired_lines(orders: DataFrame, items: DataFrame, *line_columns: str) -> DataFrame:
+def paired_lines(
+    orders: DataFrame, items: DataFrame, *line_columns: str, line_keys: KeyProfile | None = None
+) -> DataFrame:
     """Columns of the lines whose order is in `orders`, which has one row per order, beside that order's columns."""
-    return lookup(line_rows(items).select("order_id", *line_columns), orders, "order_id")
+    return lookup(line_rows(items).select("order_id", *line_columns), orders, "order_id", key_source=line_keys)
 
 
-def order_totals(orders: DataFrame, items: DataFrame, where: Column | None = None) -> DataFrame:
+def order_totals(
+    orders: DataFrame, items: DataFrame, where: Column | None = None, line_keys: KeyProfile | None = None
+) -> DataFrame:
     """`distinct_orders` that have lines, with their `revenue`, `lines` and `priced_lines`; every repeat counts."""
     per_order = (
         line_rows(items)
@@ -80,7 +86,7 @@ def order_totals(orders: DataFrame, items: DataFrame, where: Column | None = Non
         .agg(F.sum("subtotal").alias("revenue"), F.count("*").alias("lines"), F.count("subtotal").alias("priced_lines"))
     )
     return (
-        distinct_orders(orders, where, like=items)
+        distinct_orders(orders, where, like=line_keys or items)
         .join(per_order, "order_id")
         .withColumns(
             {

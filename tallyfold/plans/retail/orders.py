@@ -25,11 +25,16 @@ def by_status(orders: DataFrame) -> DataFrame:
     )
 
 
-def large_orders(orders: DataFrame, items: DataFrame, status: str = CANCELED, above: int = 1000) -> DataFrame:
-    """Orders of one status whose revenue is strictly above a threshold."""
-    chosen = orders.where(F.col("order_status") == status)
-    totals = order_totals(chosen, items).where(F.col("revenue") > above)
-    return totals.select("order_id", F.col("revenue").alias("total_revenue"))
+def large_orders(
+    orders: DataFrame, items: DataFrame, status: str = CANCELED, above: int = 1000, totals: DataFrame | None = None
+) -> DataFrame:
+    """Orders of one status whose revenue is strictly above a threshold.
+
+    If the `order_totals` of all orders are stored, name them as `totals`.
+    """
+    has_status = F.col("order_status") == status
+    chosen = order_totals(orders.where(has_status), items) if totals is None else totals.where(has_status)
+    return chosen.where(F.col("revenue") > above).select("order_id", F.col("revenue").alias("total_revenue"))
 
 
 def merge_changes(orders: DataFrame, changes: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyfold.functions.calendar import month_start
 from tallyfold.functions.money import rounded_ratio
-from tallyfold.operators.joins import collapse_copies, divide, lookup
+from tallyfold.operators.joins import KeyProfile, collapse_copies, divide, lookup
 from tallyfold.operators.ranking import rank_within, running_totals
 from tallyfold.operators.summaries import with_share_of_total
 from tallyfold.plans.retail.model import (
@@ -31,10 +31,13 @@ from tallyfold.plans.retail.model import (
 )
 
 
-def daily_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """(order_day, revenue, orders, priced_lines) over the orders that have lines; undated ones form one day."""
+def daily_totals(orders: DataFrame, items: DataFrame, totals: DataFrame | None = None) -> DataFrame:
+    """(order_day, revenue, orders, priced_lines) over the orders that have lines; undated ones form one day.
+
+    If the `order_totals` of all orders are stored, name them as `totals`.
+    """
     return (
-        order_totals(orders, items)
+        (order_totals(orders, items) if totals is None else totals)
         .groupBy("order_day")
         .agg(
             total_money("revenue").alias("revenue"),
@@ -64,18 +67,27 @@ def monthly_average_revenue(days: DataFrame, per: Literal["line", "order"] = "li
     )
 
 
-def product_totals(orders: DataFrame, items: DataFrame, lost: Sequence[str] = (CANCELED, SUSPECTED_FRAUD)) -> DataFrame:
+def product_totals(
+    orders: DataFrame,
+    items: DataFrame,
+    lost: Sequence[str] = (CANCELED, SUSPECTED_FRAUD),
+    totals: DataFrame | None = None,
+    line_keys: KeyProfile | None = None,
+) -> DataFrame:
     """Sales per product id, from which the product, category and department reports are drawn.
 
     `revenue` and `units` cover all orders, `status_revenue` those that have a status, and `net_revenue` those whose
     status is not one of `lost`. Spark computes only the sums that a report uses.
+
+    If the `order_totals` of all orders are stored, name them as `totals`.
     """
     has_status = F.col("order_status").isNotNull()
     is_net = has_status & ~F.col("order_status").isin(list(lost))
-    flags = orders.select("order_id", has_status.alias("has_status"), is_net.alias("is_net"))
+    flags = "order_id", has_status.alias("has_status"), is_net.alias("is_net")
+    placed = collapse_copies(orders.select(*flags), "order_id") if totals is None else totals.select(*flags, "copies")
     revenue = with_repeats("subtotal")
     return (
-        paired_lines(collapse_copies(flags, "order_id"), items, "product_id", "quantity", "subtotal")
+        paired_lines(placed, items, "product_id", "quantity", "subtotal", line_keys=line_keys)
         .groupBy("product_id")
         .agg(
             total_money(revenue).alias("revenue"),

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyfold.sources import storage
 from tallyfold.sources.schemas import LANDED_LINES, LOADED_TABLES, Table
 from tallyfold.sources.tables import table_path
 
@@ -74,6 +75,18 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None
     assert_rows(result, expected.fetchall())
 
 
+def record_written_plans(monkeypatch) -> list[str]:
+    """A list that receives the physical plan of every table written from now on."""
+    plans, write_once = [], storage.write_once
+
+    def recording(rows: DataFrame, path: str) -> DataFrame:
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return write_once(rows, path)
+
+    monkeypatch.setattr(storage, "write_once", recording)
+    return plans
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in settings}

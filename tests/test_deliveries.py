@@ -6,15 +6,27 @@ from decimal import Decimal
 
 from tallyfold.cli import main
 from tallyfold.plans.league import delivery as league
+from tallyfold.plans.retail import delivery as retail
+from tallyfold.plans.retail import job as retail_job
 from tallyfold.plans.retail import sql as retail_sql
 from tallyfold.plans.retail.history import publish_status_history
 from tallyfold.plans.stock import delivery as stock
 from tallyfold.sources.csv_files import read_landing
-from tallyfold.sources.schemas import CATEGORIES, DEPARTMENTS, ITEMS, LANDED_LINES, MATCHES, ORDERS, PRODUCTS, QUOTES
+from tallyfold.sources.schemas import (
+    CATEGORIES,
+    DEPARTMENTS,
+    ITEMS,
+    LANDED_LINES,
+    MATCHES,
+    ORDERS,
+    PRODUCTS,
+    QUOTES,
+    RETAIL_TABLES,
+)
 from tallyfold.sources.storage import read_published
 from tallyfold.sources.tables import read_tables
 from tests.datasets import write_tables
-from tests.support import assert_matches_sql, assert_rows, frame
+from tests.support import assert_matches_sql, assert_rows, frame, rows_of
 
 
 def landed_on(day):
@@ -71,6 +83,26 @@ def test_one_retail_report_alone_from_files_and_again(spark, tmp_path):
     assert published == {report, "unusable_lines", PRODUCTS.name, ORDERS.name, ITEMS.name}
 
 
+def test_a_delivered_order_replaces_the_whole_row_and_others_stay_once(spark, tmp_path):
+    lines = land(tmp_path / "in", ("orders", "a.csv", 1, "1,,,\n4,d,8,NEW\n,d,8,NEW"))
+    stored = [(1, "d", 7, "NEW"), (2, "d", 7, "DONE"), (3, None, None, None), (None, "d", 7, "LOST")]
+    data_dir = write_tables(tmp_path, {ORDERS.name: stored * 2, LANDED_LINES.name: lines})
+    tables = read_tables(spark, data_dir, *RETAIL_TABLES, LANDED_LINES)
+    merged = retail.run(*tables, str(tmp_path / "out"), only="orders_by_status")[ORDERS.name]
+    assert merged.schema == ORDERS.schema
+    assert_rows(merged, [(1, None, None, None), *stored[1:], (4, "d", 8, "NEW")])
+
+
+def test_a_delivery_gives_the_reports_of_the_whole_job_on_the_merged_tables(spark, messy_dir, tmp_path):
+    *stored, lines = read_tables(spark, messy_dir, *RETAIL_TABLES, LANDED_LINES)
+    delivered = retail.run(*stored, lines, str(tmp_path / "delivery"))
+    merged = [delivered.get(table.name, rows) for table, rows in zip(RETAIL_TABLES, stored)]
+    for name, report in retail_job.run(*merged, str(tmp_path / "job")).items():
+        assert not report.isEmpty()
+        assert delivered[name].schema == report.schema
+        assert_rows(delivered[name], rows_of(report))
+
+
 def test_delivered_matches_close_their_season(spark, tmp_path):
     header = "Season,Div,HomeTeam,AwayTeam,FTHG,FTAG\n"
     land(

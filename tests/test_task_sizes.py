@@ -12,7 +12,15 @@ from tallyfold.operators import joins
 from tallyfold.plans.retail import model, queries, sql, warehouse
 from tallyfold.sources import schemas
 from tallyfold.sources.tables import read_tables, table_path
-from tests.support import ALL_TABLES, arrow_table, assert_matches_sql, assert_rows, rows_of, session_settings
+from tests.support import (
+    ALL_TABLES,
+    arrow_table,
+    assert_matches_sql,
+    assert_rows,
+    record_written_plans,
+    rows_of,
+    session_settings,
+)
 
 TASK_ROWS = 500
 LINES = 12_000
@@ -95,6 +103,29 @@ def test_a_delivery_merges_lines_in_bounded_tasks(spark, shop_dir, tmp_path):
     assert max(written) < 2 * TASK_ROWS
 
 
+def test_a_delivery_computes_nothing_twice(spark, shop_dir, tmp_path, monkeypatch):
+    plans = record_written_plans(monkeypatch)
+    queries.delivery_job(spark, shop_dir, str(tmp_path))
+    scans = re.findall(r"FileScan parquet \[(.*?)\]", "".join(plans))
+    # Each feed is read for its usable and its unusable lines. Order lines are merged, then summed in three ways.
+    assert sum("line_text" in columns for columns in scans) == 3 * 2
+    assert sum("order_item_" in columns for columns in scans) == 1 + 3
+
+
+def test_one_profile_serves_the_lookups_on_each_of_its_keys(spark, shop_dir):
+    items, products = read_tables(spark, shop_dir, schemas.ITEMS, schemas.PRODUCTS)
+    lines = model.line_rows(items)
+    profile = joins.profile_keys(lines, "order_id", "product_id")
+    assert profile.hot == {"order_id": [], "product_id": joins.hot_keys(lines.select("product_id"))}
+    assert profile.row_count == pytest.approx(LINES, rel=0.25)
+
+    unreadable = profile._replace(keys=profile.keys.where(F.raise_error("read again").isNull()))
+    joined = joins.lookup(lines, products, "product_id", key_source=unreadable, spread_by="order_item_id")
+    assert largest_task(joined) < LINES / 4
+    assert largest_task(joins.divide(lines, "order_id", like=unreadable)) < 2 * TASK_ROWS
+    assert_rows(joined, rows_of(lines.join(products, "product_id")))
+
+
 def test_monthly_product_sums_meet_the_catalogue_in_bounded_tasks(spark, shop_dir):
     best = queries.top_products_by_category(spark, shop_dir)
     assert re.search(r"hashpartitioning\(product_id#\w+, 25\), REPARTITION_BY_NUM", plan_of(best))
