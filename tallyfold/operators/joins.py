@@ -24,6 +24,8 @@ _FEWEST_PROBED_ROWS = 20
 # Up to the first number of rows per core, Spark may size the tasks. No task is meant to get more than the second.
 _FEW_CORE_ROWS = 500_000
 _MOST_TASK_ROWS = 1_500_000
+# A joined row that is merged lies in two hash tables, partial and final. It takes the memory of about so many others.
+_MERGED_ROW_WEIGHT = 6
 
 
 class KeyProfile(NamedTuple):
@@ -99,6 +101,7 @@ def lookup(
     key_source: DataFrame | KeyProfile | None = None,
     summary: bool = False,
     spread_by: str | None = None,
+    merge_copies: bool = False,
 ) -> DataFrame:
     """Join `facts` to a `dimension` that has one row per key, without sending a hot key to one task.
 
@@ -113,17 +116,24 @@ def lookup(
     Spark takes an aggregate to be at least as large as its input. Set `summary` if the dimension only summarises these
     facts. It is then small whenever they are, and is otherwise stored and judged by its true size, which can spare the
     facts their shuffle.
+
+    With `merge_copies`, equal rows come back once, with their number of `copies`. A join that shuffles the facts merges
+    them in its own tasks, unless it has to deal out hot facts in turn for want of `spread_by`.
     """
+
+    def merged(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(rows.columns).agg(F.count("*").alias("copies")) if merge_copies else rows
+
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the copies of the dimension's rows")
     names = key_columns(key)
     source = facts if key_source is None else key_source
     keys = (source.keys if isinstance(source, KeyProfile) else source).select(names)
     if (summary and is_small(keys)) or is_small(dimension):
-        return _join(facts, F.broadcast(dimension), names, how, null_safe)
+        return merged(_join(facts, F.broadcast(dimension), names, how, null_safe))
     if summary:
         stored = materialize(dimension)
-        return lookup(facts, stored, key, how, null_safe=null_safe, key_source=key_source, spread_by=spread_by)
+        return merged(lookup(facts, stored, key, how, null_safe=null_safe, key_source=key_source, spread_by=spread_by))
 
     if isinstance(source, KeyProfile):
         row_count, hot = source.row_count, source.hot[key]
@@ -133,14 +143,17 @@ def lookup(
         is_hot = _among(hot, keys)
         facts, dimension, names = _salted(facts, is_hot, spread_by), _copied(dimension, is_hot), [*names, "_salt"]
     # A null-safe join partitions by expressions of its own, and would shuffle divided facts a second time.
-    if not null_safe and (tasks := _task_count(facts, row_count)):
+    tasks = None if null_safe else _task_count(facts, row_count * (_MERGED_ROW_WEIGHT if merge_copies else 1))
+    if tasks:
         facts = facts.repartition(tasks, *names)
         if tasks > _shuffle_partitions(facts):
             dimension = dimension.repartition(tasks, *names)
-        if _fits_hash_table(dimension, keys):
-            dimension = dimension.hint("shuffle_hash")
+    if (tasks or merge_copies) and _fits_hash_table(dimension, keys):
+        dimension = dimension.hint("shuffle_hash")
     joined = _join(facts, dimension, names, how, null_safe)
-    return joined.drop("_salt") if hot else joined
+    if not hot:
+        return merged(joined)
+    return merged(joined).drop("_salt") if spread_by else merged(joined.drop("_salt"))
 
 
 def clustered_lookup(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyfold.functions.calendar import month_start
 from tallyfold.functions.parsing import leading_date
-from tallyfold.operators.joins import divide, lookup
+from tallyfold.operators.joins import divide, is_small, lookup
 from tallyfold.plans.retail.model import line_rows, order_rows, with_department
 from tallyfold.sources.storage import materialize, publish, publish_partitions, read_published, scratch_tables
 
@@ -37,14 +37,15 @@ def sales_fact(
     """Every distinct line with what is known of its order, customer, product, category and department.
 
     Customers are joined to the orders first and the small name tables last, so only two joins shuffle the lines.
-    Repeats of an order, and of a line, meet in the task that joins the two, and are merged there.
+    Repeats of an order, and of a line, meet in the first join that shuffles them, and are merged there.
     """
     catalogue = products.select("product_id", "product_name", F.col("product_category_id").alias("category_id"))
     states = customers.select("customer_id", "customer_state")
-    placed = lookup(order_rows(orders), states, "customer_id", "left", spread_by="order_id")
-    placed = divide(placed, "order_id", like=orders).distinct()
+    shuffled = not is_small(states)
+    placed = lookup(order_rows(orders), states, "customer_id", "left", spread_by="order_id", merge_copies=shuffled)
+    placed = placed.drop("copies") if shuffled else divide(placed, "order_id", like=orders).distinct()
     lines = line_rows(items).drop("unit_price")
-    lines = lookup(lines, placed, "order_id", "left", spread_by="order_item_id").distinct()
+    lines = lookup(lines, placed, "order_id", "left", spread_by="order_item_id", merge_copies=True).drop("copies")
     lines = lookup(lines, catalogue, "product_id", "left", key_source=line_rows(items), spread_by="order_item_id")
     return with_department(lines, departments, categories, "left").select(
         "order_item_id",

@@ -56,6 +56,16 @@ def test_a_rerun_that_meets_rows_in_another_order_sends_them_the_same_way(spark,
         assert_rows(placement(random.Random(1).sample(rows, len(rows))), first)
 
 
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE])
+@pytest.mark.parametrize("spread_by", [None, "item"])
+def test_lookup_merges_copies_also_of_hot_and_null_keys(spark, labels, settings, spread_by):
+    rows = [(key, n % 2000 or None) for n in range(5000) for key in (6, None, n)]
+    facts = frame(spark, "key int, item int", rows)
+    expected = rows_of(facts.join(labels, "key", "left").groupBy("key", "item", "label").count())
+    with session_settings(spark, settings):
+        assert_rows(lookup(facts, labels, "key", "left", spread_by=spread_by, merge_copies=True), expected)
+
+
 def test_null_safe_lookup_matches_null_keys(spark, skewed, labels):
     with session_settings(spark, AS_IF_LARGE):
         assert lookup(skewed, labels, "key", null_safe=True).where("key IS NULL AND label = 0").count() == 10_000

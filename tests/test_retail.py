@@ -2,16 +2,17 @@
 
 import datetime as dt
 import json
+import re
 from decimal import Decimal
 
 import pytest
 
-from tallyfold.plans.retail import customers, job, orders, revenue, warehouse
+from tallyfold.plans.retail import customers, job, orders, revenue, sql, warehouse
 from tallyfold.sources import storage
 from tallyfold.sources.schemas import ITEMS, LANDED_LINES, ORDERS, RETAIL_TABLES
 from tallyfold.sources.storage import read_published
 from tallyfold.sources.tables import read_tables
-from tests.support import assert_rows, frame, rows_of
+from tests.support import AS_IF_LARGE, assert_matches_sql, assert_rows, frame, rows_of, session_settings
 
 EXPORTS = (
     "1,Garden",
@@ -92,6 +93,15 @@ def test_audit_publishes_the_failing_rows(spark, shop, tmp_path):
     }
 
 
+def test_the_repeats_of_a_huge_order_are_merged_without_a_shuffle_of_their_own(spark, messy_dir):
+    with session_settings(spark, AS_IF_LARGE):
+        fact = warehouse.sales_fact(*read_tables(spark, messy_dir, *RETAIL_TABLES))
+        plan = fact._jdf.queryExecution().executedPlan().toString()
+        assert re.search(r"hashpartitioning\(order_id#\w+, _salt", plan)
+        assert not re.search(r"hashpartitioning\([^)]*order_status", plan)
+        assert_matches_sql(fact, messy_dir, sql.BUILD_SALES_FACT)
+
+
 def test_rebuilding_the_sales_fact_moves_lines_instead_of_doubling_them(spark, shop, tmp_path):
     before_the_orders_came = warehouse.sales_fact(*shop[:4], shop[4].limit(0), shop[5])
     assert warehouse.publish_sales_fact(before_the_orders_came, str(tmp_path)).where("order_day IS NULL").count() == 6
