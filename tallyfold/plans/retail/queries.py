@@ -78,7 +78,7 @@ def integrity_audit(spark: SparkSession, data_dir: str, output_dir: str | None =
 def build_sales_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish one wide row per order line, divided by order month."""
     fact = warehouse.sales_fact(*read_tables(spark, data_dir, *RETAIL_TABLES))
-    return warehouse.publish_sales_fact(fact, output_dir or new_folder(spark, "warehouse"))
+    return warehouse.publish_sales_fact(fact, output_dir or new_folder(spark, "warehouse"), clustered=True)
 
 
 def order_count(spark: SparkSession, data_dir: str) -> DataFrame:

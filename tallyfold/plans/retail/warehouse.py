@@ -36,10 +36,16 @@ def sales_fact(
 ) -> DataFrame:
     """Every distinct line with what is known of its order, customer, product, category and department.
 
-    Customers are joined to the orders first and the small name tables last, so only two joins shuffle the lines.
-    Repeats of an order, and of a line, meet in the first join that shuffles them, and are merged there.
+    Customers are joined to the orders first, so only two joins shuffle the lines. Repeats of an order, and of a line,
+    meet in the first join that shuffles them, and are merged there.
+
+    The result is clustered by order month. Category and department names are added after that last shuffle if their
+    tables can be broadcast, and otherwise come with the catalogue.
     """
     catalogue = products.select("product_id", "product_name", F.col("product_category_id").alias("category_id"))
+    few_names = is_small(categories) and is_small(departments)
+    if not few_names:
+        catalogue = with_department(catalogue, departments, categories, "left")
     states = customers.select("customer_id", "customer_state")
     shuffled = not is_small(states)
     placed = lookup(order_rows(orders), states, "customer_id", "left", spread_by="order_id", merge_copies=shuffled)
@@ -47,7 +53,10 @@ def sales_fact(
     lines = line_rows(items).drop("unit_price")
     lines = lookup(lines, placed, "order_id", "left", spread_by="order_item_id", merge_copies=True).drop("copies")
     lines = lookup(lines, catalogue, "product_id", "left", key_source=line_rows(items), spread_by="order_item_id")
-    return with_department(lines, departments, categories, "left").select(
+    lines = _with_month(lines).hint("rebalance", _MONTH)
+    if few_names:
+        lines = with_department(lines, departments, categories, "left")
+    return lines.select(
         "order_item_id",
         "order_id",
         "order_day",
@@ -64,25 +73,28 @@ def sales_fact(
     )
 
 
-def publish_sales_fact(fact: DataFrame, output_dir: str) -> DataFrame:
+def publish_sales_fact(fact: DataFrame, output_dir: str, clustered: bool = False) -> DataFrame:
     """Publish `sales_fact` divided by `order_month`, undated lines in a part of their own, and return the whole table.
 
     The months that `fact` has are replaced, all at once, and the others stay. A month that a line has moved out of, as
     when its order arrived late, is rewritten without it in the same step, so no line is ever in two months.
+
+    Set `clustered` if `fact` comes straight from `sales_fact`, so that it is not shuffled by month a second time.
     """
     spark = fact.sparkSession
-    rows = fact.withColumn(_MONTH, month_start(F.col("order_day")))
+    rows = _with_month(fact)
     try:
         earlier = read_published(spark, output_dir, _FACT, rows.schema)
     except FileNotFoundError:
-        return publish_partitions(rows, output_dir, _FACT, _MONTH).drop(_MONTH)
+        return publish_partitions(rows, output_dir, _FACT, _MONTH, clustered=clustered).drop(_MONTH)
 
     with scratch_tables(spark) as keep:
         rows = keep(rows)
         others = earlier.where(~_in_months(_months(rows)))
         left = _months(others.join(rows, "order_item_id", "left_semi"))
         remaining = others.where(_in_months(left)).join(rows, "order_item_id", "left_anti")
-        return publish_partitions(rows.unionByName(remaining), output_dir, _FACT, _MONTH, emptied=left).drop(_MONTH)
+        rows = rows.unionByName(remaining.hint("rebalance", _MONTH) if clustered else remaining)
+        return publish_partitions(rows, output_dir, _FACT, _MONTH, emptied=left, clustered=clustered).drop(_MONTH)
 
 
 def audit(
@@ -155,6 +167,10 @@ def _tally(table: DataFrame, checks: Mapping[str, Column | _Among]) -> DataFrame
     )
 
 
+def _with_month(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(_MONTH, month_start(F.col("order_day")))
+
+
 def _months(rows: DataFrame) -> list[dt.date | None]:
     """The calendar bounds their number."""
     return [month for (month,) in rows.select(_MONTH).distinct().collect()]

@@ -14,7 +14,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import closing
+from contextlib import closing, contextmanager
 from functools import reduce
 
 from pyspark import inheritable_thread_target
@@ -25,6 +25,8 @@ _LOCAL_MASTER = re.compile(r"local(\[.*\])?")
 _VERSION = re.compile(r"v[0-9]{6}")
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_MOST_OPEN_FILES = 32
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -127,18 +129,23 @@ def publish_all(tables: Mapping[str, DataFrame], output_dir: str, only: str | No
         return {**tables, **{name: write.result() for name, write in writes.items()}}
 
 
-def publish_partitions(rows: DataFrame, output_dir: str, name: str, column: str, emptied: Sequence = ()) -> DataFrame:
+def publish_partitions(
+    rows: DataFrame, output_dir: str, name: str, column: str, emptied: Sequence = (), clustered: bool = False
+) -> DataFrame:
     """Publish a version that replaces only the partitions of `column` that `rows` have, and return the whole table.
 
     The partitions of the `emptied` values, which are dates, numbers or None, are replaced even if no row has them.
-    Rows are clustered first, so the number of files follows the data, and a large partition still gets many tasks.
+    Rows that are not `clustered` by `column` yet are clustered first, so the number of files follows the data, and a
+    large partition still gets many tasks.
     """
     spark = rows.sparkSession
     version = _next_version(spark, f"{output_dir}/{name}")
     for value in emptied:
         file_system, location = _locate(spark, f"{version}/{column}={_NULL_PARTITION if value is None else value}")
         file_system.mkdirs(location)
-    rows.hint("rebalance", column).write.options(**_MARK_SUCCESS).partitionBy(column).parquet(version, mode="append")
+    rows = rows if clustered else rows.hint("rebalance", column)
+    with _without_sorting(spark):
+        rows.write.options(**_MARK_SUCCESS).partitionBy(column).parquet(version, mode="append")
     return _read_partitions(spark, _complete_versions(spark, f"{output_dir}/{name}"), rows.schema)
 
 
@@ -153,6 +160,22 @@ def read_published(spark: SparkSession, output_dir: str, name: str, schema: Stru
     return _read_partitions(spark, _complete_versions(spark, table), schema)
 
 
+@contextmanager
+def _without_sorting(spark: SparkSession) -> Iterator[None]:
+    """Let a task keep a file open for each of its few partitions, instead of holding and sorting all its rows.
+
+    Spark still sorts what is left once a task meets more partitions. A session's own limit is left as it is.
+    """
+    is_unset = spark.conf.get(_OPEN_FILES_SETTING, None) is None
+    if is_unset:
+        spark.conf.set(_OPEN_FILES_SETTING, _MOST_OPEN_FILES)
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(_OPEN_FILES_SETTING)
+
+
 def _read_partitions(spark: SparkSession, versions: Iterator[str], schema: StructType | None) -> DataFrame:
     seen, parts = set(), []
     for version in versions:

@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from tallyfold.plans.retail import customers, job, orders, revenue, sql, warehouse
+from tallyfold.plans.retail import customers, job, orders, queries, revenue, sql, warehouse
 from tallyfold.sources import storage
 from tallyfold.sources.schemas import ITEMS, LANDED_LINES, ORDERS, RETAIL_TABLES
 from tallyfold.sources.storage import read_published
@@ -102,6 +102,32 @@ def test_the_repeats_of_a_huge_order_are_merged_without_a_shuffle_of_their_own(s
         assert_matches_sql(fact, messy_dir, sql.BUILD_SALES_FACT)
 
 
+def test_broadcast_names_join_the_sales_after_their_last_shuffle(shop):
+    plan = warehouse.sales_fact(*shop)._jdf.queryExecution().executedPlan().toString()
+    assert plan[: plan.index("Exchange")].count("BroadcastHashJoin") == 2
+    assert plan[plan.index("Exchange") :].startswith("Exchange hashpartitioning(order_month")
+
+
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_each_build_of_the_sales_table_writes_one_file_a_month(spark, messy_dir, tmp_path, threshold):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        for version in ("v000001", "v000002"):
+            table = queries.build_sales_fact(spark, messy_dir, str(tmp_path))
+            assert_matches_sql(table, messy_dir, sql.BUILD_SALES_FACT)
+            months = [path.parent for path in tmp_path.glob(f"sales_fact/{version}/*/*.parquet")]
+            assert len(months) == len(set(months)) > 12
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+
+
+def test_a_clustered_rerun_moves_a_line_whose_order_came_late(shop, tmp_path):
+    def publish(placed, items):
+        return warehouse.publish_sales_fact(warehouse.sales_fact(*shop[:4], placed, items), str(tmp_path), True)
+
+    publish(shop[4].limit(0), shop[5])
+    days = publish(shop[4], shop[5].where("order_item_id = 1")).select("order_item_id", "order_day")
+    assert_rows(days, [(1, dt.date(2013, 8, 5)), *((line, None) for line in range(2, 7))])
+
+
 def test_rebuilding_the_sales_fact_moves_lines_instead_of_doubling_them(spark, shop, tmp_path):
     before_the_orders_came = warehouse.sales_fact(*shop[:4], shop[4].limit(0), shop[5])
     assert warehouse.publish_sales_fact(before_the_orders_came, str(tmp_path)).where("order_day IS NULL").count() == 6
