retail_integrity_audit: shuffle sound lines only once

Symptom: The audit shuffled about eight times the bytes that it read.
Evidence: Every whole line was shuffled three times, to merge copies (103 MB), find its order (106 MB) and find its product (129 MB); orders went the same way.
Fix: Move a whole row only where a check needs it. Copies merge in the first join, products are tried on the lines' keys alone, and only failing or doubtful lines go further.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 560 -> 534 s, shuffle 3.22 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 1.14 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 436 -> 366 MB; at 6 GB of input CPU 2619 -> 2035 s, shuffle 30.62 -> 15.78 GB, spill 0.00 -> 0.00 GB, read 6.37 -> 8.55 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 1007 -> 570 MB; with hot keys, at 1 GB of input CPU 608 -> 539 s, shuffle 3.29 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 1.14 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 671 -> 366 MB.

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import operator
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyfold.functions.calendar import month_start
 from tallyfold.functions.parsing import leading_date
-from tallyfold.operators.joins import divide, is_small, lookup
+from tallyfold.operators.joins import divide, is_small, lookup, profile_keys
 from tallyfold.plans.retail.model import line_rows, order_rows, with_department
 from tallyfold.sources.storage import materialize, publish, publish_partitions, read_published, scratch_tables
 
@@ -20,10 +21,14 @@ _FACT, _MONTH = "sales_fact", "order_month"
 
 
 class _Among(NamedTuple):
-    """The check that a column holds one of the ids of a one-column table, in which none is repeated."""
+    """The check that a column holds one of the ids of a one-column table, in which none is repeated.
+
+    The last of several such checks may be `screened`: tried on the keys alone first. That pays if rows are much wider.
+    """
 
     column: str
     known_ids: DataFrame
+    screened: bool = False
 
 
 def sales_fact(
@@ -109,7 +114,7 @@ def audit(
     """Count the rows that the revenue reports would drop, double or misprice, one row per check.
 
     The rows themselves are published as `failing_rows`: check_name, the `record` as JSON and for how many `rows` it
-    stands. Each table's copies are merged once, and all its checks are made in one pass over the result.
+    stands. Whole lines are shuffled once, to their orders; only those that may fail a check go any further.
     """
     priced_right = F.col("order_item_subtotal") == F.col("order_item_quantity") * F.col("order_item_product_price")
     copies = F.col("copies")
@@ -129,7 +134,7 @@ def audit(
                 "line_repeated": copies - 1,
                 "line_bad_subtotal": F.when(~priced_right.eqNullSafe(True), copies),
                 "line_without_order": _Among("order_item_order_id", orders.select("order_id").distinct()),
-                "line_without_product": _Among("order_item_product_id", products.select("product_id")),
+                "line_without_product": _Among("order_item_product_id", products.select("product_id"), screened=True),
             },
         ),
         (products, {"product_without_category": _Among("product_category_id", categories.select("category_id"))}),
@@ -152,21 +157,55 @@ def _tally(table: DataFrame, checks: Mapping[str, Column | _Among]) -> DataFrame
 
     A check is an `_Among`, or a column that says how many of a record's copies fail.
     """
-    records, failing = table.groupBy(table.columns).agg(F.count("*").alias("copies")), dict(checks)
-    for name, check in checks.items():
-        if isinstance(check, _Among):
-            known = check.known_ids.toDF(check.column).withColumn(name, F.lit(True))
-            records = lookup(records, known, check.column, "left", key_source=table)
-            failing[name] = F.when(F.col(name).isNull(), F.col("copies"))
+    among = {name: check for name, check in checks.items() if isinstance(check, _Among)}
+    failing = dict(checks) | {name: F.when(F.col(name).isNull(), F.col("copies")) for name in among}
+    records = _looked_up(table, among, failing)
     outcomes = (F.struct(F.lit(name).alias("check_name"), rows.alias("rows")) for name, rows in failing.items())
     record = F.to_json(F.struct(*table.columns), {"ignoreNullFields": "false"})
     return (
         records.select("*", F.inline(F.array(*outcomes)))
         .groupBy("check_name", F.when(F.col("rows") > 0, record).alias("record"))
-        .agg(F.sum("rows").alias("rows"), F.sum("copies").alias("checked"))
+        .agg(F.sum("rows").alias("rows"), F.sum("checked").alias("checked"))
     )
 
 
+def _looked_up(table: DataFrame, among: Mapping[str, _Among], failing: Mapping[str, Column]) -> DataFrame:
+    """Distinct records with their `copies`, the rows `checked` by way of them, and a column per reference found.
+
+    The table's first column is its id. Copies meet in the first join, and are merged there.
+    """
+    known = {name: check.known_ids.toDF(check.column).withColumn(name, F.lit(True)) for name, check in among.items()}
+    first, *later = among
+    row_id, key = table.columns[0], among[first].column
+    shuffled = [name for name in among if not is_small(known[name])]
+    profile = profile_keys(table, *sorted({row_id, *(check.column for check in among.values())})) if shuffled else None
+    # An id cannot spread a hot key that consists of the copies of one row.
+    join = partial(lookup, key_source=profile, spread_by=None if profile and profile.hot[row_id] else row_id)
+
+    marks = known[first]
+    screened = later[-1] if later and among[later[-1]].screened and later[-1] in shuffled else None
+    if screened:
+        column = among[screened].column
+        broken = join(table, known[screened], column, "left_anti").select(key, column).distinct()
+        suspects = divide(broken.select(key), key, like=profile).distinct()
+        marks = marks.join(suspects.withColumn("suspect", F.lit(True)), key, "full")
+
+    records = join(table, marks, key, "left", merge_copies=True).withColumn("checked", F.col("copies"))
+    for name in later:
+        if name == screened:
+            # A null key matches no suspect, but its record is kept for failing the first check.
+            failures = (rows > 0 for other, rows in failing.items() if other != name)
+            records = _fold_others(records, kept=reduce(operator.or_, failures, F.col("suspect")))
+        records = join(records, known[name], among[name].column, "left")
+    return records
+
+
+def _fold_others(records: DataFrame, kept: Column) -> DataFrame:
+    """The `kept` records, and one of nulls that stands for all others: it adds to `checked` and fails no check."""
+    values = (F.when(kept, F.col(name)).alias(name) for name in records.columns if name != "checked")
+    return records.groupBy(*values).agg(F.sum("checked").alias("checked"))
+
+
 def _with_month(rows: DataFrame) -> DataFrame:
     return rows.withColumn(_MONTH, month_start(F.col("order_day")))
 

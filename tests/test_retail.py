@@ -93,6 +93,30 @@ def test_audit_publishes_the_failing_rows(spark, shop, tmp_path):
     }
 
 
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE])
+def test_audit_of_lines_with_null_keys_copies_and_several_faults(spark, shop, tmp_path, settings):
+    price = Decimal(2)
+    references = [(1, 1, 100), (2, 1, 999), (3, None, 999), (4, 9, None), *[(5, 2, 100)] * 3, *[(6, 3, 999)] * 2]
+    lines = [(*ids, 1, price, price) for ids in [*references, (7, 4, 100)]] + [(None,) * 6]
+    with session_settings(spark, settings):
+        counts = warehouse.audit(*shop[:5], frame(spark, ITEMS, lines), str(tmp_path))
+    failing = read_published(spark, str(tmp_path), "failing_rows").where("check_name LIKE 'line%'").collect()
+    expected = {
+        "line_repeated": {5: 2, 6: 1},
+        "line_bad_subtotal": {None: 1},
+        "line_without_order": {3: 1, 4: 1, None: 1},
+        "line_without_product": {2: 1, 3: 1, 4: 1, 6: 2, None: 1},
+    }
+    assert_rows(
+        [(name, json.loads(record)["order_item_id"], rows) for name, record, rows in failing],
+        [(name, *line) for name, failed in expected.items() for line in failed.items()],
+    )
+    assert_rows(
+        counts.where("check_name LIKE 'line%'"),
+        [(name, len(lines), sum(failed.values())) for name, failed in expected.items()],
+    )
+
+
 def test_the_repeats_of_a_huge_order_are_merged_without_a_shuffle_of_their_own(spark, messy_dir):
     with session_settings(spark, AS_IF_LARGE):
         fact = warehouse.sales_fact(*read_tables(spark, messy_dir, *RETAIL_TABLES))

@@ -132,6 +132,20 @@ def test_monthly_product_sums_meet_the_catalogue_in_bounded_tasks(spark, shop_di
     assert_matches_sql(best, shop_dir, sql.TOP_PRODUCTS_BY_CATEGORY)
 
 
+def test_the_audit_takes_only_doubtful_lines_on_to_the_catalogue(spark, shop_dir, tmp_path, monkeypatch):
+    looked_up = {}
+
+    def recording(facts, dimension, key, how, **options):
+        looked_up[key, how] = facts
+        return joins.lookup(facts, dimension, key, how, **options)
+
+    monkeypatch.setattr(warehouse, "lookup", recording)
+    plans = record_written_plans(monkeypatch)
+    assert_matches_sql(queries.integrity_audit(spark, shop_dir, str(tmp_path)), shop_dir, sql.INTEGRITY_AUDIT)
+    assert looked_up["order_item_product_id", "left"].count() < LINES / 5
+    assert not re.search(r"hashpartitioning\([^)]*(order_item_subtotal|order_status)", "".join(plans))
+
+
 def test_the_sales_table_merges_repeated_lines_without_a_shuffle_of_their_own(spark, shop_dir):
     fact = warehouse.sales_fact(*read_tables(spark, shop_dir, *schemas.RETAIL_TABLES))
     assert not re.search(r"hashpartitioning\([^)]*order_item_id", plan_of(fact))
